@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from wickwork.session import configure
 from wickwork.workspace import Workspace
 
@@ -33,3 +34,18 @@ def sample_dir():
 @pytest.fixture
 def work(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "work"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -93,15 +93,14 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
         assert all(_is_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), (got, wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir, sql: str, json_columns=()) -> None:
+    """The texts in ``json_columns`` are compared by meaning: JSON has many spellings of one value."""
     expected = query(data_dir, sql)
     assert result.columns == expected.column_names
-    assert_same_rows(rows(_respelled(result.toArrow())), rows(_respelled(expected)))
+    assert_same_rows(rows(_respelled(result.toArrow(), json_columns)), rows(_respelled(expected, json_columns)))
 
 
-def _respelled(data: pa.Table) -> pa.Table:
-    """Give the JSON in columns ``raw`` and ``line`` one spelling, as theirs is open."""
-
+def _respelled(data: pa.Table, json_columns) -> pa.Table:
     def respell(text):
         prefix = "Received message: " if text and text.startswith("Received message: ") else ""
         try:
@@ -109,7 +108,7 @@ def _respelled(data: pa.Table) -> pa.Table:
         except (AttributeError, ValueError):
             return text
 
-    for name in {"raw", "line"} & set(data.column_names):
+    for name in json_columns:
         data = data.set_column(data.column_names.index(name), name, pa.array(map(respell, data[name].to_pylist()), pa.string()))
     return data
 

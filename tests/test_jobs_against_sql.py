@@ -1,14 +1,35 @@
-"""Every job with an exact result gives the rows of its DuckDB statement."""
+"""Every job with an exact result gives the rows of its DuckDB statement: on the sample, on odd rows and on none."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.support import assert_matches_sql
 from wickwork import plans
 
 EXACT_JOBS = {name: job for name, job in plans.jobs().items() if plans.statement(job)}
+JSON_COLUMNS = {"feed_rejects": ["raw"], "topic_consume_resume": ["line"], "topic_relay_stream": ["currency", "ts"]}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, a few at a time: small jobs mostly wait, and leave the cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, plans.statement(job), JSON_COLUMNS.get(job.__name__, ()))
+
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(compare, EXACT_JOBS[case["name"]], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    job = EXACT_JOBS[name]
-    assert_matches_sql(job(spark, sample_dir), sample_dir, plans.statement(job))
+def test_job_equals_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
