@@ -11,6 +11,7 @@ from wickwork.session import configure
 
 DOCUMENT = "_document"
 
+NUMBER_STARTS = "-0123456789"
 DECIMAL_OR_SCIENTIFIC = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
@@ -62,15 +63,19 @@ def type_name(value: Column) -> Column:
 
 
 def type_name_of_text(text: Column) -> Column:
-    """``type_name`` of a valid JSON text, which its first character gives away."""
+    """``type_name`` of a valid JSON text without leading space, which its first character gives away."""
     words = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    words |= dict.fromkeys("-0123456789", "number")
-    return _look_up(F.regexp_extract(text, r"\S", 0), words)
+    return _look_up(text.substr(1, 1), words | dict.fromkeys(NUMBER_STARTS, "number"))
 
 
-def is_set(value: Column) -> Column:
-    """Present, and not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def spells_number(text: Column) -> Column:
+    """Whether a valid JSON text without leading space is a number."""
+    return text.substr(1, 1).isin(*NUMBER_STARTS)
+
+
+def unquoted(text: Column) -> Column:
+    """The string that a valid JSON string text stands for."""
+    return F.when(text.contains("\\"), F.try_parse_json(text).cast("string")).otherwise(F.btrim(text, F.lit('"')))
 
 
 def is_number(value: Column) -> Column:
@@ -84,12 +89,7 @@ def number(value: Column) -> Column:
 
 def string(value: Column) -> Column:
     """A JSON string, unescaped; null for anything else."""
-    return F.when(_type_code(value) == "STR", as_text(value))
-
-
-def as_text(value: Column) -> Column:
-    """A string unescaped, JSON null as null, and any other value as its JSON text."""
-    return F.try_variant_get(value, "$", "string")
+    return F.when(_type_code(value) == "STR", F.try_variant_get(value, "$", "string"))
 
 
 def spelled_number(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.components import smallest_connected
+from wickwork.operators.returns import return_series
 from wickwork.session import materialize
 
 MIN_SHARED_HOURS = 24
@@ -31,10 +32,7 @@ def comovement_groups(
     symbols_per_block: int = SYMBOLS_PER_BLOCK,
 ) -> DataFrame:
     """Each symbol's group, named after its first symbol, the group's size and the symbol's own links."""
-    series = returns.groupBy("currency").agg(
-        F.collect_list(F.struct(F.unix_seconds("window_start").alias("at"), "log_return")).alias("points")
-    )
-    series = materialize(series.select("currency", "points.at", "points.log_return"), "return-series")
+    series = materialize(return_series(returns), "return-series")
     candidates = series.where(F.size("at") >= min_shared)
     blocks = max(1, math.ceil(candidates.count() / symbols_per_block))
 

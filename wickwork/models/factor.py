@@ -1,12 +1,16 @@
 """The movement that all symbols have in common: the leading singular vector of their returns."""
 
+import json
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.operators.returns import return_series
 from wickwork.session import cached, materialize
 
 MIN_HOURS = 5
@@ -18,32 +22,38 @@ def factor_loadings(returns: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame
     The matrix has a row of length 1 per symbol and a column per hour, with 0 for a missing
     return. Its rows stay distributed; only vectors with one entry per hour are fetched.
     """
-    point = F.struct(F.unix_seconds("window_start").alias("at"), "log_return")
-    series = returns.groupBy("currency").agg(
-        F.count("*").alias("hours"),
-        F.sqrt(F.sum(F.pow("log_return", 2))).alias("length"),
-        F.sort_array(F.collect_list(point)).alias("points"),
-    )
-    series = materialize(series.where((F.col("hours") >= min_hours) & (F.col("length") > 0)), "return-series")
-    hours = sorted(row[0] for row in series.select(F.explode("points.at")).distinct().collect())
-    rows = series.select("currency", "hours", _unit_row(hours).alias("entries"))
-    if not hours:
+    series = return_series(returns).where((F.size("at") >= min_hours) & F.exists("log_return", lambda value: value != 0))
+    series = materialize(series, "return-series")
+    hours = np.sort([row[0] for row in series.select(F.explode("at")).distinct().collect()])
+    rows = series.select("currency", F.size("at").cast("bigint").alias("hours"), _unit_row(hours).alias("entries"))
+    if not len(hours):
         return rows.select("currency", "hours", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
 
+    rows = materialize(rows, "unit-rows")
     with cached(MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("entries").alias("row")))) as vectors:
         matrix = RowMatrix(vectors, numCols=len(hours))
         leading = matrix.computeSVD(1)
         strength, direction, symbols = float(leading.s[0]), leading.V.toArray()[:, 0], matrix.numRows()
     loading = _dot(direction / strength)
     sign = 1.0 if rows.agg(F.sum(loading)).first()[0] >= 0 else -1.0
-    return rows.select("currency", "hours", (sign * loading).alias("loading"), F.lit(strength**2 / symbols).alias("explained_share"))
+    share = F.lit(strength**2 / symbols)
+    return rows.select("currency", "hours", (sign * loading).alias("loading"), share.alias("explained_share"))
+
+
+def _unit_row(hours: np.ndarray) -> Column:
+    def spread(at: np.ndarray, returns: np.ndarray) -> np.ndarray:
+        row = np.zeros(len(hours))
+        row[np.searchsorted(hours, at)] = returns / np.linalg.norm(returns)
+        return row
 
+    @F.pandas_udf("array<double>")
+    def unit_rows(at: pd.Series, returns: pd.Series) -> pd.Series:
+        return pd.Series(map(spread, at, returns))
 
-def _unit_row(hours: list[int]) -> Column:
-    by_hour = F.map_from_entries("points")
-    return F.transform(F.lit(np.array(hours, np.int64)), lambda at: F.coalesce(F.try_element_at(by_hour, at), F.lit(0.0)) / F.col("length"))
+    return unit_rows("at", "log_return")
 
 
 def _dot(vector: np.ndarray) -> Column:
-    products = F.zip_with("entries", F.lit(vector), lambda entry, weight: entry * weight)
+    weights = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+    products = F.zip_with("entries", weights, lambda entry, weight: entry * weight)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -7,7 +7,7 @@ come from earlier candles only.
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_hour_of_day
@@ -33,14 +33,9 @@ def range_examples(candles: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("currency", utc_hour_of_day("window_start")).orderBy("window_start")
     features = []
     for name in ("label", "activity"):
-        # Medians, because one bad print makes an hour's range a hundred times the usual.
-        usual = F.percentile(name, 0.5).over(series().rowsBetween(-48, -1))
-        features += [
-            F.lag(name).over(series()),
-            F.percentile(name, 0.5).over(series().rowsBetween(-5, -1)),
-            usual,
-            F.coalesce(F.percentile(name, 0.5).over(same_hour.rowsBetween(-7, -1)), usual),
-        ]
+        usual = _median_of_last(48, name, series())
+        at_this_hour = F.coalesce(_median_of_last(7, name, same_hour), usual)
+        features += [F.lag(name).over(series()), _median_of_last(5, name, series()), usual, at_this_hour]
     return _examples(measured, features, "actual_range", "label")
 
 
@@ -111,6 +106,12 @@ def direction_losses(predictions: DataFrame, training: DataFrame) -> DataFrame:
     return losses.agg(F.count("*").alias("examples"), *(F.avg(name).alias(f"{name}_log_loss") for name in losses.columns))
 
 
+def _median_of_last(count: int, name: str, window: WindowSpec) -> Column:
+    """A median, not a mean, because one bad print makes an hour's range a hundred times the usual."""
+    values = F.sort_array(F.collect_list(name).over(window.rowsBetween(-count, -1)))
+    return F.get(values, F.shiftright(F.size(values) - 1, 1))
+
+
 def _examples(candles: DataFrame, features: list[Column], *targets: str) -> DataFrame:
     is_example = F.lag("window_end").over(series()) == F.col("window_start")
     rows = candles.withColumns({"inputs": F.array(*features), "is_example": is_example})

@@ -1,6 +1,10 @@
 """Trade messages on the wire: UTF-8 JSON objects of ``price``, ``currency``, ``ts`` and ``volume``.
 
 Decoders keep every record and all its columns. Nothing here shuffles.
+
+Nearly all messages have the one layout that producers write. A pattern recognizes those, and
+their members are cut straight from the text, at a third of the cost of parsing it. Every other
+text goes through the JSON parser, with the same result.
 """
 
 import math
@@ -18,6 +22,10 @@ from wickwork.schemas import TRADE_MEMBERS
 
 NUMERIC_MEMBERS = ("price", "volume")
 
+# A string without escapes, a number that fits a double, or null.
+PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][-+]?\d\d?)?|null)'
+PLAIN_MESSAGE = r"^\{" + ", ?".join(f'"{name}": ?{PLAIN_VALUE}' for name in TRADE_MEMBERS) + r"\}\z"
+
 
 def trade_json() -> Column:
     """A typed trade as its message. JSON has no NaN or infinity, so those become null."""
@@ -44,15 +52,37 @@ def written_members(message: Column, numeric: str = "double") -> Column:
     return F.from_json(message.cast("string"), f"price {numeric}, currency string, ts string, volume {numeric}")
 
 
-def with_json(records: DataFrame) -> DataFrame:
-    """Add ``text``, the value if it is valid UTF-8, and parse it."""
-    texts = json.evaluate_once(records, text=F.try_validate_utf8(F.col("record_value").cast("string")))
-    return json.with_document(texts, "text")
+def with_text(records: DataFrame) -> DataFrame:
+    """Add ``text``: the value, if it is valid UTF-8."""
+    return json.evaluate_once(records, text=F.try_validate_utf8(F.col("record_value").cast("string")))
 
 
 def with_members(records: DataFrame, members: Sequence[str] = TRADE_MEMBERS) -> DataFrame:
-    """Add ``message``: the given members as variants, or null if the value is no JSON object."""
-    return json.evaluate_once(with_json(records), message=json.get("$", json.members(*members)))
+    """Add ``is_object``, and prepare the given members for the ``member_`` functions to read."""
+    parsed = json.evaluate_once(_parsed(records), _members=json.get("$", json.members(*members)))
+    is_plain = F.col("_is_plain")
+    spellings = {
+        _spelling(name): F.when(is_plain, _cut_out(name)).otherwise(F.to_json(F.col("_members")[name]))
+        for name in members
+    }
+    return json.evaluate_once(parsed, is_object=is_plain | F.col("_members").isNotNull(), **spellings)
+
+
+def member_number(name: str) -> Column:
+    """The member if it is a JSON number that fits a double; a quoted number is not."""
+    spelling = F.col(_spelling(name))
+    return F.when(json.spells_number(spelling), spelling.try_cast("double"))
+
+
+def member_string(name: str) -> Column:
+    """The member, unescaped, if it is a JSON string."""
+    spelling = F.col(_spelling(name))
+    return F.when(spelling.startswith('"'), json.unquoted(spelling))
+
+
+def member_text(name: str) -> Column:
+    """A string unescaped, any other value as its JSON text, and null for a null or absent member."""
+    return F.coalesce(member_string(name), F.nullif(_spelling(name), F.lit("null")))
 
 
 def decode_trades(records: DataFrame, members: Sequence[str] = TRADE_MEMBERS, coerce: bool = False) -> DataFrame:
@@ -63,50 +93,61 @@ def decode_trades(records: DataFrame, members: Sequence[str] = TRADE_MEMBERS, co
     member of the wrong type) or ``ok``. With ``coerce``, a quoted number counts as a number,
     and ``coerced`` tells where that happened.
     """
-    message = F.col("message")
-    typed = {name: _typed(name, message[name], coerce) for name in members}
-    decoded = json.evaluate_once(with_members(records, members), **typed)
+    decoded = json.evaluate_once(with_members(records, members), **{name: _typed(name, coerce) for name in members})
     status = (
         F.when(F.col("record_value").isNull(), "no_value")
         .when(F.col("text").isNull(), "bad_utf8")
-        .when(message.isNull(), "malformed")
-        .when(_any(json.is_set(message[name]) & F.col(name).isNull() for name in members), "bad_field")
+        .when(~F.col("is_object"), "malformed")
+        .when(_any(F.col(name).isNull() & (F.col(_spelling(name)) != "null") for name in members), "bad_field")
         .otherwise("ok")
     )
     added = [status.alias("status"), *members]
     if coerce:
         numeric = [name for name in members if name in NUMERIC_MEMBERS]
-        added.append(_any(F.col(name).isNotNull() & ~json.is_number(message[name]) for name in numeric).alias("coerced"))
+        added.append(_any(F.col(name).isNotNull() & member_string(name).isNotNull() for name in numeric).alias("coerced"))
     return decoded.select(*records.columns, *added)
 
 
 def decode_texts(records: DataFrame) -> DataFrame:
     """Add the four members as text, whatever their JSON type; four nulls if the value is no object."""
-    texts = (json.as_text(F.col("message")[name]).alias(name) for name in TRADE_MEMBERS)
-    return with_members(records).select(*records.columns, *texts)
+    return with_members(records).select(*records.columns, *(member_text(name).alias(name) for name in TRADE_MEMBERS))
 
 
 def decode_any(records: DataFrame) -> DataFrame:
     """Add ``json_type`` and ``json``, the value on one line; both null if it is no JSON at all."""
-    text = F.when(json.is_json(), F.col("text"))
-    return with_json(records).select(
-        *records.columns,
-        json.type_name_of_text(text).alias("json_type"),
-        # Valid JSON can break lines only between its tokens.
-        F.regexp_replace(text, r"[\r\n]", " ").alias("json"),
-    )
+    # Valid JSON has line breaks only between its tokens.
+    other = F.when(json.is_json(), F.btrim(F.regexp_replace("text", r"[\r\n\t]", " ")))
+    lines = json.evaluate_once(_parsed(records), json=F.when(F.col("_is_plain"), F.col("text")).otherwise(other))
+    return lines.select(*records.columns, json.type_name_of_text(F.col("json")).alias("json_type"), "json")
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    is_plain = F.coalesce(F.col("text").rlike(PLAIN_MESSAGE), F.lit(False))
+    texts = json.evaluate_once(with_text(records), _is_plain=is_plain)
+    return json.with_document(texts.withColumn("_other", F.when(~F.col("_is_plain"), F.col("text"))), "_other")
+
+
+def _spelling(name: str) -> str:
+    """The column with a member's JSON text."""
+    return f"_{name}_json"
+
+
+def _cut_out(name: str) -> Column:
+    """No string in a plain message holds a quote, so a member's name occurs as a name exactly once."""
+    rest = F.substring_index("text", f'"{name}":', -1)
+    following = TRADE_MEMBERS[TRADE_MEMBERS.index(name) + 1 :]
+    return F.btrim(F.substring_index(rest, f'"{following[0]}":', 1) if following else rest, F.lit(" ,}"))
 
 
-def _typed(name: str, value: Column, coerce: bool) -> Column:
+def _typed(name: str, coerce: bool) -> Column:
     if name == "ts":
-        # No other JSON value has a text in this format, so the type needs no check of its own.
-        return parse_iso_seconds(json.as_text(value))
+        return parse_iso_seconds(member_string(name))
     if name not in NUMERIC_MEMBERS:
-        return json.string(value)
+        return member_string(name)
     if not coerce:
-        return json.number(value)
-    spelled = json.spelled_number(json.string(value))
-    return F.coalesce(json.number(value), F.when(F.abs(spelled) < math.inf, spelled))
+        return member_number(name)
+    spelled = json.spelled_number(member_string(name))
+    return F.coalesce(member_number(name), F.when(F.abs(spelled) < math.inf, spelled))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

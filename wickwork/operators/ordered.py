@@ -87,34 +87,28 @@ class RowOrder:
         return cls(tuple(by), tuple(order), tuple(sorted(cuts)))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts. Rows sliced before keep their number."""
-        if SLICE in rows.columns:
-            return rows
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        strides = [1 << power for power in reversed(range(max(len(self.cuts), 1).bit_length()))]
-
-        def cuts_passed(position: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-        position = _position(rows, self.by, self.order)
-        return rows.withColumn(SLICE, F.transform(F.array(position), cuts_passed)[0])
+        """Add ``SLICE``, which never falls along a group's order, by a binary search of the cuts."""
+        rows = rows.withColumns({"_position": _position(rows, self.by, self.order), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            # Each step settles one bit of the number, against the one cut that the bits so far select.
+            choices = F.from_json(F.lit(json.dumps(self.cuts[(1 << bit) - 1 :: 2 << bit])), "array<array<bigint>>")
+            is_beyond = F.get(choices, F.col(SLICE)) <= F.col("_position")
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(is_beyond, 1).otherwise(0))
+        return rows.drop("_position")
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. The ``SLICE`` column stays, so that a second scan needs no shuffle."""
+        """Add one column per fold."""
         rows = self.sliced(rows)
         scanned = rows.withColumns({name: fold.over(fold.value, self._within_slice()) for name, fold in folds.items()})
         if not self.cuts:
-            return scanned
+            return scanned.drop(SLICE)
 
         keys = (SLICE, *self.by)
         same_part = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys))
         # Only a group that a cut runs through carries anything, so there are at most two rows per cut.
         joined = scanned.join(F.broadcast(self._carries(rows, folds)), same_part, "left")
         repaired = {name: fold.combine(F.col(f"_carry_{name}"), F.col(name)) for name, fold in folds.items()}
-        return joined.withColumns(repaired).select(*scanned.columns)
+        return joined.withColumns(repaired).select(*scanned.columns).drop(SLICE)
 
     def with_neighbours(
         self, rows: DataFrame, reach: int, derive: Callable[[WindowSpec], dict[str, Column]]

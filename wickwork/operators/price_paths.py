@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import HOUR, floor_time, micros, micros_between, shifted
 from wickwork.functions.validity import countable_volume, is_market_trade
 from wickwork.operators.candles import SYMBOL, instants
-from wickwork.operators.ordered import RowOrder, earlier_max, earlier_value
+from wickwork.operators.ordered import SLICE, RowOrder, earlier_max
 from wickwork.session import materialize
 
 TRADE_ORDER = ("ts", "trade_id")
@@ -69,36 +69,62 @@ def time_weighted_price(trades: DataFrame, max_hold: timedelta = MAX_HOLD) -> Da
 
 
 def order_flow(trades: DataFrame) -> DataFrame:
-    """Hourly buys and sells by the tick rule: a trade takes the direction of the last price change."""
-    trades = trades.where(is_market_trade()).select(*SYMBOL, *TRADE_ORDER, "price", countable_volume().alias("volume"))
-    order = RowOrder.fit(trades, SYMBOL, TRADE_ORDER)
-    price, previous = F.col("price"), F.col("previous")
-    ticks = order.scan(trades, previous=earlier_value(price)).withColumn("uptick", F.when(price != previous, price > previous))
-    sides = order.scan(ticks, last_uptick=earlier_value(F.col("uptick")))
-    is_buy = F.coalesce("uptick", "last_uptick")
-    return sides.groupBy(*SYMBOL, floor_time("ts", HOUR).alias("hour_start")).agg(
-        F.count_if(is_buy).alias("buys"),
-        F.count_if(~is_buy).alias("sells"),
-        F.count_if(is_buy.isNull()).alias("unclassified"),
-        F.sum(F.when(is_buy, F.col("volume")).otherwise(0.0)).alias("buy_volume"),
-        F.sum(F.when(~is_buy, F.col("volume")).otherwise(0.0)).alias("sell_volume"),
+    """Hourly buys and sells by the tick rule: a trade takes the direction of the last price change.
+
+    Within a stretch, one symbol's trades of one slice and hour, only the run at the opening price
+    has no direction of its own. That run gets it afterwards, from a window over whole stretches.
+    """
+    trades = trades.where(is_market_trade()).withColumn("hour_start", floor_time("ts", HOUR))
+    stretch = (*SYMBOL, SLICE, "hour_start")
+    in_stretch = Window.partitionBy(*stretch).orderBy(*TRADE_ORDER)
+    sides = RowOrder.fit(trades, SYMBOL, TRADE_ORDER).sliced(trades).withColumns(
+        {"place": F.row_number().over(in_stretch), "uptick": _uptick(F.lag("price").over(in_stretch), F.col("price"))}
+    )
+    sides = sides.withColumn("is_buy", _latest("uptick", in_stretch, Window.currentRow))
+    kinds = {"buy": F.col("is_buy"), "sell": ~F.col("is_buy"), "opening": F.col("is_buy").isNull()}
+    stretches = sides.groupBy(*stretch).agg(
+        *(F.count_if(is_kind).alias(f"{kind}_trades") for kind, is_kind in kinds.items()),
+        *(F.sum(_only(is_kind, countable_volume())).alias(f"{kind}_volume") for kind, is_kind in kinds.items()),
+        F.min_by("price", "place").alias("open"),
+        F.max_by("price", "place").alias("close"),
+        F.max_by("is_buy", "place").alias("closes_as_buy"),
+    )
+
+    in_symbol = Window.partitionBy(*SYMBOL).orderBy(SLICE, "hour_start")
+    joined = stretches.withColumn("seam", _uptick(F.lag("close").over(in_symbol), F.col("open")))
+    joined = joined.withColumn("last_tick", F.coalesce("closes_as_buy", "seam"))
+    joined = joined.withColumn("opens_as_buy", F.coalesce("seam", _latest("last_tick", in_symbol, -1)))
+    opens_as = {"buy": F.col("opens_as_buy"), "sell": ~F.col("opens_as_buy")}
+
+    def total(side: str, measure: str) -> Column:
+        return F.sum(F.col(f"{side}_{measure}") + _only(opens_as[side], F.col(f"opening_{measure}")))
+
+    return joined.groupBy(*SYMBOL, "hour_start").agg(
+        total("buy", "trades").alias("buys"),
+        total("sell", "trades").alias("sells"),
+        F.sum(_only(F.col("opens_as_buy").isNull(), F.col("opening_trades"))).alias("unclassified"),
+        total("buy", "volume").alias("buy_volume"),
+        total("sell", "volume").alias("sell_volume"),
     )
 
 
 def price_spikes(trades: DataFrame, reach: int = SPIKE_REACH, normal: tuple[float, float] = NORMAL_RATIOS) -> DataFrame:
     """The trades whose price, divided by the median of up to ``reach`` trades on each side, is outside ``normal``."""
     trades = trades.where(is_market_trade()).select(*SYMBOL, *TRADE_ORDER, "price")
+    offsets = {f"neighbour_{offset + reach}": offset for offset in range(-reach, reach + 1) if offset}
+    compared = RowOrder.fit(trades, SYMBOL, TRADE_ORDER).with_neighbours(
+        trades, reach, lambda window: {name: F.lag("price", offset).over(window) for name, offset in offsets.items()}
+    )
+    # The median lies among the neighbours, so only a trade far from one of them needs it worked out.
+    price, (low, high) = F.col("price"), normal
+    suspects = compared.where((price / F.least(*offsets) > high) | (price / F.greatest(*offsets) < low))
+    suspects = suspects.withColumn("around", F.sort_array(F.array_compact(F.array(*offsets))))
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        offsets = [offset for offset in range(-reach, reach + 1) if offset]
-        return {"around": F.sort_array(F.array_compact(F.array(*(F.lag("price", offset).over(window) for offset in offsets))))}
-
-    compared = RowOrder.fit(trades, SYMBOL, TRADE_ORDER).with_neighbours(trades, reach, neighbours)
     count = F.size("around")
     median = (F.get("around", F.shiftright(count - 1, 1)) + F.get("around", F.shiftright(count, 1))) / 2
-    judged = compared.where(count >= SPIKE_MIN_NEIGHBOURS).withColumn("median_price", median)
-    judged = judged.withColumn("ratio", F.col("price") / F.col("median_price"))
-    return judged.where(~F.col("ratio").between(*normal)).select("trade_id", *SYMBOL, "ts", "price", "median_price", "ratio")
+    judged = suspects.withColumn("median_price", median).withColumn("ratio", price / F.col("median_price"))
+    spikes = judged.where(F.when(count >= SPIKE_MIN_NEIGHBOURS, ~F.col("ratio").between(low, high)))
+    return spikes.select("trade_id", *SYMBOL, "ts", "price", "median_price", "ratio")
 
 
 def cross_venue_spread(trades: DataFrame, max_age: timedelta = MAX_QUOTE_AGE) -> DataFrame:
@@ -139,3 +165,16 @@ def cross_venue_spread(trades: DataFrame, max_age: timedelta = MAX_QUOTE_AGE) ->
         F.min(F.col("min") / other_price).alias("min_ratio"),
         F.max(F.col("max") / other_price).alias("max_ratio"),
     )
+
+
+def _uptick(before: Column, after: Column) -> Column:
+    """True for a rise, false for a fall, null for no change."""
+    return F.when(after != before, after > before)
+
+
+def _latest(name: str, window: WindowSpec, up_to: int) -> Column:
+    return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, up_to))
+
+
+def _only(condition: Column, value: Column) -> Column:
+    return F.when(condition, value).otherwise(0)

@@ -25,6 +25,13 @@ def log_returns(trades: DataFrame, size: timedelta = HOUR) -> DataFrame:
     return with_returns(symbol_candles(trades, size)).select("currency", "window_start", "log_return").dropna()
 
 
+def return_series(returns: DataFrame) -> DataFrame:
+    """One row per symbol, with the arrays ``at`` (epoch seconds) and ``log_return``. The calendar bounds their length."""
+    point = F.struct(F.unix_seconds("window_start").alias("at"), "log_return")
+    points = returns.groupBy("currency").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    return points.select("currency", "points.at", "points.log_return")
+
+
 def watchlist_correlation(returns: DataFrame, watchlist: DataFrame, min_shared: int = MIN_SHARED_HOURS) -> DataFrame:
     """Correlation and beta of every symbol against each watched one, over the hours that both have."""
     returns = materialize(returns, "returns")

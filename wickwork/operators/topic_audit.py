@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import json_values as json
 from wickwork.functions.times import HOUR, SECOND, floor_time
-from wickwork.operators.messages import with_json, with_members
+from wickwork.operators.messages import member_number, member_string, with_members, with_text
 from wickwork.operators.ordered import RowOrder, earlier_max, earlier_value
 from wickwork.operators.topic_log import latest_commits, offset_bit, offset_word, payload_bytes
 from wickwork.schemas import RECORD_ID
@@ -20,7 +20,8 @@ PARTITION = ("topic", "partition_id")
 
 def field_census(records: DataFrame) -> DataFrame:
     """Which top-level members and JSON types each topic's messages really have, and how often."""
-    objects = json.evaluate_once(with_json(records), members=json.get("$", "map<string,variant>")).dropna(subset="members")
+    parsed = json.with_document(with_text(records), "text")
+    objects = json.evaluate_once(parsed, members=json.get("$", "map<string,variant>")).dropna(subset="members")
     shape = F.transform_values("members", lambda _, value: json.type_name(value))
     shapes = objects.select(*RECORD_ID, "record_ts", F.map_entries(shape).alias("shape")).distinct()
     # Messages come in few shapes, so they are counted by shape before the members are spread out.
@@ -39,13 +40,12 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def relay_echoes(records: DataFrame) -> DataFrame:
     """The trades that a relay has fed back into their topic: it drops the key and quotes the price."""
-    message = F.col("message")
     decoded = json.evaluate_once(
         with_members(records, ("price", "currency", "ts")),
-        currency=json.string(message["currency"]),
-        ts=json.string(message["ts"]),
-        original_price=json.number(message["price"]),
-        echoed_price=F.when(F.col("record_key").isNull(), json.spelled_number(json.string(message["price"]))),
+        currency=member_string("currency"),
+        ts=member_string("ts"),
+        original_price=member_number("price"),
+        echoed_price=F.when(F.col("record_key").isNull(), json.spelled_number(member_string("price"))),
     )
     echoed_at = F.when(F.col("echoed_price").isNotNull(), F.col("record_ts")).alias("echoed_at")
     price = F.coalesce("original_price", "echoed_price").alias("price")
@@ -81,7 +81,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def key_audit(records: DataFrame) -> DataFrame:
     """Per key: does it stay in one partition, and is it the symbol that its messages name?"""
     keyed = with_members(records.dropna(subset="record_key"), ["currency"])
-    differs = json.string(F.col("message.currency")).cast("binary") != F.col("record_key")
+    differs = member_string("currency").cast("binary") != F.col("record_key")
     checked = keyed.select(*RECORD_ID, "record_key", differs.alias("differs")).distinct()
     per_partition = checked.groupBy(*PARTITION, "record_key").agg(
         F.count("*").alias("records"), F.count_if("differs").alias("mismatched")

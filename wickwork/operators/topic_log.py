@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import EPOCH, floor_div, micros
-from wickwork.operators.ordered import SLICE, RowOrder, earlier_sum
+from wickwork.operators.ordered import RowOrder, earlier_sum
 from wickwork.schemas import RECORD_FIELDS, RECORD_ID
 
 ENTRY = ("topic", "partition_id", "record_key")
@@ -88,7 +88,7 @@ def number_records(
     """Number each group's rows from 0 without gaps, in many tasks even if there is only one group."""
     row_order = RowOrder.fit(rows if spread_like is None else spread_like, by, order)
     counted = row_order.scan(rows, **{name: earlier_sum(F.lit(1))})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0))).drop(SLICE)
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def repartition_by_key(records: DataFrame, settings: DataFrame) -> DataFrame:

@@ -63,20 +63,23 @@ def upsert_batch(
         return
     with files.staging_folder(spark, f"{receipt}/merged") as staged:
         if not files.is_complete(spark, staged):
-            with cached(changes):
-                rows = _with_stored(changes, path, partition, merge)
-                write_once(rows.hint("rebalance", partition), staged)
-        replace_partitions(read_output(spark, staged, changes.schema), path, [partition])
+            _stage(changes, path, staged, partition, merge)
+        if files.is_complete(spark, staged):
+            replace_partitions(read_output(spark, staged, changes.schema), path, [partition])
         files.mark_complete(spark, receipt)
 
 
-def _with_stored(changes: DataFrame, path: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _stage(changes: DataFrame, path: str, staged: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the new content of the touched partitions to ``staged``; nothing if none is touched."""
     if not files.names(changes.sparkSession, path):
-        return changes
-    touched = [row[0] for row in changes.select(F.col(partition).cast("string")).distinct().collect()]
-    stored = read_output(changes.sparkSession, path, changes.schema)
-    stored = stored.where(F.col(partition).cast("string").isin(touched))
-    return merge(stored.unionByName(changes)).select(*changes.columns)
+        write_once(changes, staged)
+        return
+    value = F.col(partition).cast("string")
+    with cached(changes):
+        touched = [row[0] for row in changes.select(value).distinct().collect()]
+        if touched:
+            stored = read_output(changes.sparkSession, path, changes.schema).where(value.isin(touched))
+            write_once(merge(stored.unionByName(changes)).select(*changes.columns), staged)
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:

@@ -84,14 +84,16 @@ class ArchiveTopic:
         return self._select(stream_files(spark, self.path, RECORDS, files_per_batch=self.files_per_batch))
 
     def _select(self, records: DataFrame) -> DataFrame:
-        in_path = F.regexp_extract(F.col("_metadata.file_path"), r".*/topic=([^/]+)/", 1)
+        file = F.col("_metadata.file_path")
         if self.name is None:
-            # The name is escaped twice: once as a folder, once as part of a URI.
-            topic = F.coalesce("topic", F.url_decode(F.url_decode(F.replace(in_path, F.lit("+"), F.lit("%252B")))))
+            folder = F.substring_index(F.substring_index(file, "/topic=", -1), "/", 1)
+            # An odd character in a name is escaped twice: for the folder, and again for its URI.
+            unescaped = F.url_decode(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%252B"))))
+            topic = F.coalesce("topic", F.when(folder.contains("%"), unescaped), folder)
         else:
             topic = F.lit(self.name)
             # Two separate conditions: the first skips whole files, the second row groups.
-            records = records.where(in_path.isin("", self.name))
+            records = records.where(~file.contains("/topic=") | file.contains(f"/topic={self.name}/"))
             records = records.where(F.col("topic").isNull() | (F.col("topic") == self.name))
         return records.withColumn("topic", topic).select(*RECORD_FIELDS)
 
