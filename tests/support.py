@@ -128,3 +128,12 @@ def _is_close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return a == b and type(a) is type(b)
+
+
+def lose_last_commit(work_root, query: str) -> None:
+    """Leave a checkpoint as if the job had died after its last batch's writes, so that it repeats that batch."""
+    commits = Path(work_root, "checkpoints", query, "commits")
+    last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
+    for path in commits.iterdir():
+        if path.name.lstrip(".").split(".")[0] == last.name:
+            path.unlink()

@@ -78,7 +78,16 @@ class Workspace:
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> Running:
         """Call ``handle(batch, batch_id)``. After a failure it gets the same batch under the same id."""
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle), name)
+        begun_before = set(files.names(self.spark, f"{self._checkpoint(name)}/offsets"))
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            if str(batch_id) in begun_before:
+                # The handler may find its writes done and skip the batch, but Spark saves
+                # a stream's state only while the batch is being read.
+                batch.write.format("noop").mode("overwrite").save()
+            handle(batch, batch_id)
+
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(run), name)
 
     def console(self, stream: DataFrame, name: str, rows: int = PREVIEW_ROWS) -> Running:
         """Only print each micro-batch, with no cell cut short."""
