@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from wickwork.operators import ordered
 from wickwork.session import configure
 from wickwork.workspace import Workspace
 
@@ -26,6 +27,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Slices of a few rows, so that even small tables have many seams."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 20)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

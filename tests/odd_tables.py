@@ -87,6 +87,11 @@ def _object(dice, members: dict) -> dict:
     return _sometimes(dice, kept, [kept | {"P": 1, "Price": 2, "x.y": {"p": 3}, "": None}, {}], 0.05)
 
 
+def _spelled(dice, body: dict) -> str:
+    layout = dice.choice([{}, {"indent": 1}, {"separators": (",", ":")}, {"separators": (",", ":")}])
+    return json.dumps(body, ensure_ascii=dice.random() < 0.2, **layout)
+
+
 def _frames(dice) -> list[tuple]:
     odd_millis = [-1, -1000.5, 0, 253402300799999 * 2, -62135596800000, -62135596800001, 1e300, "12"]
     rows = []
@@ -94,11 +99,11 @@ def _frames(dice) -> list[tuple]:
         seconds = _moment(dice)
         elements = []
         for _ in range(_sometimes(dice, dice.randint(1, 4), [0, 150], 0.02)):
-            millis = _sometimes(dice, at(seconds).timestamp() * 1000 + dice.choice([0, 999.5]), odd_millis, 0.04)
+            millis = _sometimes(dice, int(at(seconds).timestamp() * 1000) + dice.choice([0, 0, 0, 0, 999.5]), odd_millis, 0.04)
             members = {"p": dice.choice([1, 2.5, 131072.01]), "s": dice.choice(SYMBOLS), "t": millis, "v": 3}
             elements.append(_sometimes(dice, _object(dice, members), [None, 7, "x", [1]], 0.02))
         body = {"data": _sometimes(dice, elements, [None, {"p": 1}, "[]"])}
-        text = _sometimes(dice, json.dumps(body, indent=dice.choice([None, 1])), ODD_TEXTS, 0.1)
+        text = _sometimes(dice, _spelled(dice, body), ODD_TEXTS, 0.1)
         text = _sometimes(dice, text, [row[3] for row in rows[:3]] or [text], 0.15)
         rows.append((frame_id, 1 if dice.random() < 0.4 else dice.randint(-2, 40), at(seconds), text))
     return rows
@@ -121,7 +126,7 @@ def _records(dice) -> list[tuple]:
                 ts = _sometimes(dice, f"{at(seconds // 3600 * 3600):%Y-%m-%dT%H:%M:%S}", odd_times)
                 price = dice.choice([1.5, "1.50", 2, "2", 131072.01])
                 body = _object(dice, {"price": price, "currency": symbol, "ts": ts, "volume": dice.choice([1, "3"])})
-                text = _sometimes(dice, json.dumps(body, indent=dice.choice([None, 1]), ensure_ascii=False), ODD_TEXTS, 0.1)
+                text = _sometimes(dice, _spelled(dice, body), ODD_TEXTS, 0.1)
                 value = _sometimes(dice, None if text is None else text.encode(), [None, b"\xff{}", b'{"currency":"\xd6"}'])
                 key = _sometimes(dice, symbol.encode(), [None, None, None, b"", b"\xff", b"\x00"], 0.3)
                 rows.append((key, value, topic, partition, offset, _sometimes(dice, at(seconds), [EPOCH], 0.01), 0))

@@ -9,7 +9,15 @@ from tests.support import assert_matches_sql
 from wickwork import plans
 
 EXACT_JOBS = {name: job for name, job in plans.jobs().items() if plans.statement(job)}
-JSON_COLUMNS = {"feed_rejects": ["raw"], "topic_consume_resume": ["line"], "topic_relay_stream": ["currency", "ts"]}
+JSON_COLUMNS = {
+    "feed_rejects": ["raw"],
+    "reject_bad_input": ["raw"],
+    "topic_consume_resume": ["line"],
+    "topic_relay_stream": ["currency", "ts"],
+    "decode_trade_strings": ["price", "currency", "ts", "volume"],
+    "decode_json_schemaless": ["json"],
+    "encode_trade_json": ["message"],
+}
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 
 from tests.support import at, query, record, rows, table
+from wickwork.functions.times import SECOND
 from wickwork.operators import topic_log
 from wickwork.plans import topics
 
@@ -29,8 +30,9 @@ def grouped(pairs) -> dict:
 def test_compaction_goes_by_offset_and_retention_keeps_its_bound(spark):
     log = table(spark, "topic_records", LOG)
     assert offsets(topic_log.compact(log)) == [2, 4]
-    assert offsets(topic_log.retain(log, 30_000, at(50))) == [0, 2, 3, 5]
-    assert offsets(topic_log.retain(log, None, at(50))) == offsets(topic_log.retain(log, 0, at(50))) == list(range(6))
+    assert offsets(topic_log.retain(log, 30 * SECOND, at(50))) == [0, 2, 3, 5]
+    assert offsets(topic_log.retain(log, None, at(50))) == list(range(6))
+    assert offsets(topic_log.retain(log, 0 * SECOND, at(50))) == list(range(6))
 
 
 def test_both_policies_together_are_idempotent(spark):

@@ -1,8 +1,5 @@
 """Path operations on whichever file system Spark is configured for."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -57,15 +54,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A folder for a step's intermediate rows, dropped when the step succeeds.
+class OwnFolders:
+    """Intermediate folders of one run. It drops only those that it created, never one that it found."""
 
-    After a failure it stays, so that the next attempt can use it. Only a folder that
-    this very step created is ever dropped.
-    """
-    system, location = _locate(spark, folder)
-    is_new = not system.exists(location)
-    yield folder
-    if is_new:
-        system.delete(location, True)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def claim(self, folder: str) -> None:
+        """Call this before writing ``folder``."""
+        if not exists(self._spark, folder):
+            self._created.add(folder)
+
+    def release(self, folder: str) -> None:
+        if folder in self._created:
+            system, location = _locate(self._spark, folder)
+            system.delete(location, True)
+            self._created.remove(folder)

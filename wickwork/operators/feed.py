@@ -23,13 +23,16 @@ WHOLE_FRAME = -1
 FEED_ORDER = ("frame_id", "pos")
 
 
-def with_elements(frames: DataFrame, *members: str) -> DataFrame:
-    """Add ``elements``: the frame's ``data`` array, null unless there is one.
+def profile(frames: DataFrame) -> DataFrame:
+    """Add ``is_json``, and ``elements``: the length of the frame's ``data`` array, null unless it has one."""
+    length = F.array_size("elements").alias("elements")
+    return _with_elements(frames, "s").select(*frames.columns, json.is_json().alias("is_json"), length)
 
-    An element holds the given members as variants; one that is no object is null.
-    """
-    parsed = json.with_document(frames, "frame")
-    return json.evaluate_once(parsed, elements=json.get("$.data", f"array<{json.members(*members)}>"))
+
+def sightings(frames: DataFrame) -> DataFrame:
+    """The frame's other columns and ``symbol``, for every element that names one, good or bad."""
+    elements = _with_elements(frames, "s").select(*frames.drop("frame").columns, F.inline("elements"))
+    return json.evaluate_once(elements, symbol=json.string(F.col("s"))).drop("s").dropna(subset="symbol")
 
 
 def classify(frames: DataFrame, strict: bool = False) -> DataFrame:
@@ -39,8 +42,8 @@ def classify(frames: DataFrame, strict: bool = False) -> DataFrame:
     is no time, and the first bad element ends its frame. Absent members become 0, '' or the
     epoch, unless ``strict`` makes them bad too. A null or wrongly typed value becomes null.
     """
-    kept = [name for name in frames.columns if name != "frame"]
-    parsed = with_elements(frames, *RAW_MEMBERS)
+    kept = frames.drop("frame").columns
+    parsed = _with_elements(frames, *RAW_MEMBERS)
     judged = json.evaluate_once(parsed, faults=F.transform("elements", lambda element: _fault(element, strict)))
     first_bad = F.array_position(F.transform("faults", lambda fault: fault.isNotNull()), True)
     judged = json.evaluate_once(
@@ -87,7 +90,7 @@ def rejected(classified: DataFrame, salvage: bool = False) -> DataFrame:
 
 def salvageable(classified: DataFrame) -> DataFrame:
     """The good trades that are lost only because they stand behind a bad one."""
-    lost = classified.where(F.col("is_good") & F.col("reason").isNotNull())
+    lost = classified.where(F.col("is_good") & (F.col("pos") > F.col("first_bad_pos")))
     return lost.select(*FEED_ORDER, "first_bad_pos", *TRADE_MEMBERS)
 
 
@@ -103,6 +106,15 @@ def watched(trades: DataFrame, watchlist: DataFrame | Iterable[str]) -> DataFram
     return trades.where(F.col("currency").isin(list(watchlist)))
 
 
+def _with_elements(frames: DataFrame, *members: str) -> DataFrame:
+    """Add ``elements``: the frame's ``data`` array, null unless there is one.
+
+    An element holds the given members as variants; one that is no object is null.
+    """
+    parsed = json.with_document(frames, "frame")
+    return json.evaluate_once(parsed, elements=json.get("$.data", f"array<{json.members(*members)}>"))
+
+
 def _fault(element: Column, strict: bool) -> Column:
     fault = F.when(element.isNull(), "not_object")
     if strict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import json_values as json
 from wickwork.functions.times import floor_time, micros, micros_between, millis_between, shifted
-from wickwork.operators.feed import with_elements
+from wickwork.operators import feed
 from wickwork.operators.ordered import RowOrder, earlier_max
 from wickwork.session import materialize
 
@@ -86,9 +86,8 @@ def subscriptions(requests: DataFrame) -> DataFrame:
 
 def subscription_coverage(requests: DataFrame, frames: DataFrame) -> DataFrame:
     """Per connection and symbol: ``active``, ``silent`` (never delivered) or ``unrequested``."""
-    elements = with_elements(frames, "s").select("conn_id", F.explode("elements").alias("element"))
-    sighted = json.evaluate_once(elements, symbol=json.string(F.col("element.s"))).dropna(subset="symbol")
-    events = subscriptions(requests).unionByName(sighted.select("conn_id", "symbol"), allowMissingColumns=True)
+    sighted = feed.sightings(frames.select("conn_id", "frame"))
+    events = subscriptions(requests).unionByName(sighted, allowMissingColumns=True)
     pairs = events.groupBy("conn_id", "symbol").agg(
         F.min("sent_at").alias("subscribed_at"), F.count_if(F.col("sent_at").isNull()).alias("sightings")
     )
@@ -98,13 +97,5 @@ def subscription_coverage(requests: DataFrame, frames: DataFrame) -> DataFrame:
 
 def _frame_profile(frames: DataFrame) -> DataFrame:
     """What the counts need of a frame. Its text, which may be long, shrinks to a SHA-256 digest."""
-    parsed = with_elements(frames, "s")
-    elements = F.array_size("elements")
-    return parsed.select(
-        "frame_id",
-        "conn_id",
-        "received_at",
-        json.is_json().alias("is_json"),
-        elements.alias("elements"),
-        F.when(elements > 0, F.unhex(F.sha2("frame", 256))).alias("digest"),
-    )
+    digest = F.when(F.col("elements") > 0, F.unhex(F.sha2("frame", 256)))
+    return feed.profile(frames).withColumn("digest", digest).drop("frame")

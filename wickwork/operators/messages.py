@@ -3,7 +3,7 @@
 Decoders keep every record and all its columns. Nothing here shuffles.
 
 Nearly all messages have the one layout that producers write. A pattern recognizes those, and
-their members are cut straight from the text, at a third of the cost of parsing it. Every other
+their members are cut straight from the text, which is far cheaper than parsing it. Every other
 text goes through the JSON parser, with the same result.
 """
 
@@ -22,8 +22,8 @@ from wickwork.schemas import TRADE_MEMBERS
 
 NUMERIC_MEMBERS = ("price", "volume")
 
-# A string without escapes, a number that fits a double, or null.
-PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][-+]?\d\d?)?|null)'
+# Values that mean just what they spell: a string without escapes, a number that fits a double, null.
+PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?+(?:[eE][-+]?\d\d?+)?+|null)'
 PLAIN_MESSAGE = r"^\{" + ", ?".join(f'"{name}": ?{PLAIN_VALUE}' for name in TRADE_MEMBERS) + r"\}\z"
 
 

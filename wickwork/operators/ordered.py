@@ -18,6 +18,7 @@ from pyspark.sql.types import TimestampType
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
@@ -78,7 +79,7 @@ class RowOrder:
         """
         total = rows.count()
         if slices is None:
-            slices = min(SLICES_PER_TASK * _tasks(rows.sparkSession), MAX_SLICES, total // SAMPLES_PER_SLICE)
+            slices = min(SLICES_PER_TASK * _tasks(rows.sparkSession), MAX_SLICES, total // MIN_SLICE_ROWS)
         if slices < 2 or total == 0:
             return cls(tuple(by), tuple(order), ())
         sample = rows.sample(min(1.0, SAMPLES_PER_SLICE * slices / total), seed=0)

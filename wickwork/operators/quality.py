@@ -52,5 +52,31 @@ def clean_trades(trades: DataFrame) -> DataFrame:
     return kept.select("trade_id", utc_date("ts").alias("trade_date"), "ts", "price", "currency", "volume", "copies")
 
 
+def spelling_variants(trades: DataFrame) -> DataFrame:
+    """The symbols that differ from a more traded one only in case, padding or Unicode form."""
+    symbols = trades.where(validity.has_symbol()).groupBy("currency").agg(F.count("*").alias("trades"))
+    symbols = symbols.withColumn("folded", F.collate(F.trim("currency"), "UNICODE_CI"))
+    usual = F.min(F.struct((-F.col("trades")).alias("rank"), "currency"))
+    families = symbols.groupBy("folded").agg(
+        usual["currency"].alias("usual_spelling"), F.max("trades").alias("usual_trades")
+    )
+    variants = symbols.join(families, "folded").where(F.col("currency") != F.col("usual_spelling"))
+    return variants.select("currency", "trades", "usual_spelling", "usual_trades")
+
+
+def float_precision_loss(trades: DataFrame) -> DataFrame:
+    """Per symbol, how many of its distinct prices 32-bit floats can't tell apart, and the greatest error."""
+    prices = trades.where(validity.is_market_trade()).select("currency", "price").distinct()
+    narrowed = F.col("price").cast("float")
+    floats = prices.groupBy("currency", narrowed.alias("narrowed")).agg(
+        F.count("*").alias("prices"), F.max(F.abs(narrowed - F.col("price"))).alias("max_error")
+    )
+    return floats.groupBy("currency").agg(
+        F.sum("prices").alias("prices"),
+        (F.sum("prices") - F.count("*")).alias("prices_lost"),
+        F.max("max_error").alias("max_error"),
+    )
+
+
 def _disqualification() -> Column:
     return F.coalesce(*(F.when(broken, rule) for rule, broken in violations().items() if rule != "late"))

@@ -11,12 +11,10 @@ from wickwork.functions import json_values as json
 from wickwork.functions.times import HOUR, SECOND, floor_time
 from wickwork.operators.messages import member_number, member_string, with_members, with_text
 from wickwork.operators.ordered import RowOrder, earlier_max, earlier_value
-from wickwork.operators.topic_log import latest_commits, offset_bit, offset_word, payload_bytes
+from wickwork.operators.topic_log import PARTITION, key_hex, latest_commits, offset_bit, offset_word, payload_bytes
 from wickwork.schemas import RECORD_ID
 from wickwork.session import materialize
 
-PARTITION = ("topic", "partition_id")
-
 
 def field_census(records: DataFrame) -> DataFrame:
     """Which top-level members and JSON types each topic's messages really have, and how often."""
@@ -86,7 +84,7 @@ def key_audit(records: DataFrame) -> DataFrame:
     per_partition = checked.groupBy(*PARTITION, "record_key").agg(
         F.count("*").alias("records"), F.count_if("differs").alias("mismatched")
     )
-    keys = per_partition.groupBy("topic", F.hex("record_key").alias("key_hex")).agg(
+    keys = per_partition.groupBy("topic", key_hex()).agg(
         F.sum("records").alias("records"),
         F.count("*").alias("partitions"),
         most_frequent("partition_id", "records").alias("main_partition"),
@@ -151,6 +149,34 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group's position back, so that it read records again."""
+    reader = ("group_id", *PARTITION)
+    saved = commits.dropna(subset="next_offset")
+    order = RowOrder.fit(saved, reader, ["committed_at", "next_offset"])
+    steps = order.scan(saved.distinct(), from_offset=earlier_value(F.col("next_offset")))
+    offsets_back = F.col("from_offset") - F.col("next_offset")
+    return steps.where(offsets_back > 0).select(
+        *reader,
+        F.col("committed_at").alias("rewound_at"),
+        "from_offset",
+        F.col("next_offset").alias("to_offset"),
+        offsets_back.alias("offsets_back"),
+    )
+
+
+def repeated_messages(records: DataFrame) -> DataFrame:
+    """The messages that a partition holds under several offsets with the same key and value."""
+    digest = F.unhex(F.sha2("record_value", 256)).alias("digest")
+    messages = records.dropna(subset="record_value").select(*RECORD_ID, "record_key", digest).distinct()
+    alike = messages.groupBy(*PARTITION, "record_key", "digest").agg(
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+        F.count("*").alias("copies"),
+    )
+    return alike.where(F.col("copies") > 1).select(*PARTITION, "first_offset", "last_offset", key_hex(), "copies")
+
+
 def archive_contents(archive: DataFrame) -> DataFrame:
     """What a dated archive, which holds each record once, has per topic, date and partition."""
     return archive.groupBy("topic", "record_date", "partition_id").agg(

@@ -1,16 +1,17 @@
 """A topic's data policies, as work on its archived records: compaction, retention, partitioning."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import EPOCH, floor_div, micros
+from wickwork.functions.times import millis_between
 from wickwork.operators.ordered import RowOrder, earlier_sum
-from wickwork.schemas import RECORD_FIELDS, RECORD_ID
+from wickwork.schemas import AS_SOURCE, RECORD_FIELDS, SOURCE_ORDER
 
-ENTRY = ("topic", "partition_id", "record_key")
+PARTITION = ("topic", "partition_id")
+ENTRY = (*PARTITION, "record_key")
 OFFSETS_PER_WORD = 64
 
 
@@ -50,21 +51,17 @@ def compact(records: DataFrame) -> DataFrame:
     return latest_by_key(records).where(F.col("record_value").isNotNull())
 
 
-def is_retained(retention_ms: Column, as_of: datetime) -> Column:
-    """Whether a record is at most ``retention_ms`` old. Only a positive retention sets a limit."""
-    age_ms = -floor_div(F.unix_micros("record_ts") - micros(as_of - EPOCH), 1000)
-    return F.when(retention_ms > 0, age_ms <= retention_ms).otherwise(True)
-
-
-def retain(records: DataFrame, retention_ms: int | None, as_of: datetime) -> DataFrame:
-    return records.where(is_retained(F.lit(retention_ms).cast("bigint"), as_of))
+def retain(records: DataFrame, retention: timedelta | None, as_of: datetime) -> DataFrame:
+    """The records at most ``retention`` old, as a filter that the scan can use. None or zero sets no limit."""
+    return records.where(F.col("record_ts") >= F.lit(as_of - retention)) if retention else records
 
 
 def apply_policies(records: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
-    """Each record once, after its topic's compaction and then its retention."""
+    """Each record once, after its topic's compaction and then its retention. Only a positive one sets a limit."""
     governed = _with_settings(records, settings)
     compacted = F.col("compaction")
-    retained = is_retained(F.col("retention_ms"), as_of)
+    age_ms = -millis_between(F.lit(as_of), "record_ts")
+    retained = F.when(F.col("retention_ms") > 0, age_ms <= F.col("retention_ms")).otherwise(True)
     # Retention comes after compaction, as an expired record still hides the older ones of its key.
     latest = compact(governed.where(compacted)).where(retained).select(*RECORD_FIELDS)
     plain = governed.where(~compacted & retained).select(*RECORD_FIELDS).distinct()
@@ -96,34 +93,30 @@ def repartition_by_key(records: DataFrame, settings: DataFrame) -> DataFrame:
 
     ``source_partition`` and ``source_offset`` say where each record was.
     """
-    source = ("source_partition", "source_offset")
-    wanted = records.join(settings.select("topic", "num_partitions"), "topic", "left")
-    placed = (
-        wanted.withColumnsRenamed(dict(zip(RECORD_ID[1:], source)))
-        .withColumn("partition_id", partition_for(F.greatest("num_partitions", F.lit(1)), source))
-        .drop("num_partitions")
-    )
-    numbered = number_records(placed.distinct(), ["topic", "partition_id"], source, "record_offset", spread_like=placed)
-    return numbered.select(*RECORD_FIELDS, *source)
+    wanted = records.join(settings.select("topic", "num_partitions"), "topic", "left").withColumnsRenamed(AS_SOURCE)
+    partition = partition_for(F.greatest("num_partitions", F.lit(1)), SOURCE_ORDER)
+    placed = wanted.withColumn("partition_id", partition).drop("num_partitions")
+    numbered = number_records(placed.distinct(), PARTITION, SOURCE_ORDER, "record_offset", spread_like=placed)
+    return numbered.select(*RECORD_FIELDS, *SOURCE_ORDER)
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each consumer group's saved position per partition: that of its latest commit, even a rewind."""
     saved = commits.where(F.col("next_offset").isNotNull())
     latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"]
-    return saved.groupBy("group_id", "topic", "partition_id").agg(latest.alias("next_offset"))
+    return saved.groupBy("group_id", *PARTITION).agg(latest.alias("next_offset"))
 
 
 def first_offsets_since(records: DataFrame, since: datetime | None) -> DataFrame:
     """Per partition, the lowest offset stamped ``since`` or later; otherwise the partition's end."""
     recent = F.lit(False) if since is None else F.col("record_ts") >= F.lit(since)
     start = F.coalesce(F.min(F.when(recent, F.col("record_offset"))), F.max("record_offset") + 1)
-    return records.groupBy("topic", "partition_id").agg(start.alias("next_offset"))
+    return records.groupBy(*PARTITION).agg(start.alias("next_offset"))
 
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or beyond their partition's ``next_offset``; all of a partition that has none."""
-    placed = records.join(positions.select("topic", "partition_id", "next_offset"), ["topic", "partition_id"], "left")
+    placed = records.join(positions.select(*PARTITION, "next_offset"), list(PARTITION), "left")
     ahead = F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
     return placed.where(ahead).select(*records.columns)
 

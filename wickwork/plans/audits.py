@@ -40,6 +40,16 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.consumer_lag(read_table(spark, data_dir, "consumer_commits"), _records(spark, data_dir))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each time a consumer group moved its position back, which explains lines that it logged twice."""
+    return topic_audit.rewinds(read_table(spark, data_dir, "consumer_commits"))
+
+
+def topic_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find messages stored again under a new offset, as a sender's retries leave them."""
+    return topic_audit.repeated_messages(_records(spark, data_dir))
+
+
 def distinct_messages_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store hourly sketches per topic, and estimate distinct keys and messages by hour, day and in all."""
     hourly = sketches.hourly_sketches(_records(spark, data_dir))

@@ -65,6 +65,20 @@ CONSUMER_GROUP_LAG = f"""
           GROUP BY ALL)
 """
 
+CONSUMER_REWINDS = """
+    SELECT group_id, topic, partition_id, committed_at AS rewound_at, lag(next_offset) OVER w AS from_offset,
+           next_offset AS to_offset, lag(next_offset) OVER w - next_offset AS offsets_back
+    FROM consumer_commits WHERE next_offset IS NOT NULL
+    WINDOW w AS (PARTITION BY group_id, topic, partition_id ORDER BY committed_at, next_offset) QUALIFY offsets_back > 0
+"""
+
+TOPIC_REPEATED_MESSAGES = f"""
+    SELECT topic, partition_id, min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+           hex(record_key) AS key_hex, count(*) AS copies
+    FROM ({RECORDS}) WHERE record_value IS NOT NULL
+    GROUP BY topic, partition_id, record_key, record_value HAVING copies > 1
+"""
+
 DELIVERY_SUMMARY = f"""
     SELECT topic, partition_id, hour_start, count(*) - count(error_text) AS delivered, count(error_text) AS failed,
            min(record_offset) FILTER (error_text IS NULL) AS first_offset,

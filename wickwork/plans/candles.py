@@ -10,6 +10,7 @@ from wickwork.functions.validity import has_price, is_chartable
 from wickwork.operators import candle_views
 from wickwork.operators.candles import BOUNDS, PRICES, SYMBOL, WINDOW, ohlc
 from wickwork.operators.messages import decode_trades
+from wickwork.schemas import RECORD_ORDER
 from wickwork.sinks.tables import replace_partitions, replace_table, upsert_batch
 from wickwork.sources.replay import daily_loads
 from wickwork.sources.tables import read_table
@@ -44,7 +45,7 @@ def candles_broker_time(spark: SparkSession, data_dir: str, size: timedelta = WI
     """Candles of topic ``trades`` on the broker's clock, for when the messages' own times can't be trusted."""
     records = read_table(spark, data_dir, "topic_records").where(F.col("topic") == "trades")
     trades = decode_trades(records, ["price"])
-    return ohlc(trades, size, time="record_ts", tiebreak=["partition_id", "record_offset"]).select(*CANDLE)
+    return ohlc(trades, size, time="record_ts", tiebreak=RECORD_ORDER).select(*CANDLE)
 
 
 def candles_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.operators import feed, feed_health
 from wickwork.operators.messages import written_members
+from wickwork.schemas import TYPED_TRADE
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.tables import read_output, read_table, stream_table
 from wickwork.sources.topics import ArchiveTopic
@@ -14,7 +15,6 @@ from wickwork.workspace import Workspace
 
 INPUT_PARTITIONS = 8
 INGESTED = "frame_id bigint, pos int, record_key binary, record_value binary"
-TYPED_TRADE = ("ts", "price", "currency", "volume")
 
 
 def feed_ingest_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,6 +40,26 @@ def feed_to_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return start_feed_to_candles(stream_table(spark, data_dir, "feed_frames"), topic, work).wait()
 
 
+def normalize_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the typed trades of all frames, with 0, '' and the epoch for absent members."""
+    return feed.normalize(_frames(spark, data_dir)).select(*feed.FEED_ORDER, *TYPED_TRADE)
+
+
+def normalize_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill only the complete trades, so that no filled-in price of 0 ends up as a candle's minimum."""
+    return feed.normalize(_frames(spark, data_dir), strict=True).select(*feed.FEED_ORDER, *TYPED_TRADE)
+
+
+def reject_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what strict ingest refuses: beyond the lenient rejects, incomplete trades and misshapen ``data``."""
+    return feed.rejected(feed.classify(_frames(spark, data_dir), strict=True))
+
+
+def filter_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin a capture to the frames that have a list of trades, leaving out pings, notices and junk."""
+    return feed.profile(read_table(spark, data_dir, "feed_frames")).dropna(subset="elements").drop("is_json")
+
+
 def feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine what ingest can't use: unparsable frames, bad trades and the trades behind them."""
     rejects = feed.rejected(feed.classify(_frames(spark, data_dir)))

@@ -52,14 +52,33 @@ FEED_TO_CANDLES_STREAM = f"""
     SELECT * FROM ({candles(_PRICED, 5, by="", order="ts, frame_id, pos")}) WHERE window_end <= {watermark(_PRICED)}
 """
 
-# `raw` spells an element in DuckDB's way; it equals the job's in meaning.
-FEED_REJECTS = f"""
-    SELECT frame_id, -1 AS pos, 'malformed_frame' AS reason, frame AS raw FROM ({_FRAMES}) WHERE body IS NULL
-    UNION ALL
-    SELECT frame_id, pos, CASE WHEN pos = first_bad_pos THEN fault ELSE 'after_bad_trade' END, coalesce(element::VARCHAR, 'null')
-    FROM ({_judged()}) WHERE pos >= first_bad_pos
+NORMALIZE_LENIENT = f"SELECT frame_id, pos, ts, price, currency, volume FROM ({_trades()})"
+
+NORMALIZE_STRICT = f"SELECT frame_id, pos, ts, price, currency, volume FROM ({_trades(strict=True)})"
+
+FILTER_TRADE_FRAMES = f"""
+    SELECT frame_id, conn_id, received_at, frame, len(elements)::INT AS elements
+    FROM ({_FRAMES}) WHERE elements IS NOT NULL
 """
 
+
+def _rejects(strict: bool = False) -> str:
+    """``raw`` spells an element in DuckDB's way; it equals the job's in meaning."""
+    return f"""
+        SELECT frame_id, -1 AS pos, CASE WHEN body IS NULL THEN 'malformed_frame' ELSE 'data_not_array' END AS reason,
+               frame AS raw
+        FROM ({_FRAMES}) WHERE body IS NULL OR ({strict} AND json_exists(body, '$.data') AND elements IS NULL)
+        UNION ALL
+        SELECT frame_id, pos, CASE WHEN pos = first_bad_pos THEN fault ELSE 'after_bad_trade' END,
+               coalesce(element::VARCHAR, 'null')
+        FROM ({_judged(strict)}) WHERE pos >= first_bad_pos
+    """
+
+
+FEED_REJECTS = _rejects()
+
+REJECT_BAD_INPUT = _rejects(strict=True)
+
 FEED_WATCHLIST_TRADES = f"""
     SELECT frame_id, pos, ts, price, currency, volume FROM ({_trades()}) WHERE currency IN (SELECT symbol FROM watchlist)
 """

@@ -22,6 +22,16 @@ def trades_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_partitions(quality.clean_trades(trades), work.path("clean_trades"), ["trade_date"])
 
 
+def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find misspelt symbols. Jobs compare symbols exactly, so each variant splits off candles of its own."""
+    return quality.spelling_variants(read_table(spark, data_dir, "trades"))
+
+
+def float_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which symbols need double prices, because the candle stream's 32-bit default merges their ticks."""
+    return quality.float_precision_loss(read_table(spark, data_dir, "trades"))
+
+
 def late_trades_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each trade that arrived behind the 10-second watermark, and whether its window had closed."""
     return lateness.late_trades(read_table(spark, data_dir, "trades"))

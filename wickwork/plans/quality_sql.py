@@ -1,6 +1,6 @@
 """The results of the quality jobs, in DuckDB SQL."""
 
-from wickwork.plans.common_sql import LIVE, PLAUSIBLE_TIME, floor_time, millis_between, prices
+from wickwork.plans.common_sql import LIVE, MARKET, PLAUSIBLE_TIME, floor_time, millis_between, prices
 
 _RULES = {
     "no_ts": "ts IS NULL",
@@ -25,6 +25,20 @@ TRADES_CLEAN_TABLE = f"""
     FROM ({LIVE}) WHERE currency <> '' AND price > 0 AND isfinite(volume) AND volume >= 0 GROUP BY ALL
 """
 
+SYMBOL_SPELLING_VARIANTS = """
+    SELECT currency, trades, first(currency) OVER w AS usual_spelling, first(trades) OVER w AS usual_trades
+    FROM (SELECT currency, count(*) AS trades FROM trades WHERE currency IS NOT NULL GROUP BY 1)
+    WINDOW w AS (PARTITION BY nfc_normalize(lower(trim(currency, ' '))) ORDER BY trades DESC, currency)
+    QUALIFY currency <> usual_spelling
+"""
+
+FLOAT_PRECISION_LOSS = f"""
+    SELECT currency, count(DISTINCT price) AS prices,
+           count(DISTINCT price) - count(DISTINCT price::FLOAT) AS prices_lost,
+           max(abs(price::FLOAT::DOUBLE - price)) AS max_error
+    FROM ({MARKET}) GROUP BY currency
+"""
+
 
 def _in_arrival_order(trades: str) -> str:
     return f"""

@@ -1,17 +1,19 @@
 """Jobs that read, write and maintain topics."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork import files
 from wickwork.functions.json_values import spelled_number
+from wickwork.functions.times import DAY, EPOCH
 from wickwork.operators import topic_log
-from wickwork.operators.messages import decode_trades, encode_trades, written_members
+from wickwork.operators.candles import BOUNDS, PRICES, WINDOW, ohlc
+from wickwork.operators.messages import decode_any, decode_texts, decode_trades, encode_trades, written_members
 from wickwork.operators.topic_audit import archive_contents
 from wickwork.operators.topic_log import key_hex, value_bytes
-from wickwork.schemas import RECORD_FIELDS, RECORD_ID
+from wickwork.schemas import RECORD_FIELDS, RECORD_ID, RECORD_ORDER, TRADE_MEMBERS, TYPED_TRADE
 from wickwork.sinks.handlers import RECEIPTS, ReceiptWriter
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.tables import read_output, read_table, table_path
@@ -25,7 +27,6 @@ RELAY_START = datetime(2024, 2, 28, tzinfo=timezone.utc)
 CLEANUP_TIME = datetime(2024, 3, 2, tzinfo=timezone.utc)
 REPLAY_PARTITIONS = 8
 
-TYPED_TRADE = ("ts", "price", "currency", "volume")
 RELAYED = "source_partition bigint, source_offset bigint, record_key binary, record_value binary"
 REPLAYED = "trade_id bigint, partition_id bigint, record_offset bigint, record_key binary, record_value binary"
 
@@ -35,6 +36,13 @@ def topic_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return start_topic_candles(_archive(data_dir, "trades"), Workspace.open(spark, out_dir, "topic-candles")).wait()
 
 
+def ohlc_candles(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:
+    """Rebuild the candles of ``topic_candles_stream`` in batch, with no trade late and no window held back."""
+    trades = decode_trades(_archive(data_dir, "trades").read(spark), ["price", "ts"]).where(F.col("ts") >= F.lit(EPOCH))
+    candles = ohlc(trades.withColumn("price", F.col("price").cast("float")), size, tiebreak=RECORD_ORDER)
+    return candles.select(*BOUNDS, *PRICES)
+
+
 def topic_consume_resume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "printer"
 ) -> DataFrame:
@@ -93,6 +101,18 @@ def topic_policy_cleanup(
     return cleaned.select(*RECORD_ID, "record_ts", key_hex(), value_bytes())
 
 
+def compact_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what compaction would leave of every topic: the last record per key, unless that deletes it."""
+    return topic_log.compact(_records(spark, data_dir))
+
+
+def retain_recent(
+    spark: SparkSession, data_dir: str, retention: timedelta = DAY, as_of: datetime = CLEANUP_TIME
+) -> DataFrame:
+    """Show what one retention period would leave of every topic, whatever its own settings."""
+    return topic_log.retain(_records(spark, data_dir), retention, as_of).distinct()
+
+
 def topic_repartition_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite each topic with its wanted number of partitions, and return where each record went."""
     moved = topic_log.repartition_by_key(_records(spark, data_dir), read_table(spark, data_dir, "topic_settings"))
@@ -127,6 +147,23 @@ def topic_decode_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.dropna(subset=["price", "ts"]).select("partition_id", "record_offset", *TYPED_TRADE, "coerced").distinct()
 
 
+def decode_trade_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the four members of every record as text, to see the values that typed decoding turns to null."""
+    return decode_texts(_records(spark, data_dir)).select(*RECORD_ID, *TRADE_MEMBERS).distinct()
+
+
+def decode_json_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every record as one line of JSON of whatever shape, or as null where it is none."""
+    return decode_any(_records(spark, data_dir)).select(*RECORD_ID, "json_type", "json").distinct()
+
+
+def encode_trade_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the key and message that each stored trade would be published as."""
+    key, value = (F.col(name).cast("string") for name in ("record_key", "record_value"))
+    messages = encode_trades(read_table(spark, data_dir, "trades"))
+    return messages.select("trade_id", key.alias("message_key"), value.alias("message"))
+
+
 def trades_publish_keyed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all stored trades into a new topic, each symbol in one partition and in order, and read them back."""
     work = Workspace.open(spark, out_dir, "publish")

@@ -1,7 +1,16 @@
 """The results of the topic jobs, in DuckDB SQL."""
 
 from wickwork.plans.common_sql import (
-    MESSAGES, RECORDS, candles, iso_time, json_number, json_string, json_type_name, spelled_number, watermark,
+    MESSAGES,
+    RECORDS,
+    candles,
+    iso_text,
+    iso_time,
+    json_number,
+    json_string,
+    json_type_name,
+    spelled_number,
+    watermark,
 )
 
 _KEY_HEX = "hex(record_key) AS key_hex"
@@ -19,10 +28,9 @@ _PRICED = f"""
     FROM ({_DECODED}) WHERE topic = 'trades' AND price IS NOT NULL AND epoch_us(ts) >= 0
 """
 
-TOPIC_CANDLES_STREAM = f"""
-    SELECT * FROM ({candles(_PRICED, 5, by="", order="ts, partition_id, record_offset")})
-    WHERE window_end <= {watermark(_PRICED)}
-"""
+OHLC_CANDLES = candles(_PRICED, 5, by="", order="ts, partition_id, record_offset")
+
+TOPIC_CANDLES_STREAM = f"SELECT * FROM ({OHLC_CANDLES}) WHERE window_end <= {watermark(_PRICED)}"
 
 # `line` spells a message in DuckDB's way; it equals the job's in meaning.
 TOPIC_CONSUME_RESUME = f"""
@@ -91,3 +99,28 @@ TOPIC_DECODE_COERCED = f"""
                 FROM ({_DECODED}) WHERE topic = 'trades'))
     WHERE ts IS NOT NULL AND (price IS NOT NULL OR quoted_price IS NOT NULL)
 """
+
+COMPACT_LATEST_BY_KEY = f"""
+    SELECT * FROM ({RECORDS}) WHERE record_key IS NOT NULL QUALIFY {_LAST_OF_KEY} AND record_value IS NOT NULL
+"""
+
+RETAIN_RECENT = f"{RECORDS} WHERE record_ts >= TIMESTAMPTZ '2024-03-01 00:00:00+00'"
+
+DECODE_TRADE_STRINGS = f"""
+    SELECT topic, partition_id, record_offset, message ->> '$.price' AS price, message ->> '$.currency' AS currency,
+           message ->> '$.ts' AS ts, message ->> '$.volume' AS volume
+    FROM ({MESSAGES})
+"""
+
+DECODE_JSON_SCHEMALESS = f"""
+    SELECT topic, partition_id, record_offset, {json_type_name("json_type(body)")} AS json_type,
+           json(body)::VARCHAR AS json
+    FROM ({MESSAGES})
+"""
+
+ENCODE_TRADE_JSON = f"""
+    SELECT trade_id, currency AS message_key,
+           json_object('price', CASE WHEN isfinite(price) THEN price END, 'currency', currency,
+                       'ts', {iso_text("ts")}, 'volume', CASE WHEN isfinite(volume) THEN volume END)::VARCHAR AS message
+    FROM trades
+"""

@@ -28,12 +28,13 @@ TABLES = {
 
 # The members of a trade message, in the order they are written. `currency` is the instrument's symbol.
 TRADE_MEMBERS = ("price", "currency", "ts", "volume")
+TYPED_TRADE = ("ts", "price", "currency", "volume")
 
 # These columns name a record. An archive may hold one record several times.
-RECORD_ID = ("topic", "partition_id", "record_offset")
+RECORD_ORDER = ("partition_id", "record_offset")
+RECORD_ID = ("topic", *RECORD_ORDER)
 RECORD_FIELDS = ("record_key", "record_value", *RECORD_ID, "record_ts", "ts_type")
 
-
-def column_names(schema: str) -> list[str]:
-    """The names in a flat schema."""
-    return [field.split()[0] for field in schema.split(",")]
+# Where a moved or relayed record came from.
+SOURCE_ORDER = ("source_partition", "source_offset")
+AS_SOURCE = dict(zip(RECORD_ORDER, SOURCE_ORDER))

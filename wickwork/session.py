@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# JSON lets an object repeat a name, and the last value counts.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_SETTINGS = {
+    # JSON lets an object repeat a name, and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark 4.1 lets a union claim its inputs' partitioning, which adaptive execution may then change.
+    # A join above it fails at random with "Can't zip RDDs with unequal numbers of partitions".
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 PREFERRED_SETTINGS = {
     # Split the hot symbol's side of a join even if an extra shuffle follows.

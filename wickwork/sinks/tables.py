@@ -61,12 +61,14 @@ def upsert_batch(
     receipt = f"{path}/_batches/{batch_id}"
     if files.is_complete(spark, receipt):
         return
-    with files.staging_folder(spark, f"{receipt}/merged") as staged:
-        if not files.is_complete(spark, staged):
-            _stage(changes, path, staged, partition, merge)
-        if files.is_complete(spark, staged):
-            replace_partitions(read_output(spark, staged, changes.schema), path, [partition])
-        files.mark_complete(spark, receipt)
+    staged, own = f"{receipt}/merged", files.OwnFolders(spark)
+    own.claim(staged)
+    if not files.is_complete(spark, staged):
+        _stage(changes, path, staged, partition, merge)
+    if files.is_complete(spark, staged):
+        replace_partitions(read_output(spark, staged, changes.schema), path, [partition])
+    files.mark_complete(spark, receipt)
+    own.release(staged)
 
 
 def _stage(changes: DataFrame, path: str, staged: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:

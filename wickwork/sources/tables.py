@@ -3,10 +3,11 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwork import files
-from wickwork.schemas import TABLES, column_names
+from wickwork.schemas import TABLES
 from wickwork.session import configure
 
 
@@ -17,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = TABLES[name]
-    return configure(spark).read.schema(schema).parquet(table_path(data_dir, name)).select(*column_names(schema))
+    return configure(spark).read.schema(schema).parquet(table_path(data_dir, name)).select(*_struct(schema).names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,7 +46,15 @@ def stream_files(
 
 def read_output(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
     """A table that a job of this library writes; empty if nothing has been written yet."""
-    columns = column_names(schema) if isinstance(schema, str) else schema.names
     if not files.names(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.load(path, file_format, schema).select(*columns)
+        return no_rows(spark, schema)
+    return spark.read.load(path, file_format, schema).select(*_struct(schema).names)
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so unions and joins with it cost nothing."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)))
+
+
+def _struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.files import OwnFolders
 from wickwork.functions.times import micros, shifted
 from wickwork.operators.candles import DELAY, SYMBOL
 from wickwork.operators.ordered import RowOrder, earlier_value
-from wickwork.sinks.tables import append_batch, previous_batch
+from wickwork.sinks.tables import append_batch, batch_folder, previous_batch
 from wickwork.streaming.candles import sessions
 from wickwork.streaming.trades import admit, live_rules
 from wickwork.workspace import Running, Workspace
@@ -47,9 +48,10 @@ def start_jump_alerts(
     symbol's trades through one task. Instead, each batch leaves a ``pending`` table of the
     waiting trades and each symbol's last judged one, and the next batch starts from that.
     """
+    snapshots, own = work.path("pending"), OwnFolders(work.spark)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        pending = previous_batch(batch.sparkSession, work.path("pending"), batch_id, PENDING)
+        pending = previous_batch(batch.sparkSession, snapshots, batch_id, PENDING)
         if batch_id > 0:
             is_late = F.unix_micros("ts") < _watermark(pending, delay)
             append_batch(batch.where(is_late), work.path("late"), batch_id)
@@ -61,7 +63,10 @@ def start_jump_alerts(
         append_batch(_jumps(ready, calm), work.path("alerts"), batch_id)
         last = ready.groupBy("currency").agg(F.max(F.struct("ts", "trade_id", "price")).alias("last"))
         judged = last.select("currency", "last.*", F.lit(True).alias("is_judged"))
-        append_batch(pool.where(~is_ready).unionByName(judged), work.path("pending"), batch_id)
+        own.claim(batch_folder(snapshots, batch_id))
+        append_batch(pool.where(~is_ready).unionByName(judged), snapshots, batch_id)
+        # Only this batch can still be repeated, and it needs just the snapshot before its own.
+        own.release(batch_folder(snapshots, batch_id - 2))
 
     usable = admit(trades, live_rules(positive_price=True)).select(*TRADE)
     return work.each_batch(usable, "alerts", judge).reading(lambda: work.read("alerts", JUMPS))

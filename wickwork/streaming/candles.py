@@ -18,7 +18,7 @@ from wickwork.operators.candles import (
     BOUNDS, DELAY, PRICES, SYMBOL, WINDOW, merge_aggregates, ohlc, trade_aggregates, with_bounds,
 )
 from wickwork.operators.messages import decode_trades
-from wickwork.schemas import RECORD_FIELDS
+from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER
 from wickwork.session import cached
 from wickwork.sinks.console import print_batch
 from wickwork.sinks.tables import append_batch, upsert_batch
@@ -71,7 +71,7 @@ def start_topic_candles(
         rules["future_ts"] = F.col("ts") <= shifted("record_ts", max_lead)
     decoded = decode_trades(source.stream(work.spark), ("price", "ts", *by))
     trades = admit(decoded, rules).withColumn("price", F.col("price").cast(price_type))
-    candles = final_candles(trades, size, delay, by, ("partition_id", "record_offset")).select(*by, *BOUNDS, *PRICES)
+    candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         print_batch(append_batch(batch, work.path("candles"), batch_id), batch_id)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import utc_date
 from wickwork.operators import topic_log
 from wickwork.operators.messages import decode_any, decode_texts, encode_texts
-from wickwork.schemas import COMMITS, RECORD_FIELDS, RECORD_ID, RECORDS
+from wickwork.schemas import AS_SOURCE, COMMITS, RECORD_FIELDS, RECORDS, SOURCE_ORDER
 from wickwork.session import cached
 from wickwork.sinks.tables import append_batch, append_lines, previous_batch, replace_partitions, upsert_batch, write_once
+from wickwork.sources.tables import no_rows
 from wickwork.sources.topics import BrokerTopic, Topic
 from wickwork.streaming.copies import first_deliveries
 from wickwork.streaming.publisher import Publisher, reporting_failure
@@ -20,7 +21,6 @@ from wickwork.workspace import Running, Workspace
 
 RECEIVED_PREFIX = "Received message: "
 CONSUMED = "partition_id bigint, record_offset bigint, status string, json_type string, line string"
-RELAY_ORDER = ("source_partition", "source_offset")
 KEY_BUCKETS = 16
 
 
@@ -41,7 +41,7 @@ def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFram
     record. Messages go to the text files in ``lines``, undecodable records to ``rejects`` and
     the group's new positions to ``commits``. The output says what became of each record.
     """
-    known = work.spark.createDataFrame([], COMMITS) if commits is None else commits
+    known = no_rows(work.spark, COMMITS) if commits is None else commits
     own = known.where((F.col("group_id") == group) & (F.col("topic") == source.name))
     start = write_once(topic_log.latest_commits(own), work.path("start"))
 
@@ -74,7 +74,7 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
     spark = work.spark
     if source.identity(spark) == destination.identity(spark):
         raise ValueError("a relay into the topic it reads would circulate every message forever")
-    publisher = Publisher(destination, RELAY_ORDER, work)
+    publisher = Publisher(destination, SOURCE_ORDER, work)
     publisher.require_own_topic("relay")
     if isinstance(source, BrokerTopic):
         stream, start = source.stream(spark, since or "latest"), None
@@ -84,7 +84,7 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
 
     def relay(batch: DataFrame, batch_id: int) -> None:
         records = _unseen(batch if start is None else topic_log.from_positions(batch, start), source, work, batch_id)
-        texts = decode_texts(records).withColumnsRenamed(dict(zip(RECORD_ID[1:], RELAY_ORDER)))
+        texts = decode_texts(records).withColumnsRenamed(AS_SOURCE)
         with cached(encode_texts(texts.drop("record_key", "record_value", "topic", "ts_type"))) as messages:
             publisher.send(messages, batch_id)
 
