@@ -44,7 +44,8 @@ def fit_baselines(features: DataFrame, min_candles: int = MIN_CANDLES) -> DataFr
         spread = F.greatest((quantiles[2] - quantiles[0]) / NORMAL_SPAN, F.lit(MIN_SPREADS[name]))
         return F.struct(quantiles[1].alias("median"), spread.alias("spread")).alias(name)
 
-    baselines = features.rollup("currency").agg(F.count("*").alias("candles"), F.struct(*map(typical, FEATURES)).alias("normal"))
+    normal = F.struct(*map(typical, FEATURES)).alias("normal")
+    baselines = features.rollup("currency").agg(F.count("*").alias("candles"), normal)
     return baselines.where(F.col("currency").isNull() | (F.col("candles") >= min_candles))
 
 
@@ -57,18 +58,21 @@ def score(features: DataFrame, baselines: DataFrame, unusual: float = UNUSUAL_SC
     market = baselines.where(F.col("currency").isNull()).select("normal").scalar()
     known = features.join(baselines.select("currency", "normal"), "currency", "left")
     known = known.withColumns({"own_baseline": F.col("normal").isNotNull(), "normal": F.coalesce("normal", market)})
-    distances = {
-        f"{name.removeprefix('log_')}_z": (F.col(name) - F.col(f"normal.{name}.median")) / F.col(f"normal.{name}.spread")
-        for name in FEATURES
-    }
-    measured = known.withColumns(distances).withColumn("score", F.sqrt(sum(F.pow(name, 2) for name in distances)))
-    furthest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name.removesuffix("_z")).alias("name")) for name in distances))
-    return measured.select(
+
+    distances = {name.removeprefix("log_"): _distance(name) for name in FEATURES}
+    length = F.sqrt(sum(distance * distance for distance in distances.values()))
+    ranked = (F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in distances.items())
+    return known.select(
         "currency",
         "window_start",
-        *distances,
-        "score",
-        F.when(F.col("score").isNotNull(), furthest["name"]).alias("top_feature"),
-        (F.col("score") >= unusual).alias("is_unusual"),
+        *(distance.alias(f"{name}_z") for name, distance in distances.items()),
+        length.alias("score"),
+        F.when(length.isNotNull(), F.greatest(*ranked)["name"]).alias("top_feature"),
+        (length >= unusual).alias("is_unusual"),
         "own_baseline",
     )
+
+
+def _distance(feature: str) -> Column:
+    normal = F.col("normal")[feature]
+    return (F.col(feature) - normal["median"]) / normal["spread"]

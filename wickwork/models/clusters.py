@@ -37,8 +37,7 @@ def fit_centres(shares: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     centres = _best_start(*_grid_summary(shares), clusters)
     for _ in range(MAX_ITERATIONS if len(centres) else 0):
         moved = _refine(shares, centres, clusters)
-        is_settled = moved.shape == centres.shape and np.abs(moved - centres).max() < SETTLED
-        if is_settled:
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < SETTLED:
             break
         centres = moved
     rows = [(number, *centre) for number, centre in enumerate(sorted(centres.tolist()))]
@@ -52,10 +51,11 @@ def assign(shares: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum(F.pow(F.col(name) - float(value), 2) for name, value in zip(SHARES, centre))
-
-    options = (F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster")) for number, centre in enumerate(centres))
+    """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
+    options = []
+    for number, centre in enumerate(centres.tolist()):
+        distance = sum(F.pow(F.col(name) - value, 2) for name, value in zip(SHARES, centre))
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
     return F.array_min(F.array(*options))
 
 

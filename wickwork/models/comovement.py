@@ -62,7 +62,8 @@ def _tile_links(tile: pd.DataFrame, low: int, high: int, min_shared: int, min_co
 
     left, right = (np.flatnonzero(tile["block"] == block) for block in (low, high))
     linked = np.zeros((len(tile), len(tile)), bool)
-    linked[np.ix_(left, right)] = _correlated(values[left], present[left], values[right], present[right], min_shared, min_correlation)
+    shared, correlation = _correlations(values[left], present[left], values[right], present[right])
+    linked[np.ix_(left, right)] = (shared >= min_shared) & (correlation >= min_correlation)
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
@@ -71,17 +72,15 @@ def _tile_links(tile: pd.DataFrame, low: int, high: int, min_shared: int, min_co
     return found[links > 0]
 
 
-def _correlated(
-    x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray, min_shared: int, min_correlation: float
-) -> np.ndarray:
-    """Which rows of ``x`` and ``y`` have a high enough Pearson correlation over their shared columns."""
+def _correlations(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all rows of ``x`` and ``y``: how many columns they share, and the Pearson correlation there or NaN."""
     shared = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = shared * (x**2 @ has_y.T), shared * (has_x @ (y**2).T)
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+    both_vary = (spread_x > VARIANCE_NOISE * squares_x) & (spread_y > VARIANCE_NOISE * squares_y)
     covariance = shared * (x @ y.T) - sum_x * sum_y
-    defined = (shared >= min_shared) & (spread_x > VARIANCE_NOISE * squares_x) & (spread_y > VARIANCE_NOISE * squares_y)
-    return defined & (covariance >= min_correlation * np.sqrt(np.abs(spread_x * spread_y)))
+    return shared, covariance / np.sqrt(np.where(both_vary, spread_x * spread_y, np.nan))
 
 
 def _representatives(linked: np.ndarray, symbols: np.ndarray) -> np.ndarray:

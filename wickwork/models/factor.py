@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.returns import return_series
-from wickwork.session import cached, materialize
+from wickwork.session import materialize
 
 MIN_HOURS = 5
 
@@ -20,24 +20,28 @@ def factor_loadings(returns: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame
     """Each symbol's exposure to the common factor, and the share of all movement that the factor explains.
 
     The matrix has a row of length 1 per symbol and a column per hour, with 0 for a missing
-    return. Its rows stay distributed; only vectors with one entry per hour are fetched.
+    return. Its rows stay distributed. Only the hour-by-hour Gram matrix is fetched, whose size
+    the calendar sets and no number of symbols or trades changes.
     """
-    series = return_series(returns).where((F.size("at") >= min_hours) & F.exists("log_return", lambda value: value != 0))
-    series = materialize(series, "return-series")
+    has_moved = F.exists("log_return", lambda value: value != 0)
+    series = materialize(return_series(returns).where((F.size("at") >= min_hours) & has_moved), "return-series")
     hours = np.sort([row[0] for row in series.select(F.explode("at")).distinct().collect()])
     rows = series.select("currency", F.size("at").cast("bigint").alias("hours"), _unit_row(hours).alias("entries"))
     if not len(hours):
         return rows.select("currency", "hours", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
 
     rows = materialize(rows, "unit-rows")
-    with cached(MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("entries").alias("row")))) as vectors:
-        matrix = RowMatrix(vectors, numCols=len(hours))
-        leading = matrix.computeSVD(1)
-        strength, direction, symbols = float(leading.s[0]), leading.V.toArray()[:, 0], matrix.numRows()
-    loading = _dot(direction / strength)
-    sign = 1.0 if rows.agg(F.sum(loading)).first()[0] >= 0 else -1.0
-    share = F.lit(strength**2 / symbols)
-    return rows.select("currency", "hours", (sign * loading).alias("loading"), share.alias("explained_share"))
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("entries").alias("row")))
+    gram = RowMatrix(vectors, numCols=len(hours)).computeGramianMatrix().toArray()
+    squared_strengths, directions = np.linalg.eigh(gram)
+    loading = _dot(directions[:, -1] / np.sqrt(squared_strengths[-1]))
+    total, symbols = rows.agg(F.sum(loading), F.count("*")).first()
+    return rows.select(
+        "currency",
+        "hours",
+        (loading if total >= 0 else -loading).alias("loading"),
+        F.lit(float(squared_strengths[-1]) / symbols).alias("explained_share"),
+    )
 
 
 def _unit_row(hours: np.ndarray) -> Column:

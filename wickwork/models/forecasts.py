@@ -103,7 +103,8 @@ def direction_losses(predictions: DataFrame, training: DataFrame) -> DataFrame:
         return -F.ln(F.when(F.col("went_up"), p_up).otherwise(1 - p_up))
 
     losses = predictions.select(loss(F.col("p_up")).alias("model"), loss(constant).alias("baseline"))
-    return losses.agg(F.count("*").alias("examples"), *(F.avg(name).alias(f"{name}_log_loss") for name in losses.columns))
+    means = (F.avg(name).alias(f"{name}_log_loss") for name in losses.columns)
+    return losses.agg(F.count("*").alias("examples"), *means)
 
 
 def _median_of_last(count: int, name: str, window: WindowSpec) -> Column:

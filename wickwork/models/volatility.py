@@ -38,7 +38,8 @@ def fit_garch(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
         values = series.sort_values("at")["log_return"].to_numpy()
         if len(values) < min_returns or not values.any():
             return pd.DataFrame()
-        return pd.DataFrame([{"currency": series["currency"].iloc[0], **_fit(values), "last_window": series["at"].max()}])
+        fitted = {"currency": series["currency"].iloc[0], "last_window": series["at"].max(), **_fit(values)}
+        return pd.DataFrame([fitted])
 
     series = returns.select("currency", F.unix_micros("window_start").alias("at"), "log_return")
     fits = series.groupBy("currency").applyInPandas(fit, FITS)

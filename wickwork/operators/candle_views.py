@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import DAY, HOUR, MINUTE, floor_time, micros, utc_date
 from wickwork.functions.validity import countable_volume, is_chartable, is_market_trade
 from wickwork.operators.candles import (
-    BOUNDS, PRICES, SYMBOL, WINDOW, instants, merge_aggregates, ohlc, roll_up, symbol_candles, trade_aggregates,
+    BOUNDS,
+    PRICES,
+    SYMBOL,
+    TRADE_ORDER,
+    WINDOW,
+    instants,
+    merge_aggregates,
+    ohlc,
+    roll_up,
+    symbol_candles,
+    trade_aggregates,
 )
 from wickwork.operators.ordered import RowOrder, earlier_sum, group_sum
 from wickwork.session import materialize
@@ -44,7 +54,8 @@ def resolutions(trades: DataFrame, sizes: Mapping[str, timedelta] = RESOLUTIONS)
 def load_candles(trades: DataFrame, day: date, size: timedelta = WINDOW) -> DataFrame:
     """Each symbol's candles from one load of trades, in the form that ``merge_loads`` takes."""
     candles = ohlc(trades.where(is_chartable()).drop("volume"), size, SYMBOL)
-    return candles.withColumns({"first_load": F.lit(day), "last_load": F.lit(day), "window_date": utc_date("window_start")})
+    loaded = candles.withColumns({"first_load": F.lit(day), "last_load": F.lit(day)})
+    return loaded.withColumn("window_date", utc_date("window_start"))
 
 
 def merge_loads(candles: DataFrame) -> DataFrame:
@@ -103,12 +114,15 @@ def equal_volume(trades: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     Volumes are summed as decimals with six places, so a trade's bar doesn't depend on the
     order in which partial sums are added.
     """
-    sized = trades.where(is_market_trade() & (F.col("volume") > 0) & (F.col("volume") < MAX_VOLUME)).select(
-        *SYMBOL, utc_date("ts").alias("trade_date"), "ts", "trade_id", "price",
-        F.col("volume").try_cast("decimal(18,6)").alias("size"),
-    ).where(F.col("size") > 0)
+    sized = (
+        trades.where(is_market_trade() & (F.col("volume") > 0) & (F.col("volume") < MAX_VOLUME))
+        .withColumns({"trade_date": utc_date("ts"), "size": F.col("volume").try_cast("decimal(18,6)")})
+        .where(F.col("size") > 0)
+        .drop("volume")
+    )
     day = (*SYMBOL, "trade_date")
-    placed = RowOrder.fit(sized, day, ["ts", "trade_id"]).scan(sized, before=earlier_sum(F.col("size")), total=group_sum(F.col("size")))
+    order = RowOrder.fit(sized, day, TRADE_ORDER)
+    placed = order.scan(sized, before=earlier_sum(F.col("size")), total=group_sum(F.col("size")))
     bar = F.call_function("div", F.coalesce("before", F.lit(0)).cast("decimal(34,6)") * bars, F.col("total"))
     candles = placed.groupBy(*day, bar.cast("int").alias("bar")).agg(
         *trade_aggregates(placed), F.sum("size").cast("double").alias("volume")
@@ -134,6 +148,7 @@ def top_movers(trades: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     ratio = F.col("change_ratio")
     moves = symbol_candles(trades, HOUR).withColumn("change_ratio", F.col("close") / F.col("open")).where(ratio != 1)
     moves = moves.withColumns({"hour_start": F.col("window_start"), "side": F.when(ratio > 1, "up").otherwise("down")})
-    strongest_first = Window.partitionBy("hour_start", "side").orderBy(F.when(ratio > 1, -ratio).otherwise(ratio), *SYMBOL)
+    weakness = F.when(ratio > 1, -ratio).otherwise(ratio)
+    strongest_first = Window.partitionBy("hour_start", "side").orderBy(weakness, *SYMBOL)
     ranked = moves.withColumn("place", F.row_number().over(strongest_first)).where(F.col("place") <= places)
     return ranked.select("hour_start", "side", "place", *SYMBOL, "open", "close", "change_ratio")

@@ -38,7 +38,8 @@ def connection_health(frames: DataFrame) -> DataFrame:
     arrivals = frames.select("conn_id", "received_at", "frame_id")
     order = RowOrder.fit(arrivals, ["conn_id"], ["received_at", "frame_id"])
     gaps = order.scan(arrivals, previous_at=earlier_max(F.col("received_at")))
-    silences = gaps.groupBy("conn_id").agg(F.max(millis_between("previous_at", "received_at")).alias("longest_silence_ms"))
+    silence_ms = millis_between("previous_at", "received_at")
+    silences = gaps.groupBy("conn_id").agg(F.max(silence_ms).alias("longest_silence_ms"))
 
     return counts.join(originals, "conn_id", "left").join(silences, "conn_id").select(
         "conn_id",
@@ -81,7 +82,7 @@ def subscriptions(requests: DataFrame) -> DataFrame:
     parsed = json.evaluate_once(
         parsed, kind=json.string(json.get("$.type", "variant")), symbol=json.string(json.get("$.symbol", "variant"))
     )
-    return parsed.where((F.col("kind") == "subscribe") & F.col("symbol").isNotNull()).select("conn_id", "sent_at", "symbol")
+    return parsed.where(F.col("kind") == "subscribe").dropna(subset="symbol").select("conn_id", "sent_at", "symbol")
 
 
 def subscription_coverage(requests: DataFrame, frames: DataFrame) -> DataFrame:

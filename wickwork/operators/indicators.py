@@ -6,6 +6,7 @@ The input has at most one row per symbol and time step, so no symbol's series is
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,8 +51,8 @@ def moving_bands(candles: DataFrame, length: int = 20, deviations: float = 2.0)
 def ema_trend(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Fast and slow exponential averages of the close, their ratio, and that ratio's own average."""
     averages = {
-        "ema_fast": Smoothing(lambda rows: rows["close"], 2 / (fast + 1)),
-        "ema_slow": Smoothing(lambda rows: rows["close"], 2 / (slow + 1)),
+        "ema_fast": Smoothing(itemgetter("close"), 2 / (fast + 1)),
+        "ema_slow": Smoothing(itemgetter("close"), 2 / (slow + 1)),
         "signal_ratio": Smoothing(lambda rows: rows["ema_fast"] / rows["ema_slow"], 2 / (signal + 1)),
     }
     smoothed = smooth(candles.select("currency", "window_start", "close").repartition("currency"), averages)
@@ -73,7 +74,7 @@ def rsi_atr(candles: DataFrame, periods: int = 14) -> DataFrame:
         {name: F.when(F.col("change") == periods, F.avg(name).over(so_far)).otherwise(F.col(name)) for name in moves}
     )
     inputs = seeded.where(F.col("change") >= periods).select("currency", "window_start", "close", *moves)
-    smoothed = smooth(inputs, {f"mean_{name}": Smoothing(lambda rows, name=name: rows[name], 1 / periods) for name in moves})
+    smoothed = smooth(inputs, {f"mean_{name}": Smoothing(itemgetter(name), 1 / periods) for name in moves})
     gain, loss = F.col("mean_gain"), F.col("mean_loss")
     rsi = F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
     return smoothed.select("currency", "window_start", "close", rsi.alias("rsi"), F.col("mean_true_range").alias("atr"))
@@ -113,7 +114,8 @@ def smooth(rows: DataFrame, averages: Mapping[str, Smoothing]) -> DataFrame:
             carried = batch.tail(1)
             yield batch.iloc[int(continues):]
 
+    ordered = rows.sortWithinPartitions("currency", "window_start")
     # Times cross into pandas as numbers, since its timestamps end in the year 2262.
-    ordered = rows.sortWithinPartitions("currency", "window_start").withColumn("window_start", F.unix_micros("window_start"))
+    ordered = ordered.withColumn("window_start", F.unix_micros("window_start"))
     schema = StructType([*ordered.schema, *(StructField(name, DoubleType()) for name in averages)])
     return ordered.mapInPandas(run, schema).withColumn("window_start", F.timestamp_micros("window_start"))

@@ -39,9 +39,8 @@ def late_trades(trades: DataFrame, size: timedelta = WINDOW, delay: timedelta =
 def delay_tradeoff(trades: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, size: timedelta = WINDOW) -> DataFrame:
     """For each delay in seconds, the trades dropped and the windows damaged or lost, all from one pass."""
     timed = with_stream_time(trades.where(has_plausible_time()), size)
-    windows = timed.groupBy("window_end").agg(
-        F.count("*").alias("trades"), *(F.count_if(_is_dropped(delay * SECOND)).alias(f"dropped_{delay}") for delay in delays)
-    )
+    drops = (F.count_if(_is_dropped(delay * SECOND)).alias(f"dropped_{delay}") for delay in delays)
+    windows = timed.groupBy("window_end").agg(F.count("*").alias("trades"), *drops)
 
     def cost(delay: int) -> Column:
         dropped = F.col(f"dropped_{delay}")

@@ -103,8 +103,9 @@ def decode_trades(records: DataFrame, members: Sequence[str] = TRADE_MEMBERS, co
     )
     added = [status.alias("status"), *members]
     if coerce:
-        numeric = [name for name in members if name in NUMERIC_MEMBERS]
-        added.append(_any(F.col(name).isNotNull() & member_string(name).isNotNull() for name in numeric).alias("coerced"))
+        numbers = (name for name in members if name in NUMERIC_MEMBERS)
+        was_quoted = _any(F.col(name).isNotNull() & member_string(name).isNotNull() for name in numbers)
+        added.append(was_quoted.alias("coerced"))
     return decoded.select(*records.columns, *added)
 
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import HOUR, floor_time, micros, micros_between, shifted
 from wickwork.functions.validity import countable_volume, is_market_trade
-from wickwork.operators.candles import SYMBOL, instants
+from wickwork.operators.candles import SYMBOL, TRADE_ORDER, instants
 from wickwork.operators.ordered import SLICE, RowOrder, earlier_max
 from wickwork.session import materialize
 
-TRADE_ORDER = ("ts", "trade_id")
 MAX_HOLD = timedelta(seconds=300)
 MAX_QUOTE_AGE = timedelta(seconds=60)
 SPIKE_REACH = 5
@@ -30,25 +29,29 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     The trough and its recovery lie in one episode, so one pass finds both.
     """
     trades = trades.where(is_market_trade())
-    price = F.col("price")
-    latest_high = F.struct("price", "ts", "trade_id")
-    first_high = F.struct("price", (-F.unix_micros("ts")).alias("earliness"))
-    highs = RowOrder.fit(trades, SYMBOL, TRADE_ORDER).scan(trades, opener=earlier_max(latest_high), peak=earlier_max(first_high))
-    ratio = F.least(price / F.col("peak.price"), F.lit(1.0))
-    episodes = highs.groupBy(*SYMBOL, F.coalesce("opener.trade_id", "trade_id").alias("episode")).agg(
-        F.min(F.struct(ratio.alias("ratio"), "ts", "trade_id", "price", F.coalesce("peak", first_high).alias("peak"))).alias("trough"),
-        F.min(F.when(price >= F.col("peak.price"), F.col("ts"))).alias("recovered_at"),
+    # Among trades at one price, the first struct is greatest for the latest and the second for the earliest.
+    as_opener = F.struct("price", "ts", "trade_id")
+    as_peak = F.struct("price", (-F.unix_micros("ts")).alias("earliness"))
+    order = RowOrder.fit(trades, SYMBOL, TRADE_ORDER)
+    highs = order.scan(trades, opener=earlier_max(as_opener), peak=earlier_max(as_peak))
+
+    # A symbol's first trade has nothing before it: it is its own peak, in the episode that it opens.
+    episode = F.coalesce("opener.trade_id", "trade_id").alias("episode")
+    peak = F.coalesce("peak", as_peak)
+    ratio = F.least(F.col("price") / peak["price"], F.lit(1.0))
+    fall = F.struct(
+        ratio.alias("trough_ratio"),
+        F.col("ts").alias("trough_at"),
+        "trade_id",
+        F.col("price").alias("trough_price"),
+        peak["price"].alias("peak_price"),
+        F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
     )
-    deepest = episodes.groupBy(*SYMBOL).agg(F.min(F.struct("trough", "recovered_at")).alias("deepest"))
-    trough = F.col("deepest.trough")
-    return deepest.select(
-        *SYMBOL,
-        F.timestamp_micros(-trough["peak"]["earliness"]).alias("peak_at"),
-        trough["peak"]["price"].alias("peak_price"),
-        trough["ts"].alias("trough_at"),
-        trough["price"].alias("trough_price"),
-        trough["ratio"].alias("trough_ratio"),
-        "deepest.recovered_at",
+    recovery = F.when(F.col("price") >= F.col("peak.price"), F.col("ts"))
+    episodes = highs.groupBy(*SYMBOL, episode).agg(F.min(fall).alias("fall"), F.min(recovery).alias("recovered_at"))
+    deepest = episodes.groupBy(*SYMBOL).agg(F.min(F.struct("fall", "recovered_at")).alias("deepest"))
+    return deepest.select(*SYMBOL, "deepest.fall.*", "deepest.recovered_at").select(
+        *SYMBOL, "peak_at", "peak_price", "trough_at", "trough_price", "trough_ratio", "recovered_at"
     )
 
 
@@ -134,23 +137,13 @@ def cross_venue_spread(trades: DataFrame, max_age: timedelta = MAX_QUOTE_AGE) ->
     first. Each sum then meets, once, every venue that has quoted its instrument in the same time
     slot or the one before, and a window carries that venue's latest price forward.
     """
-    listed = trades.where(is_market_trade() & F.col("currency").contains(":"))
-    ticks = listed.groupBy(*SYMBOL, "ts").agg(
-        F.count("*").alias("trades"),
-        F.sum("price").alias("price_sum"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-        F.max_by("price", "trade_id").alias("close"),
-    )
-    parts = F.split("currency", ":", 2)
-    ticks = ticks.withColumns({"venue": parts[0], "instrument": parts[1], "slot": floor_time("ts", max_age)})
-    ticks = materialize(ticks.drop("currency"), "venue-ticks")
-
+    ticks = materialize(_venue_ticks(trades).withColumn("slot", floor_time("ts", max_age)), "venue-ticks")
     quote = F.struct("ts", "close")
-    quoted = ticks.select("instrument", "venue", "slot", "ts", "close", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_carried"))
-    slot = F.when(F.col("is_carried"), shifted("slot", max_age)).otherwise(F.col("slot"))
-    venues = quoted.groupBy("instrument", slot.alias("slot"), F.col("venue").alias("other_venue")).agg(
-        F.max(F.when(F.col("is_carried"), quote)).alias("carried")
+    in_next_slot = ticks.withColumns({"slot": shifted("slot", max_age), "carried": quote})
+    venues = (
+        ticks.unionByName(in_next_slot, allowMissingColumns=True)
+        .groupBy("instrument", "slot", F.col("venue").alias("other_venue"))
+        .agg(F.max("carried").alias("carried"))
     )
 
     is_quote = F.col("venue") == F.col("other_venue")
@@ -167,6 +160,20 @@ def cross_venue_spread(trades: DataFrame, max_age: timedelta = MAX_QUOTE_AGE) ->
     )
 
 
+def _venue_ticks(trades: DataFrame) -> DataFrame:
+    """The trades of symbols spelled ``venue:instrument``, summed up per symbol and time."""
+    listed = trades.where(is_market_trade() & F.col("currency").contains(":"))
+    ticks = listed.groupBy(*SYMBOL, "ts").agg(
+        F.count("*").alias("trades"),
+        F.sum("price").alias("price_sum"),
+        F.min("price").alias("min"),
+        F.max("price").alias("max"),
+        F.max_by("price", "trade_id").alias("close"),
+    )
+    parts = F.split("currency", ":", 2)
+    return ticks.withColumns({"venue": parts[0], "instrument": parts[1]}).drop("currency")
+
+
 def _uptick(before: Column, after: Column) -> Column:
     """True for a rise, false for a fall, null for no change."""
     return F.when(after != before, after > before)

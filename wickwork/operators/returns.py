@@ -26,7 +26,7 @@ def log_returns(trades: DataFrame, size: timedelta = HOUR) -> DataFrame:
 
 
 def return_series(returns: DataFrame) -> DataFrame:
-    """One row per symbol, with the arrays ``at`` (epoch seconds) and ``log_return``. The calendar bounds their length."""
+    """One row per symbol, with the arrays ``at`` (epoch seconds) and ``log_return``. The calendar bounds them."""
     point = F.struct(F.unix_seconds("window_start").alias("at"), "log_return")
     points = returns.groupBy("currency").agg(F.sort_array(F.collect_list(point)).alias("points"))
     return points.select("currency", "points.at", "points.log_return")
@@ -35,8 +35,9 @@ def return_series(returns: DataFrame) -> DataFrame:
 def watchlist_correlation(returns: DataFrame, watchlist: DataFrame, min_shared: int = MIN_SHARED_HOURS) -> DataFrame:
     """Correlation and beta of every symbol against each watched one, over the hours that both have."""
     returns = materialize(returns, "returns")
+    benchmarks = watched(returns, watchlist).withColumnsRenamed({"currency": "watched", "log_return": "benchmark"})
     # Stored, so that Spark knows its size before it decides whether to broadcast it.
-    benchmarks = materialize(watched(returns, watchlist).toDF("watched", "window_start", "benchmark"), "watched-returns")
+    benchmarks = materialize(benchmarks, "watched-returns")
     shared = returns.join(benchmarks, "window_start").where(F.col("currency") != F.col("watched"))
     moments = shared.groupBy("watched", "currency").agg(
         F.count("*").alias("hours"),

@@ -24,7 +24,8 @@ HEAVY_SHARE = 0.015
 def price_quantiles(trades: DataFrame) -> DataFrame:
     """Each symbol's daily median price and the range of its middle 90%, which spikes can't distort."""
     days = trades.where(is_market_trade()).groupBy("currency", utc_date("ts").alias("trade_date"))
-    return days.agg(F.count("*").alias("trades"), *_quantiles("price", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, PRICE_ACCURACY))
+    quantiles = _quantiles("price", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, PRICE_ACCURACY)
+    return days.agg(F.count("*").alias("trades"), *quantiles)
 
 
 def arrival_delays(trades: DataFrame, limit: timedelta = DELAY) -> DataFrame:
@@ -53,8 +54,9 @@ def hourly_sketches(records: DataFrame) -> DataFrame:
 def distinct_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct keys and values per hour, per day and in all, from ``hourly_sketches`` alone."""
     starts = {"hour": F.col("hour_start"), "day": floor_time("hour_start", DAY), "all": F.lit(EPOCH)}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
-    return sketches.select("*", F.inline(periods)).groupBy("topic", "grain", "period_start").agg(
+    by_grain = F.create_map(*(part for grain, start in starts.items() for part in (F.lit(grain), start)))
+    periods = sketches.select("*", F.explode(by_grain).alias("grain", "period_start"))
+    return periods.groupBy("topic", "grain", "period_start").agg(
         F.sum("stored_rows").alias("stored_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("key_sketch")).alias("distinct_keys"),
         F.hll_sketch_estimate(F.hll_union_agg("value_sketch")).alias("distinct_values"),

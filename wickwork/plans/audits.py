@@ -52,8 +52,9 @@ def topic_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_messages_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store hourly sketches per topic, and estimate distinct keys and messages by hour, day and in all."""
-    hourly = sketches.hourly_sketches(_records(spark, data_dir))
-    return sketches.distinct_by_period(replace_table(hourly, Workspace.open(spark, out_dir, "distinct").path("sketches")))
+    work = Workspace.open(spark, out_dir, "distinct")
+    hourly = replace_table(sketches.hourly_sketches(_records(spark, data_dir)), work.path("sketches"))
+    return sketches.distinct_by_period(hourly)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

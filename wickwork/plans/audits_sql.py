@@ -1,11 +1,19 @@
 """The results of the audits, in DuckDB SQL."""
 
 from wickwork.plans.common_sql import (
-    MESSAGES, RECORDS, floor_time, json_number, json_string, json_type_name, millis_between, spelled_number,
+    MESSAGES,
+    RECORDS,
+    floor_time,
+    json_number,
+    json_string,
+    json_type_name,
+    millis_between,
+    spelled_number,
 )
 
 TOPIC_FIELD_CENSUS = f"""
-    WITH objects AS (SELECT *, count(*) OVER (PARTITION BY topic) AS objects FROM ({MESSAGES}) WHERE message IS NOT NULL)
+    WITH objects AS (SELECT *, count(*) OVER (PARTITION BY topic) AS objects
+                     FROM ({MESSAGES}) WHERE message IS NOT NULL)
     SELECT topic, member.key AS member_name, {json_type_name("member.type")} AS json_type, count(*) AS records,
            count(*) / any_value(objects.objects) AS share, min(record_ts) AS first_seen, max(record_ts) AS last_seen
     FROM objects, json_each(message) AS member GROUP BY 1, 2, 3
@@ -13,7 +21,8 @@ TOPIC_FIELD_CENSUS = f"""
 
 RELAY_ECHO_AUDIT = f"""
     SELECT currency, ts, coalesce(original, echo) AS price, count(original) AS originals, count(echo) AS echoes,
-           min(record_ts) FILTER (echo IS NOT NULL) AS first_echo_at, max(record_ts) FILTER (echo IS NOT NULL) AS last_echo_at
+           min(record_ts) FILTER (echo IS NOT NULL) AS first_echo_at,
+           max(record_ts) FILTER (echo IS NOT NULL) AS last_echo_at
     FROM (SELECT record_ts, {json_string("message", "currency")} AS currency, {json_string("message", "ts")} AS ts,
                  {json_number("message", "price")} AS original,
                  CASE WHEN record_key IS NULL THEN {spelled_number(json_string("message", "price"))} END AS echo
@@ -23,7 +32,8 @@ RELAY_ECHO_AUDIT = f"""
 
 TOPIC_OFFSET_GAPS = f"""
     SELECT topic, partition_id, lag(record_offset) OVER w + 1 AS gap_start, record_offset - 1 AS gap_end,
-           record_offset - lag(record_offset) OVER w - 1 AS missing, lag(record_ts) OVER w AS before_ts, record_ts AS after_ts
+           record_offset - lag(record_offset) OVER w - 1 AS missing,
+           lag(record_ts) OVER w AS before_ts, record_ts AS after_ts
     FROM ({RECORDS}) WINDOW w AS (PARTITION BY topic, partition_id ORDER BY record_offset) QUALIFY missing > 0
 """
 
@@ -40,7 +50,8 @@ TOPIC_KEY_AUDIT = f"""
 
 TOPIC_PARTITION_LOAD = f"""
     SELECT topic, partition_id, hour_start, count(*) AS records,
-           sum(coalesce(octet_length(record_key), 0) + coalesce(octet_length(record_value), 0))::BIGINT AS payload_bytes,
+           sum(coalesce(octet_length(record_key), 0) + coalesce(octet_length(record_value), 0))::BIGINT
+               AS payload_bytes,
            count(*) / any_value(in_topic) AS topic_share,
            hex(first(record_key ORDER BY of_key DESC, record_key)) AS top_key_hex, max(of_key) AS top_key_records,
            max(in_second) AS peak_per_second
@@ -52,7 +63,8 @@ TOPIC_PARTITION_LOAD = f"""
 """
 
 CONSUMER_GROUP_LAG = f"""
-    SELECT *, CASE WHEN committed_offset IS NULL THEN 'never_committed' WHEN committed_offset > end_offset THEN 'beyond_end'
+    SELECT *, CASE WHEN committed_offset IS NULL THEN 'never_committed'
+                   WHEN committed_offset > end_offset THEN 'beyond_end'
                    WHEN pending = 0 THEN 'caught_up' ELSE 'behind' END AS status
     FROM (SELECT group_id, topic, partition_id, committed_offset, max(record_offset) + 1 AS end_offset,
                  count(*) FILTER (coalesce(record_offset >= committed_offset, true)) AS pending,
@@ -61,7 +73,8 @@ CONSUMER_GROUP_LAG = f"""
           JOIN ({RECORDS}) USING (topic)
           LEFT JOIN (SELECT group_id, topic, partition_id,
                             last(next_offset ORDER BY committed_at, next_offset) AS committed_offset
-                     FROM consumer_commits WHERE next_offset IS NOT NULL GROUP BY ALL) USING (group_id, topic, partition_id)
+                     FROM consumer_commits WHERE next_offset IS NOT NULL GROUP BY ALL)
+            USING (group_id, topic, partition_id)
           GROUP BY ALL)
 """
 

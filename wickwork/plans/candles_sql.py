@@ -32,7 +32,8 @@ CANDLES_GAP_FILL = f"""
            CASE WHEN slot = traded.window_start THEN "open" ELSE "close" END AS "open", "close",
            CASE WHEN slot = traded.window_start THEN "max" ELSE "close" END AS "max",
            CASE WHEN slot = traded.window_start THEN "min" ELSE "close" END AS "min",
-           CASE WHEN slot = traded.window_start THEN trades ELSE 0 END AS trades, slot <> traded.window_start AS is_filled
+           CASE WHEN slot = traded.window_start THEN trades ELSE 0 END AS trades,
+           slot <> traded.window_start AS is_filled
     FROM grid ASOF JOIN traded ON grid.currency = traded.currency AND slot >= traded.window_start
 """
 
@@ -64,7 +65,8 @@ DAILY_SYMBOL_SUMMARY = f"""
 
 TOP_MOVERS_HOURLY = " UNION ALL ".join(
     f"""SELECT window_start AS hour_start, '{side}' AS side,
-               row_number() OVER (PARTITION BY window_start ORDER BY "close" / "open" {direction}, currency)::INT AS place,
+               row_number() OVER (PARTITION BY window_start ORDER BY "close" / "open" {direction}, currency)::INT
+                   AS place,
                currency, "open", "close", "close" / "open" AS change_ratio
         FROM ({candles(MARKET, 3600)}) WHERE "close" / "open" {comparison} 1 QUALIFY place <= 5"""
     for side, comparison, direction in (("up", ">", "DESC"), ("down", "<", "ASC"))

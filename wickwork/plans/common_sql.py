@@ -53,7 +53,8 @@ def json_number(document: str, member: str) -> str:
 
 
 def json_string(document: str, member: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{member}') = 'VARCHAR' THEN json_extract_string({document}, '$.{member}') END"
+    is_string = f"json_type({document}, '$.{member}') = 'VARCHAR'"
+    return f"CASE WHEN {is_string} THEN json_extract_string({document}, '$.{member}') END"
 
 
 def json_type_name(duckdb_type: str) -> str:
@@ -62,7 +63,8 @@ def json_type_name(duckdb_type: str) -> str:
 
 
 def spelled_number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast({text} AS DOUBLE) END"
+    notation = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{notation}') THEN try_cast({text} AS DOUBLE) END"
 
 
 def iso_text(ts: str) -> str:

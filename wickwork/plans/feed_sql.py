@@ -80,7 +80,8 @@ FEED_REJECTS = _rejects()
 REJECT_BAD_INPUT = _rejects(strict=True)
 
 FEED_WATCHLIST_TRADES = f"""
-    SELECT frame_id, pos, ts, price, currency, volume FROM ({_trades()}) WHERE currency IN (SELECT symbol FROM watchlist)
+    SELECT frame_id, pos, ts, price, currency, volume FROM ({_trades()})
+    WHERE currency IN (SELECT symbol FROM watchlist)
 """
 
 FEED_SALVAGE_TRADES = f"""
@@ -103,7 +104,8 @@ FEED_CONNECTION_HEALTH = f"""
 """
 
 FEED_OUTAGES = f"""
-    SELECT silent_from, silent_until, {millis_between("silent_from", "silent_until")} AS silent_ms, count(*) AS frames_after
+    SELECT silent_from, silent_until, {millis_between("silent_from", "silent_until")} AS silent_ms,
+           count(*) AS frames_after
     FROM (SELECT lag(received_at) OVER (ORDER BY received_at) AS silent_from, received_at AS silent_until
           FROM (SELECT DISTINCT received_at FROM feed_frames)
           QUALIFY silent_until > silent_from + INTERVAL 60 SECOND)
@@ -120,6 +122,7 @@ FEED_SUBSCRIPTION_COVERAGE = f"""
         SELECT conn_id, {json_string("element", "s")} AS symbol, count(*) AS seen
         FROM ({_ELEMENTS}) WHERE symbol IS NOT NULL GROUP BY ALL)
     SELECT conn_id, symbol, subscribed_at, coalesce(seen, 0) AS sightings,
-           CASE WHEN seen IS NULL THEN 'silent' WHEN subscribed_at IS NULL THEN 'unrequested' ELSE 'active' END AS status
+           CASE WHEN seen IS NULL THEN 'silent' WHEN subscribed_at IS NULL THEN 'unrequested'
+                ELSE 'active' END AS status
     FROM asked FULL JOIN seen USING (conn_id, symbol)
 """

@@ -47,7 +47,8 @@ def candles_live_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str
 
 def trades_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove re-sent trades from the stream before they inflate counts and volumes."""
-    return trades.start_distinct_trades(_stream(spark, data_dir), Workspace.open(spark, out_dir, "distinct-trades")).wait()
+    work = Workspace.open(spark, out_dir, "distinct-trades")
+    return trades.start_distinct_trades(_stream(spark, data_dir), work).wait()
 
 
 def trade_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -51,14 +51,16 @@ TRADES_DEDUP_STREAM = f"SELECT DISTINCT currency, ts, price, {_FINITE_VOLUME} FR
 TRADE_BURSTS_STREAM = f"""
     SELECT currency, min(ts) AS first_ts, max(ts) AS last_ts, {prices()} {_COUNT}
     FROM (SELECT *, count(*) FILTER (is_first) OVER (PARTITION BY currency ORDER BY ts, trade_id) AS burst
-          FROM (SELECT *, ts > lag(ts) OVER (PARTITION BY currency ORDER BY ts, trade_id) + INTERVAL 30 SECOND AS is_first
+          FROM (SELECT *, ts > lag(ts) OVER (PARTITION BY currency ORDER BY ts, trade_id) + INTERVAL 30 SECOND
+                            AS is_first
                 FROM ({LIVE})))
     GROUP BY currency, burst HAVING max(ts) + INTERVAL 30 SECOND <= {watermark(LIVE)}
 """
 
 PRICE_JUMP_ALERTS_STREAM = f"""
     SELECT *, price / prev_price AS ratio
-    FROM (SELECT trade_id, currency, ts, price, lag(price) OVER (PARTITION BY currency ORDER BY ts, trade_id) AS prev_price
+    FROM (SELECT trade_id, currency, ts, price,
+                 lag(price) OVER (PARTITION BY currency ORDER BY ts, trade_id) AS prev_price
           FROM ({LIVE_POSITIVE}))
     WHERE (ratio > 1.02::DOUBLE OR ratio < 0.98::DOUBLE) AND ts < {watermark(LIVE_POSITIVE)}
 """

@@ -26,7 +26,8 @@ REALIZED_VOLATILITY = f"""
 """
 
 MAX_DRAWDOWN = f"""
-    WITH path AS (SELECT *, max(price) OVER ({_BY_TRADE}) AS peak, row_number() OVER ({_BY_TRADE}) AS n FROM ({MARKET})),
+    WITH path AS (SELECT *, max(price) OVER ({_BY_TRADE}) AS peak, row_number() OVER ({_BY_TRADE}) AS n
+                  FROM ({MARKET})),
     trough AS (SELECT * FROM path QUALIFY row_number() OVER (PARTITION BY currency ORDER BY price / peak, n) = 1)
     SELECT currency, min(path.ts) FILTER (path.price = trough.peak) AS peak_at, trough.peak AS peak_price,
            trough.ts AS trough_at, trough.price AS trough_price, trough.price / trough.peak AS trough_ratio,

@@ -50,7 +50,7 @@ def next_hour_range_forecast(
 def next_candle_direction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_day: date = TEST_DAY
 ) -> DataFrame:
-    """Estimate the chance that the next one-minute candle closes higher. Saves ``model``, and its loss in ``report``."""
+    """Estimate the chance that a symbol's next minute closes higher. Saves ``model``, and its loss in ``report``."""
     work = Workspace.open(spark, out_dir, "direction-forecast")
     training, test = _split(forecasts.direction_examples(symbol_candles(_trades(spark, data_dir), MINUTE)), test_day)
     forecasts.train_direction_model(training).write().overwrite().save(work.path("model"))
@@ -70,7 +70,8 @@ def unusual_candle_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_day: date = TEST_DAY
 ) -> DataFrame:
     """Learn each symbol's normal one-minute candle, and score all from ``test_day`` on. Saves ``baselines``."""
-    features = materialize(anomalies.candle_features(symbol_candles(_trades(spark, data_dir), MINUTE)), "candle-features")
+    candles = symbol_candles(_trades(spark, data_dir), MINUTE)
+    features = materialize(anomalies.candle_features(candles), "candle-features")
     is_new = utc_date("window_start") >= F.lit(test_day)
     work = Workspace.open(spark, out_dir, "unusual-candles")
     baselines = replace_table(anomalies.fit_baselines(features.where(~is_new)), work.path("baselines"))

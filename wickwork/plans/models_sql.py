@@ -7,7 +7,8 @@ COMOVEMENT_GROUPS = f"""
     links AS (
         SELECT x.currency AS symbol, y.currency AS other
         FROM returns AS x JOIN returns AS y ON x.window_start = y.window_start AND x.currency <> y.currency GROUP BY ALL
-        HAVING count(*) >= 24 AND isfinite(corr(x.log_return, y.log_return)) AND corr(x.log_return, y.log_return) >= 0.7),
+        HAVING count(*) >= 24 AND isfinite(corr(x.log_return, y.log_return))
+           AND corr(x.log_return, y.log_return) >= 0.7),
     reached(currency, symbol) AS (
         SELECT DISTINCT currency, currency FROM returns
         UNION SELECT currency, other FROM reached JOIN links USING (symbol))

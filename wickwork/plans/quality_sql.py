@@ -57,7 +57,8 @@ LATE_TRADES_AUDIT = f"""
 """
 
 WATERMARK_DELAY_TRADEOFF = " UNION ALL ".join(
-    f"""SELECT {delay} AS delay_seconds, coalesce(sum(n), 0)::BIGINT AS trades, coalesce(sum(lost), 0)::BIGINT AS dropped,
+    f"""SELECT {delay} AS delay_seconds, coalesce(sum(n), 0)::BIGINT AS trades,
+               coalesce(sum(lost), 0)::BIGINT AS dropped,
                count(*) FILTER (lost > 0) AS windows_hit, count(*) FILTER (lost = n) AS windows_lost
         FROM (SELECT count(*) AS n, count(*) FILTER (window_end <= seen - to_seconds({delay})) AS lost
               FROM ({_TIMED}) GROUP BY window_end)"""
@@ -68,7 +69,8 @@ CANDLES_LATE_REVISIONS = f"""
     SELECT * FROM (
         SELECT currency, window_end - INTERVAL 5 SECOND AS window_start, {prices()},
                {prices(prefix="live_", only="NOT is_late")}, count(*) FILTER (is_late) AS late_trades
-        FROM (SELECT *, coalesce(window_end <= seen - INTERVAL 10 SECOND, false) AS is_late FROM ({_in_arrival_order(LIVE)}))
+        FROM (SELECT *, coalesce(window_end <= seen - INTERVAL 10 SECOND, false) AS is_late
+              FROM ({_in_arrival_order(LIVE)}))
         GROUP BY currency, window_end)
     WHERE live_open IS NULL OR "open" <> live_open OR "close" <> live_close OR "max" <> live_max OR "min" <> live_min
 """

@@ -87,7 +87,8 @@ def topic_latest_by_key_upsert(spark: SparkSession, data_dir: str, out_dir: str
 
 def topic_archive_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each record once in an archive by topic and date, and return what that archive holds."""
-    return archive_contents(streams.start_archiver(_archive(data_dir), Workspace.open(spark, out_dir, "archiver")).wait())
+    work = Workspace.open(spark, out_dir, "archiver")
+    return archive_contents(streams.start_archiver(_archive(data_dir), work).wait())
 
 
 def topic_policy_cleanup(
@@ -144,7 +145,7 @@ def topic_decode_typed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def topic_decode_coerced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read topic ``trades`` as typed trades, even where a relay has turned the numbers into strings."""
     decoded = decode_trades(_records(spark, data_dir).where(F.col("topic") == "trades"), coerce=True)
-    return decoded.dropna(subset=["price", "ts"]).select("partition_id", "record_offset", *TYPED_TRADE, "coerced").distinct()
+    return decoded.dropna(subset=["price", "ts"]).select(*RECORD_ORDER, *TYPED_TRADE, "coerced").distinct()
 
 
 def decode_trade_strings(spark: SparkSession, data_dir: str) -> DataFrame:

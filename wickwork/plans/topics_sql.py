@@ -79,7 +79,8 @@ TOPIC_POLICY_CLEANUP = f"""
 """
 
 _IS_WRONG = " OR ".join(
-    f"(json_type(message, '$.{member}') <> 'NULL' AND {member} IS NULL)" for member in ("price", "currency", "ts", "volume")
+    f"(json_type(message, '$.{member}') <> 'NULL' AND {member} IS NULL)"
+    for member in ("price", "currency", "ts", "volume")
 )
 
 TOPIC_DECODE_TYPED = f"""

@@ -46,6 +46,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(name: str = "wickwork", master: str | None = None) -> SparkSession:
     """A configured session. No result depends on its time zone; UTC only makes printed times UTC."""
     builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    # Recording a Python stack for every column expression slows the planning of each micro-batch.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.topic_log import number_records, partition_for
@@ -45,7 +45,6 @@ def to_connector(placed: DataFrame, order: Sequence[str]) -> DataFrame:
     this batch. Unkeyed messages have no order to keep and are spread evenly.
     """
     sender = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
-    headers = (F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in order)
     return (
         placed.repartition(sender)
         .sortWithinPartitions(*order)
@@ -53,11 +52,15 @@ def to_connector(placed: DataFrame, order: Sequence[str]) -> DataFrame:
             F.col("record_key").alias("key"),
             F.col("record_value").alias("value"),
             F.col("partition_id").cast("int").alias("partition"),
-            F.array(*headers).alias("headers"),
+            F.array(*map(_header, order)).alias("headers"),
         )
     )
 
 
+def _header(name: str) -> Column:
+    return F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+
+
 def _append_to_archive(
     placed: DataFrame, topic: ArchiveTopic, order: Sequence[str], batch_id: int, earlier: DataFrame
 ) -> DataFrame:

@@ -53,7 +53,8 @@ def read_output(spark: SparkSession, path: str, schema: str | StructType, file_f
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so unions and joins with it cost nothing."""
-    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
+    return spark.range(0).limit(0).select(*nulls)
 
 
 def _struct(schema: str | StructType) -> StructType:

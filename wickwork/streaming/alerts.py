@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.files import OwnFolders
 from wickwork.functions.times import micros, shifted
-from wickwork.operators.candles import DELAY, SYMBOL
+from wickwork.operators.candles import DELAY, SYMBOL, TRADE_ORDER
 from wickwork.operators.ordered import RowOrder, earlier_value
 from wickwork.sinks.tables import append_batch, batch_folder, previous_batch
 from wickwork.streaming.candles import sessions
@@ -78,7 +78,7 @@ def _watermark(trades: DataFrame, delay: timedelta) -> int:
 
 
 def _jumps(trades: DataFrame, calm: tuple[float, float]) -> DataFrame:
-    order = RowOrder.fit(trades, SYMBOL, ("ts", "trade_id"))
+    order = RowOrder.fit(trades, SYMBOL, TRADE_ORDER)
     compared = order.scan(trades, prev_price=earlier_value(F.col("price")))
     compared = compared.withColumn("ratio", F.col("price") / F.col("prev_price"))
     return compared.where(~F.col("is_judged") & ~F.col("ratio").between(*calm)).select(*TRADE, "prev_price", "ratio")

@@ -15,7 +15,15 @@ from wickwork.functions.times import EPOCH, MINUTE, floor_time, interval, shifte
 from wickwork.functions.validity import first_failed, has_plausible_time, has_price
 from wickwork.operators import feed
 from wickwork.operators.candles import (
-    BOUNDS, DELAY, PRICES, SYMBOL, WINDOW, merge_aggregates, ohlc, trade_aggregates, with_bounds,
+    BOUNDS,
+    DELAY,
+    PRICES,
+    SYMBOL,
+    WINDOW,
+    merge_aggregates,
+    ohlc,
+    trade_aggregates,
+    with_bounds,
 )
 from wickwork.operators.messages import decode_trades
 from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER
