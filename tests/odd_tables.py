@@ -14,11 +14,14 @@ from wickwork.schemas import TABLES
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY = 86_400
-SYMBOLS = ["X:P", "Y:P", "Z:P", "X:Q:1", "Y:Q:1", ":P", "X:", "", " ", "a", "A", "ZÖ", "ZÖ", "\U0001f71a", "￮", 'Q"\\']
+VENUE_SYMBOLS = ["X:P", "Y:P", "Z:P", "X:Q:1", "Y:Q:1", ":P", "X:"]
+SYMBOLS = [*VENUE_SYMBOLS, "", " ", "a", "A", "ZÖ", "ZÖ", "\U0001f71a", "\uffee", 'Q"\\']
 ODD_NUMBERS = [None, 0.0, -0.0, -3.5, math.nan, math.inf, -math.inf, 1e-7, 1e12, 999_999_999_999.5, 0.1234565]
 ODD_TIMES = [None, EPOCH, EPOCH - timedelta(microseconds=1), EPOCH + timedelta(seconds=1), EPOCH - timedelta(days=400)]
 ODD_MEMBERS = [None, True, "", "1.5", "-2e3", " 1", "1,5", "NaN", "1e999", [1], {"price": 1}, 0, -1, 1e-7, 2**70]
-ODD_TEXTS = [None, "", " ", "{", "[]", "{}", "null", "7", '"x"', "true", "{} x", "{}{}", "1,2", "{'a':1}", "<p>", '{"data":[1],']
+ODD_TEXTS = [
+    None, "", " ", "{", "[]", "{}", "null", "7", '"x"', "true", "{} x", "{}{}", "1,2", "{'a':1}", "<p>", '{"data":[1],'
+]
 
 
 def write_odd_tables(folder) -> str:
@@ -37,7 +40,7 @@ def write_odd_tables(folder) -> str:
             ("last", 2, 1, 3 * DAY * 1000, True),
             ("a b/c=%+", 5, 1, -1, True),
         ],
-        "watchlist": [("X:P",), ("X:P",), (None,), ("",), ("ZÖ",), ("never",)],
+        "watchlist": [("X:P",), ("X:P",), (None,), ("",), ("Z\u00d6",), ("never",)],
     }
     for name, rows in tables.items():
         dice.shuffle(rows)
@@ -99,7 +102,9 @@ def _frames(dice) -> list[tuple]:
         seconds = _moment(dice)
         elements = []
         for _ in range(_sometimes(dice, dice.randint(1, 4), [0, 150], 0.02)):
-            millis = _sometimes(dice, int(at(seconds).timestamp() * 1000) + dice.choice([0, 0, 0, 0, 999.5]), odd_millis, 0.04)
+            millis = _sometimes(
+                dice, int(at(seconds).timestamp() * 1000) + dice.choice([0, 0, 0, 0, 999.5]), odd_millis, 0.04
+            )
             members = {"p": dice.choice([1, 2.5, 131072.01]), "s": dice.choice(SYMBOLS), "t": millis, "v": 3}
             elements.append(_sometimes(dice, _object(dice, members), [None, 7, "x", [1]], 0.02))
         body = {"data": _sometimes(dice, elements, [None, {"p": 1}, "[]"])}
@@ -115,7 +120,13 @@ def _subscriptions(dice) -> list[tuple]:
 
 
 def _records(dice) -> list[tuple]:
-    odd_times = ["2024-02-30T10:00:00", "2024-02-28 10:00:00", "2024-02-28T10:00:00Z", "1969-12-31T23:59:59", "1970-01-01T00:00:00"]
+    odd_times = [
+        "2024-02-30T10:00:00",
+        "2024-02-28 10:00:00",
+        "2024-02-28T10:00:00Z",
+        "1969-12-31T23:59:59",
+        "1970-01-01T00:00:00",
+    ]
     rows = []
     for topic, partitions in {"trades": 3, "input": 3, "last": 2, "a b/c=%+": 1, "unlisted": 1}.items():
         for partition in range(partitions):
@@ -127,7 +138,9 @@ def _records(dice) -> list[tuple]:
                 price = dice.choice([1.5, "1.50", 2, "2", 131072.01])
                 body = _object(dice, {"price": price, "currency": symbol, "ts": ts, "volume": dice.choice([1, "3"])})
                 text = _sometimes(dice, _spelled(dice, body), ODD_TEXTS, 0.1)
-                value = _sometimes(dice, None if text is None else text.encode(), [None, b"\xff{}", b'{"currency":"\xd6"}'])
+                value = _sometimes(
+                    dice, None if text is None else text.encode(), [None, b"\xff{}", b'{"currency":"\xd6"}']
+                )
                 key = _sometimes(dice, symbol.encode(), [None, None, None, b"", b"\xff", b"\x00"], 0.3)
                 rows.append((key, value, topic, partition, offset, _sometimes(dice, at(seconds), [EPOCH], 0.01), 0))
     return rows + dice.sample(rows, 100) + rows[5:6] * 400
@@ -138,8 +151,12 @@ def _reports(dice, records) -> list[tuple]:
     reported = [record for record in records[:1500] * 2 if dice.random() < 0.45]
     for report_id, (_, _, topic, partition, offset, stamp, _) in zip(_ids(dice, len(reported)), reported):
         heard = stamp + timedelta(seconds=dice.choice([0, 0.0159, 60, 60.000001, -0.000001, 400]))
-        place = _sometimes(dice, (partition, offset), [(None, offset), (partition, None), (-1, 5), (partition, offset + 1)], 0.1)
-        rows.append((report_id, heard, topic, *place, _sometimes(dice, None, ["", "late", "Late", "\U0001f71a", "￮"], 0.2)))
+        place = _sometimes(
+            dice, (partition, offset), [(None, offset), (partition, None), (-1, 5), (partition, offset + 1)], 0.1
+        )
+        rows.append(
+            (report_id, heard, topic, *place, _sometimes(dice, None, ["", "late", "Late", "\U0001f71a", "\uffee"], 0.2))
+        )
     return rows + dice.sample(rows, 50)
 
 
@@ -148,5 +165,7 @@ def _commits(dice, records) -> list[tuple]:
     for _, _, topic, partition, offset, _, _ in dice.sample(records, 60):
         if (topic, partition) != ("input", 2):
             position = _sometimes(dice, offset, [None, 2**50], 0.2)
-            rows.append((dice.choice(["printer", "printer", "auditor"]), topic, partition, position, at(dice.randint(0, 2))))
+            rows.append(
+                (dice.choice(["printer", "printer", "auditor"]), topic, partition, position, at(dice.randint(0, 2)))
+            )
     return rows + rows[:5]

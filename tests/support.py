@@ -40,7 +40,9 @@ def record(offset, value, key=b"A", topic="trades", partition=0, seconds=0):
 
 
 def message(price, seconds, currency="A", volume=1):
-    return json.dumps({"price": price, "currency": currency, "ts": f"{at(seconds):%Y-%m-%dT%H:%M:%S}", "volume": volume})
+    return json.dumps(
+        {"price": price, "currency": currency, "ts": f"{at(seconds):%Y-%m-%dT%H:%M:%S}", "volume": volume}
+    )
 
 
 def element(price, seconds, symbol="A", volume=1):
@@ -109,7 +111,9 @@ def _respelled(data: pa.Table, json_columns) -> pa.Table:
             return text
 
     for name in json_columns:
-        data = data.set_column(data.column_names.index(name), name, pa.array(map(respell, data[name].to_pylist()), pa.string()))
+        data = data.set_column(
+            data.column_names.index(name), name, pa.array(map(respell, data[name].to_pylist()), pa.string())
+        )
     return data
 
 

@@ -1,16 +1,88 @@
-"""What is handed to and taken from the Kafka connector. No broker takes part."""
+"""What is handed to and taken from the Kafka connector. No broker takes part.
+
+For whole jobs, a stand-in with the connector's columns serves made-up records, and
+notes the options and rows that it is given.
+"""
+
+import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from tests.support import at, rows
+from tests.support import at, message, rows, table
 from wickwork.schemas import RECORDS
 from wickwork.sinks.topics import to_connector
 from wickwork.sources.topics import ArchiveTopic, BrokerTopic, from_connector, open_topic
-from wickwork.streaming.topics import start_relay
+from wickwork.streaming.topics import start_consumer, start_relay
 
 TOPIC = BrokerTopic("b:9092,a:9092", "trades", options={"maxOffsetsPerTrigger": "1000"})
+CONNECTOR_COLUMNS = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+)
+
+
+@pytest.fixture
+def notes(spark, tmp_path, monkeypatch):
+    """Registers the stand-in connector, and returns the folder of its notes."""
+    folder, columns = tmp_path / "notes", CONNECTOR_COLUMNS
+    folder.mkdir()
+    served = [(b"A", message(price, 0).encode(), "trades", 0, price, at(0), 0) for price in (7, 8)]
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            return iter(served[start["next"] :]), {"next": len(served)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(served[start["next"] : end["next"]])
+
+    class Writer(DataSourceWriter):
+        def write(self, messages):
+            for row in messages:
+                source = [header.value.decode() for header in row.headers]
+                Path(folder, f"sent-{'-'.join(source)}").write_bytes(row.value)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        @classmethod
+        def name(cls):
+            return "stand_in"
+
+        def schema(self):
+            return columns
+
+        def simpleStreamReader(self, schema):
+            Path(folder, "read-options").write_text(json.dumps(dict(self.options)))
+            return Reader()
+
+        def writer(self, schema, overwrite):
+            Path(folder, "write-options").write_text(json.dumps(dict(self.options)))
+            return Writer()
+
+    spark.dataSource.register(StandIn)
+    monkeypatch.setattr(BrokerTopic, "connector", StandIn.name())
+    return folder
+
+
+def test_a_relay_between_broker_topics(work, notes):
+    report = start_relay(BrokerTopic("a:9092", "trades"), BrokerTopic("a:9092", "relayed"), work).wait()
+    assert rows(report, "topic", "partition_id", "delivered") == [("relayed", 0, 2)]
+    assert json.loads((notes / "sent-0-8").read_text())["price"] == "8"
+    assert json.loads((notes / "read-options").read_text())["startingoffsets"] == "latest"
+    assert json.loads((notes / "write-options").read_text()) == {
+        "topic": "relayed", "kafka.bootstrap.servers": "a:9092"
+    }
+
+
+def test_a_consumer_of_a_broker_topic_starts_at_its_saved_position(spark, work, notes):
+    commits = table(spark, "consumer_commits", [("printer", "trades", 0, 8, at(0))])
+    consumed = start_consumer(BrokerTopic("a:9092", "trades"), "printer", work, commits).wait()
+    assert rows(consumed, "record_offset", "status") == [(8, "received")]
 
 
 def test_a_location_names_a_broker_or_an_archive():
@@ -32,15 +104,21 @@ def test_a_relay_refuses_its_own_topic_however_the_servers_are_listed(work):
 
 
 def test_connector_rows_become_records(spark):
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    assert from_connector(spark.createDataFrame([], connector)).schema == StructType.fromDDL(RECORDS)
+    assert from_connector(spark.createDataFrame([], CONNECTOR_COLUMNS)).schema == StructType.fromDDL(RECORDS)
 
 
 def test_each_key_is_sent_by_one_task_in_order(spark):
     key = F.when(F.col("id") % 5 > 0, (F.col("id") % 5).cast("string").cast("binary"))
-    placed = spark.range(500, 0, -1, 7).select("id", key.alias("record_key"), F.lit(b"x").alias("record_value"), F.lit(0).alias("partition_id"))
+    placed = spark.range(500, 0, -1, 7).select(
+        "id", key.alias("record_key"), F.lit(b"x").alias("record_value"), F.lit(0).alias("partition_id")
+    )
     sent = to_connector(placed, ["id"])
-    assert sent.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int"), ("headers", "array<struct<key:string,value:binary>>")]
+    assert sent.dtypes == [
+        ("key", "binary"),
+        ("value", "binary"),
+        ("partition", "int"),
+        ("headers", "array<struct<key:string,value:binary>>"),
+    ]
 
     position = F.col("headers")[0]["value"].cast("string").cast("long")
     traced = rows(sent.select(F.monotonically_increasing_id(), F.spark_partition_id(), F.hex("key"), position))

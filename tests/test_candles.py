@@ -14,7 +14,9 @@ CANDLE = ("currency", "window_start", *PRICES, "trades")
 
 
 def test_ties_window_edges_and_missing_prices(spark):
-    trades = [trade(2, 0, 12), trade(1, 0, 10), trade(5, 4, 11), trade(4, 4, 9), trade(9, 2, 15), trade(6, 5, 131072.01)]
+    trades = [
+        trade(2, 0, 12), trade(1, 0, 10), trade(5, 4, 11), trade(4, 4, 9), trade(9, 2, 15), trade(6, 5, 131072.01)
+    ]
     trades += [trade(7, 4, math.nan), (8, at(4), None, "A", 1.0, at(4)), (10, None, 1.0, "A", 1.0, at(0))]
     assert rows(ohlc(table(spark, "trades", trades)), "window_start", "window_end", *PRICES, "open_time") == [
         (at(0), at(5), 10.0, 11.0, 15.0, 9.0, at(0)),
@@ -28,11 +30,15 @@ def test_without_a_tiebreak_the_price_decides(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(-40, 40), st.integers(-3, 9), st.sampled_from("AB")), min_size=30), st.integers(1, 7))
+@given(
+    st.lists(st.tuples(st.integers(-40, 40), st.integers(-3, 9), st.sampled_from("AB")), min_size=30), st.integers(1, 7)
+)
 def test_every_way_to_a_candle_equals_the_definition(spark, fields, partitions):
     made = [trade(index, seconds, price, symbol) for index, (seconds, price, symbol) in enumerate(fields)]
     expected = []
-    ordered = sorted((symbol, seconds // 15 * 15, seconds, index, price) for index, (seconds, price, symbol) in enumerate(fields))
+    ordered = sorted(
+        (symbol, seconds // 15 * 15, seconds, index, price) for index, (seconds, price, symbol) in enumerate(fields)
+    )
     for (symbol, start), group in groupby(ordered, key=lambda row: row[:2]):
         prices = [float(row[4]) for row in group]
         expected.append((symbol, at(start), prices[0], prices[-1], max(prices), min(prices), len(prices)))
@@ -64,5 +70,7 @@ def test_late_loads_correct_their_candles_and_touch_no_other_date(spark, tmp_pat
     for _ in range(2):
         merged = rows(jobs.candles_late_merge(spark, str(data), str(out)), *CANDLE, "first_load", "last_load")
     first, late = at(0).date(), at(86_400).date()
-    assert merged[1:] == [("A", at(0), 20.0, 10.0, 20.0, 10.0, 2, first, late), ("B", at(0), 5.0, 5.0, 5.0, 5.0, 1, late, late)]
+    assert merged[1:] == [
+        ("A", at(0), 20.0, 10.0, 20.0, 10.0, 2, first, late), ("B", at(0), 5.0, 5.0, 5.0, 5.0, 1, late, late)
+    ]
     assert sorted((out / "candles" / "window_date=2024-02-27").iterdir()) == untouched

@@ -11,7 +11,9 @@ def run(spark, monkeypatch):
 
 
 def test_from_frames_through_topics_to_candles(spark, run, tmp_path, capsys):
-    frames = deliver(tmp_path, "feed_frames", [frame(1, element(10, 0), element(12, 1), element(7, 1, "B"), element(11, 70))])
+    frames = deliver(
+        tmp_path, "feed_frames", [frame(1, element(10, 0), element(12, 1), element(7, 1, "B"), element(11, 70))]
+    )
     archive = tmp_path / "topics"
     run(f"ingest --frames {frames} --to {archive} trades --partitions 2 --symbols A --work {tmp_path}/ingest")
     run(f"candles --from {archive} trades --window 60 --delay 5 --by-symbol --work {tmp_path}/candles")
@@ -19,7 +21,9 @@ def test_from_frames_through_topics_to_candles(spark, run, tmp_path, capsys):
     run(f"consume --from {archive} relayed --group printer --work {tmp_path}/consumer")
 
     candles = spark.read.parquet(f"{tmp_path}/candles/candles")
-    assert rows(candles, "currency", "window_start", "window_end", "open", "close") == [("A", at(0), at(60), 10.0, 12.0)]
+    assert rows(candles, "currency", "window_start", "window_end", "open", "close") == [
+        ("A", at(0), at(60), 10.0, 12.0)
+    ]
     assert "|10.0|12.0 |" in capsys.readouterr().out
     assert rows(spark.read.text(f"{tmp_path}/consumer/lines"), "value")[0] == (
         'Received message: {"price":"10.0","currency":"A","ts":"2024-02-28T00:00:00","volume":"1.0"}',

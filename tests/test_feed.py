@@ -17,8 +17,16 @@ TRADE = (1.0, "A", at(0), 2.0)
 # Each case: the frame, then the trades and the rejects of lenient ingest, then those of strict ingest if they differ.
 CASES = {
     "fraction is cut": (f'{{"data":[{{"p":1,"s":"A","t":{T + 999.9},"v":2,"x":[]}}]}}', [TRADE], []),
-    "before the epoch": ('{"data":[{"p":1,"s":"A","t":-1,"v":2}]}', [(1.0, "A", datetime(1969, 12, 31, 23, 59, 59, 0, timezone.utc), 2.0)], []),
-    "last instant": ('{"data":[{"p":1,"s":"A","t":253402300799999,"v":2}]}', [(1.0, "A", datetime(9999, 12, 31, 23, 59, 59, 0, timezone.utc), 2.0)], []),
+    "before the epoch": (
+        '{"data":[{"p":1,"s":"A","t":-1,"v":2}]}',
+        [(1.0, "A", datetime(1969, 12, 31, 23, 59, 59, 0, timezone.utc), 2.0)],
+        [],
+    ),
+    "last instant": (
+        '{"data":[{"p":1,"s":"A","t":253402300799999,"v":2}]}',
+        [(1.0, "A", datetime(9999, 12, 31, 23, 59, 59, 0, timezone.utc), 2.0)],
+        [],
+    ),
     "ping": ('{"type":"ping"}', [], []),
     "empty array": ('{"data":[]}', [], []),
     "bare array": (f"[{GOOD}]", [], []),
@@ -30,7 +38,9 @@ CASES = {
     "wrong types": (f'{{"data":[{{"p":"1","s":7,"t":{T},"v":true}}]}}', [(None, None, at(0), None)], []),
     "last of a repeated name": (f'{{"data":[7],"data":[{{"p":9,"p":1,"s":"A","t":null,"t":{T},"v":2}}]}}', [TRADE], []),
     "escapes": (f'{{"d\\u0061ta":[{{"p":1e0,"s":"\\u0041","t":{T},"v":2}}]}}', [TRADE], []),
-    "bad trade ends the frame": (f'{{"data":[{GOOD},null,{GOOD},7]}}', [TRADE], ["not_object", "after_bad_trade", "after_bad_trade"]),
+    "bad trade ends the frame": (
+        f'{{"data":[{GOOD},null,{GOOD},7]}}', [TRADE], ["not_object", "after_bad_trade", "after_bad_trade"]
+    ),
     "quoted time": ('{"data":[{"p":1,"s":"A","t":"12","v":2}]}', [], ["t_not_number"]),
     "null time": ('{"data":[{"p":1,"s":"A","t":null,"v":2}]}', [], ["t_not_number"]),
     "year 10000": ('{"data":[{"p":1,"s":"A","t":253402300800000,"v":2}]}', [], ["t_out_of_range"]),
@@ -83,7 +93,9 @@ def test_a_very_long_frame_is_read_whole(spark):
 
 
 def test_a_watchlist_matches_exactly(spark):
-    trades = feed.normalize(table(spark, "feed_frames", [frame(1, *(element(1, 0, s) for s in ("A", "a", "A ", None)))]))
+    trades = feed.normalize(
+        table(spark, "feed_frames", [frame(1, *(element(1, 0, s) for s in ("A", "a", "A ", None)))])
+    )
     listed = table(spark, "watchlist", [("A",), ("A",), (None,)])
     assert rows(feed.watched(trades, listed), "pos") == rows(feed.watched(trades, ["A"]), "pos") == [(0,)]
 
@@ -91,7 +103,9 @@ def test_a_watchlist_matches_exactly(spark):
 def test_frames_can_be_captured_as_text_or_json_lines(spark, tmp_path):
     text = frame(1, element(3, 0))[3]
     (tmp_path / "a.txt").write_text(f"{text}\nnot json\n")
-    (tmp_path / "a.json").write_text(json.dumps({"frame_id": 4, "conn_id": 1, "received_at": at(0).isoformat(), "frame": text}))
+    (tmp_path / "a.json").write_text(
+        json.dumps({"frame_id": 4, "conn_id": 1, "received_at": at(0).isoformat(), "frame": text})
+    )
     assert rows(feed.normalize(read_frames(spark, str(tmp_path / "a.txt"), "text")), "price") == [(3.0,)]
     assert rows(feed.normalize(read_frames(spark, str(tmp_path / "a.json"), "json")), "frame_id", "price") == [(4, 3.0)]
     with pytest.raises(ValueError, match="captured as"):

@@ -46,7 +46,9 @@ def test_only_real_times_in_the_message_format_parse(spark):
         "2023-02-29T00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:60", "0000-01-01T00:00:00", "2024-1-1T00:00:00",
         "2024-01-01 00:00:00", "2024-01-01T00:00:00Z", "2024-01-01T00:00:00.5", "2024-01-01T00:00:00\n", "", None,
     ]
-    parsed = spark.createDataFrame([(text,) for text in texts], "text string").select(times.parse_iso_seconds(F.col("text")))
+    parsed = spark.createDataFrame([(text,) for text in texts], "text string").select(
+        times.parse_iso_seconds(F.col("text"))
+    )
     assert parsed.dropna().isEmpty()
 
 

@@ -16,7 +16,9 @@ def short_batches(spark):
 
 
 def minute_series(data_dir):
-    candles = rows(query(data_dir, common_sql.candles(common_sql.MARKET, 60)), "currency", "window_start", "close", "max", "min")
+    candles = rows(
+        query(data_dir, common_sql.candles(common_sql.MARKET, 60)), "currency", "window_start", "close", "max", "min"
+    )
     return [list(series) for _, series in groupby(candles, key=lambda candle: candle[0])]
 
 

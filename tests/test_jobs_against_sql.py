@@ -31,7 +31,9 @@ def comparisons(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(compare, EXACT_JOBS[case["name"]], request.getfixturevalue(case["tables"]))
+            (case["name"], case["tables"]): pool.submit(
+                compare, EXACT_JOBS[case["name"]], request.getfixturevalue(case["tables"])
+            )
             for case in selected
         }
         pool.shutdown(cancel_futures=True)

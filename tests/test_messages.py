@@ -15,11 +15,11 @@ from tests.support import at, record, rows, table, trade
 from wickwork.operators import messages
 from wickwork.schemas import TRADE_MEMBERS
 
-VALUES = [
-    "1", "-0.5", "1.50", "1e-05", "2E+3", "0", "01", "1.", "-", "null", "true", "NaN", "[1]", '{"price":2}', '""', '" "',
-    '"A"', '"1.5"', '"-2e3"', '"1,5"', '"1\\n"', '"null"', '"a, b}"', '"Q\\"L\\\\"', '"\\u00d6"', '"Ö株"', '"\\"ts\\":"', '"ts"',
-    '"2024-02-28T00:00:01"', '"2024-02-30T00:00:01"', '"2024-02-28T00:00:0\\u0031"', "123456789012345678901234567890.5",
-]
+NUMBERS = ["1", "-0.5", "1.50", "1e-05", "2E+3", "0", "123456789012345678901234567890.5", "01", "1.", "-", "NaN"]
+STRINGS = ['""', '" "', '"A"', '"null"', '"a, b}"', '"Q\\"L\\\\"', '"\\u00d6"', '"Ö株"', '"\\"ts\\":"', '"ts"']
+QUOTED_NUMBERS = ['"1.5"', '"-2e3"', '"1,5"', '"1\\n"']
+TIMES = ['"2024-02-28T00:00:01"', '"2024-02-30T00:00:01"', '"2024-02-28T00:00:0\\u0031"']
+VALUES = [*NUMBERS, *STRINGS, *QUOTED_NUMBERS, *TIMES, "null", "true", "[1]", '{"price":2}']
 USUAL = {"price": "12.5", "currency": '"A"', "ts": '"2024-02-28T00:00:01"', "volume": "3"}
 NOT_JSON = object()
 
@@ -27,7 +27,9 @@ NOT_JSON = object()
 @pytest.fixture(scope="module")
 def values() -> list[bytes | None]:
     dice = random.Random(3)
-    made = [None, b"", b" ", b"\xff", b"\xed\xa0\x80", b'"\xc0\xaf"', b"\xef\xbb\xbf{}", b" 7 ", b"\n\t[1,\r\n2]", b"false"]
+    made = [
+        None, b"", b" ", b"\xff", b"\xed\xa0\x80", b'"\xc0\xaf"', b"\xef\xbb\xbf{}", b" 7 ", b"\n\t[1,\r\n2]", b"false"
+    ]
     for _ in range(4000):
         members = [(name, dice.choice(VALUES) if dice.random() < 0.3 else usual) for name, usual in USUAL.items()]
         if dice.random() < 0.3:
@@ -36,7 +38,8 @@ def values() -> list[bytes | None]:
         text = "{" + f",{space}".join(f'"{name}":{space}{value}' for name, value in members) + "}"
         if dice.random() < 0.2:
             cut = dice.randint(0, len(text))
-            text = text[:cut] + dice.choice(["", '"', "}", "]", ",", "\n", " ", "0", "\\"]) + text[cut + dice.randint(0, 1) :]
+            damage = dice.choice(["", '"', "}", "]", ",", "\n", " ", "0", "\\"])
+            text = text[:cut] + damage + text[cut + dice.randint(0, 1) :]
         made.append(text.encode())
     return made
 
@@ -91,7 +94,8 @@ def test_the_messages_take_both_ways_through_the_decoder(records):
 
 @pytest.mark.parametrize("coerce", [False, True])
 def test_typed_decoding(records, values, coerce):
-    for value, got in zip(values, by_offset(messages.decode_trades(records, coerce=coerce), "status", *TRADE_MEMBERS), strict=True):
+    results = by_offset(messages.decode_trades(records, coerce=coerce), "status", *TRADE_MEMBERS)
+    for value, got in zip(values, results, strict=True):
         assert got == decoded(value, coerce), value
 
 
@@ -105,15 +109,20 @@ def test_decoding_as_text(records, values):
 
 def test_decoding_without_a_schema(records, values):
     names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-    for value, (json_type, line) in zip(values, by_offset(messages.decode_any(records), "json_type", "json"), strict=True):
+    results = by_offset(messages.decode_any(records), "json_type", "json")
+    for value, (json_type, line) in zip(values, results, strict=True):
         document = parse(value)
         assert json_type == names.get(type(document)), value
-        assert line is None if document is NOT_JSON else (parse(line.encode()) == document and not re.search("[\r\n]", line))
+        if document is NOT_JSON:
+            assert line is None
+        else:
+            assert parse(line.encode()) == document and not re.search("[\r\n]", line)
 
 
 def test_encoding_keeps_member_order_and_writes_nulls(spark):
     trades = table(spark, "trades", [trade(1, 1.999, 2.5, 'Q"', 3.0), (2, None, math.nan, None, math.inf, at(0))])
-    assert by_offset(messages.encode_trades(trades).withColumnRenamed("trade_id", "record_offset"), "record_key", "record_value") == [
+    encoded = messages.encode_trades(trades).withColumnRenamed("trade_id", "record_offset")
+    assert by_offset(encoded, "record_key", "record_value") == [
         (b'Q"', b'{"price":2.5,"currency":"Q\\"","ts":"2024-02-28T00:00:01","volume":3.0}'),
         (None, b'{"price":null,"currency":null,"ts":null,"volume":null}'),
     ]
@@ -127,7 +136,9 @@ trade_fields = st.tuples(st.integers(-(10**9), 10**9), numbers, st.none() | st.t
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(trade_fields, min_size=40, max_size=60))
 def test_decoding_undoes_encoding_and_relaying(spark, fields):
-    trades = table(spark, "trades", [(index, at(seconds), *rest, at(0)) for index, (seconds, *rest) in enumerate(fields)])
+    trades = table(
+        spark, "trades", [(index, at(seconds), *rest, at(0)) for index, (seconds, *rest) in enumerate(fields)]
+    )
     encoded = messages.encode_trades(trades)
     relayed = messages.encode_texts(messages.decode_texts(encoded).drop("record_key", "record_value"))
     expected = rows(trades, "trade_id", *TRADE_MEMBERS)

@@ -29,7 +29,8 @@ def large_dir():
 def examples_sql(seconds: int) -> str:
     return f"""
         SELECT currency, window_start, ln("max" / "min") AS range, "close" > lag("close") OVER w AS went_up
-        FROM ({common_sql.candles(common_sql.MARKET, seconds)}) WINDOW w AS (PARTITION BY currency ORDER BY window_start)
+        FROM ({common_sql.candles(common_sql.MARKET, seconds)})
+        WINDOW w AS (PARTITION BY currency ORDER BY window_start)
         QUALIFY lag(window_end) OVER w = window_start
     """
 
@@ -42,7 +43,9 @@ def split(data_dir, seconds: int) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(2).sample(range(40), 40)
-    edges = [*itertools.pairwise(chain), *((200, leaf) for leaf in range(100, 110)), (50, 51), (51, 52), (52, 50), (60, 60)]
+    edges = [
+        *itertools.pairwise(chain), *((200, leaf) for leaf in range(100, 110)), (50, 51), (51, 52), (52, 50), (60, 60)
+    ]
     roots = dict(rows(smallest_connected(spark.createDataFrame(edges, "a int, b int"))))
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 110), 200], 100) | {51: 50, 52: 50}
 
@@ -54,14 +57,17 @@ def test_groups_do_not_depend_on_the_blocks(spark, large_dir):
 
 
 def test_a_constant_series_links_nothing(spark):
-    made = [(symbol, at(3600 * hour), 0.1 if symbol < "C" else 0.01 * (hour % 5)) for symbol in "ABCD" for hour in range(30)]
+    made = [
+        (symbol, at(3600 * hour), 0.1 if symbol < "C" else 0.01 * (hour % 5)) for symbol in "ABCD" for hour in range(30)
+    ]
     assert rows(comovement.comovement_groups(spark.createDataFrame(made, RETURNS))) == [
         ("A", "A", 1, 0), ("B", "B", 1, 0), ("C", "C", 2, 1), ("D", "C", 2, 1),
     ]
 
 
 def test_factor_loadings_equal_a_singular_value_decomposition(spark, data_dir):
-    matrix = query(data_dir, common_sql.HOURLY_RETURNS).to_pandas().pivot(index="currency", columns="window_start", values="log_return")
+    returns = query(data_dir, common_sql.HOURLY_RETURNS).to_pandas()
+    matrix = returns.pivot(index="currency", columns="window_start", values="log_return")
     matrix = matrix[(matrix.count(axis=1) >= 5) & (matrix.abs().sum(axis=1) > 0)]
     values = matrix.fillna(0).to_numpy()
     left, strengths, _ = np.linalg.svd(values / np.linalg.norm(values, axis=1, keepdims=True))
@@ -69,7 +75,9 @@ def test_factor_loadings_equal_a_singular_value_decomposition(spark, data_dir):
 
     result = rows(models.market_factor_loadings(spark, data_dir))
     assert [row[:2] for row in result] == list(matrix.count(axis=1).items())
-    np.testing.assert_allclose([row[2:] for row in result], [(one, strengths[0] ** 2 / len(values)) for one in loadings], atol=1e-8)
+    np.testing.assert_allclose(
+        [row[2:] for row in result], [(one, strengths[0] ** 2 / len(values)) for one in loadings], atol=1e-8
+    )
 
 
 def test_garch_recovers_simulated_parameters_and_forecasts_the_true_variance(spark):
@@ -101,11 +109,15 @@ def test_garch_fits_are_stationary(spark, data_dir):
 def test_the_range_forecast_beats_the_median_on_a_held_out_day(spark, large_dir, tmp_path):
     training, test = split(large_dir, 3600)
     result = rows(models.next_hour_range_forecast(spark, large_dir, str(tmp_path)))
-    assert_same_rows([row[:3] for row in result], [(symbol, start.to_pydatetime(), size) for symbol, start, size, _ in test.values])
+    assert_same_rows(
+        [row[:3] for row in result], [(symbol, start.to_pydatetime(), size) for symbol, start, size, _ in test.values]
+    )
     predicted = np.array([row[3] for row in result])
     error, baseline = (np.median(np.abs(test["range"] - guess)) for guess in (predicted, training["range"].median()))
     assert predicted.min() >= 0 and error < 0.8 * baseline
-    assert rows(spark.read.parquet(str(tmp_path / "report")))[0] == pytest.approx((len(test), error, baseline), rel=0.02)
+    assert rows(spark.read.parquet(str(tmp_path / "report")))[0] == pytest.approx(
+        (len(test), error, baseline), rel=0.02
+    )
 
 
 def test_the_direction_forecast_is_no_worse_than_the_base_rate(spark, large_dir, tmp_path):
@@ -113,7 +125,9 @@ def test_the_direction_forecast_is_no_worse_than_the_base_rate(spark, large_dir,
     result = rows(models.next_candle_direction(spark, large_dir, str(tmp_path)))
     went_up, p_up = (np.array([row[index] for row in result]) for index in (2, 3))
     assert went_up.tolist() == test["went_up"].tolist() and 0 < p_up.min() < p_up.max() < 1
-    loss, baseline = (-np.log(np.where(went_up, guess, 1 - guess)).mean() for guess in (p_up, training["went_up"].mean()))
+    loss, baseline = (
+        -np.log(np.where(went_up, guess, 1 - guess)).mean() for guess in (p_up, training["went_up"].mean())
+    )
     assert loss < baseline
     assert rows(spark.read.parquet(str(tmp_path / "report")))[0] == pytest.approx((len(test), loss, baseline))
 
@@ -162,7 +176,9 @@ def test_clusters_are_settled_and_close_to_the_best_of_many_starts(spark, data_d
 
 @pytest.mark.parametrize("firsts, used", [([0.0, 1.0, 1.0 - 1e-9, 1.0], 3), ([0.2, 0.2, 0.7], 2), ([0.5], 1), ([], 0)])
 def test_as_many_clusters_are_used_as_there_are_distinct_symbols(spark, firsts, used):
-    shares = spark.createDataFrame([(first, 1 - first, 0.0, 0.0) for first in firsts], ", ".join(f"{name} double" for name in clusters.SHARES))
+    shares = spark.createDataFrame(
+        [(first, 1 - first, 0.0, 0.0) for first in firsts], ", ".join(f"{name} double" for name in clusters.SHARES)
+    )
     assert len(set(rows(clusters.assign(shares, clusters.fit_centres(shares)), "cluster"))) == used
 
 
@@ -175,7 +191,9 @@ def test_planted_anomalies_score_highest_and_name_their_feature(spark):
     features = anomalies.candle_features(symbol_candles(table(spark, "trades", made), MINUTE))
     is_new = F.col("window_start") >= F.lit(at(24_000))
     scores = anomalies.score(features.where(is_new), anomalies.fit_baselines(features.where(~is_new)))
-    assert rows(scores.where("is_unusual"), "window_start", "top_feature") == [(at(25_980), "volume"), (at(28_980), "range")]
+    assert rows(scores.where("is_unusual"), "window_start", "top_feature") == [
+        (at(25_980), "volume"), (at(28_980), "range")
+    ]
     assert rows(scores.where("NOT own_baseline AND score IS NOT NULL"), "currency") == [("new",)]
 
 

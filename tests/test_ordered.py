@@ -16,7 +16,12 @@ ORDER = ["time", "id"]
 def events(spark):
     dice = random.Random(1)
     made = [
-        (dice.choice(["hot", "hot", "", None, f"rare{index % 40}"]), dice.randint(-3, 3), index - 150, dice.choice([None, None, index % 7]))
+        (
+            dice.choice(["hot", "hot", "", None, f"rare{index % 40}"]),
+            dice.randint(-3, 3),
+            index - 150,
+            dice.choice([None, None, index % 7]),
+        )
         for index in range(300)
     ]
     return spark.createDataFrame(made, "key string, time int, id long, value long")
@@ -29,7 +34,9 @@ def test_folds_and_neighbours_equal_a_plain_window(events, by, slices):
     value, plain = F.col("value"), Window.partitionBy(*by).orderBy(*ORDER)
     earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
 
-    scanned = order.scan(events, sum=earlier_sum(value), max=earlier_max(value), last=earlier_value(value), total=group_sum(value))
+    scanned = order.scan(
+        events, sum=earlier_sum(value), max=earlier_max(value), last=earlier_value(value), total=group_sum(value)
+    )
     assert rows(scanned) == rows(
         events.withColumns(
             {

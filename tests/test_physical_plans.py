@@ -60,7 +60,13 @@ def test_smoothing_reuses_the_partitioning_of_the_window_before_it(spark, sample
 
 @pytest.mark.parametrize(
     "job",
-    [market.max_drawdown, market.order_flow_by_tick, market.price_spike_trades, quality.late_trades_audit, audits.topic_offset_gaps],
+    [
+        market.max_drawdown,
+        market.order_flow_by_tick,
+        market.price_spike_trades,
+        quality.late_trades_audit,
+        audits.topic_offset_gaps,
+    ],
 )
 def test_windows_over_single_rows_are_sliced(spark, sample_dir, job):
     text = plan(job(spark, sample_dir))

@@ -17,7 +17,8 @@ def assert_quantiles(estimates, wanted, ordered, tolerance):
 
 
 def test_price_quantiles(spark, data_dir):
-    exact = rows(query(data_dir, f"SELECT currency, ts::DATE, list(price ORDER BY price) FROM ({common_sql.MARKET}) GROUP BY ALL"))
+    sql = f"SELECT currency, ts::DATE, list(price ORDER BY price) FROM ({common_sql.MARKET}) GROUP BY ALL"
+    exact = rows(query(data_dir, sql))
     for row, (*group, prices) in zip(rows(quality.price_quantiles_approx(spark, data_dir)), exact, strict=True):
         assert row[:3] == (*group, len(prices))
         assert_quantiles(row[3:], (0.05, 0.5, 0.95), prices, 0.01)
@@ -25,7 +26,8 @@ def test_price_quantiles(spark, data_dir):
 
 def test_arrival_delays(spark, data_dir):
     hour, delay = common_sql.floor_time("arrived_at", 3600), common_sql.millis_between("ts", "arrived_at")
-    exact = rows(query(data_dir, f"SELECT {hour}, list_sort(list({delay})) FROM trades WHERE {common_sql.PLAUSIBLE_TIME} GROUP BY 1"))
+    sql = f"SELECT {hour}, list_sort(list({delay})) FROM trades WHERE {common_sql.PLAUSIBLE_TIME} GROUP BY 1"
+    exact = rows(query(data_dir, sql))
     for row, (start, delays) in zip(rows(quality.arrival_delay_quantiles_approx(spark, data_dir)), exact, strict=True):
         assert row[:4] == (start, len(delays), sum(delay > 10_000 for delay in delays), delays[-1])
         assert_quantiles(row[4:], (0.5, 0.9, 0.99), delays, 0.002)
@@ -33,19 +35,26 @@ def test_arrival_delays(spark, data_dir):
 
 def test_quantiles_hold_when_many_sketches_are_merged(spark):
     count = 300_000
-    delays = spark.range(0, count, 1, 24).select((F.col("id") * 7919 % count).alias("ms"), F.lit(at(1000)).alias("arrived_at"))
+    delays = spark.range(0, count, 1, 24).select(
+        (F.col("id") * 7919 % count).alias("ms"), F.lit(at(1000)).alias("arrived_at")
+    )
     trades = delays.withColumn("ts", F.timestamp_millis(F.unix_millis("arrived_at") - F.col("ms")))
     assert_quantiles(rows(sketches.arrival_delays(trades))[0][4:], (0.5, 0.9, 0.99), range(count), 0.002)
 
 
 def test_distinct_keys_and_values(spark, data_dir):
-    periods = {"hour": common_sql.floor_time("record_ts", 3600), "day": common_sql.floor_time("record_ts", 86_400), "all": "to_timestamp(0)"}
+    periods = {
+        "hour": common_sql.floor_time("record_ts", 3600),
+        "day": common_sql.floor_time("record_ts", 86_400),
+        "all": "to_timestamp(0)",
+    }
     exact = " UNION ALL ".join(
         f"""SELECT topic, '{grain}', {start}, count(*), count(DISTINCT record_key), count(DISTINCT record_value)
             FROM topic_records GROUP BY ALL"""
         for grain, start in periods.items()
     )
-    for row, truth in zip(rows(audits.distinct_messages_approx(spark, data_dir)), rows(query(data_dir, exact)), strict=True):
+    estimates = rows(audits.distinct_messages_approx(spark, data_dir))
+    for row, truth in zip(estimates, rows(query(data_dir, exact)), strict=True):
         assert row[:4] == truth[:4]
         assert all(abs(got - count) <= (count and max(3, 0.05 * count)) for got, count in zip(row[4:], truth[4:]))
 
@@ -69,7 +78,8 @@ def test_heavy_symbols(spark, data_dir):
 
 def test_heavy_symbols_among_more_symbols_than_the_sketch_tracks(spark):
     number = F.col("id")
-    symbol = F.when(number % 50 == 0, "two percent").when(number < 3900, "under one percent").otherwise(number.cast("string"))
+    symbol = F.when(number % 50 == 0, "two percent").when(number < 3900, "under one percent")
+    symbol = symbol.otherwise(number.cast("string"))
     trades = spark.range(0, 400_000, 1, 8).select(symbol.alias("currency"), F.lit(at(0)).alias("arrived_at"))
     result = rows(sketches.heavy_symbols(trades))
     assert len(result) == 1

@@ -36,7 +36,8 @@ def test_compaction_goes_by_offset_and_retention_keeps_its_bound(spark):
 
 
 def test_both_policies_together_are_idempotent(spark):
-    log, settings = table(spark, "topic_records", LOG * 2), table(spark, "topic_settings", [("trades", 1, 1, 30_000, True)])
+    log = table(spark, "topic_records", LOG * 2)
+    settings = table(spark, "topic_settings", [("trades", 1, 1, 30_000, True)])
     cleaned = topic_log.apply_policies(log, settings, at(50))
     assert rows(cleaned) == rows(topic_log.apply_policies(cleaned, settings, at(50))) == [LOG[2]]
     assert rows(topic_log.unkeyed_in_compacted(log, settings)) == [LOG[5]]
@@ -45,14 +46,20 @@ def test_both_policies_together_are_idempotent(spark):
 def test_repartitioning_keeps_every_record_and_each_key_together_in_order(spark, data_dir, tmp_path):
     result = topics.topic_repartition_by_key(spark, data_dir, str(tmp_path))
     moved = result.toArrow().to_pylist()
-    wanted = {topic: max(count, 1) for topic, count in rows(query(data_dir, "SELECT topic, num_partitions FROM topic_settings"))}
+    wanted = {
+        topic: max(count, 1)
+        for topic, count in rows(query(data_dir, "SELECT topic, num_partitions FROM topic_settings"))
+    }
 
-    for (topic, partition), numbers in grouped(((row["topic"], row["new_partition"]), row["new_offset"]) for row in moved).items():
+    partitions = grouped(((row["topic"], row["new_partition"]), row["new_offset"]) for row in moved)
+    for (topic, partition), numbers in partitions.items():
         assert 0 <= partition < wanted.get(topic, 1) and sorted(numbers) == list(range(len(numbers)))
     keyed = [row for row in moved if row["key_hex"] is not None]
     for records in grouped(((row["topic"], row["key_hex"]), row) for row in keyed).values():
         assert len({row["new_partition"] for row in records}) == 1
-        places = [(row["partition_id"], row["record_offset"]) for row in sorted(records, key=lambda row: row["new_offset"])]
+        places = [
+            (row["partition_id"], row["record_offset"]) for row in sorted(records, key=lambda row: row["new_offset"])
+        ]
         assert places == sorted(places)
     assert len({row["new_partition"] for row in keyed if row["topic"] == "trades"}) == wanted["trades"]
 
@@ -64,14 +71,17 @@ def test_repartitioning_keeps_every_record_and_each_key_together_in_order(spark,
 def test_publishing_keeps_every_trade_and_each_symbol_together_in_order(spark, data_dir, tmp_path):
     topics.trades_publish_keyed(spark, data_dir, str(tmp_path))
     published = topics.trades_publish_keyed(spark, data_dir, str(tmp_path)).toArrow().sort_by("trade_id").to_pylist()
-    trades = query(data_dir, "SELECT *, strftime(ts, '%Y-%m-%dT%H:%M:%S') AS text FROM trades ORDER BY trade_id").to_pylist()
+    trades = query(
+        data_dir, "SELECT *, strftime(ts, '%Y-%m-%dT%H:%M:%S') AS text FROM trades ORDER BY trade_id"
+    ).to_pylist()
 
     def finite(number):
         return number if number is not None and math.isfinite(number) else None
 
     for sent, source in zip(published, trades, strict=True):
-        assert (sent["trade_id"], sent["message_key"], sent["currency"]) == (source["trade_id"], *[source["currency"]] * 2)
-        assert (sent["price"], sent["ts"], sent["volume"]) == (finite(source["price"]), source["text"], finite(source["volume"]))
+        assert sent["trade_id"] == source["trade_id"] and sent["ts"] == source["text"]
+        assert sent["message_key"] == sent["currency"] == source["currency"]
+        assert (sent["price"], sent["volume"]) == (finite(source["price"]), finite(source["volume"]))
     partitions = grouped((row["partition_id"], row["record_offset"]) for row in published)
     assert set(partitions) == set(range(8))
     assert all(sorted(numbers) == list(range(len(numbers))) for numbers in partitions.values())
@@ -83,4 +93,6 @@ def test_publishing_keeps_every_trade_and_each_symbol_together_in_order(spark, d
             assert len({row["partition_id"] for row in messages}) == 1
             assert numbers == sorted(numbers) and ranks == list(range(1, len(messages) + 1))
     report = spark.read.parquet(str(tmp_path / "deliveries"))
-    assert dict(rows(report, "partition_id", "delivered")) == {number: len(found) for number, found in partitions.items()}
+    assert dict(rows(report, "partition_id", "delivered")) == {
+        number: len(found) for number, found in partitions.items()
+    }

@@ -120,7 +120,9 @@ def _frame_options(command: argparse.ArgumentParser) -> None:
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--from", dest="source", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP)
+    command.add_argument(
+        "--from", dest="source", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP
+    )
 
 
 def _destination_options(command: argparse.ArgumentParser) -> None:

@@ -45,7 +45,9 @@ def reconcile(reports: DataFrame, records: DataFrame) -> DataFrame:
     """
     archived = records.join(reports.select("topic").distinct(), "topic", "left_semi").select(*RECORD_ID, "record_ts")
     both = archived.unionByName(acknowledgements(reports).select(*RECORD_ID, "reported_at"), allowMissingColumns=True)
-    positions = both.groupBy(*RECORD_ID).agg(F.min("record_ts").alias("record_ts"), F.min("reported_at").alias("reported_at"))
+    positions = both.groupBy(*RECORD_ID).agg(
+        F.min("record_ts").alias("record_ts"), F.min("reported_at").alias("reported_at")
+    )
     is_lost = F.col("record_ts").isNull()
     return positions.where(is_lost | F.col("reported_at").isNull()).select(
         *RECORD_ID,

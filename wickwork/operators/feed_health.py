@@ -61,7 +61,9 @@ def outages(frames: DataFrame, longer_than: timedelta = OUTAGE) -> DataFrame:
     frame matter. What follows works on slots, whose number the calendar bounds.
     """
     arrivals = frames.select("received_at", floor_time("received_at", longer_than).alias("slot"))
-    slots = arrivals.groupBy("slot").agg(F.min("received_at").alias("silent_until"), F.max("received_at").alias("last_at"))
+    slots = arrivals.groupBy("slot").agg(
+        F.min("received_at").alias("silent_until"), F.max("received_at").alias("last_at")
+    )
     slots = materialize(slots, "frame-slots")
     gaps = RowOrder.fit(slots, [], ["slot"]).scan(slots, silent_from=earlier_max(F.col("last_at")))
     silences = gaps.where(micros_between("silent_from", "silent_until") > micros(longer_than))

@@ -67,7 +67,8 @@ def time_weighted_price(trades: DataFrame, max_hold: timedelta = MAX_HOLD) -> Da
     until = F.least(next_trade, shifted("ts", max_hold), shifted("hour_start", HOUR))
     held = placed.withColumn("held", micros_between(F.greatest("ts", "hour_start"), until)).where(F.col("held") > 0)
     return held.groupBy(*SYMBOL, "hour_start").agg(
-        (F.sum("held") / 1e6).alias("covered_seconds"), (F.sum(F.col("close") * F.col("held")) / F.sum("held")).alias("twap")
+        (F.sum("held") / 1e6).alias("covered_seconds"),
+        (F.sum(F.col("close") * F.col("held")) / F.sum("held")).alias("twap"),
     )
 
 

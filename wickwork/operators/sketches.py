@@ -47,7 +47,9 @@ def hourly_sketches(records: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), HLL_BITS)
 
     return records.groupBy("topic", floor_time("record_ts", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("stored_rows"), sketch("record_key").alias("key_sketch"), sketch("record_value").alias("value_sketch")
+        F.count("*").alias("stored_rows"),
+        sketch("record_key").alias("key_sketch"),
+        sketch("record_value").alias("value_sketch"),
     )
 
 

@@ -29,11 +29,15 @@ def field_census(records: DataFrame) -> DataFrame:
     counted = materialize(counted, "message-shapes")
     members = counted.select("*", F.inline("shape").alias("member_name", "json_type"))
     census = members.groupBy("topic", "member_name", "json_type").agg(
-        F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     totals = counted.groupBy("topic").agg(F.sum("records").alias("objects"))
     share = (F.col("records") / F.col("objects")).alias("share")
-    return census.join(totals, "topic").select("topic", "member_name", "json_type", "records", share, "first_seen", "last_seen")
+    return census.join(totals, "topic").select(
+        "topic", "member_name", "json_type", "records", share, "first_seen", "last_seen"
+    )
 
 
 def relay_echoes(records: DataFrame) -> DataFrame:
@@ -114,7 +118,13 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
     share = F.col("records") / F.sum("records").over(Window.partitionBy("topic", "hour_start"))
     return load.select(
-        *cell, "records", "payload_bytes", share.alias("topic_share"), "top_key_hex", "top_key_records", "peak_per_second"
+        *cell,
+        "records",
+        "payload_bytes",
+        share.alias("topic_share"),
+        "top_key_hex",
+        "top_key_records",
+        "peak_per_second",
     )
 
 
@@ -131,8 +141,12 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
     committed = F.col("committed_offset")
     unread = records.join(positions, list(PARTITION)).where(committed.isNull() | (F.col("record_offset") >= committed))
-    words = unread.groupBy(*reader, offset_word()).agg(F.bit_or(offset_bit()).alias("bits"), F.min("record_ts").alias("oldest"))
-    backlog = words.groupBy(*reader).agg(F.sum(F.bit_count("bits")).alias("pending"), F.min("oldest").alias("oldest_pending_ts"))
+    words = unread.groupBy(*reader, offset_word()).agg(
+        F.bit_or(offset_bit()).alias("bits"), F.min("record_ts").alias("oldest")
+    )
+    backlog = words.groupBy(*reader).agg(
+        F.sum(F.bit_count("bits")).alias("pending"), F.min("oldest").alias("oldest_pending_ts")
+    )
     status = (
         F.when(committed.isNull(), "never_committed")
         .when(committed > F.col("end_offset"), "beyond_end")

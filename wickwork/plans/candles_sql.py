@@ -1,6 +1,15 @@
 """The results of the batch candle jobs, in DuckDB SQL."""
 
-from wickwork.plans.common_sql import CHARTABLE, COUNTABLE_VOLUME, MARKET, MESSAGES, candles, floor_time, json_number, prices
+from wickwork.plans.common_sql import (
+    CHARTABLE,
+    COUNTABLE_VOLUME,
+    MARKET,
+    MESSAGES,
+    candles,
+    floor_time,
+    json_number,
+    prices,
+)
 
 _OPEN_TIME = ", min(ts) AS open_time"
 _TOTALS = f", count(*) AS trades, sum({COUNTABLE_VOLUME}) AS volume"

@@ -25,7 +25,8 @@ def publish(messages: DataFrame, topic: Topic, order: Sequence[str], batch_id: i
     """
     placed = messages.withColumn("partition_id", partition_for(F.lit(topic.partitions), order))
     if isinstance(topic, BrokerTopic):
-        to_connector(placed, order).write.save(format="kafka", topic=topic.name, **topic.connection())
+        writer = to_connector(placed, order).write.format(topic.connector).mode("append")
+        writer.save(topic=topic.name, **topic.connection())
         sent = placed.withColumn("record_offset", F.lit(None).cast("bigint"))
     else:
         sent = _append_to_archive(placed, topic, order, batch_id, earlier)

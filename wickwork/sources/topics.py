@@ -28,6 +28,7 @@ class BrokerTopic:
     partitions: int = 1
     options: dict[str, str] = field(default_factory=dict)
 
+    connector = "kafka"
     repeats_records = False
 
     def identity(self, spark: SparkSession) -> tuple:
@@ -48,10 +49,10 @@ class BrokerTopic:
         return {"subscribe": self.name, **position, **self.connection()}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_connector(configure(spark).read.load(format="kafka", **self.read_options()))
+        return from_connector(configure(spark).read.load(format=self.connector, **self.read_options()))
 
     def stream(self, spark: SparkSession, start: datetime | str = "earliest") -> DataFrame:
-        return from_connector(configure(spark).readStream.load(format="kafka", **self.read_options(start)))
+        return from_connector(configure(spark).readStream.load(format=self.connector, **self.read_options(start)))
 
 
 @dataclass(frozen=True)

@@ -213,7 +213,9 @@ def _report_late_drops(trades: DataFrame, day: date, work: Workspace, size: time
     earlier = work.read("late_drops", LATE_DROPS).where(F.col("delivered_on") < F.lit(day))
     watermark = earlier.select(F.max("watermark_ts")).scalar()
     judged = trades.select("ts", (shifted(floor_time("ts", size), size) <= watermark).alias("is_late"))
-    tally = judged.agg(F.count("*").alias("trades"), F.count_if("is_late").alias("dropped"), F.max("ts").alias("latest"))
+    tally = judged.agg(
+        F.count("*").alias("trades"), F.count_if("is_late").alias("dropped"), F.max("ts").alias("latest")
+    )
     reached = F.greatest(shifted("latest", -delay), watermark)
     report = tally.select(F.lit(day).alias("delivered_on"), "trades", "dropped", reached.alias("watermark_ts"))
     append_batch(report, work.path("late_drops"), day.isoformat())

@@ -13,8 +13,6 @@ from wickwork.sources.topics import Topic
 from wickwork.streaming.publisher import Publisher
 from wickwork.workspace import Running, Workspace
 
-REJECTS = "frame_id bigint, pos int, reason string, raw string"
-
 
 def start_ingest(
     frames: DataFrame,

@@ -16,6 +16,7 @@ from wickwork.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# The columns of a workspace's `failures` table.
 FAILURES = "failed_at timestamp, step string, error_text string"
 
 

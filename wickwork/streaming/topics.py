@@ -12,7 +12,14 @@ from wickwork.operators import topic_log
 from wickwork.operators.messages import decode_any, decode_texts, encode_texts
 from wickwork.schemas import AS_SOURCE, COMMITS, RECORD_FIELDS, RECORDS, SOURCE_ORDER
 from wickwork.session import cached
-from wickwork.sinks.tables import append_batch, append_lines, previous_batch, replace_partitions, upsert_batch, write_once
+from wickwork.sinks.tables import (
+    append_batch,
+    append_lines,
+    previous_batch,
+    replace_partitions,
+    upsert_batch,
+    write_once,
+)
 from wickwork.sources.tables import no_rows
 from wickwork.sources.topics import BrokerTopic, Topic
 from wickwork.streaming.copies import first_deliveries
