@@ -33,6 +33,7 @@ def small_slices():
     """Slices of a few rows, so that even small tables have many seams."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "MIN_SLICE_ROWS", 20)
+        patch.setattr(ordered, "_tasks", lambda spark: 16)
         yield
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from wickwork.operators.ordered import SLICE, RowOrder, earlier_max, earlier_sum, earlier_value, group_sum
+from wickwork.operators.ordered import RowOrder, earlier_max, earlier_sum, earlier_value, group_sum
 
 ORDER = ["time", "id"]
 
@@ -58,8 +58,8 @@ def test_a_key_and_instant_with_a_third_of_the_rows_is_split_evenly(spark):
     is_hot = F.col("id") % 3 == 0
     events = spark.range(90_000).withColumns({"key": F.when(is_hot, -1).otherwise(F.col("id") % 500), "time": F.lit(0)})
     sliced = RowOrder.fit(events, ["key"], ORDER, slices=30).sliced(events)
-    sizes = [size for _, size in rows(sliced.groupBy(SLICE).count())]
-    assert len(sizes) == 30 and max(sizes) < 2 * 90_000 / 30
+    sizes = [size for _, size in rows(sliced.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 30 and max(sizes) < 1.3 * 90_000 / 30
 
 
 def test_no_rows_need_no_cuts(events):

@@ -70,5 +70,5 @@ def test_smoothing_reuses_the_partitioning_of_the_window_before_it(spark, sample
 )
 def test_windows_over_single_rows_are_sliced(spark, sample_dir, job):
     text = plan(job(spark, sample_dir))
-    assert re.search(r"hashpartitioning\([^)]*_slice", text)
+    assert re.search(r"Arguments: .*direct_shuffle_partition_id\(_slice", text)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)

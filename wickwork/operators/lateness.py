@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import SECOND, floor_time, micros, micros_between, millis_between, shifted
 from wickwork.functions.validity import has_plausible_time, has_price, has_symbol
-from wickwork.operators.candles import DELAY, PRICES, SYMBOL, WINDOW, ohlc
+from wickwork.operators.candles import DELAY, PRICES, SYMBOL, TRADE_ORDER, WINDOW
 from wickwork.operators.ordered import RowOrder, earlier_max
 
 CANDIDATE_DELAYS = (0, 5, 10, 30, 60, 600, 3600)
@@ -58,17 +58,15 @@ def delay_tradeoff(trades: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS,
 def late_revisions(trades: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
     """Each symbol's candles that a live job would have got wrong or missed, beside what it would have published."""
     timed = with_stream_time(trades.where(has_plausible_time() & has_symbol() & has_price()), size)
-    flagged = timed.withColumn("is_late", F.coalesce(_is_dropped(delay), F.lit(False)))
-    parts = ohlc(flagged, size, (*SYMBOL, "is_late"))
-
-    is_live = ~F.col("is_late")
-    candles = parts.groupBy(*SYMBOL, "window_start").agg(
-        F.min_by("open", F.struct("open_time", "open_seq")).alias("open"),
-        F.max_by("close", F.struct("close_time", "close_seq")).alias("close"),
-        F.max("max").alias("max"),
-        F.min("min").alias("min"),
-        *(F.max(F.when(is_live, F.col(name))).alias(f"live_{name}") for name in PRICES),
-        F.sum(F.when(is_live, 0).otherwise(F.col("trades"))).alias("late_trades"),
+    is_late = F.coalesce(_is_dropped(delay), F.lit(False))
+
+    def prices(prefix: str, counts: Column) -> list[Column]:
+        price, order = F.when(counts, F.col("price")), F.when(counts, F.struct(*TRADE_ORDER))
+        aggregates = (F.min_by(price, order), F.max_by(price, order), F.max(price), F.min(price))
+        return [aggregate.alias(prefix + name) for name, aggregate in zip(PRICES, aggregates)]
+
+    candles = timed.groupBy(*SYMBOL, floor_time("ts", size).alias("window_start")).agg(
+        *prices("", F.lit(True)), *prices("live_", ~is_late), F.count_if(is_late).alias("late_trades")
     )
     unchanged = F.least(*(F.col(name).eqNullSafe(F.col(f"live_{name}")) for name in PRICES))
     return candles.where(~unchanged)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 SLICE = "_slice"
-SLICES_PER_TASK = 4
 MIN_SLICE_ROWS = 2_000
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 20
+MAX_SLICES = 65_536
+SAMPLES_PER_SLICE = 200
+MAX_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,32 +75,30 @@ class RowOrder:
     def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], slices: int | None = None) -> "RowOrder":
         """Pick the cuts from a sample of ``rows``, or of cheaper rows that are spread alike.
 
-        About ``SAMPLES_PER_SLICE * MAX_SLICES`` positions are fetched at most, whatever the input's size.
+        By default there is one slice per shuffle partition. About ``MAX_SAMPLES`` positions are
+        fetched at most, whatever the input's size.
         """
         total = rows.count()
         if slices is None:
-            slices = min(SLICES_PER_TASK * _tasks(rows.sparkSession), MAX_SLICES, total // MIN_SLICE_ROWS)
+            slices = min(_tasks(rows.sparkSession), MAX_SLICES, total // MIN_SLICE_ROWS)
         if slices < 2 or total == 0:
             return cls(tuple(by), tuple(order), ())
-        sample = rows.sample(min(1.0, SAMPLES_PER_SLICE * slices / total), seed=0)
+        sample = rows.sample(min(SAMPLES_PER_SLICE * slices, MAX_SAMPLES, total) / total, seed=0)
         positions = sorted(tuple(row[0]) for row in sample.select(_position(rows, by, order)).collect())
         cuts = {positions[len(positions) * index // slices] for index in range(1, slices) if positions}
         return cls(tuple(by), tuple(order), tuple(sorted(cuts)))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, which never falls along a group's order, by a binary search of the cuts."""
-        rows = rows.withColumns({"_position": _position(rows, self.by, self.order), SLICE: F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            # Each step settles one bit of the number, against the one cut that the bits so far select.
-            choices = F.from_json(F.lit(json.dumps(self.cuts[(1 << bit) - 1 :: 2 << bit])), "array<array<bigint>>")
-            is_beyond = F.get(choices, F.col(SLICE)) <= F.col("_position")
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(is_beyond, 1).otherwise(0))
-        return rows.drop("_position")
+        """Add ``SLICE``, which never falls along a group's order, and give each slice a task of its own.
+
+        Windows and aggregates whose keys include ``SLICE`` need no further shuffle.
+        """
+        return self._numbered(rows).repartitionById(len(self.cuts) + 1, SLICE)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold."""
-        rows = self.sliced(rows)
-        scanned = rows.withColumns({name: fold.over(fold.value, self._within_slice()) for name, fold in folds.items()})
+        local = {name: fold.over(fold.value, self._within_slice()) for name, fold in folds.items()}
+        scanned = self.sliced(rows).withColumns(local)
         if not self.cuts:
             return scanned.drop(SLICE)
 
@@ -128,6 +126,16 @@ class RowOrder:
         seams = placed.where(depth <= 2 * reach).withColumns(derive(Window.partitionBy(*self.by).orderBy(*self.order)))
         return inner.unionByName(seams.where(depth <= reach)).drop("_depth", SLICE)
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by a binary search of the cuts."""
+        rows = rows.withColumns({"_position": _position(rows, self.by, self.order), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            # Each step settles one bit of the number, against the one cut that the bits so far select.
+            choices = F.from_json(F.lit(json.dumps(self.cuts[(1 << bit) - 1 :: 2 << bit])), "array<array<bigint>>")
+            is_beyond = F.get(choices, F.col(SLICE)) <= F.col("_position")
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(is_beyond, 1).otherwise(0))
+        return rows.drop("_position")
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SLICE, *self.by).orderBy(*self.order)
 
@@ -140,7 +148,8 @@ class RowOrder:
                 return F.max_by(fold.value, F.when(fold.value.isNotNull(), place))
             return fold.aggregate(fold.value)
 
-        parts = rows.groupBy(SLICE, *self.by).agg(*(summary(fold).alias(name) for name, fold in folds.items()))
+        summaries = (summary(fold).alias(name) for name, fold in folds.items())
+        parts = self._numbered(rows).groupBy(SLICE, *self.by).agg(*summaries)
         # A group has one row per slice here, so this window never exceeds MAX_SLICES rows.
         slices = Window.partitionBy(*self.by).orderBy(SLICE)
         carried = parts.select(
