@@ -87,6 +87,7 @@ def test_a_consumer_of_a_broker_topic_starts_at_its_saved_position(spark, work,
 
 def test_a_location_names_a_broker_or_an_archive():
     assert open_topic("kafka://a:9092", "input", 3) == BrokerTopic("a:9092", "input", 3)
+    assert open_topic("kafka://b:9092,a:9092?maxOffsetsPerTrigger=1000", "trades") == TOPIC
     assert open_topic("s3a://bucket/topics", "input") == ArchiveTopic("s3a://bucket/topics", "input")
 
 

@@ -22,7 +22,7 @@ from wickwork.streaming.topics import start_consumer, start_relay
 from wickwork.workspace import Running, Workspace
 
 Arguments = argparse.Namespace
-LOCATION_HELP = "kafka://host:port, or the path of a Parquet archive"
+LOCATION_HELP = "kafka://host:port[?option=value&...], or the path of a Parquet archive"
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -18,6 +18,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has run to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -31,7 +36,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, equal for all spellings of one location."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toString()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

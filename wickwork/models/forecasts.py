@@ -15,6 +15,7 @@ from wickwork.operators.indicators import series
 
 # Ranges are modelled as ln(range + RANGE_OFFSET): they span orders of magnitude and may be 0.
 RANGE_OFFSET = 1e-3
+RANGE_DECIMALS = 9
 REWEIGHTINGS = 2
 MIN_RESIDUAL = 0.1
 
@@ -51,7 +52,8 @@ def train_range_model(examples: DataFrame) -> LinearRegressionModel:
 
 
 def predict_range(examples: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    predicted = F.greatest(F.exp("prediction") - RANGE_OFFSET, F.lit(0.0))
+    # The last digits of a fit depend on the order in which tasks finish; cutting them lets reruns agree.
+    predicted = F.round(F.greatest(F.exp("prediction") - RANGE_OFFSET, F.lit(0.0)), RANGE_DECIMALS)
     return model.transform(_vectorized(examples)).select(
         "currency", F.col("window_start").alias("hour_start"), "actual_range", predicted.alias("predicted_range")
     )

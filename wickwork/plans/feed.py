@@ -7,7 +7,8 @@ from wickwork.operators import feed, feed_health
 from wickwork.operators.messages import written_members
 from wickwork.schemas import TYPED_TRADE
 from wickwork.sinks.tables import replace_table
-from wickwork.sources.tables import read_output, read_table, stream_table
+from wickwork.sources.frames import read_frames, stream_frames
+from wickwork.sources.tables import read_output, read_table, table_path
 from wickwork.sources.topics import ArchiveTopic
 from wickwork.streaming.candles import start_feed_to_candles
 from wickwork.streaming.ingest import start_ingest, start_json_lines
@@ -21,7 +22,7 @@ def feed_ingest_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream frames into topic ``input`` as keyed trade messages, and return the messages as stored."""
     work = Workspace.open(spark, out_dir, "ingest")
     topic = ArchiveTopic(work.path("topics"), "input", INPUT_PARTITIONS)
-    start_ingest(stream_table(spark, data_dir, "feed_frames"), topic, work).wait()
+    start_ingest(_stream(spark, data_dir), topic, work).wait()
     messages = read_output(spark, topic.folder, INGESTED).withColumn("trade", written_members(F.col("record_value")))
     return messages.select(*feed.FEED_ORDER, F.col("record_key").cast("string").alias("message_key"), "trade.*")
 
@@ -29,7 +30,7 @@ def feed_ingest_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None
 def feed_strict_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the complete trades of the frames into JSON Lines files, and return the lines as stored."""
     work = Workspace.open(spark, out_dir, "json-lines")
-    lines = start_json_lines(stream_table(spark, data_dir, "feed_frames"), work).wait()
+    lines = start_json_lines(_stream(spark, data_dir), work).wait()
     return lines.select(written_members(F.col("value")).alias("trade")).select("trade.*")
 
 
@@ -37,7 +38,7 @@ def feed_to_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Run ingest and candles together, from raw frames to final 5-second candles of all symbols mixed."""
     work = Workspace.open(spark, out_dir, "feed-to-candles")
     topic = ArchiveTopic(work.path("topics"), "trades", INPUT_PARTITIONS)
-    return start_feed_to_candles(stream_table(spark, data_dir, "feed_frames"), topic, work).wait()
+    return start_feed_to_candles(_stream(spark, data_dir), topic, work).wait()
 
 
 def normalize_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def reject_bad_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_trade_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin a capture to the frames that have a list of trades, leaving out pings, notices and junk."""
-    return feed.profile(read_table(spark, data_dir, "feed_frames")).dropna(subset="elements").drop("is_json")
+    return feed.profile(_frames(spark, data_dir)).dropna(subset="elements").drop("is_json")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,8 +93,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the symbols that each connection subscribed to with those it delivered."""
     requests = read_table(spark, data_dir, "feed_subscriptions")
-    return feed_health.subscription_coverage(requests, read_table(spark, data_dir, "feed_frames"))
+    return feed_health.subscription_coverage(requests, _frames(spark, data_dir))
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_frames").select("frame_id", "frame")
+    return read_frames(spark, table_path(data_dir, "feed_frames"))
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_frames(spark, table_path(data_dir, "feed_frames"))

@@ -36,7 +36,7 @@ class ReceiptWriter:
         self.flush_every = flush_every
 
     def open(self, partition_id: int, batch_id: int) -> bool:
-        self._system, self._folder = pyarrow.fs.FileSystem.from_uri(self.uri)
+        self._system, self._folder = pyarrow.fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         self._name = f"receipts-{batch_id}-{partition_id}-{uuid.uuid4().hex}.parquet"
         self._writer = None
         self._pending = []

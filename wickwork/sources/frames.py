@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork import files
 from wickwork.schemas import FRAMES
 from wickwork.sources.tables import read_files, stream_files
 
 CAPTURE_FORMATS = ("parquet", "json", "text")
 
+# Spark splits files no finer than this, and parsing that many bytes of frames takes seconds.
+SMALLEST_SPLIT = 4 * 1024 * 1024
+
 
 def read_frames(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Frames from Parquet or JSON Lines files with the ``FRAMES`` columns, or one per line of text."""
-    return _complete(read_files(spark, path, _schema(file_format), file_format))
+    return _spread(_complete(read_files(spark, path, _schema(file_format), file_format)), path)
 
 
 def stream_frames(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    return _complete(stream_files(spark, path, _schema(file_format), file_format, files_per_batch))
+    return _spread(_complete(stream_files(spark, path, _schema(file_format), file_format, files_per_batch)), path)
 
 
 def _schema(file_format: str) -> str:
@@ -26,6 +30,14 @@ def _schema(file_format: str) -> str:
     return "value string" if file_format == "text" else FRAMES
 
 
+def _spread(frames: DataFrame, path: str) -> DataFrame:
+    """Share out a lone file that is too small to give each core a split. Nothing larger is shuffled."""
+    spark = frames.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.is_file(spark, path) and files.file_size(spark, path) < cores * SMALLEST_SPLIT / 2
+    return frames.repartition(cores) if is_small else frames
+
+
 def _complete(captured: DataFrame) -> DataFrame:
     """Bare text records no order, so its frames get an arbitrary but repeatable one."""
     if "frame" in captured.columns:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ class ArchiveTopic:
     """A topic in a Parquet archive; all its topics if ``name`` is None.
 
     The files either have a ``topic`` column or lie below folders ``topic=<name>``. Unlike a
-    broker, an archive may deliver a record more than once and out of offset order.
+    broker, an archive may deliver a record more than once and out of offset order. Files needn't
+    follow one another in time either, so ``files_per_batch`` can make trades late for a watermark.
     """
 
     path: str
@@ -103,10 +105,11 @@ Topic = BrokerTopic | ArchiveTopic
 
 
 def open_topic(location: str, name: str, partitions: int = 1) -> Topic:
-    """``kafka://host:port[,host:port]`` is a broker; any other location is an archive's path."""
-    if location.startswith(BROKER_SCHEME):
-        return BrokerTopic(location.removeprefix(BROKER_SCHEME), name, partitions)
-    return ArchiveTopic(location, name, partitions)
+    """``kafka://host:port[,host:port][?option=value&...]`` is a broker; any other location is an archive's path."""
+    if not location.startswith(BROKER_SCHEME):
+        return ArchiveTopic(location, name, partitions)
+    servers, _, options = location.removeprefix(BROKER_SCHEME).partition("?")
+    return BrokerTopic(servers, name, partitions, dict(parse_qsl(options)))
 
 
 def from_connector(rows: DataFrame) -> DataFrame:
