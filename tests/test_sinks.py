@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from wickwork import files, session
+from wickwork import session
+from wickwork.files import OwnFolders
 from wickwork.sinks import tables
 from wickwork.sources.tables import read_output
 
@@ -46,17 +47,41 @@ def test_an_upsert_stopped_while_publishing_is_repaired(spark, tmp_path, monkeyp
     path = str(tmp_path / "table")
     upsert(spark, path, 0, ("a", 1, 0), ("b", 1, 0))
 
-    def stop(*_):
+    def publish_and_stop(*arguments, publish=tables.replace_partitions):
+        publish(*arguments)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "mark_complete", stop)
+        patch.setattr(tables, "replace_partitions", publish_and_stop)
         upsert(spark, path, 1, ("a", 2, 0))
     if partition_is_lost:
         shutil.rmtree(f"{path}/part=0")
     assert upsert(spark, path, 1, ("a", 2, 0)) == [("a", 3, 0), ("b", 1, 0)]
 
 
+def test_writes_do_not_rely_on_the_cluster_to_mark_them(spark, tmp_path):
+    unmarked = spark.newSession()
+    unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for _ in range(2):
+        assert upsert(unmarked, str(tmp_path / "table"), 0, ("a", 1, 0)) == [("a", 1, 0)]
+
+
+def test_a_lost_previous_batch_is_an_error_and_not_a_fresh_start(spark, tmp_path):
+    assert tables.previous_batch(spark, str(tmp_path), 0, "id long").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        tables.previous_batch(spark, str(tmp_path), 1, "id long")
+
+
+def test_a_run_drops_only_the_folders_that_it_created(spark, tmp_path):
+    own, found, made = OwnFolders(spark), tmp_path / "found", tmp_path / "made"
+    found.mkdir()
+    for folder in (found, made):
+        own.claim(str(folder))
+        folder.mkdir(exist_ok=True)
+        own.release(str(folder))
+    assert found.exists() and not made.exists()
+
+
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert session.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert session.scratch_folder(spark, "x") != session.scratch_folder(spark, "x")

@@ -29,8 +29,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Spark normally leaves this marker itself, but a cluster may have that turned off."""
     system, location = _locate(spark, f"{folder}/_SUCCESS")
-    system.create(location, True).close()
+    if not system.exists(location):
+        system.create(location).close()
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,7 @@
-"""Streams over the landed trades. Run again with the same ``out_dir``, each takes up the files that are new."""
+"""Streams over the landed trades.
+
+Run again with the same ``out_dir``, a stream takes up the files that are new, and a replay the days that are left.
+"""
 
 from datetime import timedelta
 

@@ -25,6 +25,7 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = (), fil
     """Write ``rows`` unless an earlier attempt has finished doing so, and return what is stored."""
     if not files.is_complete(rows.sparkSession, path):
         rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="static")
+        files.mark_complete(rows.sparkSession, path)
     return read_output(rows.sparkSession, path, rows.schema, file_format)
 
 
@@ -44,7 +45,10 @@ def append_lines(lines: DataFrame, path: str, batch_id: int) -> None:
 
 def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame:
     """What the micro-batch before ``batch_id`` appended; empty for the first."""
-    return read_output(spark, batch_folder(path, batch_id - 1), schema)
+    folder = batch_folder(path, batch_id - 1)
+    if batch_id > 0 and not files.is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} is missing, and batch {batch_id} has to continue from it")
+    return read_output(spark, folder, schema)
 
 
 def upsert_batch(

@@ -43,6 +43,7 @@ class DailyReplay:
         if not files.is_complete(spark, self._waiting):
             dated = self.trades.withColumn("arrival_date", utc_date("arrived_at"))
             dated.write.mode("overwrite").partitionBy("arrival_date").parquet(self._waiting)
+            files.mark_complete(spark, self._waiting)
         files.make_folder(spark, self._arrived)
         unfinished = files.names(spark, self._arrived)[-1:]
         for name in unfinished + files.names(spark, self._waiting):

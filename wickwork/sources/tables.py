@@ -13,7 +13,7 @@ from wickwork.session import configure
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or as a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

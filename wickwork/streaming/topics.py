@@ -26,7 +26,9 @@ from wickwork.streaming.copies import first_deliveries
 from wickwork.streaming.publisher import Publisher, reporting_failure
 from wickwork.workspace import Running, Workspace
 
+# What a consumer's log lines start with.
 RECEIVED_PREFIX = "Received message: "
+
 CONSUMED = "partition_id bigint, record_offset bigint, status string, json_type string, line string"
 KEY_BUCKETS = 16
 
