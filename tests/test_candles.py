@@ -45,7 +45,8 @@ def test_every_way_to_a_candle_equals_the_definition(spark, fields, partitions):
 
     trades, size = table(spark, "trades", made).repartition(partitions), timedelta(seconds=15)
     assert rows(ohlc(trades, size, SYMBOL), *CANDLE) == expected
-    assert rows(ohlc(trades, size, SYMBOL, tiebreak=["trade_id", "price"]), *CANDLE) == expected
+    in_one_step = ohlc(trades, size, SYMBOL, tiebreak=["trade_id", "price"])
+    assert rows(in_one_step, *CANDLE) == expected and in_one_step.columns == ohlc(trades, size, SYMBOL).columns
     assert rows(roll_up(ohlc(trades, by=SYMBOL), size, SYMBOL), *CANDLE) == expected
 
 

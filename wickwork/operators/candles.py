@@ -36,13 +36,15 @@ def ohlc(
 
     Trade times are whole seconds, so ties are normal and ``tiebreak`` decides them; without
     one, the price does. Trades with no time or no price are ignored. A stream needs a
-    watermark on ``time`` for its candles to become final.
+    watermark on ``time`` for its candles to become final, and keeps the ``window`` struct, by
+    which a further aggregate can follow that watermark.
     """
     trades = trades.where(F.col(time).isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
     if not trades.isStreaming and slide is None and len(tiebreak) <= 1:
         return roll_up(instants(trades, by, time, tiebreak), size, by)
     window = F.window(time, interval(size), interval(slide or size))
-    return with_bounds(trades.groupBy(*by, window).agg(*trade_aggregates(trades, time, tiebreak)))
+    candles = _bounds_first(with_bounds(trades.groupBy(*by, window).agg(*trade_aggregates(trades, time, tiebreak))), by)
+    return candles if trades.isStreaming else candles.drop("window")
 
 
 def symbol_candles(trades: DataFrame, size: timedelta) -> DataFrame:
