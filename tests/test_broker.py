@@ -70,7 +70,7 @@ def notes(spark, tmp_path, monkeypatch):
 
 
 def test_a_relay_between_broker_topics(work, notes):
-    report = start_relay(BrokerTopic("a:9092", "trades"), BrokerTopic("a:9092", "relayed"), work).wait()
+    report = start_relay(BrokerTopic("a:9092", "trades"), BrokerTopic("a:9092", "relayed"), work).result()
     assert rows(report, "topic", "partition_id", "delivered") == [("relayed", 0, 2)]
     assert json.loads((notes / "sent-0-8").read_text())["price"] == "8"
     assert json.loads((notes / "read-options").read_text())["startingoffsets"] == "latest"
@@ -81,7 +81,7 @@ def test_a_relay_between_broker_topics(work, notes):
 
 def test_a_consumer_of_a_broker_topic_starts_at_its_saved_position(spark, work, notes):
     commits = table(spark, "consumer_commits", [("printer", "trades", 0, 8, at(0))])
-    consumed = start_consumer(BrokerTopic("a:9092", "trades"), "printer", work, commits).wait()
+    consumed = start_consumer(BrokerTopic("a:9092", "trades"), "printer", work, commits).result()
     assert rows(consumed, "record_offset", "status") == [(8, "received")]
 
 

@@ -47,7 +47,7 @@ def test_topic_candles_by_symbol_set_unusable_messages_aside(tmp_path, work):
     )
     candles = start_topic_candles(
         source, work, by_symbol=True, price_type="double", max_lead=timedelta(minutes=1)
-    ).wait()
+    ).result()
     assert rows(candles, "currency", "open") == [("A", 131072.01), ("B", 2.0)]
     assert rows(work.spark.read.parquet(work.path("rejects")), "record_offset", "status", "reason") == [
         (3, "ok", "future_ts"), (4, "bad_field", "no_price"), (5, "bad_utf8", "no_price"), (6, "ok", "no_symbol"),

@@ -59,6 +59,13 @@ def test_an_upsert_stopped_while_publishing_is_repaired(spark, tmp_path, monkeyp
     assert upsert(spark, path, 1, ("a", 2, 0)) == [("a", 3, 0), ("b", 1, 0)]
 
 
+def test_an_upsert_refuses_partitions_whose_folders_it_could_miss(spark, tmp_path):
+    changes = spark.createDataFrame([("a/b", 1, 0)], COUNTS)
+    tables.upsert_batch(changes.replace("a/b", "a"), str(tmp_path), 0, "key", add_up)
+    with pytest.raises(ValueError, match="folder"):
+        tables.upsert_batch(changes, str(tmp_path), 1, "key", add_up)
+
+
 def test_writes_do_not_rely_on_the_cluster_to_mark_them(spark, tmp_path):
     unmarked = spark.newSession()
     unmarked.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -1,11 +1,8 @@
 """Path operations on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
-
+from collections.abc import Iterator
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,11 +40,11 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark would read; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    found = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in found if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    return next(_visible_names(spark, folder), None) is None
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -78,3 +75,16 @@ class OwnFolders:
             system, location = _locate(self._spark, folder)
             system.delete(location, True)
             self._created.remove(folder)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name

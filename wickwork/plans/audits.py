@@ -70,7 +70,7 @@ def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join live records with their live acknowledgements, and measure the time to acknowledge."""
     records, reports = (stream_table(spark, data_dir, name) for name in ("topic_records", "delivery_reports"))
-    return start_delivery_match(records, reports, Workspace.open(spark, out_dir, "delivery-match")).wait()
+    return start_delivery_match(records, reports, Workspace.open(spark, out_dir, "delivery-match")).result()
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

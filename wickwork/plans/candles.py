@@ -35,10 +35,11 @@ def candles_by_symbol(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: timedelta = WINDOW
 ) -> DataFrame:
     """Write each symbol's 5-second candles, partitioned by date."""
-    candles = ohlc(_trades(spark, data_dir).where(is_chartable()), size, SYMBOL)
-    dated = candles.select(*SYMBOL, *CANDLE, utc_date("window_start").alias("window_date"))
     work = Workspace.open(spark, out_dir, "symbol-candles")
-    return replace_partitions(dated, work.path("candles"), ["window_date"]).drop("window_date")
+    candles = ohlc(_trades(spark, data_dir).where(is_chartable()), size, SYMBOL).select(*SYMBOL, *CANDLE)
+    dated = candles.withColumn("window_date", utc_date("window_start"))
+    replace_partitions(dated, work.path("candles"), ["window_date"])
+    return work.read("candles", candles.schema)
 
 
 def candles_broker_time(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:

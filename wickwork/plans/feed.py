@@ -30,7 +30,7 @@ def feed_ingest_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None
 def feed_strict_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the complete trades of the frames into JSON Lines files, and return the lines as stored."""
     work = Workspace.open(spark, out_dir, "json-lines")
-    lines = start_json_lines(_stream(spark, data_dir), work).wait()
+    lines = start_json_lines(_stream(spark, data_dir), work).result()
     return lines.select(written_members(F.col("value")).alias("trade")).select("trade.*")
 
 
@@ -38,7 +38,7 @@ def feed_to_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Run ingest and candles together, from raw frames to final 5-second candles of all symbols mixed."""
     work = Workspace.open(spark, out_dir, "feed-to-candles")
     topic = ArchiveTopic(work.path("topics"), "trades", INPUT_PARTITIONS)
-    return start_feed_to_candles(_stream(spark, data_dir), topic, work).wait()
+    return start_feed_to_candles(_stream(spark, data_dir), topic, work).result()
 
 
 def normalize_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,18 +19,18 @@ SLIDE = timedelta(seconds=15)
 def candles_by_symbol_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each symbol's final 5-second candles, keeping future-dated trades away from the watermark."""
     work = Workspace.open(spark, out_dir, "symbol-candles")
-    return candles.start_symbol_candles(_stream(spark, data_dir), work).wait().drop("trades")
+    return candles.start_symbol_candles(_stream(spark, data_dir), work).result().drop("trades")
 
 
 def candles_sliding_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each symbol's trailing one-minute candle every 15 seconds."""
     work = Workspace.open(spark, out_dir, "sliding-candles")
-    return candles.start_symbol_candles(_stream(spark, data_dir), work, MINUTE, slide=SLIDE).wait()
+    return candles.start_symbol_candles(_stream(spark, data_dir), work, MINUTE, slide=SLIDE).result()
 
 
 def candles_cascade_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each symbol's final 5-second candles and their one-minute merges, and return the latter."""
-    return candles.start_cascade(_stream(spark, data_dir), Workspace.open(spark, out_dir, "cascade")).wait()
+    return candles.start_cascade(_stream(spark, data_dir), Workspace.open(spark, out_dir, "cascade")).result()
 
 
 def candles_late_drop_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,27 +51,27 @@ def candles_live_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str
 def trades_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove re-sent trades from the stream before they inflate counts and volumes."""
     work = Workspace.open(spark, out_dir, "distinct-trades")
-    return trades.start_distinct_trades(_stream(spark, data_dir), work).wait()
+    return trades.start_distinct_trades(_stream(spark, data_dir), work).result()
 
 
 def trade_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit one candle per finished burst: a run of a symbol's trades at most 30 seconds apart."""
-    return candles.start_bursts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "bursts")).wait()
+    return candles.start_bursts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "bursts")).result()
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on trades whose price is more than 2% from the same symbol's previous trade."""
-    return alerts.start_jump_alerts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "jump-alerts")).wait()
+    return alerts.start_jump_alerts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "jump-alerts")).result()
 
 
 def stale_symbol_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert when a symbol that has traded falls silent for more than 15 minutes."""
-    return alerts.start_stale_alerts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "stale-alerts")).wait()
+    return alerts.start_stale_alerts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "stale-alerts")).result()
 
 
 def latest_price_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of each symbol's latest trade, where a late trade never replaces a newer one."""
-    return trades.start_price_board(_stream(spark, data_dir), Workspace.open(spark, out_dir, "price-board")).wait()
+    return trades.start_price_board(_stream(spark, data_dir), Workspace.open(spark, out_dir, "price-board")).result()
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:

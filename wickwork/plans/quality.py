@@ -19,7 +19,9 @@ def trades_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     trades, work = read_table(spark, data_dir, "trades"), Workspace.open(spark, out_dir, "clean-trades")
     invalid = quality.invalid_trades(trades).withColumn("arrival_date", utc_date("arrived_at"))
     replace_partitions(invalid, work.path("quarantine"), ["arrival_date"])
-    return replace_partitions(quality.clean_trades(trades), work.path("clean_trades"), ["trade_date"])
+    clean = quality.clean_trades(trades)
+    replace_partitions(clean, work.path("clean_trades"), ["trade_date"])
+    return work.read("clean_trades", clean.schema)
 
 
 def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

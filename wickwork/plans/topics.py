@@ -33,7 +33,7 @@ REPLAYED = "trade_id bigint, partition_id bigint, record_offset bigint, record_k
 
 def topic_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream topic ``trades`` into 5-second candles, each emitted once under a 10-second watermark."""
-    return start_topic_candles(_archive(data_dir, "trades"), Workspace.open(spark, out_dir, "topic-candles")).wait()
+    return start_topic_candles(_archive(data_dir, "trades"), Workspace.open(spark, out_dir, "topic-candles")).result()
 
 
 def ohlc_candles(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:
@@ -49,7 +49,7 @@ def topic_consume_resume(
     """Consume topic ``input`` from the group's saved position, logging each JSON message once."""
     commits = read_table(spark, data_dir, "consumer_commits")
     work = Workspace.open(spark, out_dir, "consumer")
-    return streams.start_consumer(_archive(data_dir, "input"), group, work, commits).wait()
+    return streams.start_consumer(_archive(data_dir, "input"), group, work, commits).result()
 
 
 def topic_relay_stream(
@@ -81,14 +81,14 @@ def topic_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def topic_latest_by_key_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of every key's last record current, with null values deleting their key."""
-    live = streams.start_compacted_table(_archive(data_dir), Workspace.open(spark, out_dir, "latest-by-key")).wait()
+    live = streams.start_compacted_table(_archive(data_dir), Workspace.open(spark, out_dir, "latest-by-key")).result()
     return live.select("topic", "partition_id", key_hex(), "record_offset", "record_ts", value_bytes())
 
 
 def topic_archive_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each record once in an archive by topic and date, and return what that archive holds."""
     work = Workspace.open(spark, out_dir, "archiver")
-    return archive_contents(streams.start_archiver(_archive(data_dir), work).wait())
+    return archive_contents(streams.start_archiver(_archive(data_dir), work).result())
 
 
 def topic_policy_cleanup(

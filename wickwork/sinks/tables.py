@@ -1,5 +1,6 @@
 """Parquet and text tables that can be written again, after a failure or on purpose, without doubling rows."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +11,24 @@ from wickwork import files
 from wickwork.session import cached
 from wickwork.sources.tables import read_output
 
+FOLDER_VALUE = re.compile(r"[A-Za-z0-9_.+-]+")
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return it as stored."""
-    return _overwrite(rows, path, partition_by, "static")
+    _overwrite(rows, path, partition_by, "static")
+    return read_output(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the partitions that occur in ``rows``, keep the others, and return the table as stored."""
-    return _overwrite(rows, path, partition_by, "dynamic")
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that occur in ``rows``, and keep the others."""
+    _overwrite(rows, path, partition_by, "dynamic")
 
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` unless an earlier attempt has finished doing so, and return what is stored."""
     if not files.is_complete(rows.sparkSession, path):
-        rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="static")
+        _overwrite(rows, path, partition_by, "static", file_format)
         files.mark_complete(rows.sparkSession, path)
     return read_output(rows.sparkSession, path, rows.schema, file_format)
 
@@ -59,7 +63,7 @@ def upsert_batch(
     ``changes`` has one row per key. ``merge`` gets them together with the stored rows of those
     partitions, and again returns one row per key. The result is staged before the table is
     touched, so a stop at any point is repaired by applying the batch again. ``partition`` has
-    few values: it is a date or a hash bucket.
+    few values, such as dates, hours or hash buckets, that are never null and fit for a folder's name.
     """
     spark = changes.sparkSession
     receipt = f"{path}/_batches/{batch_id}"
@@ -77,17 +81,27 @@ def upsert_batch(
 
 def _stage(changes: DataFrame, path: str, staged: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Write the new content of the touched partitions to ``staged``; nothing if none is touched."""
-    if not files.names(changes.sparkSession, path):
+    spark, value = changes.sparkSession, F.col(partition).cast("string")
+    if files.is_empty(spark, path):
         write_once(changes, staged)
         return
-    value = F.col(partition).cast("string")
     with cached(changes):
         touched = [row[0] for row in changes.select(value).distinct().collect()]
+        if not all(name and FOLDER_VALUE.fullmatch(name) for name in touched):
+            raise ValueError(f"{partition} has values that don't name a folder as they are")
+        # Only these folders are listed, however many the table has, and only their rows are merged.
+        folders = {name: f"{path}/{partition}={name}" for name in touched}
+        folders = {name: folder for name, folder in folders.items() if files.exists(spark, folder)}
+        rows = changes
+        if folders:
+            stored = spark.read.load(list(folders.values()), "parquet", changes.schema, basePath=path)
+            is_stored = value.isin(*folders)
+            rows = changes.where(~is_stored).unionByName(merge(stored.unionByName(changes.where(is_stored))))
         if touched:
-            stored = read_output(changes.sparkSession, path, changes.schema).where(value.isin(touched))
-            write_once(merge(stored.unionByName(changes)).select(*changes.columns), staged)
+            write_once(rows, staged)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
-    rows.write.save(path, "parquet", "overwrite", list(partition_by), partitionOverwriteMode=scope)
-    return read_output(rows.sparkSession, path, rows.schema)
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str], scope: str, file_format: str = "parquet"
+) -> None:
+    rows.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode=scope)

@@ -46,7 +46,7 @@ def stream_files(
 
 def read_output(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
     """A table that a job of this library writes; empty if nothing has been written yet."""
-    if not files.names(spark, path):
+    if files.is_empty(spark, path):
         return no_rows(spark, schema)
     return spark.read.load(path, file_format, schema).select(*_struct(schema).names)
 

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import EPOCH, MINUTE, floor_time, interval, shifted, utc_date
+from wickwork.functions.times import EPOCH, MINUTE, floor_time, format_iso_seconds, interval, shifted
 from wickwork.functions.validity import first_failed, has_plausible_time, has_price
 from wickwork.operators import feed
 from wickwork.operators.candles import (
@@ -40,7 +40,7 @@ BURST_GAP = timedelta(seconds=30)
 LATE_DROPS = "delivered_on date, trades bigint, dropped bigint, watermark_ts timestamp"
 SERVED = (
     "currency string, window_start timestamp, window_end timestamp, open double, close double, "
-    "max double, min double, trades bigint, close_time timestamp, window_date date"
+    "max double, min double, trades bigint, close_time timestamp"
 )
 
 
@@ -152,18 +152,21 @@ def start_cascade(
 def start_serving_candles(
     trades: DataFrame, work: Workspace, size: timedelta = MINUTE, delay: timedelta = DELAY
 ) -> Running:
-    """Keep each symbol's candles current in ``candles`` while they form."""
+    """Keep each symbol's candles current in ``candles`` while they form.
+
+    Only candles near the watermark change, so with a partition per hour a batch rewrites little else.
+    """
     forming = final_candles(admit(trades, live_rules()), size, delay, SYMBOL)
     forming = forming.select(*SYMBOL, *BOUNDS, *PRICES, "trades", "close_time")
 
     def newest(versions: DataFrame) -> DataFrame:
         # Every update of a candle adds trades, so the count tells the versions apart.
         values = (F.max_by(name, "trades").alias(name) for name in (*PRICES, "trades", "close_time"))
-        return versions.groupBy(*SYMBOL, *BOUNDS, "window_date").agg(*values)
+        return versions.groupBy(*SYMBOL, *BOUNDS, "window_hour").agg(*values)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("window_date", utc_date("window_start"))
-        upsert_batch(dated, work.path("candles"), batch_id, "window_date", newest)
+        hour = format_iso_seconds("window_start").substr(1, len("2024-02-27T02"))
+        upsert_batch(batch.withColumn("window_hour", hour), work.path("candles"), batch_id, "window_hour", newest)
 
     return work.each_batch(forming, "candles", upsert, "update").reading(lambda: served_candles(work, delay))
 
@@ -171,7 +174,7 @@ def start_serving_candles(
 def served_candles(work: Workspace, delay: timedelta = DELAY) -> DataFrame:
     """The table of ``start_serving_candles``, with ``is_final`` by the watermark that its trades imply."""
     candles = work.read("candles", SERVED)
-    watermark = work.read("candles", SERVED).select(shifted(F.max("close_time"), -delay)).scalar()
+    watermark = candles.select(shifted(F.max("close_time"), -delay)).scalar()
     return candles.select(*SYMBOL, *BOUNDS, *PRICES, "trades", (F.col("window_end") <= watermark).alias("is_final"))
 
 

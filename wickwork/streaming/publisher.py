@@ -31,7 +31,7 @@ class Publisher:
     def require_own_topic(self, query: str) -> None:
         """An archived topic has one writer: a second would number its batches and offsets anew."""
         if isinstance(self.topic, ArchiveTopic) and not self.work.has_started(query):
-            if files.names(self.work.spark, self.topic.folder):
+            if not files.is_empty(self.work.spark, self.topic.folder):
                 raise ValueError(f"{self.topic.folder} was written from another workspace than {self.work.root}")
 
     def send(self, messages: DataFrame, batch_id: int) -> None:

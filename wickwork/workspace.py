@@ -28,15 +28,19 @@ class Running:
     def along_with(self, other: "Running") -> "Running":
         return replace(self, queries=self.queries + other.queries)
 
-    def wait(self) -> DataFrame | None:
-        """Wait for all queries to end and return the output. One failure stops them all and is raised."""
+    def result(self) -> DataFrame | None:
+        """The output, once all queries have ended."""
+        self.wait()
+        return self.output()
+
+    def wait(self) -> None:
+        """Wait for all queries to end. One failure stops them all and is raised."""
         try:
             pending = self.queries
             while pending:
                 pending = [query for query in pending if not query.awaitTermination(1)]
         finally:
             self.stop()
-        return self.output()
 
     def stop(self) -> None:
         for query in self.queries:
