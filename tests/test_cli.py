@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import at, deliver, element, frame, record, rows
@@ -53,4 +55,5 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])
     listing = capsys.readouterr().out
-    assert all(name in listing for name in plans.jobs())
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert all(name in listing and f"`{name}`" in guide for name in plans.jobs())

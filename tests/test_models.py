@@ -92,7 +92,10 @@ def test_garch_recovers_simulated_parameters_and_forecasts_the_true_variance(spa
     made += [("flat", at(60 * minute), 0.0) for minute in range(60)] + [("brief", at(0), 0.1)]
 
     fits = {fit.currency: fit for fit in volatility.fit_garch(spark.createDataFrame(made, RETURNS)).collect()}
-    assert set(fits) == {"clustered", "steady"}
+    flat, brief = fits.pop("flat"), fits.pop("brief")
+    assert (flat.is_fitted, flat.next_variance, flat.log_likelihood) == (False, 0.0, None)
+    assert (brief.is_fitted, brief.alpha, brief.next_variance) == (False, 0.0, pytest.approx(0.01))
+    assert set(fits) == {"clustered", "steady"} and all(fit.is_fitted for fit in fits.values())
     clustered = fits["clustered"]
     assert (clustered.alpha, clustered.beta) == pytest.approx((0.12, 0.8), abs=0.04)
     assert clustered.log_likelihood > clustered.constant_log_likelihood + 100 and clustered.clipped_returns >= 1
@@ -100,8 +103,11 @@ def test_garch_recovers_simulated_parameters_and_forecasts_the_true_variance(spa
     assert {symbol: fit.next_variance for symbol, fit in fits.items()} == pytest.approx(true_variance, rel=0.2)
 
 
-def test_garch_fits_are_stationary(spark, data_dir):
-    for fit in models.volatility_model_fit(spark, data_dir).collect():
+def test_every_symbol_with_a_return_gets_a_stationary_model(spark, data_dir):
+    fits = models.volatility_model_fit(spark, data_dir)
+    counts = query(data_dir, f"SELECT currency, count(*) FROM ({examples_sql(60)}) GROUP BY 1")
+    assert rows(fits, "currency", "returns") == rows(counts)
+    for fit in fits.where("is_fitted").collect():
         assert fit.omega > 0 and fit.next_variance > 0 and 0 <= fit.alpha + fit.beta < 1
         assert fit.log_likelihood >= fit.constant_log_likelihood
 

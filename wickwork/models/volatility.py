@@ -5,6 +5,8 @@ one return per symbol and minute, so a symbol's series is as long as the calenda
 fits the symbols in parallel.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,39 +23,57 @@ GRID_POINTS = 9
 REFINEMENTS = 6
 
 FITS = (
-    "currency string, returns bigint, clipped_returns bigint, omega double, alpha double, beta double, "
-    "long_run_variance double, next_variance double, log_likelihood double, constant_log_likelihood double, "
-    "last_window bigint"
+    "currency string, last_window bigint, returns bigint, clipped_returns bigint, is_fitted boolean, omega double, "
+    "alpha double, beta double, long_run_variance double, next_variance double, log_likelihood double, "
+    "constant_log_likelihood double"
 )
 
 
+class Estimate(NamedTuple):
+    log_likelihood: float
+    alpha: float
+    beta: float
+    next_variance: float
+
+
 def fit_garch(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Per symbol with enough returns, not all 0: the parameters and the variance after ``last_window``.
+    """Per symbol: the parameters, and the variance of the return after ``last_window``.
 
-    ``constant_log_likelihood`` is that of a variance that never changes. The model is worth
-    using where its own ``log_likelihood`` is well above it.
+    ``constant_log_likelihood`` is that of a variance that never changes; the model is worth
+    using where its own ``log_likelihood`` is well above it. A symbol with too few returns, or
+    none but 0, keeps that constant variance and is not ``is_fitted``.
     """
 
     def fit(series: pd.DataFrame) -> pd.DataFrame:
-        values = series.sort_values("at")["log_return"].to_numpy()
-        if len(values) < min_returns or not values.any():
-            return pd.DataFrame()
-        fitted = {"currency": series["currency"].iloc[0], "last_window": series["at"].max(), **_fit(values)}
-        return pd.DataFrame([fitted])
+        model = _model(series.sort_values("at")["log_return"].to_numpy(), min_returns)
+        return pd.DataFrame([{"currency": series["currency"].iloc[0], "last_window": series["at"].max(), **model}])
 
     series = returns.select("currency", F.unix_micros("window_start").alias("at"), "log_return")
     fits = series.groupBy("currency").applyInPandas(fit, FITS)
     return fits.withColumn("last_window", F.timestamp_micros("last_window"))
 
 
-def _fit(returns: np.ndarray) -> dict[str, float]:
-    """Gaussian quasi-maximum likelihood by ever finer grids, with the long-run variance set to the sample's."""
-    limit = CLIP_MEDIANS * np.median(np.abs(returns[returns != 0]))
+def _model(returns: np.ndarray, min_returns: int) -> dict:
+    has_moved = bool(returns.any())
+    limit = CLIP_MEDIANS * np.median(np.abs(returns[returns != 0])) if has_moved else 0.0
     squares = np.clip(returns, -limit, limit) ** 2
     level = squares.mean()
-    constant = _log_likelihood(squares, np.full(len(squares), level))
+    constant = Estimate(_log_likelihood(squares, level) if has_moved else np.nan, 0.0, 0.0, level)
+    is_fitted = has_moved and len(returns) >= min_returns
+    best = _maximize(squares, level, constant) if is_fitted else constant
+    return {
+        "returns": len(returns),
+        "clipped_returns": int((np.abs(returns) > limit).sum()),
+        "is_fitted": is_fitted,
+        "omega": level * (1 - best.alpha - best.beta),
+        "long_run_variance": level,
+        "constant_log_likelihood": constant.log_likelihood,
+        **best._asdict(),
+    }
 
-    best = (constant, 0.0, 0.0, level)
+
+def _maximize(squares: np.ndarray, level: float, best: Estimate) -> Estimate:
+    """Gaussian quasi-maximum likelihood by ever finer grids, with the long-run variance held at ``level``."""
     centre, reach = np.array([0.25, 0.5]), np.array([0.25, 0.5])
     for _ in range(REFINEMENTS):
         alphas, betas = np.linspace(centre - reach, centre + reach, GRID_POINTS).clip(0, MAX_PERSISTENCE).T
@@ -62,22 +82,10 @@ def _fit(returns: np.ndarray) -> dict[str, float]:
             variances = _variances(squares, level, allowed, beta)
             likelihoods = _log_likelihood(squares, variances[:, :-1])
             index = likelihoods.argmax()
-            if likelihoods[index] > best[0] + 1e-9:
-                best = (likelihoods[index], allowed[index], beta, variances[index, -1])
-        centre, reach = np.array(best[1:3]), reach / 2
-
-    likelihood, alpha, beta, next_variance = best
-    return {
-        "returns": len(returns),
-        "clipped_returns": int((np.abs(returns) > limit).sum()),
-        "omega": level * (1 - alpha - beta),
-        "alpha": alpha,
-        "beta": beta,
-        "long_run_variance": level,
-        "next_variance": next_variance,
-        "log_likelihood": likelihood,
-        "constant_log_likelihood": constant,
-    }
+            if likelihoods[index] > best.log_likelihood + 1e-9:
+                best = Estimate(likelihoods[index], allowed[index], beta, variances[index, -1])
+        centre, reach = np.array([best.alpha, best.beta]), reach / 2
+    return best
 
 
 def _variances(squares: np.ndarray, level: float, alphas: np.ndarray, beta: float) -> np.ndarray:
@@ -91,5 +99,5 @@ def _variances(squares: np.ndarray, level: float, alphas: np.ndarray, beta: floa
     return level + np.outer(alphas, discounted)
 
 
-def _log_likelihood(squares: np.ndarray, variances: np.ndarray) -> np.ndarray:
+def _log_likelihood(squares: np.ndarray, variances: np.ndarray | float) -> np.ndarray:
     return -0.5 * (np.log(2 * np.pi * variances) + squares / variances).sum(axis=-1)
