@@ -62,6 +62,12 @@ def test_a_key_and_instant_with_a_third_of_the_rows_is_split_evenly(spark):
     assert len(sizes) == 30 and max(sizes) < 1.3 * 90_000 / 30
 
 
+def test_copies_in_the_sample_do_not_use_up_slices(spark):
+    events = spark.range(40_000).select(F.greatest("id", F.lit(20_000)).alias("id"), F.lit(0).alias("time"))
+    sliced = RowOrder.fit(events, [], ORDER, slices=10).sliced(events.distinct())
+    assert max(size for _, size in rows(sliced.groupBy(F.spark_partition_id()).count())) < 1.4 * 20_000 / 10
+
+
 def test_no_rows_need_no_cuts(events):
     nothing = events.limit(0)
     assert RowOrder.fit(nothing, ["key"], ORDER).scan(nothing, sum=earlier_sum(F.col("value"))).isEmpty()

@@ -73,7 +73,7 @@ class RowOrder:
 
     @classmethod
     def fit(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], slices: int | None = None) -> "RowOrder":
-        """Pick the cuts from a sample of ``rows``, or of cheaper rows that are spread alike.
+        """Pick the cuts from a sample of ``rows``, which may still hold copies that a scan will not see.
 
         By default there is one slice per shuffle partition. About ``MAX_SAMPLES`` positions are
         fetched at most, whatever the input's size.
@@ -84,7 +84,7 @@ class RowOrder:
         if slices < 2 or total == 0:
             return cls(tuple(by), tuple(order), ())
         sample = rows.sample(min(SAMPLES_PER_SLICE * slices, MAX_SAMPLES, total) / total, seed=0)
-        positions = sorted(tuple(row[0]) for row in sample.select(_position(rows, by, order)).collect())
+        positions = sorted({tuple(row[0]) for row in sample.select(_position(rows, by, order)).collect()})
         cuts = {positions[len(positions) * index // slices] for index in range(1, slices) if positions}
         return cls(tuple(by), tuple(order), tuple(sorted(cuts)))
 

@@ -80,10 +80,13 @@ def partition_for(partitions: Column, order: Sequence[str]) -> Column:
 
 
 def number_records(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, spread_like: DataFrame | None = None
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, with_copies: DataFrame | None = None
 ) -> DataFrame:
-    """Number each group's rows from 0 without gaps, in many tasks even if there is only one group."""
-    row_order = RowOrder.fit(rows if spread_like is None else spread_like, by, order)
+    """Number each group's rows from 0 without gaps, in many tasks even if there is only one group.
+
+    Where ``rows`` come from removing copies, sampling the rows ``with_copies`` saves doing that twice more.
+    """
+    row_order = RowOrder.fit(rows if with_copies is None else with_copies, by, order)
     counted = row_order.scan(rows, **{name: earlier_sum(F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
@@ -96,7 +99,7 @@ def repartition_by_key(records: DataFrame, settings: DataFrame) -> DataFrame:
     wanted = records.join(settings.select("topic", "num_partitions"), "topic", "left").withColumnsRenamed(AS_SOURCE)
     partition = partition_for(F.greatest("num_partitions", F.lit(1)), SOURCE_ORDER)
     placed = wanted.withColumn("partition_id", partition).drop("num_partitions")
-    numbered = number_records(placed.distinct(), PARTITION, SOURCE_ORDER, "record_offset", spread_like=placed)
+    numbered = number_records(placed.distinct(), PARTITION, SOURCE_ORDER, "record_offset", with_copies=placed)
     return numbered.select(*RECORD_FIELDS, *SOURCE_ORDER)
 
 
