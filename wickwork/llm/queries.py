@@ -3,10 +3,23 @@
 Long results, such as texts and token ids, are reported by their sizes and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm import line_dedup, mixing, near_dedup, neighbours, packing, sharding, tokens
+from wickwork.llm import (
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    pii,
+    pii_examples,
+    quality,
+    sharding,
+    substring_dedup,
+    tokens,
+)
 from wickwork.llm.tables import read_corpus_table
 
 SHARDS = 8
@@ -17,6 +30,12 @@ END_OF_DOCUMENT = 2
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0, 1, 2))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, against language references from the whole table."""
+    docs = _documents(spark, data_dir)
+    return quality.judge_quality(docs, quality.language_references(docs))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to every hundredth one."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -50,12 +69,37 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the counts and a digest of what the strict rules find, and all spans as ``kind:start:end``."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_span_model(pii_examples.made_up_examples(spark)))
+    return found.withColumn("certain", F.filter("findings", lambda one: one.is_certain)).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a similarity of 0.8 between sets of four-word shingles."""
     similarity = near_dedup.Similarity(shingle_words=4)
     return near_dedup.near_duplicate_groups(_documents(spark, data_dir), similarity).drop("version")
 
 
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; each row has a ``doc_id`` or a ``page_id``."""
+    docs, pages = _documents(spark, data_dir), read_corpus_table(spark, data_dir, "pages")
+    evidence = language.document_evidence(docs).unionByName(language.page_evidence(pages), allowMissingColumns=True)
+    return language.identify_languages(evidence, language.fit_text_model(docs), ["doc_id", "page_id"])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, in the order of their first use."""
     docs = _documents(spark, data_dir)
@@ -70,5 +114,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes or more, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"), length=100)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
