@@ -80,7 +80,7 @@ def _halves(line: Column, chars: Column) -> Column:
 def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The lines at ``places``."""
     wanted = stash(places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")), "suspect-lines")
-    split = docs.join(wanted, KEY).select(*KEY, F.explode(F.array(F.split("text", "\n"))).alias("lines"), "numbers")
+    split = docs.join(wanted.hint("merge"), KEY).select(*KEY, F.split("text", "\n").alias("lines"), "numbers")
     numbered = split.select(*KEY, "lines", F.explode("numbers").alias("number"))
     return numbered.select(_place(), F.col("lines")[F.col("number")].alias("line"))
 

@@ -24,8 +24,11 @@ def whole_row() -> Column:
 
 
 def join_back(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Each document, as ``row``, beside the ``results`` for its ``KEY``."""
-    return docs.select("doc_id", version(), whole_row()).join(results, KEY, how)
+    """Each document, as ``row``, beside the ``results`` for its ``KEY``.
+
+    Results grow with the corpus and unpack to many times their stored size, so they are never broadcast.
+    """
+    return docs.select("doc_id", version(), whole_row()).join(results.hint("merge"), KEY, how)
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -52,9 +55,8 @@ def in_company(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Da
 
     Unlike a window, this combines a hot key's rows before the shuffle and lets Spark split its join.
     """
-    named = (column.alias(name) for name, column in aggregates.items())
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_members"), *named)
-    return rows.join(groups.where(F.col("_members") > 1).drop("_members"), list(keys))
+    groups = group_summary(rows, keys, _members=F.count("*"), **aggregates)
+    return rows.join(groups.where(F.col("_members") > 1).drop("_members").hint("merge"), list(keys))
 
 
 def later_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
