@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import Words, binary_array, bounds_of, run_sums, small_batches, text_bytes
-from wickwork.llm.rows import KEY, in_company, join_back, unpack, version
+from wickwork.llm.rows import KEY, group_summary, in_company, join_back, unpack, version
 from wickwork.llm.tables import stash
 from wickwork.operators.components import smallest_connected
 
@@ -89,7 +89,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     originals = stash(originals.select("digest", "first.*"), "originals")
 
     visits = stash(_visits(originals, similarity.index), "visits")
-    visitors = texts.join(visits.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    visitors = texts.join(visits.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    visitors = visitors.dropDuplicates(["doc_id", "text"])
     sets = _sketch(visitors, similarity, with_sets=True).select("doc_id", "signature", "shingles")
     roots = smallest_connected(_links(visits, stash(sets, "sets"), similarity))
 
@@ -155,7 +156,7 @@ def _visits(originals: DataFrame, index: HammingIndex) -> DataFrame:
 def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed links that connect whatever all confirmed links within the homes would."""
     block, blocks, is_home = F.col("block"), F.col("blocks"), F.col("doc_id") == F.col("home")
-    dealt = visits.join(visits.groupBy("home").agg(_blocks_for("weight").alias("blocks")), "home")
+    dealt = visits.join(group_summary(visits, ["home"], blocks=_blocks_for("weight")), "home")
     own = F.when(is_home, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
     tiles = dealt.select("home", F.explode(own).alias("tile"), "doc_id")
     first = stash(_flood(tiles, sets, similarity), "links")
@@ -165,7 +166,7 @@ def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     if crowded.where("is_loose").isEmpty():
         return first.select("doc_id", "root")
     loose, is_loose, other = F.col("loose"), F.col("is_loose"), F.col("other")
-    sizes = crowded.where(is_loose).groupBy("home").agg(_blocks_for("weight").alias("loose"))
+    sizes = group_summary(crowded.where(is_loose), ["home"], loose=_blocks_for("weight"))
     # The loose documents fill the first blocks. Each of these meets every block, and no two others meet.
     meetings = (
         crowded.join(sizes, "home")
@@ -196,7 +197,7 @@ def _flood(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         linked = tile.select(["home", "tile", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
         return linked.filter(roots != np.arange(len(tile)))
 
-    filled = tiles.withColumn("tile", F.col("tile").cast("long")).join(sets, "doc_id")
+    filled = tiles.withColumn("tile", F.col("tile").cast("long")).join(sets.hint("merge"), "doc_id")
     return filled.groupBy("home", "tile").applyInArrow(link, "home long, tile long, doc_id long, root long")
 
 
