@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wickwork.llm.batches import Words, binary_array, bounds_of, ranges, run_sums, small_batches
+from wickwork.llm.batches import Words, binary_array, bounds_of, ranges, run_sums, small_batches, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
+WORDS_PER_CALL = 200
+SEPARATOR = b" \x01 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,8 +30,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone.
     Every row is tokenized, also a repeated one or one without ``doc_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space. Its ids for a text are those of the words in turn,
-    so a task encodes each distinct word only once, which is several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and splits punctuation from letters. Its ids for a text
+    are those of the words in turn, so a task encodes each distinct word only once, which is several times faster.
     The file is read where the job starts, and executors need no copy of it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -66,18 +68,36 @@ def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.nd
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
+def _encode_apart(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode``, but many words share a call, and are told apart by a separator's id if that is unambiguous."""
+    marker, _ = _encode(tokenizer, [SEPARATOR])
+    ids, _ = _encode(tokenizer, [SEPARATOR.join((*some, b"")) for some in batched(words, WORDS_PER_CALL)])
+    ends = np.flatnonzero(np.isin(ids, marker))
+    if len(marker) != 1 or len(ends) != len(words):
+        return _encode(tokenizer, words)
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _encode(tokenizer, texts.cast(pa.binary()).fill_null(b"").to_pylist())
 
 
+def _stops_apart(texts: pa.Array) -> pa.Array:
+    """A space between each small letter and a full stop or comma, so that a word is the same wherever it stands."""
+    data, bounds = text_bytes(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return binary_array(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)).view(pa.string())
+
+
 def _encode_words(
     tokenizer: Tokenizer, texts: pa.Array, remembered: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
+    words = Words.of(_stops_apart(texts))
     if len(remembered) > MAX_REMEMBERED_WORDS:
         remembered.clear()
     new = [word for word in words.vocabulary if word not in remembered]
-    ids, counts = _encode(tokenizer, new)
+    ids, counts = _encode_apart(tokenizer, new)
     remembered.update(zip(new, binary_array(ids, bounds_of(counts)).to_pylist()))
 
     spelled = list(map(remembered.__getitem__, words.vocabulary))
