@@ -3,6 +3,9 @@
 The next variance is ``omega + alpha * return^2 + beta * variance``. Spark reduces the trades to
 one return per symbol and minute, so a symbol's series is as long as the calendar at most, and
 fits the symbols in parallel.
+
+All symbols are fitted the same way: by their own likelihood under a prior that is centred on the
+parameters of the whole market. A long series overrules that prior, and a short one stays near it.
 """
 
 from typing import NamedTuple
@@ -12,78 +15,121 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_RETURNS = 50
+from wickwork.session import materialize
 
-# A bad print would pass for a burst of volatility, so returns are capped at this many times
-# the median size of the symbol's non-zero returns: about 8 standard deviations.
+# About 8 standard deviations.
 CLIP_MEDIANS = 12.0
 
+# How far a symbol's alpha and beta usually lie from the market's.
+PRIOR_SPREAD = (0.08, 0.2)
+# How many returns the market's variance counts for.
+PRIOR_RETURNS = 1.0
+
+MIN_VARIANCE = 1e-18
 MAX_PERSISTENCE = 0.999
 GRID_POINTS = 9
 REFINEMENTS = 6
+POOLED_ALPHAS = (0.0, 0.02, 0.05, 0.08, 0.12, 0.16, 0.22, 0.3)
+POOLED_BETAS = (0.0, 0.3, 0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95)
 
 FITS = (
-    "currency string, last_window bigint, returns bigint, clipped_returns bigint, is_fitted boolean, omega double, "
-    "alpha double, beta double, long_run_variance double, next_variance double, log_likelihood double, "
-    "constant_log_likelihood double"
+    "currency string, last_window bigint, returns bigint, clipped_returns bigint, omega double, alpha double, "
+    "beta double, long_run_variance double, next_variance double, log_likelihood double, "
+    "constant_log_likelihood double, pooled_alpha double, pooled_beta double"
 )
 
 
+class Pooled(NamedTuple):
+    alpha: float
+    beta: float
+    variance: float
+
+
 class Estimate(NamedTuple):
+    log_posterior: float
     log_likelihood: float
     alpha: float
     beta: float
     next_variance: float
 
 
-def fit_garch(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+def fit_garch(returns: DataFrame, clip_medians: float | None = CLIP_MEDIANS) -> DataFrame:
     """Per symbol: the parameters, and the variance of the return after ``last_window``.
 
     ``constant_log_likelihood`` is that of a variance that never changes; the model is worth
-    using where its own ``log_likelihood`` is well above it. A symbol with too few returns, or
-    none but 0, keeps that constant variance and is not ``is_fitted``.
+    using where its own ``log_likelihood`` is well above it. A bad print would pass for a burst of
+    volatility, so returns are capped at ``clip_medians`` times the median size of the symbol's
+    non-zero ones. ``None`` leaves them as they are.
     """
+    series = materialize(returns.select("currency", F.unix_micros("window_start").alias("at"), "log_return"), "returns")
+    pooled = _pool(series, clip_medians)
 
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
-        model = _model(series.sort_values("at")["log_return"].to_numpy(), min_returns)
-        return pd.DataFrame([{"currency": series["currency"].iloc[0], "last_window": series["at"].max(), **model}])
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        model = _model(*_squares(own, clip_medians), pooled)
+        return pd.DataFrame([{"currency": own["currency"].iloc[0], "last_window": own["at"].max(), **model}])
 
-    series = returns.select("currency", F.unix_micros("window_start").alias("at"), "log_return")
     fits = series.groupBy("currency").applyInPandas(fit, FITS)
     return fits.withColumn("last_window", F.timestamp_micros("last_window"))
 
 
-def _model(returns: np.ndarray, min_returns: int) -> dict:
-    has_moved = bool(returns.any())
-    limit = CLIP_MEDIANS * np.median(np.abs(returns[returns != 0])) if has_moved else 0.0
-    squares = np.clip(returns, -limit, limit) ** 2
-    level = squares.mean()
-    constant = Estimate(_log_likelihood(squares, level) if has_moved else np.nan, 0.0, 0.0, level)
-    is_fitted = has_moved and len(returns) >= min_returns
-    best = _maximize(squares, level, constant) if is_fitted else constant
+def _pool(series: DataFrame, clip_medians: float | None) -> Pooled:
+    """The grid point with the best likelihood over all symbols that moved, and their typical variance."""
+
+    def score(own: pd.DataFrame) -> pd.DataFrame:
+        squares, _ = _squares(own, clip_medians)
+        level, rows = squares.mean(), []
+        for beta in POOLED_BETAS if level > 0 else ():
+            alphas = np.array([alpha for alpha in POOLED_ALPHAS if alpha + beta <= MAX_PERSISTENCE])
+            likelihoods = _log_likelihood(squares, _variances(squares, level, alphas, beta)[:, :-1])
+            rows += [(alpha, beta, fit, np.log(level), len(squares)) for alpha, fit in zip(alphas, likelihoods)]
+        return pd.DataFrame(rows, columns=["alpha", "beta", "fit", "log_level", "returns"])
+
+    schema = "alpha double, beta double, fit double, log_level double, returns bigint"
+    level = F.exp(F.sum(F.col("log_level") * F.col("returns")) / F.sum("returns"))
+    grid = series.groupBy("currency").applyInPandas(score, schema).groupBy("alpha", "beta")
+    best = grid.agg(level, F.round(F.sum("fit"), 6).alias("fit")).orderBy(F.desc("fit"), "alpha", "beta").first()
+    return Pooled(*best[:3]) if best else Pooled(0.0, 0.0, 0.0)
+
+
+def _squares(series: pd.DataFrame, clip_medians: float | None) -> tuple[np.ndarray, int]:
+    """The squared returns in order, and how many were capped."""
+    sizes = np.abs(series.sort_values("at")["log_return"].to_numpy())
+    limit = clip_medians * np.median(sizes[sizes > 0]) if clip_medians and sizes.any() else np.inf
+    return np.minimum(sizes, limit) ** 2, int((sizes > limit).sum())
+
+
+def _model(squares: np.ndarray, clipped: int, pooled: Pooled) -> dict:
+    level = max((squares.sum() + PRIOR_RETURNS * pooled.variance) / (len(squares) + PRIOR_RETURNS), MIN_VARIANCE)
+    best = _maximize(squares, level, pooled)
     return {
-        "returns": len(returns),
-        "clipped_returns": int((np.abs(returns) > limit).sum()),
-        "is_fitted": is_fitted,
+        "returns": len(squares),
+        "clipped_returns": clipped,
         "omega": level * (1 - best.alpha - best.beta),
+        "alpha": best.alpha,
+        "beta": best.beta,
         "long_run_variance": level,
-        "constant_log_likelihood": constant.log_likelihood,
-        **best._asdict(),
+        "next_variance": best.next_variance,
+        "log_likelihood": best.log_likelihood,
+        "constant_log_likelihood": _log_likelihood(squares, level),
+        "pooled_alpha": pooled.alpha,
+        "pooled_beta": pooled.beta,
     }
 
 
-def _maximize(squares: np.ndarray, level: float, best: Estimate) -> Estimate:
-    """Gaussian quasi-maximum likelihood by ever finer grids, with the long-run variance held at ``level``."""
-    centre, reach = np.array([0.25, 0.5]), np.array([0.25, 0.5])
+def _maximize(squares: np.ndarray, level: float, pooled: Pooled) -> Estimate:
+    """The Gaussian likelihood times the prior, by ever finer grids, with the long-run variance held at ``level``."""
+    centre, reach, best = np.array(pooled[:2]), np.array([0.4, 0.8]), None
     for _ in range(REFINEMENTS):
         alphas, betas = np.linspace(centre - reach, centre + reach, GRID_POINTS).clip(0, MAX_PERSISTENCE).T
         for beta in np.unique(betas):
             allowed = np.unique(np.minimum(alphas, MAX_PERSISTENCE - beta))
             variances = _variances(squares, level, allowed, beta)
             likelihoods = _log_likelihood(squares, variances[:, :-1])
-            index = likelihoods.argmax()
-            if likelihoods[index] > best.log_likelihood + 1e-9:
-                best = Estimate(likelihoods[index], allowed[index], beta, variances[index, -1])
+            strays = ((allowed - pooled.alpha) / PRIOR_SPREAD[0]) ** 2 + ((beta - pooled.beta) / PRIOR_SPREAD[1]) ** 2
+            posteriors = likelihoods - strays / 2
+            index = posteriors.argmax()
+            if best is None or posteriors[index] > best.log_posterior + 1e-9:
+                best = Estimate(posteriors[index], likelihoods[index], allowed[index], beta, variances[index, -1])
         centre, reach = np.array([best.alpha, best.beta]), reach / 2
     return best
 
