@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, query, rows, table, trade
 from wickwork.functions.times import HOUR, MINUTE
-from wickwork.models import anomalies, clusters, comovement, forecasts, volatility
+from wickwork.models import anomalies, clusters, comovement, factor, forecasts, volatility
 from wickwork.operators.candles import symbol_candles
 from wickwork.operators.components import smallest_connected
 from wickwork.operators.returns import log_returns
@@ -80,6 +80,24 @@ def test_factor_loadings_equal_a_singular_value_decomposition(spark, data_dir):
     )
 
 
+def test_factor_loadings_over_a_year_of_hours(spark):
+    chance = np.random.default_rng(3)
+    values = chance.standard_normal((60, 8760)) + 0.05 * np.outer(chance.random(60), chance.standard_normal(8760))
+    symbols, hours = np.indices(values.shape).reshape(2, -1)
+    made = spark.createDataFrame(pd.DataFrame({"symbol": symbols, "hour": hours, "log_return": values.ravel()}))
+    start = F.timestamp_seconds(F.col("hour") * 3600)
+    returns = made.withColumns({"currency": F.format_string("%02d", "symbol"), "window_start": start})
+    left = np.linalg.svd(values / np.linalg.norm(values, axis=1, keepdims=True), full_matrices=False)[0][:, 0]
+    found = [loading for _, loading in rows(factor.factor_loadings(returns), "currency", "loading")]
+    np.testing.assert_allclose(found, left * np.sign(left.sum()), atol=1e-7)
+
+
+def test_the_solver_restarts_on_a_slowly_converging_spectrum():
+    spectrum = np.linspace(0, 1, 3000)
+    value, vector = factor._leading_eigenpair(lambda block: spectrum[:, None] * block, len(spectrum))
+    assert value == pytest.approx(1) and np.abs(vector[:-1]).max() < 1e-6
+
+
 def test_garch_recovers_simulated_parameters_and_forecasts_the_true_variance(spark):
     noise, made, true_variance = np.random.default_rng(5).standard_normal((2, 8000)), [], {}
     for (symbol, alpha, beta), shocks in zip([("clustered", 0.12, 0.8), ("steady", 0.0, 0.0)], noise):
@@ -93,9 +111,11 @@ def test_garch_recovers_simulated_parameters_and_forecasts_the_true_variance(spa
 
     fits = {fit.currency: fit for fit in volatility.fit_garch(spark.createDataFrame(made, RETURNS)).collect()}
     flat, brief = fits.pop("flat"), fits.pop("brief")
-    assert (flat.is_fitted, flat.next_variance, flat.log_likelihood) == (False, 0.0, None)
-    assert (brief.is_fitted, brief.alpha, brief.next_variance) == (False, 0.0, pytest.approx(0.01))
-    assert set(fits) == {"clustered", "steady"} and all(fit.is_fitted for fit in fits.values())
+    assert 0 < flat.next_variance < 1e-7 and set(fits) == {"clustered", "steady"}
+    # One return says nothing about clustering, so the market's parameters stand.
+    assert brief.pooled_alpha > 0
+    assert (brief.alpha, brief.beta) == pytest.approx((brief.pooled_alpha, brief.pooled_beta))
+    assert brief.long_run_variance == pytest.approx(0.005, rel=0.01)
     clustered = fits["clustered"]
     assert (clustered.alpha, clustered.beta) == pytest.approx((0.12, 0.8), abs=0.04)
     assert clustered.log_likelihood > clustered.constant_log_likelihood + 100 and clustered.clipped_returns >= 1
@@ -107,9 +127,18 @@ def test_every_symbol_with_a_return_gets_a_stationary_model(spark, data_dir):
     fits = models.volatility_model_fit(spark, data_dir)
     counts = query(data_dir, f"SELECT currency, count(*) FROM ({examples_sql(60)}) GROUP BY 1")
     assert rows(fits, "currency", "returns") == rows(counts)
-    for fit in fits.where("is_fitted").collect():
+    for fit in fits.collect():
         assert fit.omega > 0 and fit.next_variance > 0 and 0 <= fit.alpha + fit.beta < 1
-        assert fit.log_likelihood >= fit.constant_log_likelihood
+        # The constant variance is one of the choices, so the fit gives up no more than the prior charges for that.
+        charge = np.sum((np.array([fit.pooled_alpha, fit.pooled_beta]) / volatility.PRIOR_SPREAD) ** 2) / 2
+        assert fit.log_likelihood >= fit.constant_log_likelihood - charge - 1e-6
+
+
+def test_clipping_can_be_turned_off(spark):
+    returns = spark.createDataFrame([("A", at(60 * n), 1.0 if n == 9 else 0.01) for n in range(10)], RETURNS)
+    clipped, raw = (volatility.fit_garch(returns, medians).first() for medians in (12.0, None))
+    assert (clipped.clipped_returns, clipped.long_run_variance) == (1, pytest.approx(0.00153))
+    assert (raw.clipped_returns, raw.long_run_variance) == (0, pytest.approx(0.10009))
 
 
 def test_the_range_forecast_beats_the_median_on_a_held_out_day(spark, large_dir, tmp_path):

@@ -1,13 +1,10 @@
 """The movement that all symbols have in common: the leading singular vector of their returns."""
 
-import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.returns import return_series
@@ -15,49 +12,78 @@ from wickwork.session import materialize
 
 MIN_HOURS = 5
 
+BLOCK = 16
+MAX_BASIS = 128
+MAX_PASSES = 1_000
+TOLERANCE = 1e-11
+
 
 def factor_loadings(returns: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """Each symbol's exposure to the common factor, and the share of all movement that the factor explains.
 
-    The matrix has a row of length 1 per symbol and a column per hour, with 0 for a missing
-    return. Its rows stay distributed. Only the hour-by-hour Gram matrix is fetched, whose size
-    the calendar sets and no number of symbols or trades changes.
+    The matrix has a row of length 1 per symbol and a column per hour, with 0 for a missing return. It stays
+    sparse and distributed, and is only ever multiplied with a few vectors that have one entry per hour.
     """
     has_moved = F.exists("log_return", lambda value: value != 0)
     series = materialize(return_series(returns).where((F.size("at") >= min_hours) & has_moved), "return-series")
     hours = np.sort([row[0] for row in series.select(F.explode("at")).distinct().collect()])
-    rows = series.select("currency", F.size("at").cast("bigint").alias("hours"), _unit_row(hours).alias("entries"))
+    rows = series.withColumn("hours", F.size("at").cast("bigint"))
     if not len(hours):
         return rows.select("currency", "hours", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
 
-    rows = materialize(rows, "unit-rows")
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("entries").alias("row")))
-    gram = RowMatrix(vectors, numCols=len(hours)).computeGramianMatrix().toArray()
-    squared_strengths, directions = np.linalg.eigh(gram)
-    loading = _dot(directions[:, -1] / np.sqrt(squared_strengths[-1]))
-    total, symbols = rows.agg(F.sum(loading), F.count("*")).first()
-    return rows.select(
-        "currency",
-        "hours",
-        (loading if total >= 0 else -loading).alias("loading"),
-        F.lit(float(squared_strengths[-1]) / symbols).alias("explained_share"),
-    )
-
-
-def _unit_row(hours: np.ndarray) -> Column:
-    def spread(at: np.ndarray, returns: np.ndarray) -> np.ndarray:
-        row = np.zeros(len(hours))
-        row[np.searchsorted(hours, at)] = returns / np.linalg.norm(returns)
-        return row
-
-    @F.pandas_udf("array<double>")
-    def unit_rows(at: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(map(spread, at, returns))
-
-    return unit_rows("at", "log_return")
-
-
-def _dot(vector: np.ndarray) -> Column:
-    weights = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
-    products = F.zip_with("entries", weights, lambda entry, weight: entry * weight)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    squared_strength, direction = _leading_eigenpair(lambda block: _gram_times(series, hours, block), len(hours))
+    weights = direction / np.sqrt(squared_strength)
+
+    @F.pandas_udf("double")
+    def loadings(at: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([row @ weights[columns] for columns, row in _unit_rows(hours, at, values)], dtype=float)
+
+    rows = rows.select("currency", "hours", loadings("at", "log_return").alias("loading"))
+    total, symbols = rows.agg(F.sum("loading"), F.count("*")).first()
+    sign, share = 1 if total >= 0 else -1, squared_strength / symbols
+    return rows.withColumns({"loading": sign * F.col("loading"), "explained_share": F.lit(share)})
+
+
+def _leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
+    """Block Krylov iteration for a symmetric matrix that is known only by its products.
+
+    Each pass widens the basis by the residuals of its best vectors. A full basis shrinks to its better half.
+    """
+    basis = products = np.zeros((size, 0))
+    block = np.random.default_rng(0).standard_normal((size, BLOCK))
+    for _ in range(MAX_PASSES):
+        block = block[:, : size - basis.shape[1]]
+        # Twice, since residuals near zero leave mostly rounding errors the first time.
+        for _ in range(2):
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        basis, products = np.c_[basis, block], np.c_[products, multiply(block)]
+        values, mixes = np.linalg.eigh(basis.T @ products)
+        values, mixes = values[::-1], mixes[:, ::-1]
+        block = products @ mixes[:, :BLOCK] - basis @ mixes[:, :BLOCK] * values[:BLOCK]
+        if np.linalg.norm(block[:, 0]) <= TOLERANCE * values[0]:
+            return float(values[0]), basis @ mixes[:, 0]
+        if basis.shape[1] + BLOCK > MAX_BASIS:
+            basis, products = basis @ mixes[:, : MAX_BASIS // 2], products @ mixes[:, : MAX_BASIS // 2]
+    raise ArithmeticError(f"the leading factor did not settle in {MAX_PASSES} passes")
+
+
+def _gram_times(series: DataFrame, hours: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The transposed matrix times the matrix times ``block``, in one pass over the rows."""
+    shared, names = series.sparkSession.sparkContext.broadcast(block), [f"v{n}" for n in range(block.shape[1])]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        product = np.zeros_like(shared.value)
+        for batch in batches:
+            for columns, row in _unit_rows(hours, batch["at"], batch["log_return"]):
+                product[columns] += np.outer(row, row @ shared.value[columns])
+        yield pd.DataFrame(product, columns=names).assign(hour=np.arange(len(hours)))
+
+    parts = series.mapInPandas(partial, ", ".join([*(f"{name} double" for name in names), "hour bigint"]))
+    summed = np.array(sorted(parts.groupBy("hour").sum(*names).collect()))
+    shared.unpersist()
+    return summed[:, 1:]
+
+
+def _unit_rows(hours: np.ndarray, at: pd.Series, values: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for times, returns in zip(at, values):
+        yield np.searchsorted(hours, times), returns / np.linalg.norm(returns)
