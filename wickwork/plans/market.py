@@ -5,9 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.times import MINUTE
-from wickwork.operators import indicators, price_paths, returns
+from wickwork.operators import backtests, indicators, market_index, price_paths, returns
 from wickwork.operators.candles import symbol_candles
+from wickwork.session import materialize
+from wickwork.sinks.tables import replace_table
 from wickwork.sources.tables import read_table
+from wickwork.workspace import Workspace
 
 VOLATILITY_WINDOW = timedelta(minutes=5)
 
@@ -63,5 +66,25 @@ def watchlist_return_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return returns.watchlist_correlation(returns.log_returns(_trades(spark, data_dir)), watchlist)
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Try moving-average crossover rules, with costs, against simply holding. Saves every trip in ``round_trips``."""
+    candles = symbol_candles(_trades(spark, data_dir), MINUTE).select("currency", "window_start", "open", "close")
+    candles, work = materialize(candles, "minute-candles"), Workspace.open(spark, out_dir, "crossover")
+    return backtests.rule_results(candles, replace_table(backtests.round_trips(candles), work.path("round_trips")))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's rolling 99% value at risk and expected shortfall per minute, and the losses that broke it."""
+    return backtests.value_at_risk(symbol_candles(_trades(spark, data_dir), MINUTE))
+
+
+def market_index_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a turnover-weighted index of the whole market by the minute. Saves ``members`` and ``levels``."""
+    minutes = materialize(market_index.turnover_minutes(_trades(spark, data_dir)), "turnover-minutes")
+    work = Workspace.open(spark, out_dir, "market-index")
+    members = replace_table(market_index.index_members(minutes), work.path("members"), ["index_date"])
+    return replace_table(market_index.index_levels(minutes, members), work.path("levels"))
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trades")

@@ -1,6 +1,6 @@
 """The results of the market statistics, in DuckDB SQL. The exponential averages are tested against plain loops."""
 
-from wickwork.plans.common_sql import COUNTABLE_VOLUME, HOURLY_RETURNS, MARKET, candles, floor_time
+from wickwork.plans.common_sql import COUNTABLE_VOLUME, HOURLY_RETURNS, LIVE_POSITIVE, MARKET, candles, floor_time
 
 _BY_TRADE = "PARTITION BY currency ORDER BY ts, trade_id"
 _BY_CANDLE = "PARTITION BY currency ORDER BY window_start"
@@ -84,3 +84,54 @@ WATCHLIST_RETURN_CORRELATION = f"""
     WHERE x.currency IN (SELECT symbol FROM watchlist) GROUP BY ALL
     HAVING count(*) >= 5 AND count(DISTINCT x.log_return) > 1 AND count(DISTINCT y.log_return) > 1
 """
+
+CROSSOVER_BACKTEST = f"""
+    WITH rules(fast, slow) AS (VALUES (5, 20), (10, 50), (50, 200)),
+    signals AS (
+        SELECT *, row_number() OVER w AS n,
+               n >= slow AND avg("close") OVER (w ROWS fast - 1 PRECEDING)
+                             > 1.000000001::DOUBLE * avg("close") OVER (w ROWS slow - 1 PRECEDING) AS is_long
+        FROM ({candles(MARKET, 60)}), rules WINDOW w AS (PARTITION BY currency, fast ORDER BY window_start)),
+    held AS (
+        SELECT *, lag(is_long, 1, false) OVER w AS is_held, coalesce(lead("open") OVER w, "close") AS until_price,
+               count(*) FILTER (NOT is_long) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS trip
+        FROM signals WINDOW w AS (PARTITION BY currency, fast ORDER BY n)),
+    trips AS (
+        SELECT currency, fast, arg_max(until_price, n) / arg_min("open", n) * 0.9995::DOUBLE ^ 2 AS growth
+        FROM held WHERE is_held GROUP BY currency, fast, trip)
+    SELECT currency, fast, slow, count(growth) AS round_trips, count(*) FILTER (growth > 1) AS winners,
+           coalesce(product(growth), 1) AS final_equity, hold_equity
+    FROM (SELECT currency, fast, slow, arg_max("close", n) / arg_min("open", n) AS hold_equity
+          FROM signals GROUP BY ALL)
+    LEFT JOIN trips USING (currency, fast) GROUP BY ALL
+"""
+
+VALUE_AT_RISK_BACKTEST = f"""
+    SELECT currency, window_start, loss, len(earlier)::INT AS history, earlier[k] AS value_at_risk,
+           list_avg(earlier[:k]) AS expected_shortfall, loss > earlier[k] AS breached
+    FROM (SELECT *, list_reverse_sort(list(loss) OVER ({_BY_CANDLE} ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING))
+                    AS earlier, (len(earlier) + 99) // 100 AS k
+          FROM (SELECT *, 1 - "close" / lag("close") OVER ({_BY_CANDLE}) AS loss FROM ({candles(MARKET, 60)}))
+          WHERE loss IS NOT NULL)
+    WHERE len(earlier) >= 20
+"""
+
+MARKET_INDEX_LEVELS = f"""
+    WITH usable AS ({LIVE_POSITIVE} AND currency <> ''), minutes AS ({candles("FROM usable", 60)}),
+    members AS (
+        SELECT *, turnover / sum(turnover) OVER (PARTITION BY day) AS weight
+        FROM (SELECT currency, ts::DATE + 1 AS day, sum(price * {COUNTABLE_VOLUME}) AS turnover,
+                     last(price ORDER BY ts, trade_id) AS base FROM usable GROUP BY ALL HAVING turnover > 0)),
+    moments AS (
+        SELECT DISTINCT day, window_start FROM minutes JOIN members USING (currency) WHERE window_start::DATE = day),
+    ratios AS (
+        SELECT day, wanted.window_start, count(*) AS members, product(("close" / base) ^ weight) AS day_ratio
+        FROM (FROM moments JOIN members USING (day)) AS wanted
+        ASOF JOIN minutes ON wanted.currency = minutes.currency AND wanted.window_start >= minutes.window_start
+        GROUP BY ALL),
+    openings AS (
+        SELECT day, 100 * coalesce(product(arg_max(day_ratio, window_start))
+                                   OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS opening
+        FROM ratios GROUP BY day)
+    SELECT window_start, members, day_ratio, day_ratio * opening AS level FROM ratios JOIN openings USING (day)
+"""
