@@ -80,9 +80,14 @@ def test_a_relay_between_broker_topics(work, notes):
 
 
 def test_a_consumer_of_a_broker_topic_starts_at_its_saved_position(spark, work, notes):
-    commits = table(spark, "consumer_commits", [("printer", "trades", 0, 8, at(0))])
-    consumed = start_consumer(BrokerTopic("a:9092", "trades"), "printer", work, commits).result()
+    positions = [("printer", 0, 8), ("printer", 2, 2**33), ("other", 1, 5)]
+    saved = [(group, "trades", partition, offset, at(0)) for group, partition, offset in positions]
+    topic = open_topic("kafka://a:9092", "trades", partitions=4, per_batch=500)
+    consumed = start_consumer(topic, "printer", work, table(spark, "consumer_commits", saved)).result()
     assert rows(consumed, "record_offset", "status") == [(8, "received")]
+    options = json.loads((notes / "read-options").read_text())
+    assert json.loads(options["startingoffsets"]) == {"trades": {"0": 8, "1": -2, "2": 2**33, "3": -2}}
+    assert options["maxoffsetspertrigger"] == "500"
 
 
 def test_a_location_names_a_broker_or_an_archive():

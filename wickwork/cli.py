@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork import plans
 from wickwork.operators.candles import DELAY, WINDOW
 from wickwork.schemas import COMMITS
-from wickwork.session import build_session
+from wickwork.session import build_session, scratch_scope
 from wickwork.sinks.console import PREVIEW_ROWS
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import CAPTURE_FORMATS, stream_frames
@@ -29,7 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session(f"wickwork {args.command}", args.master)
     if args.command == "run":
-        _run_job(spark, args)
+        with scratch_scope(spark):
+            _run_job(spark, args)
     else:
         args.start(args, Workspace.open(spark, args.work, args.command, args.every)).wait()
 
@@ -123,6 +124,8 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--from", dest="source", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP
     )
+    command.add_argument("--per-batch", type=int, help="records of a broker (1,000,000) or files of an archive (all)")
+    command.add_argument("--source-partitions", type=int, default=1, help="needed if the last has no saved position")
 
 
 def _destination_options(command: argparse.ArgumentParser) -> None:
@@ -141,7 +144,7 @@ def _frames(args: Arguments, work: Workspace) -> DataFrame:
 
 
 def _source(args: Arguments) -> Topic:
-    return open_topic(*args.source)
+    return open_topic(*args.source, args.source_partitions, args.per_batch)
 
 
 def _destination(args: Arguments) -> Topic:

@@ -15,11 +15,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has run to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -76,6 +71,10 @@ class OwnFolders:
             system.delete(location, True)
             self._created.remove(folder)
 
+    def release_all(self) -> None:
+        for folder in list(self._created):
+            self.release(folder)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.files import OwnFolders
+
 REQUIRED_SETTINGS = {
     # JSON lets an object repeat a name, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -31,6 +34,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_scratch_tables: ContextVar[OwnFolders | None] = ContextVar("scratch_tables", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the caller has left unset."""
@@ -68,17 +73,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/wickwork/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that are read several times.
 
     The table survives the loss of executors, and its known size lets Spark decide
     whether a join may broadcast it.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    if own := _scratch_tables.get():
+        own.claim(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables made within the block at its end. Results that read them must be stored by then."""
+    token = _scratch_tables.set(own := OwnFolders(spark))
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        own.release_all()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes read them. Lost blocks are recomputed from their source."""

@@ -2,24 +2,25 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import files
-from wickwork.functions.times import DAY, utc_date
+from wickwork.functions.times import utc_date
 from wickwork.schemas import TRADES
+from wickwork.session import materialize
 from wickwork.sources.tables import read_files, stream_files
 
 FOLDER_PREFIX = "arrival_date="
 
 
 def daily_loads(trades: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC date of arrival, oldest first, with its trades as a range filter that the scan can use."""
-    for (day,) in sorted(trades.select(utc_date("arrived_at")).distinct().collect()):
-        start = datetime.combine(day, time(), timezone.utc)
-        yield day, trades.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(start + DAY)))
+    """Each UTC date of arrival, oldest first, with its trades. The table is read once, and laid out by that date."""
+    dated = materialize(trades.withColumn("arrival_date", utc_date("arrived_at")), "loads", ["arrival_date"])
+    for (day,) in sorted(dated.select("arrival_date").distinct().collect()):
+        yield day, dated.where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
 
 
 @dataclass(frozen=True)

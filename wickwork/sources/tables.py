@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(schema).parquet(table_path(data_dir, name)).select(*_struct(schema).names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch=files_per_batch)
 
 
 def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -31,7 +31,11 @@ def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files at or below ``path``, now and as they appear, each read once per checkpoint."""
     reader = configure(spark).readStream.option("recursiveFileLookup", True)

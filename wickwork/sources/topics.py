@@ -1,5 +1,7 @@
 """Topics, on a Kafka broker or archived as Parquet. Both are read with the ``RECORDS`` columns."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import parse_qsl
@@ -14,20 +16,28 @@ from wickwork.session import configure
 from wickwork.sources.tables import read_files, stream_files
 
 BROKER_SCHEME = "kafka://"
+RECORDS_PER_BATCH = 1_000_000
+
+# The connector's stand-in for the offset of a partition's oldest record.
+OLDEST = -2
+
+Start = datetime | str | Mapping[int, int]
 
 
 @dataclass(frozen=True)
 class BrokerTopic:
     """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    ``partitions`` is how many of its partitions published messages are spread over.
-    ``options`` go to the connector unchanged, for security settings and rate limits.
+    ``partitions`` is how many partitions it has. ``options`` go to the connector unchanged, for security
+    settings. A stream takes ``records_per_batch`` at a time and leaves the rest for later batches, so a backlog
+    never becomes one batch.
     """
 
     servers: str
     name: str
     partitions: int = 1
     options: dict[str, str] = field(default_factory=dict)
+    records_per_batch: int = RECORDS_PER_BATCH
 
     connector = "kafka"
     repeats_records = False
@@ -38,9 +48,15 @@ class BrokerTopic:
     def connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def read_options(self, start: datetime | str = "earliest") -> dict[str, str]:
-        """``start`` is ``earliest``, ``latest`` or a time. A checkpoint overrides it on later runs."""
-        if isinstance(start, datetime):
+    def read_options(self, start: Start = "earliest") -> dict[str, str]:
+        """``start`` is ``earliest``, ``latest``, a time, or offsets by partition. A checkpoint overrides it later.
+
+        The connector wants an offset for every partition, so those without one start at their oldest record.
+        """
+        if isinstance(start, Mapping):
+            offsets = dict.fromkeys(range(max(self.partitions, max(start, default=0) + 1)), OLDEST) | dict(start)
+            position = {"startingOffsets": json.dumps({self.name: offsets})}
+        elif isinstance(start, datetime):
             position = {
                 "startingTimestamp": str(micros(start - EPOCH) // 1000),
                 "startingOffsetsByTimestampStrategy": "latest",
@@ -52,8 +68,9 @@ class BrokerTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_connector(configure(spark).read.load(format=self.connector, **self.read_options()))
 
-    def stream(self, spark: SparkSession, start: datetime | str = "earliest") -> DataFrame:
-        return from_connector(configure(spark).readStream.load(format=self.connector, **self.read_options(start)))
+    def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
+        options = {"maxOffsetsPerTrigger": str(self.records_per_batch), **self.read_options(start)}
+        return from_connector(configure(spark).readStream.load(format=self.connector, **options))
 
 
 @dataclass(frozen=True)
@@ -104,12 +121,15 @@ class ArchiveTopic:
 Topic = BrokerTopic | ArchiveTopic
 
 
-def open_topic(location: str, name: str, partitions: int = 1) -> Topic:
-    """``kafka://host:port[,host:port][?option=value&...]`` is a broker; any other location is an archive's path."""
+def open_topic(location: str, name: str, partitions: int = 1, per_batch: int | None = None) -> Topic:
+    """``kafka://host:port[,host:port][?option=value&...]`` is a broker; any other location is an archive's path.
+
+    ``per_batch`` limits a stream's batches: to so many records of a broker, or files of an archive.
+    """
     if not location.startswith(BROKER_SCHEME):
-        return ArchiveTopic(location, name, partitions)
+        return ArchiveTopic(location, name, partitions, per_batch)
     servers, _, options = location.removeprefix(BROKER_SCHEME).partition("?")
-    return BrokerTopic(servers, name, partitions, dict(parse_qsl(options)))
+    return BrokerTopic(servers, name, partitions, dict(parse_qsl(options)), per_batch or RECORDS_PER_BATCH)
 
 
 def from_connector(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.files import OwnFolders
-from wickwork.functions.times import micros, shifted
+from wickwork.functions.times import shifted
 from wickwork.operators.candles import DELAY, SYMBOL, TRADE_ORDER
 from wickwork.operators.ordered import RowOrder, earlier_value
+from wickwork.sinks.logs import MergingLog
 from wickwork.sinks.tables import append_batch, batch_folder, previous_batch
 from wickwork.streaming.candles import sessions
 from wickwork.streaming.trades import admit, live_rules
@@ -18,7 +19,8 @@ SILENCE = timedelta(minutes=15)
 CALM_RATIOS = (0.98, 1.02)
 
 TRADE = ("trade_id", "currency", "ts", "price")
-PENDING = "trade_id bigint, currency string, ts timestamp, price double, is_judged boolean"
+TRADES = "trade_id bigint, currency string, ts timestamp, price double"
+WATERMARK = "watermark_ts timestamp"
 JUMPS = "trade_id bigint, currency string, ts timestamp, price double, prev_price double, ratio double"
 
 
@@ -45,36 +47,42 @@ def start_jump_alerts(
 
     "Previous" is by trade time, so a trade waits until the watermark has passed it, and one
     that arrives behind the watermark goes to ``late``. Keyed state would put all of a hot
-    symbol's trades through one task. Instead, each batch leaves a ``pending`` table of the
-    waiting trades and each symbol's last judged one, and the next batch starts from that.
+    symbol's trades through one task. Instead, each batch stores its watermark, the trades
+    that are still ``pending``, and the last judged trade of the symbols that it changed.
     """
-    snapshots, own = work.path("pending"), OwnFolders(work.spark)
+    snapshots, marks, own = work.path("pending"), work.path("watermarks"), OwnFolders(work.spark)
+    last_trades = MergingLog(work.spark, work.path("last_trades"), TRADES)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        pending = previous_batch(batch.sparkSession, snapshots, batch_id, PENDING)
+        spark = batch.sparkSession
+        own.claim(batch_folder(marks, batch_id))
+        own.claim(batch_folder(snapshots, batch_id))
+        before = previous_batch(spark, marks, batch_id, WATERMARK)
+        reached = batch.select(shifted("ts", -delay)).union(before).toDF("ts").select(F.max("ts").alias("watermark_ts"))
+        is_ready = F.col("ts") < append_batch(reached, marks, batch_id).scalar()
         if batch_id > 0:
-            is_late = F.unix_micros("ts") < _watermark(pending, delay)
+            is_late = F.coalesce(F.col("ts") < before.scalar(), F.lit(False))
             append_batch(batch.where(is_late), work.path("late"), batch_id)
             batch = batch.where(~is_late)
-        pool = pending.unionByName(batch.withColumn("is_judged", F.lit(False)))
-        is_ready = F.unix_micros("ts") < _watermark(pool, delay)
+        pool = previous_batch(spark, snapshots, batch_id, TRADES).unionByName(batch)
         ready = pool.where(is_ready)
 
-        append_batch(_jumps(ready, calm), work.path("alerts"), batch_id)
-        last = ready.groupBy("currency").agg(F.max(F.struct("ts", "trade_id", "price")).alias("last"))
-        judged = last.select("currency", "last.*", F.lit(True).alias("is_judged"))
-        own.claim(batch_folder(snapshots, batch_id))
-        append_batch(pool.where(~is_ready).unionByName(judged), snapshots, batch_id)
+        judged = _latest(last_trades.before(batch_id).join(ready, "currency", "left_semi"))
+        path = ready.withColumn("is_judged", F.lit(False)).unionByName(judged.withColumn("is_judged", F.lit(True)))
+        append_batch(_jumps(path, calm), work.path("alerts"), batch_id)
+        last_trades.append(ready, batch_id, _latest)
+        append_batch(pool.where(~is_ready), snapshots, batch_id)
         # Only this batch can still be repeated, and it needs just the snapshot before its own.
+        own.release(batch_folder(marks, batch_id - 2))
         own.release(batch_folder(snapshots, batch_id - 2))
 
     usable = admit(trades, live_rules(positive_price=True)).select(*TRADE)
     return work.each_batch(usable, "alerts", judge).reading(lambda: work.read("alerts", JUMPS))
 
 
-def _watermark(trades: DataFrame, delay: timedelta) -> int:
-    """In epoch microseconds. The latest trade always waits, so the pending table implies it."""
-    return (trades.agg(F.max(F.unix_micros("ts"))).first()[0] or 0) - micros(delay)
+def _latest(trades: DataFrame) -> DataFrame:
+    last = trades.groupBy("currency").agg(F.max(F.struct(*TRADE_ORDER, "price")).alias("last"))
+    return last.select("currency", "last.*").select(*TRADE)
 
 
 def _jumps(trades: DataFrame, calm: tuple[float, float]) -> DataFrame:

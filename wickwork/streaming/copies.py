@@ -3,15 +3,14 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import utc_date
 from wickwork.operators.topic_log import offset_bit, offset_word
-from wickwork.sinks.tables import append_batch
-from wickwork.sources.tables import read_output
+from wickwork.sinks.logs import MergingLog
 
-LEDGER = "topic string, partition_id bigint, word bigint, bits bigint, batch_id bigint, record_date date"
+LEDGER = "topic string, partition_id bigint, word bigint, bits bigint, record_date date"
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
@@ -29,21 +28,29 @@ def thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
-def first_deliveries(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+def open_ledger(spark: SparkSession, path: str) -> MergingLog:
+    return MergingLog(spark, path, LEDGER, ["record_date"])
+
+
+def first_deliveries(batch: DataFrame, ledger: MergingLog, batch_id: int) -> DataFrame:
     """The records of a micro-batch that no earlier one delivered, each once, however late the copy.
 
-    The table at ``ledger`` remembers a delivered offset as one bit. Copies share their time,
-    so only the ledger of the dates in this batch is read.
+    The ledger remembers a delivered offset as one bit. Copies share their time, so only its
+    dates that occur in this batch are read.
     """
     place = ["topic", "partition_id", "word"]
-    words = batch.groupBy("topic", "partition_id", offset_word(), utc_date("record_ts").alias("record_date"))
-    delivered = append_batch(words.agg(F.bit_or(offset_bit()).alias("bits")), ledger, batch_id, ["record_date"])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*place, "record_date").agg(F.bit_or("bits").alias("bits"), F.max("is_new").alias("is_new"))
+
+    dated, bit = utc_date("record_ts").alias("record_date"), offset_bit().alias("bits")
+    offsets = batch.select("topic", "partition_id", offset_word(), dated, bit, F.lit(True).alias("is_new"))
+    delivered = ledger.append(offsets, batch_id, merge).where("is_new")
     if batch_id == 0:
         return batch.distinct()
 
     dates = [row[0] for row in delivered.select(F.unix_date("record_date")).distinct().collect()]
-    earlier = read_output(batch.sparkSession, ledger, LEDGER)
-    earlier = earlier.where((F.col("batch_id") < batch_id) & F.unix_date("record_date").isin(dates))
+    earlier = ledger.before(batch_id).where(F.unix_date("record_date").isin(dates))
     seen = earlier.join(delivered, place, "left_semi").groupBy(*place).agg(F.bit_or("bits").alias("bits"))
     marked = batch.distinct().withColumn("word", offset_word()).join(seen, place, "left")
     return marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(offset_bit()) == 0).select(*batch.columns)

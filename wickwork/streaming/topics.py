@@ -22,7 +22,7 @@ from wickwork.sinks.tables import (
 )
 from wickwork.sources.tables import no_rows
 from wickwork.sources.topics import BrokerTopic, Topic
-from wickwork.streaming.copies import first_deliveries
+from wickwork.streaming.copies import first_deliveries, open_ledger
 from wickwork.streaming.publisher import Publisher, reporting_failure
 from wickwork.workspace import Running, Workspace
 
@@ -47,15 +47,23 @@ def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFram
     """Log every JSON message of a topic once, as a consumer group.
 
     The first run starts at the group's latest position in ``commits``, or else at the oldest
-    record. Messages go to the text files in ``lines``, undecodable records to ``rejects`` and
-    the group's new positions to ``commits``. The output says what became of each record.
+    record; a broker is asked for nothing before that. Messages go to the text files in ``lines``,
+    undecodable records to ``rejects`` and the group's new positions to ``commits``. The output
+    says what became of each record.
     """
     known = no_rows(work.spark, COMMITS) if commits is None else commits
     own = known.where((F.col("group_id") == group) & (F.col("topic") == source.name))
     start = write_once(topic_log.latest_commits(own), work.path("start"))
+    unseen = _copy_filter(source, work)
+    if isinstance(source, BrokerTopic):
+        # One row per partition of the topic.
+        saved = dict(start.where(F.col("next_offset") >= 0).select("partition_id", "next_offset").collect())
+        stream = source.stream(work.spark, saved or "earliest")
+    else:
+        stream = source.stream(work.spark)
 
     def consume(batch: DataFrame, batch_id: int) -> None:
-        records = _unseen(topic_log.from_positions(batch, start), source, work, batch_id)
+        records = unseen(topic_log.from_positions(batch, start), batch_id)
         is_json = F.col("json").isNotNull()
         with cached(decode_any(records)) as decoded:
             outcome = decoded.select(
@@ -70,7 +78,7 @@ def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFram
             append_batch(decoded.where(~is_json).select(*RECORD_FIELDS), work.path("rejects"), batch_id)
             _commit(decoded, group, start, work.path("commits"), batch_id)
 
-    running = work.each_batch(source.stream(work.spark), "consumer", consume)
+    running = work.each_batch(stream, "consumer", consume)
     return running.reading(lambda: work.read("consumed", CONSUMED))
 
 
@@ -85,6 +93,7 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
         raise ValueError("a relay into the topic it reads would circulate every message forever")
     publisher = Publisher(destination, SOURCE_ORDER, work)
     publisher.require_own_topic("relay")
+    unseen = _copy_filter(source, work)
     if isinstance(source, BrokerTopic):
         stream, start = source.stream(spark, since or "latest"), None
     else:
@@ -92,7 +101,7 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
         start = write_once(topic_log.first_offsets_since(source.read(spark), since), work.path("start"))
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        records = _unseen(batch if start is None else topic_log.from_positions(batch, start), source, work, batch_id)
+        records = unseen(batch if start is None else topic_log.from_positions(batch, start), batch_id)
         texts = decode_texts(records).withColumnsRenamed(AS_SOURCE)
         with cached(encode_texts(texts.drop("record_key", "record_value", "topic", "ts_type"))) as messages:
             publisher.send(messages, batch_id)
@@ -113,9 +122,10 @@ def run_handler(source: Topic, handler: Callable[[Row], None] | Handler, work: W
 
 def start_archiver(source: Topic, work: Workspace) -> Running:
     """Store every record exactly once in ``archive``, by topic and UTC date. The output is that archive."""
+    unseen = _copy_filter(source, work)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = _unseen(batch, source, work, batch_id)
+        records = unseen(batch, batch_id)
         placed = records.withColumns({"record_date": utc_date("record_ts"), "batch_id": F.lit(batch_id)})
         replace_partitions(placed, work.path("archive"), ["topic", "record_date", "batch_id"])
 
@@ -140,8 +150,10 @@ def start_compacted_table(source: Topic, work: Workspace, buckets: int = KEY_BUC
     return running.reading(lambda: work.read("latest", RECORDS).where(F.col("record_value").isNotNull()))
 
 
-def _unseen(records: DataFrame, source: Topic, work: Workspace, batch_id: int) -> DataFrame:
-    return first_deliveries(records, work.path("ledger"), batch_id) if source.repeats_records else records
+def _copy_filter(source: Topic, work: Workspace) -> Callable[[DataFrame, int], DataFrame]:
+    """A function from a batch and its id to its records that are no copies."""
+    ledger = open_ledger(work.spark, work.path("ledger"))
+    return lambda records, batch_id: first_deliveries(records, ledger, batch_id) if source.repeats_records else records
 
 
 def _commit(records: DataFrame, group: str, start: DataFrame, path: str, batch_id: int) -> None:
