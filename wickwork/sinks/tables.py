@@ -42,6 +42,14 @@ def append_batch(rows: DataFrame, path: str, batch_id: int | str, partition_by:
     return write_once(rows, batch_folder(path, batch_id), partition_by)
 
 
+def hand_over_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch exactly once to a table that another stream follows, all its files in one rename."""
+    spark, hidden = rows.sparkSession, f"{path}/_writing-{batch_id}"
+    if not files.exists(spark, batch_folder(path, batch_id)):
+        write_once(rows, hidden)
+        files.move(spark, hidden, batch_folder(path, batch_id))
+
+
 def append_lines(lines: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch of one string column to a folder of text files exactly once."""
     write_once(lines.toDF("value"), batch_folder(path, batch_id), file_format="text")

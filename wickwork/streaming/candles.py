@@ -29,7 +29,7 @@ from wickwork.operators.messages import decode_trades
 from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER
 from wickwork.session import cached
 from wickwork.sinks.console import print_batch
-from wickwork.sinks.tables import append_batch, upsert_batch
+from wickwork.sinks.tables import append_batch, hand_over_batch, upsert_batch
 from wickwork.sources.replay import DailyReplay
 from wickwork.sources.topics import Topic
 from wickwork.streaming.ingest import start_ingest
@@ -67,8 +67,8 @@ def start_topic_candles(
 ) -> Running:
     """Turn a topic of trade messages into final candles, stored in ``candles`` and previewed on the console.
 
-    Unusable messages go to ``rejects``. One message dated in the future closes every window
-    before it; ``max_lead`` rejects those whose time is that far ahead of their record's.
+    Each message is decoded once, into ``decoded`` or ``rejects``. One dated in the future closes every
+    window before it; ``max_lead`` rejects those whose time is that far ahead of their record's.
     ``price_type`` ``double`` keeps the cents of prices above 100,000, which ``float`` loses.
     """
     by = SYMBOL if by_symbol else ()
@@ -78,15 +78,24 @@ def start_topic_candles(
     if max_lead is not None:
         rules["future_ts"] = F.col("ts") <= shifted("record_ts", max_lead)
     decoded = decode_trades(source.stream(work.spark), ("price", "ts", *by))
-    trades = admit(decoded, rules).withColumn("price", F.col("price").cast(price_type))
-    candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES)
+
+    def usable(messages: DataFrame) -> DataFrame:
+        return admit(messages, rules).select(*RECORD_ORDER, *by, "ts", F.col("price").cast(price_type))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            unusable = batch.select(*RECORD_FIELDS, "status", first_failed(rules).alias("reason"))
+            append_batch(unusable.dropna(subset="reason"), work.path("rejects"), batch_id)
+            hand_over_batch(usable(batch), work.path("decoded"), batch_id)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         print_batch(append_batch(batch, work.path("candles"), batch_id), batch_id)
 
-    unusable = decoded.select(*RECORD_FIELDS, "status", first_failed(rules).alias("reason")).dropna(subset="reason")
-    running = work.each_batch(candles, "candles", emit).reading(lambda: work.read("candles", candles.schema))
-    return running.along_with(work.append(unusable, "rejects"))
+    def start_candles(trades: DataFrame) -> Running:
+        candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES)
+        return work.each_batch(candles, "candles", emit).reading(lambda: work.read("candles", candles.schema))
+
+    return work.follow(work.each_batch(decoded, "decode", split), "decoded", usable(decoded).schema, start_candles)
 
 
 def start_feed_to_candles(
@@ -99,15 +108,23 @@ def start_feed_to_candles(
 ) -> Running:
     """The whole application: frames become messages in ``destination`` and final candles in ``candles``.
 
-    The candles read the frames rather than the topic, whose partitions would lose the feed
-    order across symbols that decides open and close.
+    Frames are parsed once. The candles follow the table ``decoded`` rather than the topic, whose
+    partitions would lose the feed order across symbols that decides open and close.
     """
-    ingest = start_ingest(frames, destination, work)
-    trades = feed.normalize(frames.select("frame_id", "frame"))
-    trades = trades.where(F.col("price").isNotNull() & (F.col("ts") >= F.lit(EPOCH)))
-    trades = trades.withColumn("price", F.col("price").cast(price_type))
-    candles = final_candles(trades, size, delay, tiebreak=feed.FEED_ORDER).select(*BOUNDS, *PRICES)
-    return work.append(candles, "candles").along_with(ingest)
+
+    def usable(trades: DataFrame) -> DataFrame:
+        priced = trades.where(F.col("price").isNotNull() & (F.col("ts") >= F.lit(EPOCH)))
+        return priced.select(*feed.FEED_ORDER, "ts", F.col("price").cast(price_type))
+
+    def hand_over(trades: DataFrame, batch_id: int) -> None:
+        hand_over_batch(usable(trades), work.path("decoded"), batch_id)
+
+    def start_candles(trades: DataFrame) -> Running:
+        candles = final_candles(trades, size, delay, tiebreak=feed.FEED_ORDER)
+        return work.append(candles.select(*BOUNDS, *PRICES), "candles")
+
+    ingest = start_ingest(frames, destination, work, also=hand_over)
+    return work.follow(ingest, "decoded", usable(feed.normalize(frames)).schema, start_candles)
 
 
 def start_symbol_candles(

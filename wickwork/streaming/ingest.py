@@ -1,6 +1,6 @@
 """Streams from feed frames to trade messages. Bad input goes to the ``rejects`` table and stops nothing."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,12 @@ def start_ingest(
     work: Workspace,
     watchlist: DataFrame | Iterable[str] | None = None,
     salvage: bool = False,
+    also: Callable[[DataFrame, int], None] | None = None,
 ) -> Running:
-    """Publish each trade as a JSON message keyed by its symbol, in feed order. The output is the delivery report."""
+    """Publish each trade as a JSON message keyed by its symbol, in feed order. The output is the delivery report.
+
+    ``also`` gets each batch's trades and its id, for a second use that needn't parse the frames again.
+    """
     publisher = Publisher(destination, feed.FEED_ORDER, work)
     publisher.require_own_topic("ingest")
     if watchlist is not None and not isinstance(watchlist, DataFrame):
@@ -34,6 +38,8 @@ def start_ingest(
             if watchlist is not None:
                 trades = feed.watched(trades, watchlist)
             publisher.send(encode_trades(trades), batch_id)
+            if also:
+                also(trades, batch_id)
 
     stamped = frames.select("frame_id", F.col("received_at").alias("record_ts"), "frame")
     return work.each_batch(feed.classify(stamped), "ingest", ingest).reading(publisher.deliveries)

@@ -12,7 +12,7 @@ from wickwork import files
 from wickwork.functions.times import interval
 from wickwork.session import configure, scratch_folder
 from wickwork.sinks.console import PREVIEW_ROWS
-from wickwork.sources.tables import read_output
+from wickwork.sources.tables import read_output, stream_files
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,16 @@ class Workspace:
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run), name)
 
+    def follow(self, writer: Running, name: str, schema: StructType, start: Callable[[DataFrame], Running]) -> Running:
+        """``start`` a job on the batches that ``writer`` hands over in the table ``name``.
+
+        Streams that keep running do so side by side. Otherwise the second begins when the first has ended.
+        """
+        if self.every is None:
+            writer.wait()
+        files.make_folder(self.spark, self.path(name))
+        return start(stream_files(self.spark, self.path(name), schema)).along_with(writer)
+
     def console(self, stream: DataFrame, name: str, rows: int = PREVIEW_ROWS) -> Running:
         """Only print each micro-batch, with no cell cut short."""
         return self.start(stream.writeStream.format("console").options(truncate=False, numRows=rows), name)
