@@ -5,12 +5,15 @@ the columns of ``documents`` and drop any others. Rows without ``doc_id`` or wit
 and repeated rows at the third. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import language, line_dedup, mixing, near_dedup, queries
 from wickwork.llm.batches import WORD_PATTERN
 from wickwork.llm.tables import DOCUMENT_COLUMNS, prepare, read_corpus_table, stash
+from wickwork.session import build_session, scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,13 +61,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to shared Parquet and read again."""
+    """Apply all stages to the table ``documents``.
+
+    Each result is written to shared Parquet and read again, and the stage's own scratch tables are then dropped.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stash(stage(spark, docs, data_dir), name)
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prepare(spark)
     return docs.select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
