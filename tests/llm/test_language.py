@@ -34,7 +34,8 @@ def test_held_out_documents(spark, sample_dir, model):
 
 def test_every_document_and_page_gets_a_language(spark, sample_dir):
     found = collected(queries.text_languages(spark, sample_dir))
-    declared = {page["page_id"]: re.search(r'lang="(\w+)"', page["html"])[1] for page in sample_rows(sample_dir, "pages")}
+    pages = sample_rows(sample_dir, "pages")
+    declared = {page["page_id"]: re.search(r'lang="(\w+)"', page["html"])[1] for page in pages}
     assert len(found) == len(declared) + len(sample_rows(sample_dir))
     assert np.mean([row["lang"] == declared[row["page_id"]] for row in found if row["doc_id"] is None]) > 0.97
 

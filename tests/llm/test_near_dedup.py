@@ -27,7 +27,7 @@ def test_a_crowded_group_around_the_threshold_loses_no_link(spark, monkeypatch):
     texts = list(zip(chance.sample(range(1000), len(family)), map(" ".join, family)))
     expected = components(texts, 5)
     assert 10 < len(set(expected.values())) < 140
-    assert {doc_id: row["component_id"] for doc_id, row in by_id(near_duplicate_groups(documents(spark, texts))).items()} == expected
+    assert dict(near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id").collect()) == expected
 
 
 def test_signatures_within_reach_share_a_key(spark):
@@ -42,8 +42,8 @@ def test_signatures_within_reach_share_a_key(spark):
 
 def test_odd_rows(spark):
     long_text, edge = prose(2, 200_000), prose(3, 14).split()
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "two words more"), (7, "É"), (8, "é")]
-    rows += [(9, long_text), (10, long_text + " end"), (None, "two words"), (4, "Two Words")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "two words more")]
+    rows += [(7, "É"), (8, "é"), (9, long_text), (10, long_text + " end"), (None, "two words"), (4, "Two Words")]
     rows += [(11, " ".join(edge)), (12, " ".join(edge[:-2])), (13, " ".join(edge[3:]))]
     kept = collected(drop_near_duplicates(documents(spark, rows)))
     assert sorted(row["doc_id"] for row in kept) == [1, 2, 3, 4, 6, 7, 8, 9, 11, 13]

@@ -11,8 +11,8 @@ SCHEMA = "vec_id long, embedding array<float>"
 
 
 def exact(vectors, query_id, k=10):
-    others = ((math.dist(vectors[query_id], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)
-    return sorted(others)[:k]
+    query = vectors[query_id]
+    return sorted((math.dist(query, vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query_id)[:k]
 
 
 def recall(found, vectors):
@@ -20,7 +20,8 @@ def recall(found, vectors):
     for query_id in {row["query_id"] for row in found}:
         own = sorted((row["rank"], row["score"], row["vec_id"]) for row in found if row["query_id"] == query_id)
         assert [rank for rank, _, _ in own] == list(range(1, 11)) and own == sorted(own, key=lambda row: row[1:])
-        assert all(score == pytest.approx(math.dist(vectors[query_id], vectors[other]), 1e-12) for _, score, other in own)
+        for _, score, other in own:
+            assert score == pytest.approx(math.dist(vectors[query_id], vectors[other]), 1e-12)
         hits += [vec_id in {other for _, _, other in own} for _, vec_id in exact(vectors, query_id)]
     return np.mean(hits)
 

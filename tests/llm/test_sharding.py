@@ -43,7 +43,8 @@ def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), 3)
     found = collected(spark.read.parquet(str(tmp_path / "shards")))
     assert sorted(map(repr, ((row["doc_id"], row["text"]) for row in found))) == sorted(map(repr, rows))
-    assert {row["row"] for row in found} == {"theirs"} and len({row["shard"] for row in found if row["doc_id"] == 1}) == 1
+    assert {row["row"] for row in found} == {"theirs"}
+    assert len({row["shard"] for row in found if row["doc_id"] == 1}) == 1
     assert_gapless(found)
     assert {row["new_shard"] for row in collected(moves(docs, 3, 4))} == {3}
     assert assign_shards(docs.limit(0), 3).count() == 0

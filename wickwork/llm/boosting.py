@@ -17,7 +17,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4, ridge: float = 1.0
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4, ridge: float = 1
     ) -> "BoostedTrees":
         """Newton steps on the logistic loss, with splits searched in histograms."""
         cuts = np.array([_cuts(column) for column in rows.T])
@@ -26,19 +26,17 @@ class BoostedTrees:
         margins, grown = np.zeros(len(rows)), []
         for _ in range(trees):
             chances = sigmoid(margins)
-            slopes, curvatures = labels - chances, chances * (1 - chances)
+            slopes, bends = labels - chances, chances * (1 - chances)
             leaf, questions = np.zeros(len(rows), np.int64), []
             for level in range(depth):
                 where = (cells + leaf[:, None] * cuts.size).ravel()
-                slope, curvature = (
-                    np.bincount(where, np.repeat(values, len(cuts)), cuts.size << level).reshape(-1, *cuts.shape).cumsum(2)
-                    for values in (slopes, curvatures)
-                )
-                right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + ridge)
-                feature, cut = np.unravel_index((slope**2 / (curvature + ridge) + right).sum(0).argmax(), cuts.shape)
+                sums = (np.bincount(where, np.repeat(one, len(cuts)), cuts.size << level) for one in (slopes, bends))
+                slope, bend = (histogram.reshape(-1, *cuts.shape).cumsum(2) for histogram in sums)
+                right = (slope[..., -1:] - slope) ** 2 / (bend[..., -1:] - bend + ridge)
+                feature, cut = np.unravel_index((slope**2 / (bend + ridge) + right).sum(0).argmax(), cuts.shape)
                 questions.append((feature, cuts[feature, cut]))
                 leaf |= (rows[:, feature] > cuts[feature, cut]) << level
-            values = rate * np.bincount(leaf, slopes, 1 << depth) / (np.bincount(leaf, curvatures, 1 << depth) + ridge)
+            values = rate * np.bincount(leaf, slopes, 1 << depth) / (np.bincount(leaf, bends, 1 << depth) + ridge)
             margins += values[leaf]
             grown.append((*zip(*questions), values))
         return cls(*map(np.array, zip(*grown)))

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork.llm.batches import run_sums, text_bytes
 from wickwork.llm.rows import KEY, group_summary, join_back, unpack, version
@@ -88,7 +89,7 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 2_000, max_
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """``page_id`` with the visible ``text`` of its ``html``, the language ``declared`` there, and its ``url``'s ``host``."""
+    """``page_id``, the visible ``text`` of ``html``, the language ``declared`` there, and the ``host`` of ``url``."""
     hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
     declared = F.regexp_extract("html", r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)""", 1)
     host = F.regexp_extract("url", r"^(?:\w+://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
@@ -102,7 +103,9 @@ def document_evidence(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", version(), "text", F.lit("").alias("declared"), F.col("source").alias("host"))
 
 
-def identify_languages(evidence: DataFrame, model: TextModel, ids: Sequence[str], fusion: Fusion = Fusion()) -> DataFrame:
+def identify_languages(
+    evidence: DataFrame, model: TextModel, ids: Sequence[str], fusion: Fusion = Fusion()
+) -> DataFrame:
     """Per row of ``evidence`` its ``ids``, its most probable ``lang``, that ``confidence`` and ``kept``.
 
     ``evidence`` has ``text``, ``declared`` and ``host``. What is null or unknown counts for no language. A row is
@@ -128,7 +131,7 @@ def identify_languages(evidence: DataFrame, model: TextModel, ids: Sequence[str]
 
 
 def keep_identified(docs: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -> DataFrame:
-    """The rows of ``docs`` that ``identify_languages`` keeps, with the ``lang`` it found. Rows without ``doc_id`` go."""
+    """The rows of ``docs`` that ``identify_languages`` keeps and that have an id, with the ``lang`` it found."""
     verdicts = identify_languages(document_evidence(docs), model, KEY, fusion).where("kept")
     found = stash(verdicts.groupBy(*KEY).agg(F.min("lang").alias("found")), "languages")
     return unpack(join_back(docs, found, "inner"), lang=F.col("found"))
@@ -150,7 +153,8 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]
         packed = (segment[:-2] << 16 | segment[1:-1] << 8 | segment[2:])[is_letter]
         first, last = np.searchsorted(bounds, origin, "right") - 1, np.searchsorted(bounds, origin + len(is_letter))
         inner = np.r_[0, np.cumsum(is_letter)][np.clip(bounds[first : last + 1] - origin, 0, len(is_letter))]
-        yield (packed * np.uint32(0x9E3779B1) >> np.uint32(32 - TRIGRAM_BITS)).astype(np.intp), slice(first, last), inner
+        hashed = packed * np.uint32(0x9E3779B1) >> np.uint32(32 - TRIGRAM_BITS)
+        yield hashed.astype(np.intp), slice(first, last), inner
 
 
 def _with_text_odds(texts: DataFrame, model: TextModel) -> DataFrame:
@@ -168,10 +172,11 @@ def _with_text_odds(texts: DataFrame, model: TextModel) -> DataFrame:
             odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / 3)
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * table.shape[1]
             odds = pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
-            yield batch.drop_columns("text").append_column("has_letter", pa.array(letters > 0)).append_column("text_odds", odds)
+            rest = batch.drop_columns("text").append_column("has_letter", pa.array(letters > 0))
+            yield rest.append_column("text_odds", odds)
 
-    added = texts.withColumns({"has_letter": F.lit(None).cast("boolean"), "text_odds": F.lit(None).cast("array<double>")})
-    return texts.mapInArrow(score, added.drop("text").schema)
+    added = StructType.fromDDL("has_letter boolean, text_odds array<double>")
+    return texts.mapInArrow(score, StructType([*texts.drop("text").schema, *added]))
 
 
 def _vote() -> Column:
@@ -179,7 +184,7 @@ def _vote() -> Column:
 
 
 def _host_priors(scored: DataFrame, model: TextModel, fusion: Fusion) -> DataFrame:
-    """Per ``host`` its ``host_votes``, and the prior ``around`` it. Each level counts only the votes outside the next."""
+    """Per ``host`` its ``host_votes``, and the prior ``around`` it. No vote counts at two levels."""
 
     def summed(column: str) -> Column:
         return F.array(*(F.sum(F.col(column)[number]) for number in range(len(model.languages))))
@@ -192,8 +197,8 @@ def _host_priors(scored: DataFrame, model: TextModel, fusion: Fusion) -> DataFra
     hosts = stash(hosts.withColumns({"domain": domain, "suffix": F.regexp_extract("host", r"\.([^.]++)$", 1)}), "hosts")
     corpus = np.array([votes or 0.0 for votes in hosts.agg(summed("host_votes")).first()[0]]) + 1
 
-    countries = (F.lit(value) for lang, suffixes in COUNTRY_SUFFIXES.items() for one in suffixes for value in (one, lang))
-    country, languages = F.create_map(*countries)[F.col("suffix")], F.lit(list(model.languages))
+    country = F.coalesce(*(F.when(F.col("suffix").isin(*own), lang) for lang, own in COUNTRY_SUFFIXES.items()))
+    languages = F.lit(list(model.languages))
     base = _favouring(F.lit((corpus / corpus.sum()).tolist()), languages, country, fusion.country_odds)
     return (
         hosts.join(group_summary(hosts, ["domain"], domain_votes=summed("host_votes")), "domain")
@@ -207,16 +212,15 @@ def _host_priors(scored: DataFrame, model: TextModel, fusion: Fusion) -> DataFra
 
 def _smoothed(votes: Column, broader: Column, fusion: Fusion) -> Column:
     """Weights in proportion to ``votes`` plus ``fusion.smoothing`` votes that are spread like ``broader``."""
-    return F.aggregate(
-        broader,
-        F.lit(0.0),
-        lambda total, weight: total + weight,
-        lambda total: F.zip_with(votes, broader, lambda n, weight: F.greatest(n, F.lit(0.0)) + fusion.smoothing * weight / total),
-    )
+
+    def added(total: Column) -> Column:
+        return F.zip_with(votes, broader, lambda n, part: F.greatest(n, F.lit(0.0)) + fusion.smoothing * part / total)
+
+    return F.aggregate(broader, F.lit(0.0), lambda total, part: total + part, added)
 
 
 def _favouring(weights: Column, languages: Column, favourite: Column, odds: float) -> Column:
-    return F.zip_with(weights, languages, lambda weight, lang: F.when(lang == favourite, weight * odds).otherwise(weight))
+    return F.zip_with(weights, languages, lambda weight, lang: weight * F.when(lang == favourite, odds).otherwise(1))
 
 
 def _total(weights: Column) -> Column:

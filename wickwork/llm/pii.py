@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from wickwork.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from wickwork.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, certain_spans, features
@@ -49,14 +51,16 @@ def fit_span_model(labelled: DataFrame, max_examples: int = 6_000, precision: fl
             ]
             if rows:
                 kinds, described, labels, draws = zip(*rows)
-                yield pa.record_batch([kinds, np.array(described, float).tolist(), labels, draws], list("kfld"))
+                described = np.array(described, float).tolist()
+                yield pa.record_batch({"kind": kinds, "features": described, "label": labels, "draw": draws})
 
     sample = labelled.select("text", "spans", F.xxhash64("text").alias("draw")).orderBy("draw").limit(max_examples)
-    table = sample.mapInArrow(describe, "k string, f array<double>, l boolean, d long").toArrow().combine_chunks()
-    kinds, labels, is_held_out = table["k"].to_numpy(), table["l"].to_numpy(), table["d"].to_numpy() % HELD_OUT_EVERY == 0
+    table = sample.mapInArrow(describe, "kind string, features array<double>, label boolean, draw long").toArrow()
+    kinds, labels = table["kind"].to_numpy(), table["label"].to_numpy()
+    is_held_out = table["draw"].to_numpy() % HELD_OUT_EVERY == 0
     if is_held_out.all() or not is_held_out.any():
         raise ValueError("there are too few labelled candidates to fit and calibrate on")
-    rows = table["f"].chunk(0).flatten().to_numpy().reshape(len(table), -1)
+    rows = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
     trees = BoostedTrees.fit(rows[~is_held_out], labels[~is_held_out])
     margins, kinds, labels = trees.margins(rows[is_held_out]), kinds[is_held_out], labels[is_held_out]
@@ -72,13 +76,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Spans of the strict rules always count. The others are taken by falling probability where they overlap nothing
     taken before. A null text has no findings.
     """
+    findings = ArrayType(StructType.fromDDL(FINDING))
+    listed = to_arrow_type(findings)
 
-    @F.arrow_udf(f"array<struct<{FINDING}>>")
+    @F.arrow_udf(findings)
     def find(texts: pa.Array) -> pa.Array:
-        types = (pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.bool_())
-        finding = pa.struct(zip((field.split()[0] for field in FINDING.split(",")), types))
         suspects = pc.if_else(pc.match_substring_regex(texts, TRIGGER), texts, None).to_pylist()
-        return pa.array([_findings(text.decode(errors="replace"), model) if text else [] for text in suspects], pa.list_(finding))
+        return pa.array([_findings(text.decode(errors="replace"), model) if text else [] for text in suspects], listed)
 
     return docs.withColumn("findings", find(F.col("text").cast("binary")))
 

@@ -15,7 +15,10 @@ PLAIN_LAYOUTS = {
     "email": ("w.w [at] w [dot] com", "w(at)w.org", "w at w dot net", "w## @ w.de", "wé@w.fr", "w.##@w.w.com"),
     "ip": ("1##.N#.#.1##", "N#.1##.N#.N", "2xxx:xxx:xxxx:x:xx:xxxx:xxx:xxxx", "2xxx:xxx::xxx:xxxx"),
     "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####", "3" + "#" * 14),
-    "phone": ("(N##) ###-####", "N##-###-####", "N##.###.####", "+N (###) ###-####", "+N# ## #### ####", "0N ## ## ## ##"),
+    "phone": (
+        *("(N##) ###-####", "N##-###-####", "N##.###.####"),
+        *("+N (###) ###-####", "+N# ## #### ####", "0N ## ## ## ##"),
+    ),
     "ssn": ("1##-N#-N###", "4##-N#-###N"),
     "iban": ("DE00" + "#" * 18, "FR00 #### #### #### #### #### ###", "GB00 AAAA #### #### #### ##"),
     "secret": ("AKIA#" + "A" * 15, "ghp_#" + "a" * 35, "sk-#" + "a" * 31),

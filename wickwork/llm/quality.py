@@ -35,6 +35,8 @@ CHARACTER_CLASSES = {
 }
 CLASSES = len(CHARACTER_CLASSES) + 1
 MAX_COMMON_WORD_CHARS = 6
+
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
@@ -78,11 +80,11 @@ def language_references(
 
     is_chosen = F.col("lang").isin(list(totals))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = words.where(is_chosen & F.col("word").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= common_words)
+    ranked = words.where(is_chosen & F.col("word").isNotNull()).withColumn("rank", rank)
     classes, common = {lang: np.zeros(CLASSES) for lang in totals}, {lang: {} for lang in totals}
     for lang, number, _, count in counts.where(is_chosen & F.col("class").isNotNull()).collect():
         classes[lang][number] = count
-    for row in top.orderBy("rank").collect():
+    for row in ranked.where(F.col("rank") <= common_words).orderBy("rank").collect():
         common[row["lang"]][bytes(row["word"])] = row["count"]
     return {
         lang: Reference(
@@ -100,17 +102,18 @@ def judge_quality(
     characters: DivergenceRule = DivergenceRule(max_distance=0.28, min_length=100),
     words: DivergenceRule = DivergenceRule(max_distance=0.23, min_length=MIN_WORDS),
 ) -> DataFrame:
-    """Per row its ``doc_id``, the counts of ``_measure``, ``base_failed``, ``kept`` and the distances behind that.
+    """Per row its ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the distances behind that.
+
+    These count words, their characters, ``SYMBOLS``, lines with a word that equal an earlier line, and words in
+    three-word windows that occur twice or more.
 
     The base rules fail a text with under 50 words, or with over half its words in repeated three-word windows.
     Any other is kept unless a divergence rule fails it. A text is held to the reference of its ``lang``, or to the
     closest one if that is null or has none. Without references or words the distances are null and fail nothing.
     Each row is judged alone, so repeated rows and null ids need no care.
     """
-    schema = (
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "chars long, reference string, class_distance double, word_distance double"
-    )
+    longs = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS, "chars"))
+    schema = f"{longs}, reference string, class_distance double, word_distance double"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     measured = texts.mapInArrow(lambda batches: (_measure(part, references) for part in small_batches(batches)), schema)
 
@@ -118,10 +121,8 @@ def judge_quality(
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     diverges = characters.fails(F.col("class_distance"), F.col("chars"), CLASSES - 1)
     diverges |= words.fails(F.col("word_distance"), n_words, word_bins)
-    return measured.select(
-        *measured.columns[:6], base_failed.alias("base_failed"), (~base_failed & ~diverges).alias("kept"),
-        "reference", "class_distance", "word_distance",
-    )
+    verdicts = base_failed.alias("base_failed"), (~base_failed & ~diverges).alias("kept")
+    return measured.select("doc_id", *COUNTS, *verdicts, "reference", "class_distance", "word_distance")
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -141,8 +142,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             words = Words.of(texts)
-            uses = pa.table({"word": _short_forms(words), "count": np.bincount(words.codes, minlength=len(words.vocabulary))})
-            uses = uses.group_by("word", use_threads=False).aggregate([("count", "sum")]).combine_chunks()
+            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+            uses = pa.table({"word": _short_forms(words), "count": counts})
+            uses = uses.group_by("word", use_threads=False).aggregate([("count", "sum")])
             yield pa.record_batch(
                 {
                     "lang": pa.repeat(lang, CLASSES + len(uses)),
@@ -154,7 +156,6 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _measure(batch: pa.RecordBatch, references: dict[str, Reference]) -> pa.RecordBatch:
-    """Words, their characters, symbols, lines with a word that repeat an earlier one, and words in repeated windows."""
     words, classes = Words.of(batch["text"]), _class_counts(batch["text"])
     named = dict(zip(CHARACTER_CLASSES, classes.T))
     chosen, class_distance, word_distance = _distances(batch["lang"], words, classes, references)

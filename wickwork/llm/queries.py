@@ -78,7 +78,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("certain", lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    found = pii.find_personal_data(_documents(spark, data_dir), pii.fit_span_model(pii_examples.made_up_examples(spark)))
+    model = pii.fit_span_model(pii_examples.made_up_examples(spark))
+    found = pii.find_personal_data(_documents(spark, data_dir), model)
     return found.withColumn("certain", F.filter("findings", lambda one: one.is_certain)).select(
         "doc_id",
         *map(counted, ("email", "ip", "card", "phone")),
@@ -118,10 +119,11 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes or more, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"), length=100)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",
         size.alias("n_bytes"),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

@@ -88,7 +88,7 @@ def _distinct_documents(texts: DataFrame) -> DataFrame:
 
 
 def _with_rivals(fragments: DataFrame) -> DataFrame:
-    """Mark the copies, and keep the ``bytes`` of the other fragments whose anchor has different ones, its ``rivals``."""
+    """The copies, and with their ``bytes`` the other fragments whose anchor has several different ``rivals``."""
     fragments = fragments.withColumns({"digest": digest("bytes"), "place": _place(F.col("start"))})
     firsts = stash(fragments.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "first-fragments")
     firsts = firsts.join(group_summary(firsts, ["anchor"], rivals=F.count("*")), "anchor")

@@ -23,7 +23,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False
+) -> DataFrame:
     """Each row's token ids and then ``end_id``, cut into pieces of ``max_tokens`` and a rest.
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
