@@ -67,3 +67,9 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_a_filter_on_the_new_text_keeps_many_lines_cheap(spark):
+    text = "x\nx" + "\n" * 300_000
+    cleaned = remove_repeated_lines(documents(spark, [(1, text)]), max_edits=0).where("text RLIKE 'x'")
+    assert cleaned.first()["text"] == text[2:]

@@ -25,13 +25,13 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     Every row comes back. A null text stays null and has no lines; a text that loses all its lines is empty.
     """
     removed = repeated_lines(docs, max_edits, min_chars).groupBy(*KEY).agg(F.collect_set("number").alias("removed"))
-    joined = join_back(docs, stash(removed, "removed-lines")).withColumn("lines", F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rewritten = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    lines = F.split("row.text", "\n")
+    # As a lambda's argument the text is split once, even where a later filter has this expression inlined.
+    rewritten = F.transform(F.array(lines), lambda split: _joined_without(split, F.col("removed")))[0]
     return unpack(
-        joined,
+        join_back(docs, stash(removed, "removed-lines")),
         text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rewritten),
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
+        n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
         n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)),
     )
 
@@ -62,6 +62,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) ->
     return found.select("place.*")
 
 
+def _joined_without(lines: Column, numbers: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+
 def _place() -> Column:
     return F.struct(*KEY, "number").alias("place")
 
