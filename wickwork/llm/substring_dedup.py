@@ -59,11 +59,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     spark, total = docs.sparkSession, originals.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // BUCKET_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shared = shared_fragments(texts.join(originals.hint("merge"), KEY, "left_semi"), length, anchor_bytes, buckets)
+    shared = shared_fragments(_fetch(texts, originals.select(*KEY)), length, anchor_bytes, buckets)
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "offset", "anchor")).alias("all"))
     wanted = stash(wanted.join(originals.select(*KEY), "doc_id"), "anchors")
     cut = F.substr("text", F.col("start") + 1, F.col("windows") + (length - 1)).alias("bytes")
-    fragments = texts.join(wanted.hint("merge"), KEY).select("doc_id", "text", F.inline("all"))
+    fragments = _fetch(texts, wanted).select("doc_id", "text", F.inline("all"))
     fragments = stash(fragments.select("doc_id", "start", "offset", "anchor", cut), "fragments")
     fragments = stash(_with_rivals(fragments), "rivals")
 
@@ -79,6 +79,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return stash(_merged(found).join(known.select(*KEY), "doc_id"), "spans")
 
 
+def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` rows with their text. A repeated row comes once, or it would seem to repeat itself."""
+    return texts.join(wanted.hint("merge"), KEY).dropDuplicates(KEY)
+
+
 def _distinct_documents(texts: DataFrame) -> DataFrame:
     """One text per ``doc_id``, with its ``size`` and whether no earlier document equals it."""
     about = F.struct("version", digest("text").alias("digest"), F.length("text").alias("size"))
