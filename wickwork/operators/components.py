@@ -7,6 +7,7 @@ neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.operators.groups import group_summary
 from wickwork.session import materialize
 
 
@@ -22,13 +23,13 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min(edges["root"]).alias("lowest"))
+    lowest = group_summary(edges, ["node"], lowest=F.min("root")).withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = group_summary(edges, ["node"], lowest=F.min("root"))
     neighbours = edges.join(lowest, "node").where(F.col("root") != F.col("lowest")).select("root", "lowest")
     return lowest.union(neighbours).toDF("node", "root").distinct()
 
