@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.anchors import shared_fragments
 from wickwork.llm.batches import bounds_of, ranges, run_bounds, text_bytes
-from wickwork.llm.rows import KEY, digest, group_summary, join_back, later_rows, unpack, version
+from wickwork.llm.rows import KEY, digest, join_back, later_rows, unpack, version
 from wickwork.llm.suffix_array import suffix_array
 from wickwork.llm.tables import stash
+from wickwork.operators.groups import group_summary
 
 ANCHOR_SHARE = 0.64
 BUCKET_BYTES = 8 << 20
