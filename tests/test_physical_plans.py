@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import MINUTE
 from wickwork.operators import candle_views, feed, indicators, messages
 from wickwork.operators.candles import PRICES, symbol_candles
+from wickwork.operators.groups import group_summary
 from wickwork.plans import audits, market, quality
 from wickwork.sources.tables import read_table, table_path
 from wickwork.sources.topics import ArchiveTopic
@@ -72,3 +73,17 @@ def test_windows_over_single_rows_are_sliced(spark, sample_dir, job):
     text = plan(job(spark, sample_dir))
     assert re.search(r"Arguments: .*direct_shuffle_partition_id\(_slice", text)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)
+
+
+def test_a_hot_group_is_split_when_it_meets_its_summary(spark):
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    rows = session.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")))
+    joined = rows.join(group_summary(rows, ["key"], lowest=F.min("id")), "key")
+    assert len(joined.collect()) == 60_000 and "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
