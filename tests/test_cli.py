@@ -57,3 +57,17 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listing = capsys.readouterr().out
     guide = (Path(__file__).parents[1] / "JOBS.md").read_text()
     assert all(name in listing and f"`{name}`" in guide for name in plans.jobs())
+
+
+def test_a_backlog_is_worked_off_in_steps_and_nothing_is_lost(spark, run, tmp_path):
+    for offset in (1, 2, 2):
+        archive = deliver(tmp_path, "topic_records", [record(offset, "{}")])
+    run(f"consume --from {archive} trades --group printer --per-batch 1 --work {tmp_path}/consumer")
+    consumed = spark.read.parquet(f"{tmp_path}/consumer/consumed")
+    assert rows(consumed, "record_offset") == [(1,), (2,)] and consumed.select("batch_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("destination, files", [("kafka://a:9092", 16), ("/topics", None)])
+def test_batches_for_a_broker_are_bounded_by_default(destination, files):
+    args = cli.build_parser().parse_args(f"relay --from /in trades --to {destination} out --work /w".split())
+    assert cli._source(args).files_per_batch == files

@@ -15,7 +15,7 @@ from wickwork.sinks.console import PREVIEW_ROWS
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import CAPTURE_FORMATS, stream_frames
 from wickwork.sources.tables import read_files
-from wickwork.sources.topics import Topic, open_topic
+from wickwork.sources.topics import BROKER_SCHEME, Topic, open_topic
 from wickwork.streaming.candles import start_feed_to_candles, start_topic_candles
 from wickwork.streaming.ingest import start_ingest, start_json_lines
 from wickwork.streaming.topics import start_consumer, start_relay
@@ -23,6 +23,7 @@ from wickwork.workspace import Running, Workspace
 
 Arguments = argparse.Namespace
 LOCATION_HELP = "kafka://host:port[?option=value&...], or the path of a Parquet archive"
+FILES_PER_BATCH_TO_BROKER = 16
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -117,14 +118,14 @@ def _feed_candles(args: Arguments, work: Workspace) -> Running:
 def _frame_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--frames", required=True, help="file or folder of captured frames")
     command.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
-    command.add_argument("--files-per-batch", type=int, help="by default, all new files")
+    command.add_argument("--files-per-batch", type=int, help="by default all new files, or 16 when sending to a broker")
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--from", dest="source", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP
     )
-    command.add_argument("--per-batch", type=int, help="records of a broker (1,000,000) or files of an archive (all)")
+    command.add_argument("--per-batch", type=int, help="records of a broker (1,000,000), or files of an archive")
     command.add_argument("--source-partitions", type=int, default=1, help="needed if the last has no saved position")
 
 
@@ -140,11 +141,17 @@ def _candle_options(command: argparse.ArgumentParser) -> None:
 
 
 def _frames(args: Arguments, work: Workspace) -> DataFrame:
-    return stream_frames(work.spark, args.frames, args.format, args.files_per_batch)
+    return stream_frames(work.spark, args.frames, args.format, args.files_per_batch or _files_per_batch(args))
 
 
 def _source(args: Arguments) -> Topic:
-    return open_topic(*args.source, args.source_partitions, args.per_batch)
+    usual = None if args.source[0].startswith(BROKER_SCHEME) else _files_per_batch(args)
+    return open_topic(*args.source, args.source_partitions, args.per_batch or usual)
+
+
+def _files_per_batch(args: Arguments) -> int | None:
+    """One task sends a symbol's messages of a batch to a broker, so such a batch is never the whole backlog."""
+    return FILES_PER_BATCH_TO_BROKER if "to" in args and args.to[0].startswith(BROKER_SCHEME) else None
 
 
 def _destination(args: Arguments) -> Topic:
