@@ -58,22 +58,20 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     known = stash(_distinct_documents(texts), "texts")
     originals = known.where("is_original")
 
-    spark, total = docs.sparkSession, originals.agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // BUCKET_BYTES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    total = originals.agg(F.sum("size")).first()[0] or 0
+    buckets = max(total // BUCKET_BYTES, 4 * _tasks(docs))
     shared = shared_fragments(_fetch(texts, originals.select(*KEY)), length, anchor_bytes, buckets)
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "offset", "anchor")).alias("all"))
-    wanted = stash(wanted.join(originals.select(*KEY), "doc_id"), "anchors")
-    cut = F.substr("text", F.col("start") + 1, F.col("windows") + (length - 1)).alias("bytes")
-    fragments = _fetch(texts, wanted).select("doc_id", "text", F.inline("all"))
-    fragments = stash(fragments.select("doc_id", "start", "offset", "anchor", cut), "fragments")
-    fragments = stash(_with_rivals(fragments), "rivals")
-
-    contested = fragments.where(F.col("bytes").isNotNull())
-    is_crowded = F.col("rivals") > MAX_FRAGMENTS_PER_ANCHOR
+    fragments = _with_bytes(shared, texts, originals, length).withColumn("digest", digest("bytes")).drop("bytes")
+    fragments = stash(_with_rivals(stash(fragments, "fragments")), "rivals")
+
+    # Most fragments are copies, so the bytes of the rest are fetched again rather than carried along.
+    contested = fragments.where(~F.col("is_copy")).drop("is_copy")
+    contested = stash(_with_bytes(contested, texts, originals, length), "contested")
+    is_crowded, end = F.col("rivals") > MAX_FRAGMENTS_PER_ANCHOR, F.col("start") + F.col("windows") + (length - 1)
     found = (
         known.where(~F.col("is_original"))
         .select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end"))
-        .union(fragments.where("is_copy").select("doc_id", "start", "end"))
+        .union(fragments.where("is_copy").select("doc_id", "start", end))
         .union(_by_suffix_arrays(contested.where(~is_crowded), length, anchor_bytes))
         .union(_by_shuffle(contested.where(is_crowded), length))
     )
@@ -85,6 +83,18 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("merge"), KEY).dropDuplicates(KEY)
 
 
+def _with_bytes(fragments: DataFrame, texts: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """Add each fragment's ``bytes``. A document's fragments meet its text in one row, so it is shuffled once."""
+    listed = fragments.groupBy("doc_id").agg(F.collect_list(F.struct(*fragments.drop("doc_id").columns)).alias("all"))
+    wanted = stash(listed.join(originals.select(*KEY), "doc_id"), "wanted")
+    cut = F.substr("text", F.col("start") + 1, F.col("windows") + (length - 1))
+    return _fetch(texts, wanted).select("doc_id", "text", F.inline("all")).withColumn("bytes", cut).drop("text")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _distinct_documents(texts: DataFrame) -> DataFrame:
     """One text per ``doc_id``, with its ``size`` and whether no earlier document equals it."""
     about = F.struct("version", digest("text").alias("digest"), F.length("text").alias("size"))
@@ -94,18 +104,12 @@ def _distinct_documents(texts: DataFrame) -> DataFrame:
 
 
 def _with_rivals(fragments: DataFrame) -> DataFrame:
-    """The copies, and with their ``bytes`` the other fragments whose anchor has several different ``rivals``."""
-    fragments = fragments.withColumns({"digest": digest("bytes"), "place": _place(F.col("start"))})
-    firsts = stash(fragments.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "first-fragments")
+    """The fragments that are a copy, or whose anchor has several different ones, its ``rivals``."""
+    placed = fragments.withColumn("place", _place(F.col("start")))
+    firsts = stash(placed.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "first-fragments")
     firsts = firsts.join(group_summary(firsts, ["anchor"], rivals=F.count("*")), "anchor")
-    marked = fragments.join(firsts.drop("anchor"), "digest").withColumn("is_copy", F.col("place") != F.col("first"))
-    return marked.where(F.col("is_copy") | (F.col("rivals") > 1)).select(
-        "doc_id",
-        "start",
-        (F.col("start") + F.length("bytes")).alias("end"),
-        "is_copy",
-        *(F.when(~F.col("is_copy"), F.col(name)).alias(name) for name in ("anchor", "offset", "rivals", "bytes")),
-    )
+    marked = placed.join(firsts.drop("anchor"), "digest").withColumn("is_copy", F.col("place") != F.col("first"))
+    return marked.where(F.col("is_copy") | (F.col("rivals") > 1)).drop("digest", "place", "first")
 
 
 def _place(start: Column) -> Column:
@@ -116,11 +120,10 @@ def _by_suffix_arrays(fragments: DataFrame, length: int, anchor_bytes: int) -> D
     def search(group: pa.Table) -> pa.Table:
         return _repeated_windows(group.sort_by([("doc_id", "ascending"), ("start", "ascending")]), length, anchor_bytes)
 
-    arrays = fragments.count() // FRAGMENTS_PER_ARRAY + 1
-    grouped = fragments.select(
-        F.pmod(F.xxhash64("anchor"), F.lit(arrays)).alias("array"), "doc_id", "start", "offset", "bytes"
-    ).groupBy("array")
-    return grouped.applyInArrow(search, SPAN_COLUMNS)
+    array = F.pmod(F.xxhash64("anchor"), F.lit(fragments.count() // FRAGMENTS_PER_ARRAY + 1))
+    dealt = fragments.select(array.alias("array"), "doc_id", "start", "offset", "bytes")
+    # Sorting costs far more than its few bytes suggest, so Spark must not merge these tasks by size.
+    return dealt.repartition(_tasks(fragments), "array").groupBy("array").applyInArrow(search, SPAN_COLUMNS)
 
 
 def _repeated_windows(fragments: pa.Table, length: int, anchor_bytes: int) -> pa.Table:
