@@ -62,6 +62,11 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, but over ten times faster, as no Arrow scalar is made for each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in order, each as a code into ``vocabulary`` and the number of its text."""
@@ -80,7 +85,7 @@ class Words:
         encoded = words.dictionary_encode()
         owners = parts.value_parent_indices().to_numpy()[filled]
         counts = np.bincount(owners, minlength=len(texts))
-        return cls(encoded.dictionary.to_pylist(), encoded.indices.to_numpy()[filled], owners, counts)
+        return cls(byte_strings(encoded.dictionary), encoded.indices.to_numpy()[filled], owners, counts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each run of ``width`` words, and the index of its first word.

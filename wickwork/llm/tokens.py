@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wickwork.llm.batches import Words, binary_array, bounds_of, ranges, run_sums, small_batches, text_bytes
+from wickwork.llm.batches import (
+    Words,
+    binary_array,
+    bounds_of,
+    byte_strings,
+    ranges,
+    run_sums,
+    small_batches,
+    text_bytes,
+)
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
@@ -98,11 +107,12 @@ def _encode_words(
     words = Words.of(_stops_apart(texts))
     if len(remembered) > MAX_REMEMBERED_WORDS:
         remembered.clear()
-    new = [word for word in words.vocabulary if word not in remembered]
-    ids, counts = _encode_apart(tokenizer, new)
-    remembered.update(zip(new, binary_array(ids, bounds_of(counts)).to_pylist()))
+    spelled = list(map(remembered.get, words.vocabulary))
+    new = [code for code, known in enumerate(spelled) if known is None]
+    ids, counts = _encode_apart(tokenizer, [words.vocabulary[code] for code in new])
+    for code, encoded in zip(new, byte_strings(binary_array(ids, bounds_of(counts)))):
+        spelled[code] = remembered[words.vocabulary[code]] = encoded
 
-    spelled = list(map(remembered.__getitem__, words.vocabulary))
     sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_TYPE.itemsize
     used = sizes[words.codes]
     ids = np.frombuffer(b"".join(spelled), ID_TYPE)[ranges(bounds_of(sizes)[words.codes], used)]
