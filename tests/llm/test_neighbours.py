@@ -39,6 +39,8 @@ def test_recall_over_shards_and_blocks(spark):
     search = CollisionSearch(shard_rows=600, block_queries=30)
     found = collected(nearest_neighbours(table, table.where("vec_id % 20 = 0"), search=search))
     assert len(found) == 750 and recall(found, vectors) >= 0.95
+    in_one_block = nearest_neighbours(table, table.where("vec_id % 20 = 0"), search=CollisionSearch(shard_rows=600))
+    assert sorted(in_one_block.collect()) == sorted(tuple(row.values()) for row in found)
 
 
 def test_only_a_small_part_is_verified(monkeypatch):

@@ -5,6 +5,7 @@ around its own projection on every line and widens it step by step, which stands
 larger radius. A vector inside enough windows is a candidate, and its true distance is computed.
 
 Vectors are indexed in shards and queries asked in blocks, so a task's memory is fixed and nothing is broadcast.
+A shard is shuffled and indexed once per block, and a block is shuffled once per shard. Equal sizes move the least.
 """
 
 import math
@@ -30,7 +31,7 @@ class CollisionSearch:
     lines: int = 96
     miss_rate: float = 0.02
     shard_rows: int = 16_384
-    block_queries: int = 256
+    block_queries: int = 16_384
     seed: int = 0
 
     @property
