@@ -6,15 +6,18 @@ and repeated rows at the third. An empty table passes through every stage.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm import language, line_dedup, mixing, near_dedup, queries
+from wickwork.llm import language, line_dedup, mixing, near_dedup, packing, queries
 from wickwork.llm.batches import WORD_PATTERN
 from wickwork.llm.tables import DOCUMENT_COLUMNS, prepare, read_corpus_table, stash
 from wickwork.session import build_session, scratch_folder, scratch_scope
 
+CURRICULUM_PHASES = 16
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose language is recognized with confidence, and set ``lang`` to it.
@@ -41,9 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight, one row per use, in training order."""
-    docs = _documents(spark, docs)
-    plan = mixing.plan_mix(docs, mixing.rotating_schedules(docs, queries.CURRICULUM))
-    return mixing.training_order(docs, stash(plan, "mix")).select(*DOCUMENT_COLUMNS)
+    return _training_order(_documents(spark, docs)).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,12 +62,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``.
+    """Apply all stages to the table ``documents``. The result is the sequences' layout, with checksums of their ids."""
+    return _apply(spark, STAGES, data_dir)
 
-    Each result is written to shared Parquet and read again, and the stage's own scratch tables are then dropped.
-    """
+
+def training_sequences(spark: SparkSession, data_dir: str, phases: int = CURRICULUM_PHASES) -> DataFrame:
+    """Like ``run``, but the result is what a trainer reads: the ``curriculum_sequences`` of the cleaned documents."""
+    return curriculum_sequences(spark, _apply(spark, STAGES[:-2], data_dir), phases)
+
+
+def curriculum_sequences(spark: SparkSession, docs: DataFrame, phases: int = CURRICULUM_PHASES) -> DataFrame:
+    """Mix and pack ``docs`` into padded token ids, whose ``sequence_id`` follows the curriculum phase by phase."""
+    uses = stash(_training_order(_documents(spark, docs)).select("doc_id", "text", "position"), "uses")
+    end = uses.agg(F.max("position")).first()[0] or 1.0
+    pieces = queries.tokenized(uses.withColumn("progress", F.col("position") / end), carry=["progress"])
+    return packing.assemble(packing.pack(pieces, queries.SEQUENCE_TOKENS, phases), queries.SEQUENCE_TOKENS)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], data_dir: str) -> DataFrame:
+    """Each result is written to shared Parquet and read again, and the stage's own scratch tables are then dropped."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_folder(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, data_dir).write.parquet(path)
@@ -74,6 +90,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def _training_order(docs: DataFrame) -> DataFrame:
+    plan = mixing.plan_mix(docs, mixing.rotating_schedules(docs, queries.CURRICULUM))
+    return mixing.training_order(docs, stash(plan, "mix"))
+
+
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prepare(spark)
     return docs.select(*DOCUMENT_COLUMNS)
@@ -82,9 +103,11 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet")
-    parser.add_argument("out", help="new folder for the packed pieces")
+    parser.add_argument("out", help="new folder for the sequences")
+    parser.add_argument("--phases", type=int, default=CURRICULUM_PHASES, help="of the curriculum, packed apart")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.out)
+    spark = build_session("corpus pipeline")
+    training_sequences(spark, args.data_dir, args.phases).write.parquet(args.out)
 
 
 if __name__ == "__main__":

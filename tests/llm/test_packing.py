@@ -74,6 +74,19 @@ def test_odd_texts_survive_a_round_trip_through_sequences(spark, name, by_word):
     assert found == Counter((n, tuple(ids[at : at + 64])) for n, ids in whole for at in range(0, len(ids), 64))
 
 
+def test_phases_are_packed_apart_and_in_turn(spark):
+    rows = [(number, 0, 1 + number * 7 % 16, number / 400) for number in range(400) if not 200 <= number < 300]
+    rows += [(-1, 0, 5, None), (-2, 0, 5, -3.0), (400, 0, 5, 1.0), (401, 0, 5, float("nan"))]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, progress double")
+    found = collected(pack(with_clashes(pieces), 16, phases=4))
+    used = fills([(row["sequence_id"], row["offset"], row["length"]) for row in found], 16)
+    assert len(found) == len(rows) and used.total() > 0.95 * 16 * len(used)
+    phases = sorted({(row["sequence_id"], min(max(row["doc_id"] // 100, 0), 3)) for row in found})
+    assert len(phases) == len(used) and phases == sorted(phases, key=lambda pair: pair[1])
+    with pytest.raises(ValueError, match="phases"):
+        pack(pieces, 16, phases=0)
+
+
 def test_no_rows_and_wrong_lengths(spark):
     assert queries.packed_pieces(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="2 pieces"):

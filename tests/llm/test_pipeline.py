@@ -1,10 +1,14 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import COLUMNS, collected, documents, sample_rows, with_clashes
+from tests.llm.corpus import COLUMNS, collected, documents, prose, sample_rows, with_clashes
+from wickwork.llm import queries
 from wickwork.llm.tables import DOCUMENT_COLUMNS, stash
+from wickwork.llm.tokens import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +56,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(results):
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert corpus_pipeline.training_sequences(spark, str(tmp_path)).count() == 0
+
+
+def test_sequences_hold_the_ids_and_follow_the_curriculum(spark):
+    rows = [(doc_id, prose(doc_id, 100), "en", "abc"[doc_id % 3], None) for doc_id in range(600)]
+    sequences = corpus_pipeline.curriculum_sequences(spark, with_clashes(spark.createDataFrame(rows, COLUMNS)), 4)
+    tokenizer, order = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), []
+    for sequence in sorted(collected(sequences), key=lambda row: row["sequence_id"]):
+        pieces = np.split(np.frombuffer(sequence["ids"], "<u4"), np.cumsum(sequence["lengths"]))
+        for doc_id, piece in zip(sequence["doc_ids"], pieces):
+            assert piece.tolist() == [*tokenizer.encode(rows[doc_id][1], add_special_tokens=False).ids, 2]
+            order.append(rows[doc_id][3])
+    assert Counter(order) == {"a": 375, "b": 150, "c": 75}
+    # The weight of the third source rises evenly from nothing, so most of it comes in the second half.
+    assert order[300:].count("c") > 2 * order[:300].count("c") > 0

@@ -5,9 +5,10 @@ large the corpus is. Pieces are then ranked within their length and joined to th
 """
 
 import heapq
+from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.rows import unpack, whole_row
@@ -15,6 +16,8 @@ from wickwork.llm.tables import stash
 from wickwork.llm.tokens import ID_TYPE
 from wickwork.operators.ordered import RowOrder, earlier_sum
 
+MAX_PHASES = 64
+
 
 class Placement(NamedTuple):
     """From ``first_rank`` on, pieces of one length go ``each`` at a time into ``packs`` consecutive sequences."""
@@ -54,24 +57,32 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[Placement]:
     return placements
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each lies. Both count from 0 without gaps.
 
     Pieces have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is an error.
     Those of equal length are ranked by a hash of ``doc_id`` and ``start``, so reruns agree. Repeated rows
     and rows without ``doc_id`` each get a place of their own.
+
+    Packing by length loses the pieces' order. To keep a curriculum, give them a ``progress`` from 0 to 1 (null is 0)
+    and ask for several ``phases``: equal stretches of progress that are packed apart and numbered in turn.
+    The plan grows with ``phases`` times ``capacity``, not with the corpus.
     """
+    if not 1 <= phases <= MAX_PHASES:
+        raise ValueError(f"phases must be from 1 to {MAX_PHASES}")
     draw = F.xxhash64("doc_id", "start").alias("draw")
-    keyed = stash(pieces.select(whole_row(), F.col("length").cast("long"), draw), "pieces")
-    is_valid = F.col("length").between(1, capacity)
-    histogram = dict(keyed.groupBy(F.when(is_valid, F.col("length"))).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-
-    schema = ", ".join(f"{name} long" for name in Placement._fields)
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(plan_packs(histogram, capacity), schema))
-    ranked = RowOrder.fit(keyed, ["length"], ["draw"]).scan(keyed, rank=earlier_sum(F.lit(1)))
-    placed = ranked.join(plan, "length").withColumn("turn", F.coalesce("rank", F.lit(0)) - F.col("first_rank"))
+    keyed = stash(pieces.select(whole_row(), _phase(phases), F.col("length").cast("long"), draw), "pieces")
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histograms = defaultdict(dict)
+    for phase, length, count in keyed.groupBy("phase", valid_length).count().collect():
+        histograms[phase][length] = count
+    if wrong := sum(histogram.get(None, 0) for histogram in histograms.values()):
+        raise ValueError(f"{wrong} pieces have no length from 1 to {capacity}")
+
+    kind, schema = ["phase", "length"], ", ".join(f"{name} long" for name in ("phase", *Placement._fields))
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan_phases(histograms, capacity), schema))
+    ranked = RowOrder.fit(keyed, kind, ["draw"]).scan(keyed, rank=earlier_sum(F.lit(1)))
+    placed = ranked.join(plan, kind).withColumn("turn", F.coalesce("rank", F.lit(0)) - F.col("first_rank"))
     return unpack(
         placed.where(F.col("turn").between(0, F.col("each") * F.col("packs") - 1)),
         sequence_id=F.col("first_sequence") + F.expr("turn div each"),
@@ -94,3 +105,18 @@ def assemble(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
             F.col("parts.length").alias("lengths"),
         )
     )
+
+
+def _phase(phases: int) -> Column:
+    progress = F.least(F.greatest("progress", F.lit(0.0)), F.lit(1.0)) if phases > 1 else F.lit(0.0)
+    return F.least(F.floor(progress * phases), F.lit(phases - 1)).alias("phase")
+
+
+def _plan_phases(histograms: dict[int, dict[int, int]], capacity: int) -> list[tuple[int, ...]]:
+    """Each phase's placements behind its number, in the sequences that follow those of the phase before."""
+    planned, sequences = [], 0
+    for phase, histogram in sorted(histograms.items()):
+        placements = plan_packs(histogram, capacity)
+        planned += [(phase, *one._replace(first_sequence=sequences + one.first_sequence)) for one in placements]
+        sequences += max(one.first_sequence + one.packs for one in placements)
+    return planned

@@ -3,6 +3,8 @@
 Long results, such as texts and token ids, are reported by their sizes and digests.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +61,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """The packing of ``docs``, with a checksum in place of each piece's ids."""
-    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    checked = tokenized(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(checked, SEQUENCE_TOKENS)
 
 
+def tokenized(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The token ids of ``docs``, in pieces that fit a sequence and inherit the columns ``carry``."""
+    path = tokens.tokenizer_file(TOKENIZER)
+    return tokens.token_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True, carry=carry)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one up to one character."""
     return line_dedup.remove_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))

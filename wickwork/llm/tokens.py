@@ -1,13 +1,14 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from wickwork.llm.batches import (
@@ -33,13 +34,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Each row's token ids and then ``end_id``, cut into pieces of ``max_tokens`` and a rest.
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
     and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone.
-    Every row is tokenized, also a repeated one or one without ``doc_id``.
+    Every row is tokenized, also a repeated one or one without ``doc_id``. Its pieces inherit the columns ``carry``.
 
     Set ``by_word`` for a tokenizer that drops white space and splits punctuation from letters. Its ids for a text
     are those of the words in turn, so a task encodes each distinct word only once, which is several times faster.
@@ -65,11 +66,13 @@ def token_pieces(
                     "length": lengths,
                     "doc_tokens": counts[owners],
                     "ids": binary_array(ids, bounds_of(lengths)),
+                    **{name: batch[name].take(owners) for name in carry},
                 }
             )
 
-    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string")).mapInArrow(cut, schema)
+    texts = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"), *carry)
+    own = StructType.fromDDL("doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, StructType([*own, *(texts.schema[name] for name in carry)]))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
