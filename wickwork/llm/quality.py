@@ -35,6 +35,7 @@ CHARACTER_CLASSES = {
 }
 CLASSES = len(CHARACTER_CLASSES) + 1
 MAX_COMMON_WORD_CHARS = 6
+MAX_COPIES_SHARE = 0.005
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
@@ -69,11 +70,16 @@ def language_references(
 ) -> dict[str, Reference]:
     """A reference for each ``lang`` with at least ``min_words`` words, from all its documents.
 
+    Copies of one text that fill over ``MAX_COPIES_SHARE`` of a language's bytes count as one document together.
+    Otherwise a notice that a crawl met on every third page would become the norm, and prose would diverge from it.
     Only the ``max_languages`` with most words get one, which bounds what is fetched if the column is dirty.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    counts = labelled.mapInArrow(_count_features, "lang string, class int, word binary, count long")
-    counts = stash(counts.groupBy("lang", "class", "word").agg(F.sum("count").alias("count")), "features")
+    weighted = _with_weights(labelled, max_languages)
+    counts = weighted.mapInArrow(_count_features, "lang string, class int, word binary, count double")
+    # The weights of a text's copies add up to 1, so the sums are whole but for rounding.
+    whole = F.round(F.sum("count")).cast("long").alias("count")
+    counts = stash(counts.groupBy("lang", "class", "word").agg(whole), "features")
     words = counts.where(F.col("class").isNull())
     sizes = words.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
     totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(max_languages).collect())
@@ -136,13 +142,29 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.sqrt(np.maximum(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0))
 
 
+def _with_weights(labelled: DataFrame, max_languages: int) -> DataFrame:
+    """``lang``, ``text`` and a ``weight`` of 1, which the copies of a text above ``MAX_COPIES_SHARE`` divide.
+
+    A language has fewer than ``1 / MAX_COPIES_SHARE`` such texts, so they are broadcast and no text is shuffled.
+    """
+    keyed = labelled.withColumn("digest", F.xxhash64("lang", "text"))
+    size = F.sum(F.octet_length("text")).alias("size")
+    texts = stash(keyed.groupBy("lang", "digest").agg(F.count("*").alias("copies"), size), "copies")
+    totals = texts.groupBy("lang").agg(F.sum("size").alias("total")).orderBy(F.desc("total"), "lang")
+    shares = texts.where(F.col("copies") > 1).join(F.broadcast(totals.limit(max_languages)), "lang")
+    floods = shares.where(F.col("size") > MAX_COPIES_SHARE * F.col("total")).select("lang", "digest", "copies")
+    weight = 1 / F.coalesce("copies", F.lit(1))
+    return keyed.join(F.broadcast(floods), ["lang", "digest"], "left").select("lang", "text", weight.alias("weight"))
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language the count of each class, of each short word, and, with both null, of all other words."""
+    """Per language the weighted count of each class, of each short word, and, with both null, of all other words."""
     for batch in small_batches(batches, 2 << 20):
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            rows = batch.filter(pc.equal(batch["lang"], lang))
+            texts, weights = rows["text"], rows["weight"].to_numpy()
             words = Words.of(texts)
-            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+            counts = np.bincount(words.codes, weights[words.owners], len(words.vocabulary))
             uses = pa.table({"word": _short_forms(words), "count": counts})
             uses = uses.group_by("word", use_threads=False).aggregate([("count", "sum")])
             yield pa.record_batch(
@@ -150,7 +172,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     "lang": pa.repeat(lang, CLASSES + len(uses)),
                     "class": pa.concat_arrays([pa.array(range(CLASSES), pa.int32()), pa.nulls(len(uses), pa.int32())]),
                     "word": pa.concat_arrays([pa.nulls(CLASSES, pa.binary()), *uses["word"].chunks]),
-                    "count": np.r_[_class_counts(texts).sum(axis=0), uses["count_sum"].to_numpy()],
+                    "count": np.r_[weights @ _class_counts(texts), uses["count_sum"].to_numpy()],
                 }
             )
 
