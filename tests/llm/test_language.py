@@ -73,6 +73,13 @@ def test_odd_texts(spark, model, texts):
     assert kept == [(1, "es", "theirs")] * 2
 
 
+def test_copies_count_once_in_the_model(spark):
+    rows = [(1, "the cat sat on the mat"), (2, "page not found")]
+    flooded = documents(spark, rows + [(number, "page not found") for number in range(3, 500)])
+    plain = language.fit_text_model(documents(spark, rows))
+    np.testing.assert_array_equal(language.fit_text_model(flooded).log_chances, plain.log_chances)
+
+
 def test_page_evidence(spark):
     html = '<HTML xml:lang=de-AT><script>var t="</p>";</script><!-- x --><p>Gut&amp;so</p><style>p{}'
     pages = [(1, "https://me@Shop.example.co.uk:80/a?b", html), (2, None, None)]

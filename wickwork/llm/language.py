@@ -62,6 +62,7 @@ class Fusion:
 def fit_text_model(labelled: DataFrame, examples_per_language: int = 2_000, max_languages: int = 256) -> TextModel:
     """Count trigrams in about ``examples_per_language`` texts of each of the ``max_languages`` most frequent ``lang``.
 
+    Copies of a text are drawn together and count once, so that they can neither swell the sample nor rule the model.
     Rows without ``lang`` are ignored. With none at all, the model finds every text undetermined.
     """
     known = labelled.where(F.col("lang") != UNDETERMINED).select("lang", F.col("text").cast("binary"))
@@ -80,7 +81,7 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 2_000, max_
 
     if languages:
         size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-        sample = known.where(F.pmod(F.xxhash64("text"), size) < examples_per_language)
+        sample = known.where(F.pmod(F.xxhash64("text"), size) < examples_per_language).distinct()
         counted = sample.mapInArrow(count, "number long, trigram long, count long")
         summed = counted.groupBy("trigram", "number").sum("count").toArrow()
         counts[summed[0].to_numpy(), summed[1].to_numpy()] = summed[2].to_numpy()
