@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.rows import unpack, whole_row
+from wickwork.llm.rows import DRAWN_ORDER, drawn_order, unpack, whole_row
 from wickwork.llm.tables import stash
 from wickwork.llm.tokens import ID_TYPE
 from wickwork.operators.ordered import RowOrder, earlier_sum
@@ -61,8 +61,8 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each lies. Both count from 0 without gaps.
 
     Pieces have ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is an error.
-    Those of equal length are ranked by a hash of ``doc_id`` and ``start``, so reruns agree. Repeated rows
-    and rows without ``doc_id`` each get a place of their own.
+    Those of equal length are ranked by a hash of ``doc_id`` and ``start`` and then of their content, so reruns
+    agree. Repeated rows and rows without ``doc_id`` each get a place of their own, however many there are.
 
     Packing by length loses the pieces' order. To keep a curriculum, give them a ``progress`` from 0 to 1 (null is 0)
     and ask for several ``phases``: equal stretches of progress that are packed apart and numbered in turn.
@@ -70,8 +70,8 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     """
     if not 1 <= phases <= MAX_PHASES:
         raise ValueError(f"phases must be from 1 to {MAX_PHASES}")
-    draw = F.xxhash64("doc_id", "start").alias("draw")
-    keyed = stash(pieces.select(whole_row(), _phase(phases), F.col("length").cast("long"), draw), "pieces")
+    order = drawn_order(pieces, "doc_id", "start")
+    keyed = stash(pieces.select(whole_row(), _phase(phases), F.col("length").cast("long"), *order), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histograms = defaultdict(dict)
     for phase, length, count in keyed.groupBy("phase", valid_length).count().collect():
@@ -81,7 +81,7 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
 
     kind, schema = ["phase", "length"], ", ".join(f"{name} long" for name in ("phase", *Placement._fields))
     plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan_phases(histograms, capacity), schema))
-    ranked = RowOrder.fit(keyed, kind, ["draw"]).scan(keyed, rank=earlier_sum(F.lit(1)))
+    ranked = RowOrder.fit(keyed, kind, DRAWN_ORDER).scan(keyed, rank=earlier_sum(F.lit(1)))
     placed = ranked.join(plan, kind).withColumn("turn", F.coalesce("rank", F.lit(0)) - F.col("first_rank"))
     return unpack(
         placed.where(F.col("turn").between(0, F.col("each") * F.col("packs") - 1)),

@@ -1,5 +1,6 @@
 """Carrying decisions from narrow rows back to documents, and finding the first of a group without gathering it."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wickwork.operators.groups import group_summary
 
 KEY = ["doc_id", "version"]
+DRAWN_ORDER = ["draw", "content", "serial"]
 
 
 def version() -> Column:
@@ -25,6 +27,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def drawn_order(rows: DataFrame, *keys: str) -> list[Column]:
+    """The columns of ``DRAWN_ORDER``: a shuffled order without ties, which can therefore be cut inside a hot key.
+
+    Rows go by a hash of ``keys``, then by one of all their columns but maps and variants, which have none.
+    Equal rows go by a number that may change when they are computed again, so store the columns before use.
+    """
+    names = [name.replace("`", "``") for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    order = F.xxhash64(*keys), F.xxhash64(*(f"`{name}`" for name in names)), F.monotonically_increasing_id()
+    return [column.alias(name) for column, name in zip(order, DRAWN_ORDER)]
+
+
 def join_back(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Each document, as ``row``, beside the ``results`` for its ``KEY``.
 

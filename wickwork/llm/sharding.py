@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.rows import unpack, whole_row
+from wickwork.llm.rows import DRAWN_ORDER, drawn_order, unpack, whole_row
+from wickwork.llm.tables import stash
 from wickwork.operators.ordered import RowOrder, earlier_sum
 
 # The multiplier of the published method's random number generator.
@@ -46,10 +47,10 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow the keys' hashes, so a shard reads in a shuffled but repeatable order. Rows with equal
     keys, or with null ones, share a shard and take neighbouring slots. A shard is numbered in many
-    slices at once, so it never has to fit one task.
+    slices at once, so neither it nor a hot key has to fit one task. ``rows`` are computed only once.
     """
-    keyed = rows.select(whole_row(), F.xxhash64(key).alias("draw"), shard_of(key, shards).alias("shard"))
-    numbered = RowOrder.fit(keyed, ["shard"], ["draw"]).scan(keyed, slot=earlier_sum(F.lit(1)))
+    keyed = stash(rows.select(whole_row(), *drawn_order(rows, key), shard_of(key, shards).alias("shard")), "keys")
+    numbered = RowOrder.fit(keyed, ["shard"], DRAWN_ORDER).scan(keyed, slot=earlier_sum(F.lit(1)))
     return unpack(numbered, shard=F.col("shard"), slot=F.coalesce("slot", F.lit(0)))
 
 
