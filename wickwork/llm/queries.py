@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import (
+    chat,
+    infilling,
     language,
     line_dedup,
     mixing,
@@ -17,11 +19,13 @@ from wickwork.llm import (
     packing,
     pii,
     pii_examples,
+    prefix_trie,
     quality,
     sharding,
     substring_dedup,
     tokens,
 )
+from wickwork.llm.chat_grammar import HEADINGS
 from wickwork.llm.tables import read_corpus_table
 
 SHARDS = 8
@@ -136,5 +140,41 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between lines and rearranged, with digests of the output and of what it restores to."""
+    return infilling.fill_in_middle(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format ``turns``, and report what the parser and the loss mask read back from each formatted text."""
+    formatted = F.col("formatted")
+    learnt = F.array_join(chat.masked_texts(formatted, F.col("loss_mask")), "")
+    read_back = chat.format_conversations(turns).select(
+        "conv_id", "formatted", HEADINGS.parse(formatted).alias("turns"), learnt.alias("learnt")
+    )
+    listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie of ``turns``, with a digest of the conversations that end at each."""
+    return prefix_trie.with_ends_digest(prefix_trie.build_trie(turns, conversations)).drop("words")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
