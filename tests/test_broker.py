@@ -5,6 +5,8 @@ notes the options and rows that it is given.
 """
 
 import json
+import zlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from tests.support import at, message, rows, table
+from tests.support import at, element, frame, message, rows, table
 from wickwork.schemas import RECORDS
-from wickwork.sinks.topics import to_connector
+from wickwork.sinks.topics import DELIVERIES, OLD_INTERFACE, publish, to_connector
+from wickwork.sources.tables import no_rows
 from wickwork.sources.topics import ArchiveTopic, BrokerTopic, from_connector, open_topic
+from wickwork.streaming.ingest import start_ingest
 from wickwork.streaming.topics import start_consumer, start_relay
 
 TOPIC = BrokerTopic("b:9092,a:9092", "trades", options={"maxOffsetsPerTrigger": "1000"})
@@ -29,17 +33,23 @@ def notes(spark, tmp_path, monkeypatch):
     """Registers the stand-in connector, and returns the folder of its notes."""
     folder, columns = tmp_path / "notes", CONNECTOR_COLUMNS
     folder.mkdir()
-    served = [(b"A", message(price, 0).encode(), "trades", 0, price, at(0), 0) for price in (7, 8)]
+    texts = {
+        "trades": [message(7, 0).encode(), message(8, 0).encode()],
+        "frames": [frame(0, element(1, 0), element(2, 0))[-1].encode(), b'{"data":[{"s":"\xff"}]}'],
+    }
 
     class Reader(SimpleDataSourceStreamReader):
+        def __init__(self, topic, stamp=at(0)):
+            self.served = [(b"A", text, topic, 0, offset, stamp, 0) for offset, text in enumerate(texts[topic], 7)]
+
         def initialOffset(self):
             return {"next": 0}
 
         def read(self, start):
-            return iter(served[start["next"] :]), {"next": len(served)}
+            return iter(self.served[start["next"] :]), {"next": len(self.served)}
 
         def readBetweenOffsets(self, start, end):
-            return iter(served[start["next"] : end["next"]])
+            return iter(self.served[start["next"] : end["next"]])
 
     class Writer(DataSourceWriter):
         def write(self, messages):
@@ -58,7 +68,7 @@ def notes(spark, tmp_path, monkeypatch):
 
         def simpleStreamReader(self, schema):
             Path(folder, "read-options").write_text(json.dumps(dict(self.options)))
-            return Reader()
+            return Reader(self.options["subscribe"])
 
         def writer(self, schema, overwrite):
             Path(folder, "write-options").write_text(json.dumps(dict(self.options)))
@@ -90,6 +100,40 @@ def test_a_consumer_of_a_broker_topic_starts_at_its_saved_position(spark, work,
     assert options["maxoffsetspertrigger"] == "500"
 
 
+def test_ingest_from_a_broker_topic_of_frames(spark, work, notes):
+    report = start_ingest(BrokerTopic("a:9092", "frames"), BrokerTopic("a:9092", "input"), work).result()
+    assert rows(report, "delivered") == [(2,)] and json.loads((notes / "sent-0-7-1").read_text())["price"] == 2
+    assert json.loads((notes / "read-options").read_text())["startingoffsets"] == "earliest"
+    assert rows(spark.read.parquet(work.path("rejects")), "source_offset", "reason") == [(8, "malformed_frame")]
+
+
+def test_a_broker_gets_its_batch_and_the_report_its_counts_from_one_pass(spark, notes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def report(count):
+        key = (F.col("id") % 5).cast("string").cast("binary")
+        messages = spark.range(count).mapInArrow(counted, "id long").withColumns({"record_key": key, "record_value": key})
+        sent = publish(messages, BrokerTopic("a:9092", "input", 4), ["id"], 0, no_rows(spark, DELIVERIES))
+        return dict(rows(sent, "partition_id", "delivered"))
+
+    assert report(0) == {}
+    assert report(50) == Counter(zlib.crc32(b"%d" % (number % 5)) % 4 for number in range(50))
+    assert rows_read.value == len(list(notes.glob("sent-*"))) == 50
+
+
+def test_the_connector_is_written_through_the_interface_that_reports_counts(spark, notes):
+    usual = spark.conf.get(OLD_INTERFACE)
+    spark.conf.set(OLD_INTERFACE, f"{BrokerTopic.connector},{usual}")
+    messages = no_rows(spark, "id long, record_key binary, record_value binary")
+    assert publish(messages, TOPIC, ["id"], 0, no_rows(spark, DELIVERIES)).isEmpty()
+    assert spark.conf.get(OLD_INTERFACE) == usual
+
+
 def test_a_location_names_a_broker_or_an_archive():
     assert open_topic("kafka://a:9092", "input", 3) == BrokerTopic("a:9092", "input", 3)
     assert open_topic("kafka://b:9092,a:9092?maxOffsetsPerTrigger=1000", "trades") == TOPIC

@@ -1,9 +1,15 @@
 """Path operations on whichever file system Spark is configured for."""
 
+import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The marker in a folder that its job will never read again. The deepest such folder is a date of a dated archive.
+RETIRED = "_RETIRED"
+MAX_RETIRED_DEPTH = 5
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -22,9 +28,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Spark normally leaves this marker itself, but a cluster may have that turned off."""
-    system, location = _locate(spark, f"{folder}/_SUCCESS")
-    if not system.exists(location):
-        system.create(location).close()
+    _touch(spark, f"{folder}/_SUCCESS")
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -38,6 +42,44 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(_visible_names(spark, folder))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to ``folder``, that match a pattern such as ``topic=*/_SUCCESS``."""
+    system, location = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    paths = (status.getPath().toString().split("/") for status in system.globStatus(location) or ())
+    return sorted("/".join(path[-1 - pattern.count("/") :]) for path in paths)
+
+
+def literal_pattern(path: str) -> str:
+    return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
 def is_empty(spark: SparkSession, folder: str) -> bool:
     return next(_visible_names(spark, folder), None) is None
 
@@ -53,6 +95,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def retired_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders below ``root`` that no job needs any more, and that their owner may delete at any time."""
+    outermost: list[str] = []
+    for depth in range(1, MAX_RETIRED_DEPTH + 1):
+        known = tuple(outermost)
+        markers = matching(spark, root, "*/" * depth + RETIRED)
+        outermost += [marker.removesuffix(RETIRED) for marker in markers if not marker.startswith(known)]
+    return sorted(f"{root}/{folder.rstrip('/')}" for folder in outermost)
+
+
 class OwnFolders:
     """Intermediate folders of one run. It drops only those that it created, never one that it found."""
 
@@ -65,16 +117,42 @@ class OwnFolders:
         if not exists(self._spark, folder):
             self._created.add(folder)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder. It is this run's own under its new name only if it was under the old."""
+        if self._is_own(source):
+            self.claim(target)
+        move(self._spark, source, target)
+        self._created.discard(source)
+
     def release(self, folder: str) -> None:
-        if folder in self._created:
+        if self._is_own(folder):
             system, location = _locate(self._spark, folder)
             system.delete(location, True)
-            self._created.remove(folder)
+            self._created.discard(folder)
+
+    def retire(self, folder: str) -> None:
+        """Give up a folder for good. One that an earlier run wrote stays, and is marked for ``retired_folders``."""
+        if self._is_own(folder):
+            self.release(folder)
+        elif exists(self._spark, folder):
+            _touch(self._spark, f"{folder}/{RETIRED}")
 
     def release_all(self) -> None:
         for folder in list(self._created):
             self.release(folder)
 
+    def _is_own(self, folder: str) -> bool:
+        """Whether this run created the folder, or one around it."""
+        steps = folder.split("/")
+        around = (depth for depth in range(1, len(steps) + 1) if ".." not in steps[depth:])
+        return any("/".join(steps[:depth]) in self._created for depth in around)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.create(location).close()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import json_values as json
-from wickwork.schemas import TRADE_MEMBERS
+from wickwork.schemas import SOURCE_ORDER, TRADE_MEMBERS
 
 # The members of a raw trade: price, symbol, epoch milliseconds, volume.
 RAW_MEMBERS = ("p", "s", "t", "v")
@@ -20,7 +20,15 @@ FIRST_MILLIS = -62_135_596_800_000
 END_MILLIS = 253_402_300_800_000
 
 WHOLE_FRAME = -1
+
+# A trade's place in the feed: by the number that its frame was captured under, or by the record that held it.
 FEED_ORDER = ("frame_id", "pos")
+TOPIC_ORDER = (*SOURCE_ORDER, "pos")
+
+
+def order_of(frames: DataFrame) -> tuple[str, ...]:
+    """The columns that place the trades of ``frames``, or of anything made from them."""
+    return FEED_ORDER if "frame_id" in frames.columns else TOPIC_ORDER
 
 
 def profile(frames: DataFrame) -> DataFrame:
@@ -85,13 +93,13 @@ def accepted(classified: DataFrame, salvage: bool = False) -> DataFrame:
 def rejected(classified: DataFrame, salvage: bool = False) -> DataFrame:
     """Everything that ``accepted`` leaves out, with the reason and the original JSON."""
     lost = ~F.col("is_good") if salvage else F.col("reason").isNotNull()
-    return classified.where(lost).select(*FEED_ORDER, "reason", "raw")
+    return classified.where(lost).select(*order_of(classified), "reason", "raw")
 
 
 def salvageable(classified: DataFrame) -> DataFrame:
     """The good trades that are lost only because they stand behind a bad one."""
     lost = classified.where(F.col("is_good") & (F.col("pos") > F.col("first_bad_pos")))
-    return lost.select(*FEED_ORDER, "first_bad_pos", *TRADE_MEMBERS)
+    return lost.select(*order_of(classified), "first_bad_pos", *TRADE_MEMBERS)
 
 
 def normalize(frames: DataFrame, strict: bool = False, salvage: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """A topic's data policies, as work on its archived records: compaction, retention, partitioning."""
 
+import operator
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,15 +54,30 @@ def compact(records: DataFrame) -> DataFrame:
 
 def retain(records: DataFrame, retention: timedelta | None, as_of: datetime) -> DataFrame:
     """The records at most ``retention`` old, as a filter that the scan can use. None or zero sets no limit."""
-    return records.where(F.col("record_ts") >= F.lit(as_of - retention)) if retention else records
+    return stamped_between(records, as_of - retention) if retention else records
+
+
+def stamped_between(records: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """The records from ``since`` up to, but not at, ``until``. Those with a ``record_date`` are pruned by it too."""
+    last = until and until - timedelta(microseconds=1)
+    for bound, is_within in ((since, operator.ge), (last, operator.le)):
+        if bound:
+            records = records.where(is_within(F.col("record_ts"), F.lit(bound)))
+            if "record_date" in records.columns:
+                records = records.where(is_within(F.col("record_date"), F.lit(bound.astimezone(timezone.utc).date())))
+    return records
+
+
+def is_expired(time: str, as_of: datetime) -> Column:
+    """Whether ``time`` lies more than ``retention_ms`` before ``as_of``. Only a positive retention sets a limit."""
+    age_ms = -millis_between(F.lit(as_of), time)
+    return F.when(F.col("retention_ms") > 0, age_ms > F.col("retention_ms")).otherwise(False)
 
 
 def apply_policies(records: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """Each record once, after its topic's compaction and then its retention. Only a positive one sets a limit."""
-    governed = _with_settings(records, settings)
-    compacted = F.col("compaction")
-    age_ms = -millis_between(F.lit(as_of), "record_ts")
-    retained = F.when(F.col("retention_ms") > 0, age_ms <= F.col("retention_ms")).otherwise(True)
+    governed = with_settings(records, settings)
+    compacted, retained = F.col("compaction"), ~is_expired("record_ts", as_of)
     # Retention comes after compaction, as an expired record still hides the older ones of its key.
     latest = compact(governed.where(compacted)).where(retained).select(*RECORD_FIELDS)
     plain = governed.where(~compacted & retained).select(*RECORD_FIELDS).distinct()
@@ -70,7 +86,7 @@ def apply_policies(records: DataFrame, settings: DataFrame, as_of: datetime) ->
 
 def unkeyed_in_compacted(records: DataFrame, settings: DataFrame) -> DataFrame:
     """The records that compaction has to reject because they have no key."""
-    unkeyed = _with_settings(records.where(F.col("record_key").isNull()), settings)
+    unkeyed = with_settings(records.where(F.col("record_key").isNull()), settings)
     return unkeyed.where("compaction").select(*RECORD_FIELDS).distinct()
 
 
@@ -124,6 +140,7 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where(ahead).select(*records.columns)
 
 
-def _with_settings(records: DataFrame, settings: DataFrame) -> DataFrame:
+def with_settings(records: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add the ``retention_ms`` of each row's topic, and whether it has ``compaction``."""
     joined = records.join(settings.select("topic", "retention_ms", "compaction"), "topic", "left")
     return joined.withColumn("compaction", F.coalesce("compaction", F.lit(False)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.operators import feed, feed_health
 from wickwork.operators.messages import written_members
 from wickwork.schemas import TYPED_TRADE
+from wickwork.session import shuffle_tasks
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import read_frames, stream_frames
 from wickwork.sources.tables import read_output, read_table, table_path
@@ -97,8 +98,8 @@ def feed_subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_frames(spark, table_path(data_dir, "feed_frames"))
+    return read_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=shuffle_tasks(spark))
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_frames(spark, table_path(data_dir, "feed_frames"))
+    return stream_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=shuffle_tasks(spark))

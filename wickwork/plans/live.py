@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.times import MINUTE
-from wickwork.sources.replay import DailyReplay
+from wickwork.sources.replay import Replay
 from wickwork.sources.tables import read_table, stream_table
 from wickwork.streaming import alerts, candles, trades
 from wickwork.workspace import Workspace
@@ -78,5 +78,5 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "trades")
 
 
-def _replay(data_dir: str, work: Workspace) -> DailyReplay:
-    return DailyReplay(read_table(work.spark, data_dir, "trades"), work.path("replay"))
+def _replay(data_dir: str, work: Workspace) -> Replay:
+    return Replay(read_table(work.spark, data_dir, "trades"), work.path("replay"))

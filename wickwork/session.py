@@ -58,6 +58,11 @@ def build_session(name: str = "wickwork", master: str | None = None) -> SparkSes
     return configure(builder.getOrCreate())
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session spreads a stage's work over."""
+    return int(configure(spark).conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 

@@ -1,36 +1,114 @@
-"""A record handler that writes receipts, and the model for handlers of your own.
+"""Handing records to a caller's own code, and two handlers that write receipts, as models for your own.
 
 Spark copies a handler to each task, where it calls ``open``, then ``process`` for every record,
 then ``close``. Connections and files therefore belong in ``open``, not in the constructor.
 """
 
+import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timezone
+from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 
+from wickwork.schemas import RECORD_FIELDS, RECORD_ID, RECORDS
+from wickwork.session import shuffle_tasks
+
+DEAD_LETTERS = f"{RECORDS}, error_text string"
 RECEIPTS = "partition_id bigint, record_offset bigint, key_hex string, value_bytes bigint, record_ts timestamp"
+JSON_RECEIPTS = f"{RECEIPTS}, topic string, prev_offset bigint"
+
+
+class Handler(Protocol):
+    """A handler that keeps a connection or file open for the length of a task."""
+
+    def open(self, partition_id: int, batch_id: int) -> bool: ...
+
+    def process(self, record: Row) -> None: ...
+
+    def close(self, error: Exception | None) -> None: ...
+
+
+class OutputError(Exception):
+    """For a handler to say that its own output has failed, not the record. It stops a replay."""
+
+
+def replay(records: DataFrame, handler: Callable[[Row], None] | Handler, batch_id: int = 0) -> DataFrame:
+    """The ``DEAD_LETTERS`` of handing each record to ``handler``. It is called whenever the result is computed.
+
+    A partition's records come in the order of their offsets, copies once. So one task streams all of a partition,
+    from a sort that can spill, and the partitions run side by side. A record on which the handler raises becomes
+    a dead letter, and the replay goes on. It fails on an ``OutputError``, or if the handler can't open or close.
+    A task that Spark repeats hands over its records again.
+    """
+
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_record, last = Row(*RECORD_FIELDS), None
+        with _opened(handler, batch_id) as process:
+            for batch in batches:
+                columns, errors = batch.to_pydict(), {}
+                names = zip(*(columns[name] for name in RECORD_ID))
+                for index, (name, fields) in enumerate(zip(names, zip(*columns.values()))):
+                    if name != last and (error := _failure(process, as_record(*fields))):
+                        errors[index] = error
+                    last = name
+                if errors:
+                    yield batch.take(list(errors)).append_column("error_text", pa.array(errors.values(), pa.string()))
+
+    # A handler may take long over few bytes, so the number of tasks is fixed and Spark can't merge them by size.
+    tasks = shuffle_tasks(records.sparkSession)
+    dealt = records.select(*RECORD_FIELDS).repartitionByRange(tasks, "topic", "partition_id")
+    return dealt.sortWithinPartitions(*RECORD_ID).mapInArrow(hand_over, DEAD_LETTERS)
+
+
+@contextmanager
+def _opened(handler: Callable[[Row], None] | Handler, batch_id: int) -> Iterator[Callable[[Row], None]]:
+    """The handler's ``process`` between its ``open`` and ``close``. As in a stream, it may lack either."""
+    if hasattr(handler, "open") and handler.open(TaskContext.get().partitionId(), batch_id) is False:
+        raise OutputError("the handler declined to open, which would lose its records")
+    failure = None
+    try:
+        yield getattr(handler, "process", handler)
+    except BaseException as error:
+        failure = error
+        raise
+    finally:
+        if hasattr(handler, "close"):
+            handler.close(failure)
 
-RECEIPT_TYPES = pa.schema(
-    [
-        ("partition_id", pa.int64()),
-        ("record_offset", pa.int64()),
-        ("key_hex", pa.string()),
-        ("value_bytes", pa.int64()),
-        ("record_ts", pa.timestamp("us", "UTC")),
-    ]
-)
+
+def _failure(process: Callable[[Row], None], record: Row) -> str | None:
+    try:
+        process(record)
+    except (OutputError, MemoryError):
+        raise
+    except Exception as error:
+        return f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
+    return None
 
 
 class ReceiptWriter:
-    """Writes one Parquet row per call into the shared folder at ``uri``.
+    """Writes one row of ``RECEIPTS`` per call into the shared folder at ``uri``.
 
     A task's file stays hidden until the task succeeds, so readers never see half a file.
     """
 
+    types = pa.schema(
+        [
+            ("partition_id", pa.int64()),
+            ("record_offset", pa.int64()),
+            ("key_hex", pa.string()),
+            ("value_bytes", pa.int64()),
+            ("record_ts", pa.timestamp("us", "UTC")),
+        ]
+    )
+
     def __init__(self, uri: str, flush_every: int = 50_000):
         self.uri = uri
         self.flush_every = flush_every
@@ -43,32 +121,65 @@ class ReceiptWriter:
         return True
 
     def process(self, record: Row) -> None:
-        key, value = record.record_key, record.record_value
-        self._pending.append(
-            {
-                "partition_id": record.partition_id,
-                "record_offset": record.record_offset,
-                "key_hex": None if key is None else key.hex().upper(),
-                "value_bytes": None if value is None else len(value),
-                "record_ts": record.record_ts.astimezone(timezone.utc),
-            }
-        )
+        self._pending.append(self.receipt(record))
         if len(self._pending) >= self.flush_every:
             self._flush()
 
     def close(self, error: Exception | None) -> None:
-        if error is None:
-            self._flush()
-        if self._writer is not None:
-            self._writer.close()
+        try:
             if error is None:
-                self._system.move(f"{self._folder}/_{self._name}", f"{self._folder}/{self._name}")
+                self._flush()
+        finally:
+            if self._writer is not None:
+                self._writer.close()
+        if self._writer is not None and error is None:
+            self._system.move(f"{self._folder}/_{self._name}", f"{self._folder}/{self._name}")
+
+    def receipt(self, record: Row) -> dict:
+        key, value = record.record_key, record.record_value
+        return {
+            "partition_id": record.partition_id,
+            "record_offset": record.record_offset,
+            "key_hex": None if key is None else key.hex().upper(),
+            "value_bytes": None if value is None else len(value),
+            "record_ts": record.record_ts.astimezone(timezone.utc),
+        }
 
     def _flush(self) -> None:
         if not self._pending:
             return
-        if self._writer is None:
-            self._system.create_dir(self._folder)
-            self._writer = pq.ParquetWriter(f"{self._folder}/_{self._name}", RECEIPT_TYPES, filesystem=self._system)
-        self._writer.write_table(pa.Table.from_pylist(self._pending, RECEIPT_TYPES))
+        try:
+            if self._writer is None:
+                self._system.create_dir(self._folder)
+                self._writer = pq.ParquetWriter(f"{self._folder}/_{self._name}", self.types, filesystem=self._system)
+            self._writer.write_table(pa.Table.from_pylist(self._pending, self.types))
+        except OSError as error:
+            raise OutputError(f"receipts can't be written to {self.uri}") from error
         self._pending = []
+
+
+class JsonReceiptWriter(ReceiptWriter):
+    """Fails on any value that isn't JSON in UTF-8. Its ``JSON_RECEIPTS`` are chained by ``prev_offset``.
+
+    That is the last offset of the same partition that it handled, so the receipts show the order of a replay.
+    """
+
+    types = pa.schema([*ReceiptWriter.types, ("topic", pa.string()), ("prev_offset", pa.int64())])
+
+    def open(self, partition_id: int, batch_id: int) -> bool:
+        # Python would accept NaN and Infinity, and refuse very long integers. JSON does the opposite.
+        self._json = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=self._refuse)
+        self._last_offsets = {}
+        return super().open(partition_id, batch_id)
+
+    def receipt(self, record: Row) -> dict:
+        if record.record_value is None:
+            raise ValueError("the record has no value")
+        self._json.decode(record.record_value.decode())
+        partition = record.topic, record.partition_id
+        previous, self._last_offsets[partition] = self._last_offsets.get(partition), record.record_offset
+        return super().receipt(record) | {"topic": record.topic, "prev_offset": previous}
+
+    @staticmethod
+    def _refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")

@@ -14,7 +14,7 @@ class MergingLog:
     """Each batch appends only its own changes, and merges them with earlier ones like the carry of a binary counter.
 
     After n batches the log is at most log2(n) + 1 folders, and a row has been rewritten no more often than that.
-    Merged folders are dropped once no repeated batch can need them, if this run wrote them.
+    Merged folders are retired once no repeated batch can need them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
@@ -31,7 +31,7 @@ class MergingLog:
         self._own.claim(batch_folder(self._path, batch_id))
         stored = append_batch(merge(rows), self._path, batch_id, self._partition_by)
         for merged in _merged_by(batch_id - 1):
-            self._own.release(batch_folder(self._path, merged))
+            self._own.retire(batch_folder(self._path, merged))
         return stored
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:

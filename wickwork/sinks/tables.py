@@ -13,6 +13,9 @@ from wickwork.sources.tables import read_output
 
 FOLDER_VALUE = re.compile(r"[A-Za-z0-9_.+-]+")
 
+# The column that tells a following stream which batch of the stream before it a row comes from.
+LOAD = "load"
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return it as stored."""
@@ -42,17 +45,13 @@ def append_batch(rows: DataFrame, path: str, batch_id: int | str, partition_by:
     return write_once(rows, batch_folder(path, batch_id), partition_by)
 
 
-def hand_over_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def hand_over_batch(rows: DataFrame, path: str, batch_id: int, own: files.OwnFolders) -> None:
     """Add a micro-batch exactly once to a table that another stream follows, all its files in one rename."""
-    spark, hidden = rows.sparkSession, f"{path}/_writing-{batch_id}"
+    spark, hidden = rows.sparkSession, f"{path}/_writing/{batch_id}"
     if not files.exists(spark, batch_folder(path, batch_id)):
-        write_once(rows, hidden)
-        files.move(spark, hidden, batch_folder(path, batch_id))
-
-
-def append_lines(lines: DataFrame, path: str, batch_id: int) -> None:
-    """Add a micro-batch of one string column to a folder of text files exactly once."""
-    write_once(lines.toDF("value"), batch_folder(path, batch_id), file_format="text")
+        own.claim(hidden)
+        write_once(rows.withColumn(LOAD, F.lit(batch_id).cast("bigint")), hidden)
+        own.move(hidden, batch_folder(path, batch_id))
 
 
 def previous_batch(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame:
@@ -84,7 +83,7 @@ def upsert_batch(
     if files.is_complete(spark, staged):
         replace_partitions(read_output(spark, staged, changes.schema), path, [partition])
     files.mark_complete(spark, receipt)
-    own.release(staged)
+    own.retire(staged)
 
 
 def _stage(changes: DataFrame, path: str, staged: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wickwork.operators.topic_log import number_records, partition_for
@@ -14,23 +14,24 @@ DELIVERIES = "topic string, partition_id bigint, delivered bigint, next_offset b
 
 SENDER_TIME = 0
 
+# The sources that Spark writes through its older interface, which reports no observed metrics.
+OLD_INTERFACE = "spark.sql.sources.useV1SourceList"
+
 
 def publish(messages: DataFrame, topic: Topic, order: Sequence[str], batch_id: int, earlier: DataFrame) -> DataFrame:
     """Send one batch of messages and return its ``DELIVERIES``, one row per partition.
 
     ``messages`` has ``record_key``, ``record_value``, ``record_ts`` and the ``order`` columns, which
-    travel along as columns of an archive or as headers on a broker. It is read several times.
-    ``earlier`` is the previous batch's result. An archive gets each batch exactly once, a
-    broker at least once.
+    travel along as columns of an archive or as headers on a broker. ``earlier`` is the previous batch's result.
+    An archive gets each batch exactly once, and reads it several times to number it. A broker gets it at least
+    once, and its counts come from the one pass that sends it.
     """
     placed = messages.withColumn("partition_id", partition_for(F.lit(topic.partitions), order))
     if isinstance(topic, BrokerTopic):
-        writer = to_connector(placed, order).write.format(topic.connector).mode("append")
-        writer.save(topic=topic.name, **topic.connection())
-        sent = placed.withColumn("record_offset", F.lit(None).cast("bigint"))
+        counts = _send_to_broker(placed, topic, order).withColumn("next_offset", F.lit(None).cast("bigint"))
     else:
-        sent = _append_to_archive(placed, topic, order, batch_id, earlier)
-    counts = sent.select("partition_id", F.lit(1).alias("delivered"), (F.col("record_offset") + 1).alias("next_offset"))
+        stored, end = _append_to_archive(placed, topic, order, batch_id, earlier), F.col("record_offset") + 1
+        counts = stored.select("partition_id", F.lit(1).alias("delivered"), end.alias("next_offset"))
     idle = earlier.select("partition_id", F.lit(0).alias("delivered"), "next_offset")
     return (
         counts.unionByName(idle)
@@ -62,6 +63,18 @@ def _header(name: str) -> Column:
     return F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
 
 
+def _send_to_broker(placed: DataFrame, topic: BrokerTopic, order: Sequence[str]) -> DataFrame:
+    """Send the messages, and return how many the sending tasks saw ``delivered`` to each ``partition_id``."""
+    spark, sent = placed.sparkSession, Observation()
+    others = [name for name in spark.conf.get(OLD_INTERFACE).split(",") if name.strip() != topic.connector]
+    spark.conf.set(OLD_INTERFACE, ",".join(others))
+    counts = F.array(*(F.count_if(F.col("partition") == number) for number in range(topic.partitions)))
+    observed = to_connector(placed, order).observe(sent, counts.alias("counts"))
+    observed.write.save(None, topic.connector, "append", topic=topic.name, **topic.connection())
+    listed = spark.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(sent.get["counts"])))).where(F.col("col") > 0)
+    return listed.select(F.col("pos").cast("bigint").alias("partition_id"), F.col("col").alias("delivered"))
+
+
 def _append_to_archive(
     placed: DataFrame, topic: ArchiveTopic, order: Sequence[str], batch_id: int, earlier: DataFrame
 ) -> DataFrame:

@@ -1,23 +1,41 @@
-"""Captured feed frames. Holding the feed's socket, and its credentials, is the capturing tool's job."""
+"""Feed frames, captured in files or on a topic. Holding the feed's socket is the capturing tool's job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.schemas import FRAMES
+from wickwork.schemas import AS_SOURCE, FRAMES, SOURCE_ORDER
 from wickwork.sources.tables import read_files, stream_files
 
 CAPTURE_FORMATS = ("parquet", "json", "text")
 
 
-def read_frames(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Frames from Parquet or JSON Lines files with the ``FRAMES`` columns, or one per line of text."""
-    return _complete(read_files(spark, path, _schema(file_format), file_format))
+def read_frames(spark: SparkSession, path: str, file_format: str = "parquet", parse_tasks: int = 0) -> DataFrame:
+    """Frames from Parquet or JSON Lines files with the ``FRAMES`` columns, or one per line of text.
+
+    Parsing a frame costs far more than moving it, and a row group or a compressed text can't be split.
+    ``parse_tasks`` deals the frames to that many tasks first; with 0 they stay as the files are split.
+    """
+    return _dealt(_complete(read_files(spark, path, _schema(file_format), file_format)), parse_tasks)
 
 
 def stream_frames(
-    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    parse_tasks: int = 0,
 ) -> DataFrame:
-    return _complete(stream_files(spark, path, _schema(file_format), file_format, files_per_batch))
+    return _dealt(_complete(stream_files(spark, path, _schema(file_format), file_format, files_per_batch)), parse_tasks)
+
+
+def frames_of_records(records: DataFrame) -> DataFrame:
+    """The frames that are the values of a topic's records, placed by ``SOURCE_ORDER``. Invalid UTF-8 becomes null."""
+    frame = F.try_validate_utf8(F.col("record_value").cast("string")).alias("frame")
+    return records.withColumnsRenamed(AS_SOURCE).select(*SOURCE_ORDER, F.col("record_ts").alias("received_at"), frame)
+
+
+def _dealt(frames: DataFrame, tasks: int) -> DataFrame:
+    return frames.repartition(tasks) if tasks else frames
 
 
 def _schema(file_format: str) -> str:

@@ -1,62 +1,63 @@
-"""Stored trades, replayed in the daily deliveries in which they arrived."""
+"""Stored rows, replayed in the deliveries in which they arrived."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import files
-from wickwork.functions.times import utc_date
-from wickwork.schemas import TRADES
+from wickwork.functions.times import DAY, EPOCH, floor_div, micros, utc_date
 from wickwork.session import materialize
-from wickwork.sources.tables import read_files, stream_files
+from wickwork.sources.tables import no_rows, read_files, stream_files
 
-FOLDER_PREFIX = "arrival_date="
+PERIOD = "period"
 
 
-def daily_loads(trades: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC date of arrival, oldest first, with its trades. The table is read once, and laid out by that date."""
-    dated = materialize(trades.withColumn("arrival_date", utc_date("arrived_at")), "loads", ["arrival_date"])
+def daily_loads(rows: DataFrame, time: str = "arrived_at") -> Iterator[tuple[date, DataFrame]]:
+    """Each UTC date of ``time``, oldest first, with its rows. The table is read once, and laid out by that date."""
+    dated = materialize(rows.withColumn("arrival_date", utc_date(time)), "loads", ["arrival_date"])
     for (day,) in sorted(dated.select("arrival_date").distinct().collect()):
         yield day, dated.where(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
 
 
 @dataclass(frozen=True)
-class DailyReplay:
-    """Hands the days of ``trades`` to a stream one by one, oldest first, keeping its progress in ``folder``."""
+class Replay:
+    """Hands ``rows`` to a stream, one epoch-aligned ``span`` of ``time`` after another, and keeps track in ``folder``."""
 
-    trades: DataFrame
+    rows: DataFrame
     folder: str
+    time: str = "arrived_at"
+    span: timedelta = DAY
+
+    @property
+    def arrived(self) -> str:
+        """The folder with what has been delivered so far."""
+        files.make_folder(self.rows.sparkSession, f"{self.folder}/arrived")
+        return f"{self.folder}/arrived"
 
     def stream(self) -> DataFrame:
-        """The trades of the days delivered so far."""
-        files.make_folder(self.trades.sparkSession, self._arrived)
-        return stream_files(self.trades.sparkSession, self._arrived, TRADES)
+        return stream_files(self.rows.sparkSession, self.arrived, self.rows.schema)
 
-    def deliveries(self) -> Iterator[tuple[date, DataFrame]]:
-        """Deliver the next day each time the loop comes around, and yield its date and trades.
+    def deliveries(self) -> Iterator[tuple[int, datetime, DataFrame]]:
+        """Make the next delivery each time the loop comes around, and yield its number, its start and its rows.
 
-        A replay that was stopped begins with its last delivered day, which may be unfinished.
+        A replay that was stopped begins with its last delivery, which may be unfinished. It gets one more file, an
+        empty one, since a restarted stream closes no window until something new arrives.
         """
-        spark = self.trades.sparkSession
-        if not files.is_complete(spark, self._waiting):
-            dated = self.trades.withColumn("arrival_date", utc_date("arrived_at"))
-            dated.write.mode("overwrite").partitionBy("arrival_date").parquet(self._waiting)
-            files.mark_complete(spark, self._waiting)
-        files.make_folder(spark, self._arrived)
-        unfinished = files.names(spark, self._arrived)[-1:]
-        for name in unfinished + files.names(spark, self._waiting):
-            if name not in unfinished:
-                files.move(spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
-            day = date.fromisoformat(name.removeprefix(FOLDER_PREFIX))
-            yield day, read_files(spark, f"{self._arrived}/{name}", TRADES)
-
-    @property
-    def _waiting(self) -> str:
-        return f"{self.folder}/waiting"
-
-    @property
-    def _arrived(self) -> str:
-        return f"{self.folder}/arrived"
+        spark, waiting, arrived = self.rows.sparkSession, f"{self.folder}/waiting", self.arrived
+        if not files.is_complete(spark, waiting):
+            dated = self.rows.withColumn(PERIOD, floor_div(F.unix_micros(self.time), micros(self.span)))
+            dated.write.mode("overwrite").partitionBy(PERIOD).parquet(waiting)
+            files.mark_complete(spark, waiting)
+        done, due = (sorted(files.names(spark, folder), key=self._start) for folder in (arrived, waiting))
+        for number, name in enumerate(done[-1:] + due, len(done[:-1])):
+            if name in due:
+                files.move(spark, f"{waiting}/{name}", f"{arrived}/{name}")
+            else:
+                no_rows(spark, self.rows.schema).write.mode("append").parquet(f"{arrived}/{name}")
+            yield number, self._start(name), read_files(spark, f"{arrived}/{name}", self.rows.schema)
+
+    def _start(self, name: str) -> datetime:
+        return EPOCH + int(name.removeprefix(f"{PERIOD}=")) * self.span

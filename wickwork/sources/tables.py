@@ -1,6 +1,6 @@
 """Files with a declared schema, read at once or as a stream."""
 
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch=files_per_batch)
 
 
-def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_files(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
     """All files at or below ``path``."""
     return configure(spark).read.load(path, file_format, schema, recursiveFileLookup=True)
 
@@ -44,7 +44,7 @@ def stream_files(
     if files.is_file(spark, path):
         # A stream takes a folder or a pattern, so a single file is named by a pattern of one choice.
         folder, slash, name = path.rpartition("/")
-        path = folder + slash + "{" + re.sub(r"([\\{},*?\[\]])", r"\\\1", name) + "}"
+        path = folder + slash + "{" + files.literal_pattern(name) + "}"
     return reader.load(path, file_format, schema)
 
 
@@ -55,6 +55,15 @@ def read_output(spark: SparkSession, path: str, schema: str | StructType, file_f
     return spark.read.load(path, file_format, schema).select(*_struct(schema).names)
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: str | StructType, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows in exactly these folders, which may be none."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.load(list(folders), file_format, schema, **options).select(*_struct(schema).names)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so unions and joins with it cost nothing."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))

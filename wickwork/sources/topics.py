@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from wickwork import files
 from wickwork.functions.times import EPOCH, micros
+from wickwork.manifest import latest_snapshot
+from wickwork.operators.topic_log import stamped_between
 from wickwork.schemas import RECORD_FIELDS, RECORDS
 from wickwork.session import configure
+from wickwork.sources.dated import read_dated
 from wickwork.sources.tables import read_files, stream_files
 
 BROKER_SCHEME = "kafka://"
@@ -65,8 +68,10 @@ class BrokerTopic:
             position = {"startingOffsets": start}
         return {"subscribe": self.name, **position, **self.connection()}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_connector(configure(spark).read.load(format=self.connector, **self.read_options()))
+    def read(self, spark: SparkSession, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The records stamped from ``since`` up to ``until``. The broker is asked for none before the first of them."""
+        fetched = configure(spark).read.load(format=self.connector, **self.read_options(since or "earliest"))
+        return stamped_between(from_connector(fetched), since, until)
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         options = {"maxOffsetsPerTrigger": str(self.records_per_batch), **self.read_options(start)}
@@ -97,10 +102,18 @@ class ArchiveTopic:
     def identity(self, spark: SparkSession) -> tuple:
         return files.absolute(spark, self.path).removesuffix(f"/topic={self.name}"), self.name
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._select(read_files(spark, self.path, RECORDS))
+    def read(self, spark: SparkSession, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The records stamped from ``since`` up to ``until``. A dated archive opens no other topic's or date's files."""
+        records = read_dated(configure(spark), self.path)
+        if records is None:
+            records = self._select(read_files(spark, self.path, RECORDS))
+        elif self.name is not None:
+            records = records.where(F.col("topic") == self.name)
+        return stamped_between(records, since, until).select(*RECORD_FIELDS)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        if latest_snapshot(spark, self.path).folder:
+            raise ValueError(f"{self.path} is kept clean by rewriting its files, which a stream can't follow")
         return self._select(stream_files(spark, self.path, RECORDS, files_per_batch=self.files_per_batch))
 
     def _select(self, records: DataFrame) -> DataFrame:

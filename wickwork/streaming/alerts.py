@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.files import OwnFolders
 from wickwork.functions.times import shifted
 from wickwork.operators.candles import DELAY, SYMBOL, TRADE_ORDER
 from wickwork.operators.ordered import RowOrder, earlier_value
@@ -50,7 +49,8 @@ def start_jump_alerts(
     symbol's trades through one task. Instead, each batch stores its watermark, the trades
     that are still ``pending``, and the last judged trade of the symbols that it changed.
     """
-    snapshots, marks, own = work.path("pending"), work.path("watermarks"), OwnFolders(work.spark)
+    snapshots, marks, own = work.path("pending"), work.path("watermarks"), work.own
+    alerts, late = work.table("alerts"), work.table("late")
     last_trades = MergingLog(work.spark, work.path("last_trades"), TRADES)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
@@ -62,22 +62,22 @@ def start_jump_alerts(
         is_ready = F.col("ts") < append_batch(reached, marks, batch_id).scalar()
         if batch_id > 0:
             is_late = F.coalesce(F.col("ts") < before.scalar(), F.lit(False))
-            append_batch(batch.where(is_late), work.path("late"), batch_id)
+            late.append(batch.where(is_late), batch_id)
             batch = batch.where(~is_late)
         pool = previous_batch(spark, snapshots, batch_id, TRADES).unionByName(batch)
         ready = pool.where(is_ready)
 
         judged = _latest(last_trades.before(batch_id).join(ready, "currency", "left_semi"))
         path = ready.withColumn("is_judged", F.lit(False)).unionByName(judged.withColumn("is_judged", F.lit(True)))
-        append_batch(_jumps(path, calm), work.path("alerts"), batch_id)
+        alerts.append(_jumps(path, calm), batch_id)
         last_trades.append(ready, batch_id, _latest)
         append_batch(pool.where(~is_ready), snapshots, batch_id)
         # Only this batch can still be repeated, and it needs just the snapshot before its own.
-        own.release(batch_folder(marks, batch_id - 2))
-        own.release(batch_folder(snapshots, batch_id - 2))
+        own.retire(batch_folder(marks, batch_id - 2))
+        own.retire(batch_folder(snapshots, batch_id - 2))
 
     usable = admit(trades, live_rules(positive_price=True)).select(*TRADE)
-    return work.each_batch(usable, "alerts", judge).reading(lambda: work.read("alerts", JUMPS))
+    return work.each_batch(usable, "alerts", judge).reading(lambda: alerts.read(JUMPS))
 
 
 def _latest(trades: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ window's end the candle is final, and later trades for it are dropped.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wickwork.functions.times import EPOCH, MINUTE, floor_time, format_iso_seconds, interval, shifted
-from wickwork.functions.validity import first_failed, has_plausible_time, has_price
+from wickwork.functions.times import EPOCH, MINUTE, SECOND, floor_time, format_iso_seconds, interval, shifted
+from wickwork.functions.validity import CLOCK_TOLERANCE, first_failed, has_plausible_time, has_price
 from wickwork.operators import feed
 from wickwork.operators.candles import (
     BOUNDS,
@@ -26,18 +28,23 @@ from wickwork.operators.candles import (
     with_bounds,
 )
 from wickwork.operators.messages import decode_trades
-from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER
+from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER, RECORDS
 from wickwork.session import cached
-from wickwork.sinks.console import print_batch
-from wickwork.sinks.tables import append_batch, hand_over_batch, upsert_batch
-from wickwork.sources.replay import DailyReplay
-from wickwork.sources.topics import Topic
-from wickwork.streaming.ingest import start_ingest
+from wickwork.sinks.tables import append_batch, previous_batch, upsert_batch
+from wickwork.sources.replay import Replay
+from wickwork.sources.topics import ArchiveTopic, Topic
+from wickwork.streaming.ingest import Frames, feed_order, start_ingest
+from wickwork.streaming.progress import PROGRESS, CandleAccount
 from wickwork.streaming.trades import admit, live_rules, start_quarantine
 from wickwork.workspace import Running, Workspace
 
 BURST_GAP = timedelta(seconds=30)
 LATE_DROPS = "delivered_on date, trades bigint, dropped bigint, watermark_ts timestamp"
+DELIVERY_PROGRESS = (
+    "delivery_start timestamp, watermark_ts timestamp, unusable bigint, late_dropped bigint, accepted bigint, "
+    "candles_emitted bigint, open_windows bigint, last_batch bigint"
+)
+REPLAY_PAUSE = timedelta(milliseconds=50)
 SERVED = (
     "currency string, window_start timestamp, window_end timestamp, open double, close double, "
     "max double, min double, trades bigint, close_time timestamp"
@@ -64,20 +71,23 @@ def start_topic_candles(
     by_symbol: bool = False,
     price_type: str = "float",
     max_lead: timedelta | None = None,
+    not_before: datetime = EPOCH,
+    preview: bool = True,
 ) -> Running:
     """Turn a topic of trade messages into final candles, stored in ``candles`` and previewed on the console.
 
-    Each message is decoded once, into ``decoded`` or ``rejects``. One dated in the future closes every
-    window before it; ``max_lead`` rejects those whose time is that far ahead of their record's.
+    Each message is decoded once, into ``decoded`` or ``rejects``. Trades for a closed window go to ``late``, and
+    ``progress`` gets a row per batch. A message dated in the future closes every window before it;
+    ``max_lead`` rejects those whose time is that far ahead of their record's.
     ``price_type`` ``double`` keeps the cents of prices above 100,000, which ``float`` loses.
     """
     by = SYMBOL if by_symbol else ()
-    rules = {"no_price": F.col("price").isNotNull(), "no_ts": F.col("ts") >= F.lit(EPOCH)}
+    rules = {"no_price": F.col("price").isNotNull(), "no_ts": F.col("ts") >= F.lit(not_before)}
     if by_symbol:
         rules["no_symbol"] = F.col("currency").isNotNull()
     if max_lead is not None:
         rules["future_ts"] = F.col("ts") <= shifted("record_ts", max_lead)
-    decoded = decode_trades(source.stream(work.spark), ("price", "ts", *by))
+    decoded, rejects = decode_trades(source.stream(work.spark), ("price", "ts", *by)), work.table("rejects")
 
     def usable(messages: DataFrame) -> DataFrame:
         return admit(messages, rules).select(*RECORD_ORDER, *by, "ts", F.col("price").cast(price_type))
@@ -85,21 +95,18 @@ def start_topic_candles(
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             unusable = batch.select(*RECORD_FIELDS, "status", first_failed(rules).alias("reason"))
-            append_batch(unusable.dropna(subset="reason"), work.path("rejects"), batch_id)
-            hand_over_batch(usable(batch), work.path("decoded"), batch_id)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        print_batch(append_batch(batch, work.path("candles"), batch_id), batch_id)
+            rejects.append(unusable.dropna(subset="reason"), batch_id)
+            work.hand_over(usable(batch), "decoded", batch_id)
 
     def start_candles(trades: DataFrame) -> Running:
         candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES)
-        return work.each_batch(candles, "candles", emit).reading(lambda: work.read("candles", candles.schema))
+        return CandleAccount(work, "decoded", size, delay, preview).start(trades, candles)
 
     return work.follow(work.each_batch(decoded, "decode", split), "decoded", usable(decoded).schema, start_candles)
 
 
 def start_feed_to_candles(
-    frames: DataFrame,
+    frames: Frames,
     destination: Topic,
     work: Workspace,
     size: timedelta = WINDOW,
@@ -109,22 +116,22 @@ def start_feed_to_candles(
     """The whole application: frames become messages in ``destination`` and final candles in ``candles``.
 
     Frames are parsed once. The candles follow the table ``decoded`` rather than the topic, whose
-    partitions would lose the feed order across symbols that decides open and close.
+    partitions would lose the feed order across symbols that decides open and close. Trades for a closed
+    window go to ``late``, and ``progress`` gets a row per batch.
     """
-
-    def usable(trades: DataFrame) -> DataFrame:
-        priced = trades.where(F.col("price").isNotNull() & (F.col("ts") >= F.lit(EPOCH)))
-        return priced.select(*feed.FEED_ORDER, "ts", F.col("price").cast(price_type))
+    order = feed_order(frames)
+    place = ", ".join(f"{name} bigint" for name in order[:-1])
+    schema = StructType.fromDDL(f"{place}, pos int, ts timestamp, price {price_type}")
 
     def hand_over(trades: DataFrame, batch_id: int) -> None:
-        hand_over_batch(usable(trades), work.path("decoded"), batch_id)
+        priced = trades.where(F.col("price").isNotNull() & (F.col("ts") >= F.lit(EPOCH)))
+        work.hand_over(priced.select(*order, "ts", F.col("price").cast(price_type)), "decoded", batch_id)
 
     def start_candles(trades: DataFrame) -> Running:
-        candles = final_candles(trades, size, delay, tiebreak=feed.FEED_ORDER)
-        return work.append(candles.select(*BOUNDS, *PRICES), "candles")
+        candles = final_candles(trades, size, delay, tiebreak=order).select(*BOUNDS, *PRICES)
+        return CandleAccount(work, "decoded", size, delay).start(trades, candles)
 
-    ingest = start_ingest(frames, destination, work, also=hand_over)
-    return work.follow(ingest, "decoded", usable(feed.normalize(frames)).schema, start_candles)
+    return work.follow(start_ingest(frames, destination, work, also=hand_over), "decoded", schema, start_candles)
 
 
 def start_symbol_candles(
@@ -155,15 +162,16 @@ def start_cascade(
         *merge_aggregates(base), F.count("*").cast("int").alias("base_candles")
     )
     merged = with_bounds(merged).select(*columns, "base_candles")
+    fine_table, coarse_table = work.table("fine"), work.table("coarse")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_fine = F.col("base_candles").isNull()
         with cached(batch):
-            append_batch(batch.where(is_fine).select(*columns), work.path("fine"), batch_id)
-            append_batch(batch.where(~is_fine), work.path("coarse"), batch_id)
+            fine_table.append(batch.where(is_fine).select(*columns), batch_id)
+            coarse_table.append(batch.where(~is_fine), batch_id)
 
     levels = merged.unionByName(base.select(*columns), allowMissingColumns=True)
-    return work.each_batch(levels, "cascade", store).reading(lambda: work.read("coarse", merged.schema))
+    return work.each_batch(levels, "cascade", store).reading(lambda: coarse_table.read(merged.schema))
 
 
 def start_serving_candles(
@@ -208,8 +216,42 @@ def sessions(trades: DataFrame, gap: timedelta, delay: timedelta) -> DataFrame:
     return watermarked.groupBy(*SYMBOL, F.session_window("ts", interval(gap))).agg(*trade_aggregates(trades))
 
 
+def replay_topic_candles(
+    replay: Replay, topic: str, work: Workspace, size: timedelta = WINDOW, delay: timedelta = DELAY
+) -> DataFrame:
+    """Feed a running ``start_topic_candles`` one delivery after another, and return what became of each.
+
+    ``delivery_progress`` gets a row as soon as the stream has caught up with a delivery, from the batches since
+    the row before. Only times that could be true may move the watermark.
+    """
+    live, report = replace(work, every=REPLAY_PAUSE), work.table("delivery_progress")
+    source, plausible = ArchiveTopic(replay.arrived, topic), {"max_lead": CLOCK_TOLERANCE, "not_before": EPOCH + SECOND}
+    running = start_topic_candles(source, live, size, delay, preview=False, **plausible)
+    try:
+        for number, start, _ in replay.deliveries():
+            running.catch_up()
+            earlier = previous_batch(work.spark, report.path, number, DELIVERY_PROGRESS).first()
+            report.append(_delivery_progress(work, start, earlier.last_batch if earlier else -1), number)
+    finally:
+        running.stop()
+    return report.read(DELIVERY_PROGRESS).drop("last_batch")
+
+
+def _delivery_progress(work: Workspace, start: datetime, last_batch_before: int) -> DataFrame:
+    batches = work.read("progress", PROGRESS).where(F.col("batch") > last_batch_before)
+    unusable = work.read("rejects", RECORDS).where(F.col("record_ts") >= F.lit(start)).select("record_offset")
+    return batches.unionByName(unusable, allowMissingColumns=True).agg(
+        F.lit(start).alias("delivery_start"),
+        F.max("watermark_ts").alias("watermark_ts"),
+        F.count("record_offset").alias("unusable"),
+        *(F.sum(name).alias(name) for name in ("late_dropped", "accepted", "candles_emitted")),
+        F.max_by(F.size("open_window_ends"), "batch").cast("bigint").alias("open_windows"),
+        F.max("batch").alias("last_batch"),
+    )
+
+
 def replay_daily_candles(
-    replay: DailyReplay, work: Workspace, size: timedelta = WINDOW, delay: timedelta = DELAY
+    replay: Replay, work: Workspace, size: timedelta = WINDOW, delay: timedelta = DELAY
 ) -> DataFrame:
     """Run the mixed-symbol candle stream once per delivery, and return the candles with the day they came out.
 
@@ -218,7 +260,8 @@ def replay_daily_candles(
     rules = {"no_price": has_price(), "implausible_ts": has_plausible_time()}
     trades = replay.stream()
     candles = final_candles(admit(trades, rules), size, delay).select(*BOUNDS, *PRICES, "trades")
-    for day, delivery in replay.deliveries():
+    for _, start, delivery in replay.deliveries():
+        day = start.date()
         running = work.append(candles.withColumn("emitted_on", F.lit(day)), "candles")
         running = running.along_with(start_quarantine(trades, rules, work))
         try:

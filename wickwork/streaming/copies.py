@@ -1,6 +1,6 @@
 """Removing repeated rows from streams without a hot task or state that grows by the row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import utc_date
 from wickwork.operators.topic_log import offset_bit, offset_word
 from wickwork.sinks.logs import MergingLog
+from wickwork.sources.topics import Topic
+from wickwork.workspace import Workspace
 
 LEDGER = "topic string, partition_id bigint, word bigint, bits bigint, record_date date"
 
@@ -28,6 +30,12 @@ def thin_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
+def copy_filter(source: Topic, work: Workspace) -> Callable[[DataFrame, int], DataFrame]:
+    """A function from a batch of ``source`` and its id to its records that are no copies."""
+    ledger = open_ledger(work.spark, work.path("ledger"))
+    return lambda records, batch_id: first_deliveries(records, ledger, batch_id) if source.repeats_records else records
+
+
 def open_ledger(spark: SparkSession, path: str) -> MergingLog:
     return MergingLog(spark, path, LEDGER, ["record_date"])
 

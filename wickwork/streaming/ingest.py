@@ -1,4 +1,8 @@
-"""Streams from feed frames to trade messages. Bad input goes to the ``rejects`` table and stops nothing."""
+"""Streams from feed frames to trade messages. Bad input goes to the ``rejects`` table and stops nothing.
+
+The frames are either a stream from ``stream_frames``, ordered by ``frame_id``, or a topic. That is read from its
+oldest record on, each record once, and ordered by ``source_partition`` and ``source_offset``.
+"""
 
 from collections.abc import Callable, Iterable
 
@@ -8,14 +12,21 @@ from pyspark.sql import functions as F
 from wickwork.operators import feed
 from wickwork.operators.messages import encode_trades, trade_json
 from wickwork.session import cached
-from wickwork.sinks.tables import append_batch, append_lines
+from wickwork.sources.frames import frames_of_records
 from wickwork.sources.topics import Topic
+from wickwork.streaming.copies import copy_filter
 from wickwork.streaming.publisher import Publisher
 from wickwork.workspace import Running, Workspace
 
+Frames = DataFrame | Topic
+
+
+def feed_order(frames: Frames) -> tuple[str, ...]:
+    return feed.order_of(frames) if isinstance(frames, DataFrame) else feed.TOPIC_ORDER
+
 
 def start_ingest(
-    frames: DataFrame,
+    frames: Frames,
     destination: Topic,
     work: Workspace,
     watchlist: DataFrame | Iterable[str] | None = None,
@@ -26,33 +37,57 @@ def start_ingest(
 
     ``also`` gets each batch's trades and its id, for a second use that needn't parse the frames again.
     """
-    publisher = Publisher(destination, feed.FEED_ORDER, work)
+    if not isinstance(frames, DataFrame) and frames.identity(work.spark) == destination.identity(work.spark):
+        raise ValueError("trades can't be published to the topic that their frames come from")
+    publisher = Publisher(destination, feed_order(frames), work)
     publisher.require_own_topic("ingest")
     if watchlist is not None and not isinstance(watchlist, DataFrame):
         watchlist = list(watchlist)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as classified:
-            append_batch(feed.rejected(classified, salvage), work.path("rejects"), batch_id)
-            trades = feed.accepted(classified, salvage)
-            if watchlist is not None:
-                trades = feed.watched(trades, watchlist)
-            publisher.send(encode_trades(trades), batch_id)
-            if also:
-                also(trades, batch_id)
+    def publish(trades: DataFrame, batch_id: int) -> None:
+        if watchlist is not None:
+            trades = feed.watched(trades, watchlist)
+        publisher.send(encode_trades(trades), batch_id)
+        if also:
+            also(trades, batch_id)
 
-    stamped = frames.select("frame_id", F.col("received_at").alias("record_ts"), "frame")
-    return work.each_batch(feed.classify(stamped), "ingest", ingest).reading(publisher.deliveries)
+    return _each_batch_of_trades(frames, work, "ingest", publish, salvage=salvage).reading(publisher.deliveries)
 
 
-def start_json_lines(frames: DataFrame, work: Workspace, strict: bool = True, prefix: str = "") -> Running:
+def start_json_lines(frames: Frames, work: Workspace, strict: bool = True, prefix: str = "") -> Running:
     """Write each trade as one line of JSON, behind ``prefix``, to the text files in ``lines``."""
+    lines = work.table("lines", "text")
+
+    def write(trades: DataFrame, batch_id: int) -> None:
+        lines.append(trades.select(F.concat(F.lit(prefix), trade_json()).alias("value")), batch_id)
+
+    return _each_batch_of_trades(frames, work, "lines", write, strict).reading(lambda: lines.read("value string"))
+
+
+def _each_batch_of_trades(
+    frames: Frames,
+    work: Workspace,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    strict: bool = False,
+    salvage: bool = False,
+) -> Running:
+    """Parse each batch once, set aside what is unusable, and ``handle`` the rest."""
+    rejects, place = work.table("rejects"), feed_order(frames)[:-1]
+
+    def parsed(captured: DataFrame) -> DataFrame:
+        return feed.classify(captured.select(*place, F.col("received_at").alias("record_ts"), "frame"), strict)
+
+    def sort_out(classified: DataFrame, batch_id: int) -> None:
+        with cached(classified):
+            rejects.append(feed.rejected(classified, salvage), batch_id)
+            handle(feed.accepted(classified, salvage), batch_id)
+
+    if isinstance(frames, DataFrame):
+        return work.each_batch(parsed(frames), name, sort_out)
+    unseen = copy_filter(frames, work)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as classified:
-            append_batch(feed.rejected(classified), work.path("rejects"), batch_id)
-            lines = feed.accepted(classified).select(F.concat(F.lit(prefix), trade_json()))
-            append_lines(lines, work.path("lines"), batch_id)
+    def unwrap(records: DataFrame, batch_id: int) -> None:
+        sort_out(parsed(frames_of_records(unseen(records, batch_id))), batch_id)
 
-    classified = feed.classify(frames.select("frame_id", "frame"), strict)
-    return work.each_batch(classified, "lines", write).reading(lambda: work.read("lines", "value string", "text"))
+    return work.each_batch(frames.stream(work.spark), name, unwrap)

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import files
-from wickwork.sinks.tables import append_batch, batch_folder, previous_batch
+from wickwork.sinks.batches import BatchTable
+from wickwork.sinks.tables import batch_folder, previous_batch
 from wickwork.sinks.topics import DELIVERIES, publish
 from wickwork.sources.topics import ArchiveTopic, Topic
 from wickwork.workspace import Workspace
@@ -35,18 +37,22 @@ class Publisher:
                 raise ValueError(f"{self.topic.folder} was written from another workspace than {self.work.root}")
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        spark, reports = messages.sparkSession, self.work.path("deliveries")
+        spark, reports = messages.sparkSession, self._reports.path
         if files.is_complete(spark, batch_folder(reports, batch_id)):
             return
         with reporting_failure(self.work, f"batch {batch_id} to topic {self.topic.name}"):
             earlier = previous_batch(spark, reports, batch_id, DELIVERIES)
-            append_batch(publish(messages, self.topic, self.order, batch_id, earlier), reports, batch_id)
+            self._reports.append(publish(messages, self.topic, self.order, batch_id, earlier), batch_id)
 
     def deliveries(self) -> DataFrame:
         """The messages delivered so far, per topic and partition."""
-        batches = self.work.read("deliveries", DELIVERIES).groupBy("topic", "partition_id")
+        batches = self._reports.read(DELIVERIES).groupBy("topic", "partition_id")
         return batches.agg(F.sum("delivered").alias("delivered"), F.max("next_offset").alias("next_offset"))
 
+    @cached_property
+    def _reports(self) -> BatchTable:
+        return self.work.table("deliveries")
+
 
 @contextmanager
 def reporting_failure(work: Workspace, step: str) -> Iterator[None]:

@@ -1,28 +1,26 @@
-"""Streams that read a topic: a consumer, a relay, a callback, an archiver and a compacted table."""
+"""Jobs that read a topic: a consumer, a relay, a callback and its backfill, an archiver and a compacted table."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime
-from typing import Protocol
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wickwork import files
 from wickwork.functions.times import utc_date
 from wickwork.operators import topic_log
 from wickwork.operators.messages import decode_any, decode_texts, encode_texts
 from wickwork.schemas import AS_SOURCE, COMMITS, RECORD_FIELDS, RECORDS, SOURCE_ORDER
 from wickwork.session import cached
-from wickwork.sinks.tables import (
-    append_batch,
-    append_lines,
-    previous_batch,
-    replace_partitions,
-    upsert_batch,
-    write_once,
-)
+from wickwork.sinks.batches import BatchTable
+from wickwork.sinks.handlers import Handler, replay
+from wickwork.sinks.tables import append_batch, batch_folder, previous_batch, replace_partitions, write_once
+from wickwork.sources.dated import DATED_RECORDS
 from wickwork.sources.tables import no_rows
 from wickwork.sources.topics import BrokerTopic, Topic
-from wickwork.streaming.copies import first_deliveries, open_ledger
+from wickwork.streaming.copies import copy_filter
 from wickwork.streaming.publisher import Publisher, reporting_failure
 from wickwork.workspace import Running, Workspace
 
@@ -30,17 +28,6 @@ from wickwork.workspace import Running, Workspace
 RECEIVED_PREFIX = "Received message: "
 
 CONSUMED = "partition_id bigint, record_offset bigint, status string, json_type string, line string"
-KEY_BUCKETS = 16
-
-
-class Handler(Protocol):
-    """A handler that keeps a connection or file open for the length of a task."""
-
-    def open(self, partition_id: int, batch_id: int) -> bool: ...
-
-    def process(self, record: Row) -> None: ...
-
-    def close(self, error: Exception | None) -> None: ...
 
 
 def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFrame | None = None) -> Running:
@@ -54,13 +41,15 @@ def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFram
     known = no_rows(work.spark, COMMITS) if commits is None else commits
     own = known.where((F.col("group_id") == group) & (F.col("topic") == source.name))
     start = write_once(topic_log.latest_commits(own), work.path("start"))
-    unseen = _copy_filter(source, work)
+    unseen = copy_filter(source, work)
     if isinstance(source, BrokerTopic):
         # One row per partition of the topic.
         saved = dict(start.where(F.col("next_offset") >= 0).select("partition_id", "next_offset").collect())
         stream = source.stream(work.spark, saved or "earliest")
     else:
         stream = source.stream(work.spark)
+    consumed, rejects, positions = map(work.table, ("consumed", "rejects", "commits"))
+    lines = work.table("lines", "text")
 
     def consume(batch: DataFrame, batch_id: int) -> None:
         records = unseen(topic_log.from_positions(batch, start), batch_id)
@@ -73,13 +62,12 @@ def start_consumer(source: Topic, group: str, work: Workspace, commits: DataFram
                 "json_type",
                 F.concat(F.lit(RECEIVED_PREFIX), "json").alias("line"),
             )
-            append_batch(outcome, work.path("consumed"), batch_id)
-            append_lines(outcome.select("line").dropna(), work.path("lines"), batch_id)
-            append_batch(decoded.where(~is_json).select(*RECORD_FIELDS), work.path("rejects"), batch_id)
-            _commit(decoded, group, start, work.path("commits"), batch_id)
+            consumed.append(outcome, batch_id)
+            lines.append(outcome.select("line").dropna(), batch_id)
+            rejects.append(decoded.where(~is_json).select(*RECORD_FIELDS), batch_id)
+            _commit(decoded, group, start, positions, batch_id)
 
-    running = work.each_batch(stream, "consumer", consume)
-    return running.reading(lambda: work.read("consumed", CONSUMED))
+    return work.each_batch(stream, "consumer", consume).reading(lambda: consumed.read(CONSUMED))
 
 
 def start_relay(source: Topic, destination: Topic, work: Workspace, since: datetime | None = None) -> Running:
@@ -93,7 +81,7 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
         raise ValueError("a relay into the topic it reads would circulate every message forever")
     publisher = Publisher(destination, SOURCE_ORDER, work)
     publisher.require_own_topic("relay")
-    unseen = _copy_filter(source, work)
+    unseen = copy_filter(source, work)
     if isinstance(source, BrokerTopic):
         stream, start = source.stream(spark, since or "latest"), None
     else:
@@ -103,7 +91,8 @@ def start_relay(source: Topic, destination: Topic, work: Workspace, since: datet
     def relay(batch: DataFrame, batch_id: int) -> None:
         records = unseen(batch if start is None else topic_log.from_positions(batch, start), batch_id)
         texts = decode_texts(records).withColumnsRenamed(AS_SOURCE)
-        with cached(encode_texts(texts.drop("record_key", "record_value", "topic", "ts_type"))) as messages:
+        messages = encode_texts(texts.drop("record_key", "record_value", "topic", "ts_type"))
+        with nullcontext() if isinstance(destination, BrokerTopic) else cached(messages):
             publisher.send(messages, batch_id)
 
     return work.each_batch(stream, "relay", relay).reading(publisher.deliveries)
@@ -120,9 +109,21 @@ def run_handler(source: Topic, handler: Callable[[Row], None] | Handler, work: W
         start_handler(source, handler, work).wait()
 
 
+def backfill_handler(records: DataFrame, handler: Callable[[Row], None] | Handler, work: Workspace) -> DataFrame:
+    """``replay`` stored records through ``handler`` in one batch, and return the dead letters as stored.
+
+    Each finished backfill is a batch of its own in ``dead_letters``, whose rows are records again and can be
+    replayed once the handler is mended. One that fails is noted in ``failures``; the next hands over everything.
+    """
+    path = work.path("dead_letters")
+    batch_id = next(number for number in count() if not files.is_complete(work.spark, batch_folder(path, number)))
+    with reporting_failure(work, f"backfill {batch_id}"):
+        return append_batch(replay(records, handler, batch_id), path, batch_id)
+
+
 def start_archiver(source: Topic, work: Workspace) -> Running:
     """Store every record exactly once in ``archive``, by topic and UTC date. The output is that archive."""
-    unseen = _copy_filter(source, work)
+    unseen = copy_filter(source, work)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         records = unseen(batch, batch_id)
@@ -130,39 +131,38 @@ def start_archiver(source: Topic, work: Workspace) -> Running:
         replace_partitions(placed, work.path("archive"), ["topic", "record_date", "batch_id"])
 
     running = work.each_batch(source.stream(work.spark), "archiver", store)
-    return running.reading(lambda: work.read("archive", f"{RECORDS}, record_date date").fillna({"topic": ""}))
+    return running.reading(lambda: work.read("archive", DATED_RECORDS).fillna({"topic": ""}))
 
 
-def start_compacted_table(source: Topic, work: Workspace, buckets: int = KEY_BUCKETS) -> Running:
+def start_compacted_table(source: Topic, work: Workspace) -> Running:
     """Keep the last record per key in ``latest``, and unkeyed records in ``rejects``.
 
-    Deletions stay in the table, so that an old record delivered late can't revive its key.
-    The output leaves them out. ``buckets`` must not change between runs.
+    A batch writes only the last record of each key that it changes. The output is the ``compacted_table``.
     """
+    latest, rejects = work.table("latest", combine=topic_log.latest_by_key), work.table("rejects")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where(F.col("record_key").isNull()).distinct(), work.path("rejects"), batch_id)
-        bucket = F.pmod(F.xxhash64(*topic_log.ENTRY), F.lit(buckets)).cast("int")
-        changes = topic_log.latest_by_key(batch).withColumn("bucket", bucket)
-        upsert_batch(changes, work.path("latest"), batch_id, "bucket", topic_log.latest_by_key)
+        rejects.append(batch.where(F.col("record_key").isNull()).distinct(), batch_id)
+        latest.append(batch, batch_id)
 
-    running = work.each_batch(source.stream(work.spark), "latest", merge)
-    return running.reading(lambda: work.read("latest", RECORDS).where(F.col("record_value").isNotNull()))
+    return work.each_batch(source.stream(work.spark), "latest", merge).reading(lambda: compacted_table(work))
 
 
-def _copy_filter(source: Topic, work: Workspace) -> Callable[[DataFrame, int], DataFrame]:
-    """A function from a batch and its id to its records that are no copies."""
-    ledger = open_ledger(work.spark, work.path("ledger"))
-    return lambda records, batch_id: first_deliveries(records, ledger, batch_id) if source.repeats_records else records
+def compacted_table(work: Workspace) -> DataFrame:
+    """The live keys of ``start_compacted_table`` as of its last finished batch. A filter on the key reaches the files.
+
+    Deletions stay stored, so that an old record delivered late can't revive its key.
+    """
+    return work.table("latest", combine=topic_log.latest_by_key).read(RECORDS).where(F.col("record_value").isNotNull())
 
 
-def _commit(records: DataFrame, group: str, start: DataFrame, path: str, batch_id: int) -> None:
+def _commit(records: DataFrame, group: str, start: DataFrame, commits: BatchTable, batch_id: int) -> None:
     """Save the position in every partition. An old record delivered late never moves it back."""
     position = ("topic", "partition_id", "next_offset")
-    earlier = previous_batch(records.sparkSession, path, batch_id, COMMITS)
+    earlier = previous_batch(records.sparkSession, commits.path, batch_id, COMMITS)
     reached = records.withColumn("next_offset", F.col("record_offset") + 1)
     candidates = reached.select(*position).union(earlier.select(*position)).union(start.select(*position))
     positions = candidates.groupBy(F.lit(group).alias("group_id"), "topic", "partition_id").agg(
         F.max("next_offset").alias("next_offset")
     )
-    append_batch(positions.withColumn("committed_at", F.current_timestamp()), path, batch_id)
+    commits.append(positions.withColumn("committed_at", F.current_timestamp()), batch_id)

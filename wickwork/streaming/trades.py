@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from wickwork.functions import validity
 from wickwork.functions.times import interval
 from wickwork.operators.candles import DELAY
-from wickwork.sinks.tables import upsert_batch
 from wickwork.streaming.copies import thin_copies
 from wickwork.workspace import Running, Workspace
 
 BOARD = "currency string, trade_id bigint, ts timestamp, price double, volume double, trades_seen bigint"
-BOARD_BUCKETS = 4
 
 
 def live_rules(positive_price: bool = False) -> dict[str, Column]:
@@ -49,10 +47,10 @@ def start_distinct_trades(trades: DataFrame, work: Workspace, delay: timedelta =
     return work.append(thin_copies(values).withWatermark("ts", interval(delay)).dropDuplicates(), "trades")
 
 
-def start_price_board(trades: DataFrame, work: Workspace, buckets: int = BOARD_BUCKETS) -> Running:
+def start_price_board(trades: DataFrame, work: Workspace) -> Running:
     """Keep each symbol's latest trade and its number of trades in ``board``. No trade is too late to count.
 
-    ``buckets`` must not change between runs.
+    A batch writes only the symbols that it changes. The output is the ``price_board``.
     """
     entries = admit(trades, live_rules(positive_price=True)).select(
         "currency",
@@ -61,17 +59,18 @@ def start_price_board(trades: DataFrame, work: Workspace, buckets: int = BOARD_B
         "price",
         validity.finite_or_null("volume").alias("volume"),
         F.lit(1).cast("bigint").alias("trades_seen"),
-        F.pmod(F.xxhash64("currency"), F.lit(buckets)).cast("int").alias("bucket"),
     )
+    board = work.table("board", combine=_latest_entries)
+    return work.each_batch(entries, "board", board.append).reading(lambda: price_board(work))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(_latest_entries(batch), work.path("board"), batch_id, "bucket", _latest_entries)
 
-    return work.each_batch(entries, "board", upsert).reading(lambda: work.read("board", BOARD))
+def price_board(work: Workspace) -> DataFrame:
+    """The table of ``start_price_board`` as of its last finished batch."""
+    return work.table("board", combine=_latest_entries).read(BOARD)
 
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
-    merged = entries.groupBy("bucket", "currency").agg(
+    merged = entries.groupBy("currency").agg(
         F.max(F.struct("ts", "trade_id", "price", "volume")).alias("latest"), F.sum("trades_seen").alias("trades_seen")
     )
-    return merged.select("currency", "latest.*", "trades_seen", "bucket")
+    return merged.select("currency", "latest.*", "trades_seen").select(*entries.columns)

@@ -1,8 +1,9 @@
 """The folder in which a job keeps its tables and checkpoints, and the streams that write there."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,8 +11,11 @@ from pyspark.sql.types import StructType
 
 from wickwork import files
 from wickwork.functions.times import interval
+from wickwork.manifest import PREFIX
 from wickwork.session import configure, scratch_folder
+from wickwork.sinks.batches import MERGE_EVERY, BatchTable, Combine
 from wickwork.sinks.console import PREVIEW_ROWS
+from wickwork.sinks.tables import LOAD, batch_folder, hand_over_batch
 from wickwork.sources.tables import read_output, stream_files
 
 
@@ -42,6 +46,11 @@ class Running:
         finally:
             self.stop()
 
+    def catch_up(self) -> None:
+        """Wait until queries that keep running have processed all that is there, each after the one it follows."""
+        for query in reversed(self.queries):
+            query.processAllAvailable()
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -52,34 +61,48 @@ class Workspace:
     """A job started again in the same workspace continues where it stopped.
 
     With ``every`` its streams keep running, one micro-batch per interval. Without, they
-    process what is there and end.
+    process what is there and end. Their tables merge small folders after ``merge_every`` batches; with 0 the
+    tables that are only appended to keep a folder per batch, for tools that read the folders themselves.
     """
 
     spark: SparkSession
     root: str
     every: timedelta | None = None
+    merge_every: int = MERGE_EVERY
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, label: str, every: timedelta | None = None) -> "Workspace":
         """The workspace at ``root``, or else a new one in the shared scratch folder."""
         return cls(configure(spark), (root or scratch_folder(spark, label)).rstrip("/"), every)
 
+    @cached_property
+    def own(self) -> files.OwnFolders:
+        """The folders that this run has created here, and may therefore drop."""
+        return files.OwnFolders(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def table(self, name: str, file_format: str = "parquet", combine: Combine | None = None) -> BatchTable:
+        merge_every = self.merge_every or (MERGE_EVERY if combine else 0)
+        return BatchTable(self.spark, self.path(name), self.own, file_format, combine, merge_every)
+
     def read(self, name: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
+        """The rows stored in a table, whether or not its folders have been merged."""
+        if files.matching(self.spark, self.path(name), f"{PREFIX}*"):
+            return self.table(name, file_format).read(schema)
         return read_output(self.spark, self.path(name), schema, file_format)
 
     def has_started(self, name: str) -> bool:
         return files.exists(self.spark, self._checkpoint(name))
 
-    def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Running:
+    def append(self, stream: DataFrame, name: str) -> Running:
         """Append each row of ``stream`` to the table ``name`` exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", self.path(name)).partitionBy(*partition_by)
-        return self.start(writer, name).reading(lambda: self.read(name, stream.schema))
+        table = self.table(name)
+        return self.each_batch(stream, name, table.append).reading(lambda: table.read(stream.schema))
 
     def each_batch(
-        self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> Running:
         """Call ``handle(batch, batch_id)``. After a failure it gets the same batch under the same id."""
         begun_before = set(files.names(self.spark, f"{self._checkpoint(name)}/offsets"))
@@ -93,15 +116,28 @@ class Workspace:
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run), name)
 
+    def hand_over(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Make a batch the next load of the table ``name``, for a job to ``follow``."""
+        hand_over_batch(rows, self.path(name), batch_id, self.own)
+
     def follow(self, writer: Running, name: str, schema: StructType, start: Callable[[DataFrame], Running]) -> Running:
-        """``start`` a job on the batches that ``writer`` hands over in the table ``name``.
+        """``start`` a job on the loads that ``writer`` hands over in the table ``name``, with their number as ``LOAD``.
 
         Streams that keep running do so side by side. Otherwise the second begins when the first has ended.
         """
         if self.every is None:
             writer.wait()
         files.make_folder(self.spark, self.path(name))
-        return start(stream_files(self.spark, self.path(name), schema)).along_with(writer)
+        loads = stream_files(self.spark, self.path(name), StructType(list(schema)).add(LOAD, "long"))
+        return start(loads).along_with(writer)
+
+    def retire_loads(self, name: str, loads: Iterable[int]) -> None:
+        """Say which loads have been read for good. Each retires the one before it.
+
+        The newest stays, as its writer may still repeat that batch and must then find it done.
+        """
+        for load in loads:
+            self.own.retire(batch_folder(self.path(name), load - 1))
 
     def console(self, stream: DataFrame, name: str, rows: int = PREVIEW_ROWS) -> Running:
         """Only print each micro-batch, with no cell cut short."""
