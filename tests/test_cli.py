@@ -71,3 +71,26 @@ def test_a_backlog_is_worked_off_in_steps_and_nothing_is_lost(spark, run, tmp_pa
 def test_batches_for_a_broker_are_bounded_by_default(destination, files):
     args = cli.build_parser().parse_args(f"relay --from /in trades --to {destination} out --work /w".split())
     assert cli._source(args).files_per_batch == files
+
+
+def test_candles_from_a_topic_of_frames(spark, run, tmp_path, capsys):
+    frames = [frame(0, element(2, 0), element(9, 70)), frame(0, element(1, 0))]
+    stored = [record(9 - number, captured[-1], topic="frames") for number, captured in enumerate(frames)]
+    archive = deliver(tmp_path, "topic_records", stored)
+    run(f"feed-candles --from {archive} frames --to {tmp_path}/topics trades --work {tmp_path}/all")
+    run(f"folders {tmp_path}/all/candles")
+    assert rows(spark.read.parquet(*capsys.readouterr().out.split()), "open", "close") == [(1.0, 2.0)]
+
+
+def test_records_are_landed_cleaned_and_replayed(spark, run, tmp_path, capsys):
+    archive = deliver(tmp_path, "topic_records", [record(1, "old"), record(2, "new", seconds=86_400)])
+    settings = deliver(tmp_path, "topic_settings", [("trades", 1, 1, None, True)])
+    run(f"archive --from {archive} trades --work {tmp_path}/landed")
+    for day in ("2024-02-28", "2024-02-29"):
+        run(f"cleanup --records {tmp_path}/landed/archive --settings {settings} --date {day} --work {tmp_path}/clean")
+    capsys.readouterr()
+    run(f"retired {tmp_path}/clean")
+    # A record is no number, so this handler fails on each.
+    run(f"backfill --from {tmp_path}/clean/archive trades --handler math:sqrt --work {tmp_path}/replay")
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/clean/archive/snapshot=20240228.0", "1 dead letters"]
+    assert rows(spark.read.parquet(f"{tmp_path}/replay/dead_letters"), "record_value") == [(b"new",)]

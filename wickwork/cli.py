@@ -3,22 +3,34 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta, timezone
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from wickwork import plans
+from wickwork import files, plans
+from wickwork.archive import RollingArchive
+from wickwork.functions.times import DAY
 from wickwork.operators.candles import DELAY, WINDOW
-from wickwork.schemas import COMMITS
+from wickwork.schemas import COMMITS, TOPIC_SETTINGS
 from wickwork.session import build_session, scratch_scope
+from wickwork.sinks.batches import MERGE_EVERY, current_folders
 from wickwork.sinks.console import PREVIEW_ROWS
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import CAPTURE_FORMATS, stream_frames
 from wickwork.sources.tables import read_files
-from wickwork.sources.topics import BROKER_SCHEME, Topic, open_topic
+from wickwork.sources.topics import BROKER_SCHEME, ArchiveTopic, Topic, open_topic
 from wickwork.streaming.candles import start_feed_to_candles, start_topic_candles
-from wickwork.streaming.ingest import start_ingest, start_json_lines
-from wickwork.streaming.topics import start_consumer, start_relay
+from wickwork.streaming.ingest import Frames, start_ingest, start_json_lines
+from wickwork.streaming.topics import (
+    backfill_handler,
+    start_archiver,
+    start_compacted_table,
+    start_consumer,
+    start_relay,
+)
 from wickwork.workspace import Running, Workspace
 
 Arguments = argparse.Namespace
@@ -29,11 +41,12 @@ FILES_PER_BATCH_TO_BROKER = 16
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session(f"wickwork {args.command}", args.master)
-    if args.command == "run":
-        with scratch_scope(spark):
-            _run_job(spark, args)
+    if "start" in args:
+        work = Workspace.open(spark, args.work, args.command, args.every)
+        args.start(args, replace(work, merge_every=args.merge_every)).wait()
     else:
-        args.start(args, Workspace.open(spark, args.work, args.command, args.every)).wait()
+        with scratch_scope(spark):
+            args.run(spark, args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -46,10 +59,16 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(start=start)
         command.add_argument("--work", required=True, help="folder for outputs and checkpoints; reuse it to resume")
         command.add_argument("--every", type=seconds, help="keep running, with this many seconds between batches")
+        command.add_argument("--merge-every", type=int, default=MERGE_EVERY, help="batches between merges; 0 for none")
         for add_options in groups:
             add_options(command)
         return command
 
+    def batch(name: str, run: Callable[[SparkSession, Arguments], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        return command
+
     ingest = stream("ingest", _ingest, _frame_options, _destination_options)
     ingest.add_argument("--symbols", nargs="+", help="publish only these symbols")
     ingest.add_argument("--salvage", action="store_true", help="keep the good trades behind a bad one")
@@ -70,7 +89,25 @@ def build_parser() -> argparse.ArgumentParser:
     relay.add_argument("--since", type=utc_time, help="where the first run starts; by default after the newest record")
 
     stream("feed-candles", _feed_candles, _frame_options, _destination_options, _candle_options)
-    _add_jobs(commands.add_parser("run", help="Run a ready-made job over a folder of tables."))
+    stream("latest", _latest, _source_options)
+    stream("archive", _archive, _source_options)
+
+    cleanup = batch("cleanup", _cleanup)
+    cleanup.add_argument("--records", required=True, help="archive to load from; of a dated one only that date is read")
+    cleanup.add_argument("--settings", required=True, help="Parquet table of each topic's compaction and retention")
+    cleanup.add_argument("--date", type=date.fromisoformat, required=True, help="UTC date of the records to load")
+    cleanup.add_argument("--work", required=True, help="folder of the cleaned archive; reuse it for every run")
+
+    backfill = batch("backfill", _backfill)
+    _topic_option(backfill, "--from", dest="source", required=True)
+    backfill.add_argument("--handler", type=resolve_name, required=True, help="module:name of a function or handler")
+    backfill.add_argument("--since", type=utc_time)
+    backfill.add_argument("--until", type=utc_time)
+    backfill.add_argument("--work", required=True, help="folder for the dead letters")
+
+    batch("folders", _folders).add_argument("table", help="a table of a stream, such as WORK/candles")
+    batch("retired", _retired).add_argument("work", help="a job's folder")
+    _add_jobs(batch("run", _run_job))
     return parser
 
 
@@ -115,22 +152,70 @@ def _feed_candles(args: Arguments, work: Workspace) -> Running:
     return start_feed_to_candles(_frames(args, work), _destination(args), work, args.window, args.delay, args.prices)
 
 
+def _latest(args: Arguments, work: Workspace) -> Running:
+    """Keep a table of the last record of each of a topic's keys."""
+    return start_compacted_table(_source(args), work)
+
+
+def _archive(args: Arguments, work: Workspace) -> Running:
+    """Land each record of a topic once in an archive by date."""
+    return start_archiver(_source(args), work)
+
+
+def _cleanup(spark: SparkSession, args: Arguments) -> None:
+    """Load one date's records into an archive, and apply each topic's compaction and retention to it."""
+    archive = RollingArchive(Workspace.open(spark, args.work, args.command))
+    start = datetime.combine(args.date, time(), timezone.utc)
+    records = ArchiveTopic(args.records).read(spark, start, start + DAY)
+    archive.run(records, read_files(spark, args.settings, TOPIC_SETTINGS), args.date)
+    archive.runs().where(F.col("run_date") == F.lit(args.date)).show(PREVIEW_ROWS, truncate=False)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Replay a topic's stored records through your own handler, each partition in order."""
+    records = open_topic(*args.source).read(spark, args.since, args.until)
+    failed = backfill_handler(records, args.handler, Workspace.open(spark, args.work, args.command))
+    print(f"{failed.count()} dead letters")
+
+
+def _folders(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that hold each row of a stream's table once."""
+    for folder in current_folders(spark, args.table.rstrip("/")):
+        print(folder)
+
+
+def _retired(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that earlier runs of a job wrote and that it no longer needs. They are safe to delete."""
+    for folder in files.retired_folders(spark, args.work.rstrip("/")):
+        print(folder)
+
+
+def _topic_option(command, name: str, **options) -> None:
+    command.add_argument(name, nargs=2, metavar=("LOCATION", "TOPIC"), help=LOCATION_HELP, **options)
+
+
 def _frame_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--frames", required=True, help="file or folder of captured frames")
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--frames", help="file or folder of captured frames")
+    _topic_option(origin, "--from", dest="source")
+    _pace_options(command)
+    command.add_argument("--parse-tasks", type=int, default=0, help="deal the frames of few large files to so many tasks")
     command.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
     command.add_argument("--files-per-batch", type=int, help="by default all new files, or 16 when sending to a broker")
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument(
-        "--from", dest="source", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP
-    )
+    _topic_option(command, "--from", dest="source", required=True)
+    _pace_options(command)
+
+
+def _pace_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--per-batch", type=int, help="records of a broker (1,000,000), or files of an archive")
     command.add_argument("--source-partitions", type=int, default=1, help="needed if the last has no saved position")
 
 
 def _destination_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--to", nargs=2, metavar=("LOCATION", "TOPIC"), required=True, help=LOCATION_HELP)
+    _topic_option(command, "--to", required=True)
     command.add_argument("--partitions", type=int, default=1, help="of the destination topic")
 
 
@@ -140,8 +225,11 @@ def _candle_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--prices", choices=("float", "double"), default="float")
 
 
-def _frames(args: Arguments, work: Workspace) -> DataFrame:
-    return stream_frames(work.spark, args.frames, args.format, args.files_per_batch or _files_per_batch(args))
+def _frames(args: Arguments, work: Workspace) -> Frames:
+    if args.source:
+        return _source(args)
+    per_batch = args.files_per_batch or _files_per_batch(args)
+    return stream_frames(work.spark, args.frames, args.format, per_batch, args.parse_tasks)
 
 
 def _source(args: Arguments) -> Topic:
@@ -175,6 +263,7 @@ def _add_jobs(run: argparse.ArgumentParser) -> None:
 
 
 def _run_job(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made job over a folder of tables."""
     options = {name: getattr(args, name) for name in list(inspect.signature(args.job).parameters)[2:]}
     result = args.job(spark, args.tables, **options)
     # A job that takes no folder writes nothing itself.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork import files
+from wickwork.archive import RollingArchive
 from wickwork.functions.json_values import spelled_number
 from wickwork.functions.times import DAY, EPOCH
 from wickwork.operators import topic_log
@@ -14,18 +15,21 @@ from wickwork.operators.messages import decode_any, decode_texts, decode_trades,
 from wickwork.operators.topic_audit import archive_contents
 from wickwork.operators.topic_log import key_hex, value_bytes
 from wickwork.schemas import RECORD_FIELDS, RECORD_ID, RECORD_ORDER, TRADE_MEMBERS, TYPED_TRADE
-from wickwork.sinks.handlers import RECEIPTS, ReceiptWriter
+from wickwork.sinks.handlers import JSON_RECEIPTS, RECEIPTS, JsonReceiptWriter, ReceiptWriter
 from wickwork.sinks.tables import replace_table
+from wickwork.sources.dated import read_dated
+from wickwork.sources.replay import Replay, daily_loads
 from wickwork.sources.tables import read_output, read_table, table_path
 from wickwork.sources.topics import ArchiveTopic
 from wickwork.streaming import topics as streams
-from wickwork.streaming.candles import start_topic_candles
+from wickwork.streaming.candles import replay_topic_candles, start_topic_candles
 from wickwork.streaming.publisher import Publisher
 from wickwork.workspace import Workspace
 
 RELAY_START = datetime(2024, 2, 28, tzinfo=timezone.utc)
 CLEANUP_TIME = datetime(2024, 3, 2, tzinfo=timezone.utc)
 REPLAY_PARTITIONS = 8
+DELIVERY_SPAN = timedelta(hours=6)
 
 RELAYED = "source_partition bigint, source_offset bigint, record_key binary, record_value binary"
 REPLAYED = "trade_id bigint, partition_id bigint, record_offset bigint, record_key binary, record_value binary"
@@ -36,6 +40,18 @@ def topic_candles_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return start_topic_candles(_archive(data_dir, "trades"), Workspace.open(spark, out_dir, "topic-candles")).result()
 
 
+def candle_stream_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, span: timedelta = DELIVERY_SPAN
+) -> DataFrame:
+    """Replay topic ``trades`` through the candle stream, and return each delivery's watermark, drops and candles.
+
+    Saves the ``candles``, the ``late`` trades, the ``rejects`` and the ``progress`` of every batch.
+    """
+    work = Workspace.open(spark, out_dir, "candle-progress")
+    replay = Replay(_archive(data_dir, "trades").read(spark).distinct(), work.path("replay"), "record_ts", span)
+    return replay_topic_candles(replay, "trades", work)
+
+
 def ohlc_candles(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:
     """Rebuild the candles of ``topic_candles_stream`` in batch, with no trade late and no window held back."""
     trades = decode_trades(_archive(data_dir, "trades").read(spark), ["price", "ts"]).where(F.col("ts") >= F.lit(EPOCH))
@@ -79,6 +95,16 @@ def topic_callback_sink(spark: SparkSession, data_dir: str, out_dir: str | None
     return work.read("receipts", RECEIPTS).distinct()
 
 
+def topic_handler_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all records through a handler, here one that wants JSON, and list its receipts and its dead letters."""
+    work = Workspace.open(spark, out_dir, "backfill")
+    handler = JsonReceiptWriter(files.absolute(spark, work.path("receipts")))
+    failed = streams.backfill_handler(_records(spark, data_dir), handler, work)
+    receipts = work.read("receipts", JSON_RECEIPTS)
+    handled = receipts.select(*RECORD_ID, F.lit("handled").alias("status"), "value_bytes", "prev_offset").distinct()
+    return handled.union(failed.select(*RECORD_ID, F.lit("dead_letter"), value_bytes(), F.lit(None)))
+
+
 def topic_latest_by_key_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of every key's last record current, with null values deleting their key."""
     live = streams.start_compacted_table(_archive(data_dir), Workspace.open(spark, out_dir, "latest-by-key")).result()
@@ -102,6 +128,15 @@ def topic_policy_cleanup(
     return cleaned.select(*RECORD_ID, "record_ts", key_hex(), value_bytes())
 
 
+def topic_rolling_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the records day by day into an archive that each run cleans, and return what every run did."""
+    archive = RollingArchive(Workspace.open(spark, out_dir, "rolling-cleanup"))
+    settings = read_table(spark, data_dir, "topic_settings")
+    for day, load in daily_loads(_records(spark, data_dir), "record_ts"):
+        archive.run(load, settings, day)
+    return archive.runs()
+
+
 def compact_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what compaction would leave of every topic: the last record per key, unless that deletes it."""
     return topic_log.compact(_records(spark, data_dir))
@@ -111,7 +146,9 @@ def retain_recent(
     spark: SparkSession, data_dir: str, retention: timedelta = DAY, as_of: datetime = CLEANUP_TIME
 ) -> DataFrame:
     """Show what one retention period would leave of every topic, whatever its own settings."""
-    return topic_log.retain(_records(spark, data_dir), retention, as_of).distinct()
+    dated = read_dated(spark, table_path(data_dir, "topic_records"))
+    records = _records(spark, data_dir) if dated is None else dated
+    return topic_log.retain(records, retention, as_of).select(*RECORD_FIELDS).distinct()
 
 
 def topic_repartition_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from wickwork.plans.common_sql import (
     MESSAGES,
     RECORDS,
     candles,
+    floor_time,
     iso_text,
     iso_time,
     json_number,
@@ -125,3 +126,59 @@ ENCODE_TRADE_JSON = f"""
                        'ts', {iso_text("ts")}, 'volume', CASE WHEN isfinite(volume) THEN volume END)::VARCHAR AS message
     FROM trades
 """
+
+CANDLE_STREAM_PROGRESS = f"""
+    WITH delivered AS (
+        SELECT {floor_time("record_ts", 21_600)} AS delivery_start,
+               CASE WHEN price IS NOT NULL AND epoch_us(ts) > 0 AND ts <= record_ts + INTERVAL 60 SECOND THEN ts END AS ts
+        FROM ({_DECODED}) WHERE topic = 'trades'),
+    marks AS (
+        SELECT *, lag(watermark_ts) OVER (ORDER BY delivery_start) AS before
+        FROM (SELECT delivery_start, max(max(ts)) OVER (ORDER BY delivery_start) - INTERVAL 10 SECOND AS watermark_ts
+              FROM delivered GROUP BY delivery_start)),
+    judged AS (
+        SELECT delivery_start, watermark_ts, before, {floor_time("ts", 5)} + INTERVAL 5 SECOND AS window_end,
+               CASE WHEN ts IS NULL THEN 'unusable' WHEN window_end <= before THEN 'late' ELSE 'accepted' END AS fate
+        FROM delivered JOIN marks USING (delivery_start)),
+    windows AS (SELECT window_end, min(delivery_start) AS opened FROM judged WHERE fate = 'accepted' GROUP BY ALL)
+    SELECT delivery_start, watermark_ts, unusable, late_dropped, accepted,
+           (SELECT count(*) FROM windows
+            WHERE window_end <= watermark_ts AND (before IS NULL OR window_end > before)) AS candles_emitted,
+           (SELECT count(*) FROM windows WHERE window_end > watermark_ts AND opened <= delivery_start) AS open_windows
+    FROM (SELECT delivery_start, watermark_ts, before, count(*) FILTER (fate = 'unusable') AS unusable,
+                 count(*) FILTER (fate = 'late') AS late_dropped, count(*) FILTER (fate = 'accepted') AS accepted
+          FROM judged GROUP BY ALL)
+"""
+
+TOPIC_HANDLER_BACKFILL = f"""
+    SELECT topic, partition_id, record_offset, CASE WHEN body IS NULL THEN 'dead_letter' ELSE 'handled' END AS status,
+           {_VALUE_BYTES}, CASE WHEN body IS NOT NULL THEN lag(record_offset) OVER w END AS prev_offset
+    FROM ({MESSAGES}) WINDOW w AS (PARTITION BY topic, partition_id, body IS NULL ORDER BY record_offset)
+"""
+
+# Each record gets the first run in which either policy would remove it; compaction wins a tie.
+TOPIC_ROLLING_CLEANUP = f"""
+    WITH runs AS (SELECT DISTINCT record_ts::DATE AS run_date FROM topic_records),
+    due AS (
+        SELECT topic, partition_id, record_key, record_ts::DATE AS loaded_on,
+               coalesce(octet_length(record_key), 0) + coalesce(octet_length(record_value), 0) AS bytes,
+               min(record_ts::DATE) OVER (PARTITION BY topic, partition_id, record_key ORDER BY record_offset
+                                          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS beaten_on,
+               CASE WHEN compaction AND (record_key IS NULL OR record_value IS NULL) THEN loaded_on
+                    WHEN compaction AND beaten_on IS NOT NULL THEN greatest(loaded_on, beaten_on) END AS compacted_on,
+               (SELECT min(run_date) FROM runs WHERE retention_ms > 0
+                AND epoch_us((run_date + 1)::TIMESTAMP) - epoch_us(record_ts) > retention_ms::HUGEINT * 1000) AS aged_on
+        FROM ({RECORDS}) LEFT JOIN topic_settings USING (topic)),
+    fates AS (
+        SELECT *, least(compacted_on, aged_on) AS gone_on,
+               CASE WHEN gone_on IS DISTINCT FROM compacted_on THEN 'expired' WHEN record_key IS NULL THEN 'rejected'
+                    ELSE 'compacted' END AS fate
+        FROM due)
+    SELECT run_date, topic, partition_id, count(*) FILTER (loaded_on = run_date) AS loaded,
+           count(*) FILTER (gone_on = run_date AND fate = 'rejected') AS rejected,
+           count(*) FILTER (gone_on = run_date AND fate = 'compacted') AS compacted,
+           count(*) FILTER (gone_on = run_date AND fate = 'expired') AS expired,
+           count(*) FILTER (gone_on IS NULL OR gone_on > run_date) AS kept,
+           coalesce(sum(bytes) FILTER (gone_on IS NULL OR gone_on > run_date), 0)::BIGINT AS kept_bytes
+    FROM fates JOIN runs ON loaded_on <= run_date GROUP BY ALL
+"""
