@@ -232,6 +232,16 @@ def test_planted_anomalies_score_highest_and_name_their_feature(spark):
     assert rows(scores.where("NOT own_baseline AND score IS NOT NULL"), "currency") == [("new",)]
 
 
+def test_a_baseline_moves_smoothly_from_the_markets_to_a_symbols_own(spark):
+    history = [("busy", at(0), 0.0, 0.0, float(number % 10), 0.0) for number in range(20_000)]
+    history += [(f"{count:02}", at(0), 0.0, 0.0, 1.0, 0.0) for count in range(60) for _ in range(count)]
+    columns = ["currency", "window_start", *anomalies.FEATURES]
+    new = spark.createDataFrame([(f"{count:02}", at(60), 0.0, 0.0, 9.0, 0.0) for count in range(60)], columns)
+    scored = anomalies.score(new, anomalies.fit_baselines(spark.createDataFrame(history, columns)))
+    steps = np.diff([score for _, score in rows(scored, "currency", "score")])
+    assert 0 < steps.min() and steps.max() < 3 * steps.min()
+
+
 def test_few_candles_of_a_held_out_day_are_unusual(spark, sample_dir):
     flags = [flag for (flag,) in rows(models.unusual_candle_scores(spark, sample_dir), "is_unusual")]
     assert 0 < sum(flags) < 0.05 * len(flags)

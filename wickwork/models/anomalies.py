@@ -1,7 +1,8 @@
 """How unusual a candle is for its symbol.
 
 A baseline holds the median and a robust spread of each feature, so the very candles that
-should stand out can't hide by widening it.
+should stand out can't hide by widening it. A symbol is measured against a blend of its own baseline and the
+market's, in which its own gains weight with every candle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from wickwork.operators.returns import with_returns
 MIN_SPREADS = {"log_return": 1e-4, "log_range": 1e-4, "log_volume": 0.25, "log_trades": 0.5}
 FEATURES = tuple(MIN_SPREADS)
 
-MIN_CANDLES = 30
+# The market's baseline counts as much as this many of a symbol's own candles.
+MARKET_CANDLES = 10
 UNUSUAL_SCORE = 6.0
 ACCURACY = 2_000
 
@@ -36,8 +38,8 @@ def candle_features(candles: DataFrame) -> DataFrame:
     )
 
 
-def fit_baselines(features: DataFrame, min_candles: int = MIN_CANDLES) -> DataFrame:
-    """A baseline per symbol with enough candles, and one for the whole market, whose ``currency`` is null."""
+def fit_baselines(features: DataFrame) -> DataFrame:
+    """A baseline per symbol with its number of ``candles``, and one for the whole market, whose ``currency`` is null."""
 
     def typical(name: str) -> Column:
         quantiles = F.percentile_approx(name, [0.05, 0.5, 0.95], ACCURACY)
@@ -45,19 +47,18 @@ def fit_baselines(features: DataFrame, min_candles: int = MIN_CANDLES) -> DataFr
         return F.struct(quantiles[1].alias("median"), spread.alias("spread")).alias(name)
 
     normal = F.struct(*map(typical, FEATURES)).alias("normal")
-    baselines = features.rollup("currency").agg(F.count("*").alias("candles"), normal)
-    return baselines.where(F.col("currency").isNull() | (F.col("candles") >= min_candles))
+    return features.rollup("currency").agg(F.count("*").alias("candles"), normal)
 
 
 def score(features: DataFrame, baselines: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame:
     """Each feature's distance from normal, in spreads, and their Euclidean length as the ``score``.
 
-    A symbol with no baseline of its own is measured against the market's. With no baseline at
-    all, the scores are null.
+    ``own_weight`` is the share of the symbol's own baseline, 0 if it has none. With no baseline at all, the scores
+    are null.
     """
     market = baselines.where(F.col("currency").isNull()).select("normal").scalar()
-    known = features.join(baselines.select("currency", "normal"), "currency", "left")
-    known = known.withColumns({"own_baseline": F.col("normal").isNotNull(), "normal": F.coalesce("normal", market)})
+    own_weight = F.coalesce(F.col("candles") / (F.col("candles") + MARKET_CANDLES), F.lit(0.0))
+    known = features.join(baselines, "currency", "left").withColumns({"market": market, "own_weight": own_weight})
 
     distances = {name.removeprefix("log_"): _distance(name) for name in FEATURES}
     length = F.sqrt(sum(distance * distance for distance in distances.values()))
@@ -69,10 +70,14 @@ def score(features: DataFrame, baselines: DataFrame, unusual: float = UNUSUAL_SC
         length.alias("score"),
         F.when(length.isNotNull(), F.greatest(*ranked)["name"]).alias("top_feature"),
         (length >= unusual).alias("is_unusual"),
-        "own_baseline",
+        F.col("normal").isNotNull().alias("own_baseline"),
+        "own_weight",
     )
 
 
 def _distance(feature: str) -> Column:
-    normal = F.col("normal")[feature]
-    return (F.col(feature) - normal["median"]) / normal["spread"]
+    def blended(measure: str) -> Column:
+        own, market = (F.col(baseline)[feature][measure] for baseline in ("normal", "market"))
+        return market + F.coalesce(F.col("own_weight") * (own - market), F.lit(0.0))
+
+    return (F.col(feature) - blended("median")) / blended("spread")
