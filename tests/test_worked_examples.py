@@ -34,6 +34,26 @@ TABLES = {
         ],
         "watchlist": [("A",), ("A",), (None,)],
     },
+    "spellings": {
+        "trades": [
+            *(trade(n, 0, price, "Ö") for n, price in enumerate([2**24, 2**24 + 1, 2**24 + 1])),
+            *(trade(n, 0, 0.5, symbol) for n, symbol in enumerate(["ö ", "O\u0308", "O"], 3)),
+        ],
+    },
+    "shapes": {
+        "trades": [
+            trade(4 * minute + n, 60 * minute, price)
+            for minute, prices in enumerate([(10, 12, 8, 10), (10, 6, 9), (8, 11), (12, 7), (7, 11, 8), (20,), (18,)])
+            for n, price in enumerate(prices)
+        ],
+    },
+    "waits": {
+        "topic_records": [*[record(1, "x")] * 2, record(5, "x", seconds=10), record(9, "y", seconds=20)],
+        "consumer_commits": [
+            ("g", "trades", 0, position, at(seconds)) for position, seconds in [(99, 0), (5, 11), (None, 12), (6, 14.0009)]
+        ],
+        "topic_settings": [("trades", 1, 1, 4000, None)],
+    },
     "feed": {
         "feed_frames": [
             frame(1, element(5, 0), 7, element(6, 1, "B")),
@@ -208,6 +228,25 @@ EXAMPLES = {
         ],
     ),
     "topic_callback_sink": ("input", [(0, 4, "", 3, at(0))]),
+    "consumer_rewinds": ("topic", [("g", "trades", 0, at(5), 9, 2, 7)]),
+    "topic_repeated_messages": ("waits", [("trades", 0, 1, 5, "41", 2)]),
+    "consumer_commit_latency": ("waits", [("g", "trades", 0, at(0), 2, 1, 2000.0, 4000, 1)]),
+    "symbol_spelling_variants": ("spellings", [("ö ", 1, "Ö", 3), ("O\u0308", 1, "Ö", 3)]),
+    "float_precision_loss": ("spellings", [("Ö", 2, 1, 1.0), *((name, 1, 0, 0.0) for name in ("ö ", "O\u0308", "O"))]),
+    "filter_trade_frames": (
+        "feed",
+        [(*TABLES["feed"]["feed_frames"][index], elements) for index, elements in [(0, 3), (3, 1), (4, 1)]],
+    ),
+    "candle_pattern_outcomes": (
+        "shapes",
+        [
+            ("A", at(0), "doji", 10.0, 2.0),
+            ("A", at(60), "hammer", 9.0, 2.0),
+            ("A", at(120), "bullish_engulfing", 11.0, None),
+            ("A", at(180), "bearish_engulfing", 7.0, None),
+            ("A", at(240), "shooting_star", 8.0, None),
+        ],
+    ),
 }
 
 

@@ -1,14 +1,18 @@
 """Reports on the health of topics, their consumers and their senders."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators import delivery, sketches, topic_audit
+from wickwork.operators import commit_latency, delivery, sketches, topic_audit
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.tables import read_table, stream_table
 from wickwork.streaming.acknowledgements import start_delivery_match
 from wickwork.workspace import Workspace
 
+AUDIT_TIME = datetime(2024, 3, 2, tzinfo=timezone.utc)
+
 
 def topic_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which members and JSON types each topic really carries, to reveal schema drift."""
@@ -40,6 +44,12 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.consumer_lag(read_table(spark, data_dir, "consumer_commits"), _records(spark, data_dir))
 
 
+def consumer_commit_latency(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_TIME) -> DataFrame:
+    """Measure how long records wait for each group's commit, and how many outlast their topic's retention unread."""
+    times = commit_latency.consumption_times(read_table(spark, data_dir, "consumer_commits"), _records(spark, data_dir))
+    return commit_latency.hourly_latency(times, read_table(spark, data_dir, "topic_settings"), as_of)
+
+
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each time a consumer group moved its position back, which explains lines that it logged twice."""
     return topic_audit.rewinds(read_table(spark, data_dir, "consumer_commits"))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.times import MINUTE
-from wickwork.operators import backtests, indicators, market_index, price_paths, returns
+from wickwork.operators import backtests, indicators, market_index, patterns, price_paths, returns
 from wickwork.operators.candles import symbol_candles
 from wickwork.session import materialize
 from wickwork.sinks.tables import replace_table
@@ -30,6 +30,11 @@ def candle_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rsi_atr(symbol_candles(_trades(spark, data_dir), MINUTE))
 
 
+def candle_pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find dojis, hammers, shooting stars and engulfing one-minute candles, and how the price moved after each."""
+    return patterns.pattern_outcomes(symbol_candles(_trades(spark, data_dir), MINUTE))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volatility from its 5-minute candles, by closes and by ranges."""
     return indicators.realized_volatility(symbol_candles(_trades(spark, data_dir), VOLATILITY_WINDOW))

@@ -135,3 +135,19 @@ MARKET_INDEX_LEVELS = f"""
         FROM ratios GROUP BY day)
     SELECT window_start, members, day_ratio, day_ratio * opening AS level FROM ratios JOIN openings USING (day)
 """
+
+CANDLE_PATTERN_OUTCOMES = f"""
+    WITH shaped AS (
+        SELECT *, abs("close" - "open") AS body, "max" - greatest("open", "close") AS above,
+               least("open", "close") - "min" AS below, lag("open") OVER w AS last_open,
+               lag("close") OVER w AS last_close, lead("close", 5) OVER w / "close" AS forward_ratio
+        FROM ({candles(MARKET, 60)}) WINDOW w AS ({_BY_CANDLE}))
+    SELECT currency, window_start, pattern, "close", forward_ratio
+    FROM shaped, LATERAL (VALUES
+        ('doji', "max" > "min" AND 10 * body <= "max" - "min"),
+        ('hammer', body > 0 AND below >= 2 * body AND above <= body),
+        ('shooting_star', body > 0 AND above >= 2 * body AND below <= body),
+        ('bullish_engulfing', "open" < last_close AND last_close < last_open AND last_open < "close"),
+        ('bearish_engulfing', "open" > last_close AND last_close > last_open AND last_open > "close")
+    ) AS rules(pattern, is_met) WHERE is_met
+"""
