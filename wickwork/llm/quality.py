@@ -1,8 +1,8 @@
 """Quality rules: counts of words, symbols and repeats, and each document's distance from its language's usual text.
 
-A language's reference is two histograms over all its documents: of character classes, and of its most common
-short words against all others. Tables, keyword lists, shouting and symbol noise lie far from one or both in
-Jensen-Shannon distance.
+A language's reference is two histograms over its documents, near copies once: of character classes, and of its
+most common short words against all others. Tables, keyword lists, shouting and symbol noise lie far from one or
+both in Jensen-Shannon distance.
 """
 
 import string
@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.batches import ODD_MULTIPLIER, Words, bounds_of, ranges, run_sums, small_batches, text_bytes
+from wickwork.llm.batches import (
+    ODD_MULTIPLIER,
+    Words,
+    binary_array,
+    bounds_of,
+    ranges,
+    run_bounds,
+    run_sums,
+    small_batches,
+    text_bytes,
+)
 from wickwork.llm.tables import stash
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,7 +45,7 @@ CHARACTER_CLASSES = {
 }
 CLASSES = len(CHARACTER_CLASSES) + 1
 MAX_COMMON_WORD_CHARS = 6
-MAX_COPIES_SHARE = 0.005
+OTHER_WORDS = b""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
@@ -51,6 +61,13 @@ class Reference:
     words: list[bytes]
     word_shares: np.ndarray
 
+    @classmethod
+    def of(cls, row: dict) -> "Reference":
+        """From a row of ``language_references``."""
+        classes, counts = np.array(row["class_counts"]), row["word_counts"]
+        shares = np.array([*counts, row["total_words"] - sum(counts)]) / row["total_words"]
+        return cls(classes / classes.sum(), list(map(bytes, row["words"])), shares)
+
 
 @dataclass(frozen=True)
 class DivergenceRule:
@@ -59,54 +76,44 @@ class DivergenceRule:
     max_distance: float
     min_length: int
 
-    def fails(self, distance: Column, length: Column, bins: int) -> Column:
+    def fails(self, distance: Column, length: Column, bins: Column | int) -> Column:
         """Even a true sample strays from its source, by a divergence of about ``bins / (8 n ln 2)``; allow for that."""
         chance = F.try_divide(F.lit(bins / (8 * np.log(2))), length)
         return F.coalesce((length >= self.min_length) & (distance**2 > self.max_distance**2 + chance), F.lit(False))
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 32, min_words: int = 2_000, max_languages: int = 512
-) -> dict[str, Reference]:
-    """A reference for each ``lang`` with at least ``min_words`` words, from all its documents.
+def language_references(docs: DataFrame, common_words: int = 32) -> DataFrame:
+    """Per ``lang`` with a word: its ``class_counts``, ``total_words``, common ``words`` and their ``word_counts``.
 
-    Copies of one text that fill over ``MAX_COPIES_SHARE`` of a language's bytes count as one document together.
-    Otherwise a notice that a crawl met on every third page would become the norm, and prose would diverge from it.
-    Only the ``max_languages`` with most words get one, which bounds what is fetched if the column is dirty.
+    Each group of near copies counts as one document, whatever its size. Otherwise a notice that a crawl met on every
+    third page would become the norm, and prose would diverge from it. Only counts are shuffled, never a text.
+    A language of a few documents is its own norm like any other.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    weighted = _with_weights(labelled, max_languages)
-    counts = weighted.mapInArrow(_count_features, "lang string, class int, word binary, count double")
-    # The weights of a text's copies add up to 1, so the sums are whole but for rounding.
-    whole = F.round(F.sum("count")).cast("long").alias("count")
-    counts = stash(counts.groupBy("lang", "class", "word").agg(whole), "features")
-    words = counts.where(F.col("class").isNull())
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
-    totals = dict(sizes.orderBy(F.desc("total"), "lang").limit(max_languages).collect())
-
-    is_chosen = F.col("lang").isin(list(totals))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = words.where(is_chosen & F.col("word").isNotNull()).withColumn("rank", rank)
-    classes, common = {lang: np.zeros(CLASSES) for lang in totals}, {lang: {} for lang in totals}
-    for lang, number, _, count in counts.where(is_chosen & F.col("class").isNotNull()).collect():
-        classes[lang][number] = count
-    for row in ranked.where(F.col("rank") <= common_words).orderBy("rank").collect():
-        common[row["lang"]][bytes(row["word"])] = row["count"]
-    return {
-        lang: Reference(
-            classes[lang] / classes[lang].sum(),
-            list(common[lang]),
-            np.array([*common[lang].values(), total - sum(common[lang].values())]) / total,
-        )
-        for lang, total in sorted(totals.items())
-    }
+    profiles = labelled.mapInArrow(_profiles, "lang string, family long, classes binary, forms binary, uses binary")
+    single = profiles.groupBy("lang", "family").agg(F.min(F.struct("classes", "forms", "uses")).alias("profile"))
+    counts = single.select("lang", "profile.*").mapInArrow(_add_up, "lang string, class int, word binary, count long")
+    counts = stash(counts.groupBy("lang", "class", "word").agg(F.sum("count").alias("count")), "features")
+
+    count, is_word = F.col("count"), F.col("class").isNull()
+    totals = counts.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.when(~is_word, F.struct("class", count))))["count"].alias("class_counts"),
+        F.sum(F.when(is_word, count)).alias("total_words"),
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(count.desc(), "word"))
+    ranked = counts.where(F.col("word") != OTHER_WORDS).withColumn("rank", rank).where(F.col("rank") <= common_words)
+    common = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", count))).alias("common"))
+    words, uses = (F.coalesce(F.col("common")[name], F.array()) for name in ("word", "count"))
+    listed = totals.join(common, "lang", "left").withColumns({"words": words, "word_counts": uses})
+    return stash(listed.drop("common"), "references")
 
 
 def judge_quality(
     docs: DataFrame,
-    references: dict[str, Reference],
+    references: DataFrame,
     characters: DivergenceRule = DivergenceRule(max_distance=0.28, min_length=100),
     words: DivergenceRule = DivergenceRule(max_distance=0.23, min_length=MIN_WORDS),
+    guess_among: int = 512,
 ) -> DataFrame:
     """Per row its ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the distances behind that.
 
@@ -114,16 +121,20 @@ def judge_quality(
     three-word windows that occur twice or more.
 
     The base rules fail a text with under 50 words, or with over half its words in repeated three-word windows.
-    Any other is kept unless a divergence rule fails it. A text is held to the reference of its ``lang``, or to the
-    closest one if that is null or has none. Without references or words the distances are null and fail nothing.
+    Any other is kept unless a divergence rule fails it. A text is held to the reference of its ``lang``, however
+    many there are. If it has none, its language is guessed: the closest of the ``guess_among`` with most words, and
+    of equally close ones the first by name. Without references or words the distances are null and fail nothing.
     Each row is judged alone, so repeated rows and null ids need no care.
     """
-    longs = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS, "chars"))
+    largest = references.orderBy(F.desc("total_words"), "lang").limit(guess_among).collect()
+    guesses = {row.lang: Reference.of(row.asDict()) for row in sorted(largest, key=lambda row: row.lang)}
+    longs = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS, "chars", "word_bins"))
     schema = f"{longs}, reference string, class_distance double, word_distance double"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    measured = texts.mapInArrow(lambda batches: (_measure(part, references) for part in small_batches(batches)), schema)
+    texts = texts.join(references.select("lang", F.struct("*").alias("own")), "lang", "left")
+    measured = texts.mapInArrow(lambda batches: (_measure(part, guesses) for part in small_batches(batches)), schema)
 
-    n_words, word_bins = F.col("n_words"), max((len(known.words) for known in references.values()), default=0)
+    n_words, word_bins = F.col("n_words"), F.col("word_bins")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     diverges = characters.fails(F.col("class_distance"), F.col("chars"), CLASSES - 1)
     diverges |= words.fails(F.col("word_distance"), n_words, word_bins)
@@ -142,45 +153,58 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.sqrt(np.maximum(entropy((own + shares) / 2) - (entropy(own) + entropy(shares)) / 2, 0))
 
 
-def _with_weights(labelled: DataFrame, max_languages: int) -> DataFrame:
-    """``lang``, ``text`` and a ``weight`` of 1, which the copies of a text above ``MAX_COPIES_SHARE`` divide.
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text with a word its ``family``, the counts of its ``classes``, and its short ``forms`` with their ``uses``."""
+    for batch in small_batches(batches):
+        words = Words.of(batch["text"])
+        forms = _short_forms(words).fill_null(OTHER_WORDS).dictionary_encode()
+        pairs, uses = np.unique(words.owners << 32 | forms.indices.to_numpy()[words.codes], return_counts=True)
+        bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(batch)))
+        listed = pa.ListArray.from_arrays(bounds.astype(np.int32), forms.dictionary.take(pairs.astype(np.int32)))
+        profiles = {
+            "lang": batch["lang"],
+            "family": _families(words),
+            "classes": binary_array(_class_counts(batch["text"]).ravel(), CLASSES * np.arange(len(batch) + 1)),
+            "forms": pc.binary_join(listed, b" "),
+            "uses": binary_array(uses.astype(np.int32), bounds),
+        }
+        yield pa.record_batch(profiles).filter(words.counts > 0)
+
+
+def _families(words: Words) -> np.ndarray:
+    """One weighted MinHash of each text's windows. Two texts agree in it about as often as their windows do."""
+    hashes, firsts, uses = _counted_windows(words)
+    owners, waits = words.owners[firsts], -np.log((hashes + 1.0) / 2.0**64) / uses
+    shortest, families = np.full(len(words.counts), np.inf), np.zeros(len(words.counts), np.uint64)
+    np.minimum.at(shortest, owners, waits)
+    is_shortest = waits == shortest[owners]
+    families[owners[is_shortest]] = hashes[is_shortest]
+    return families.view(np.int64)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a batch of profiles, per language and either class or word."""
+    for batch in batches:
+        forms, rows = pc.split_pattern(batch["forms"], b" "), np.arange(len(batch))
+        classes = {
+            "lang": batch["lang"].take(np.repeat(rows, CLASSES)),
+            "class": np.tile(np.arange(CLASSES, dtype=np.int32), len(rows)),
+            "count": text_bytes(batch["classes"])[0].view(np.int64),
+        }
+        words = {
+            "lang": batch["lang"].take(forms.value_parent_indices()),
+            "word": forms.flatten(),
+            "count": text_bytes(batch["uses"])[0].view(np.int32),
+        }
+        both = pa.concat_tables(map(pa.table, (classes, words)), promote_options="permissive")
+        sums = both.group_by(["lang", "class", "word"], use_threads=False).aggregate([("count", "sum")])
+        yield from sums.rename_columns({"count_sum": "count"}).select(["lang", "class", "word", "count"]).to_batches()
 
-    A language has fewer than ``1 / MAX_COPIES_SHARE`` such texts, so they are broadcast and no text is shuffled.
-    """
-    keyed = labelled.withColumn("digest", F.xxhash64("lang", "text"))
-    size = F.sum(F.octet_length("text")).alias("size")
-    texts = stash(keyed.groupBy("lang", "digest").agg(F.count("*").alias("copies"), size), "copies")
-    totals = texts.groupBy("lang").agg(F.sum("size").alias("total")).orderBy(F.desc("total"), "lang")
-    shares = texts.where(F.col("copies") > 1).join(F.broadcast(totals.limit(max_languages)), "lang")
-    floods = shares.where(F.col("size") > MAX_COPIES_SHARE * F.col("total")).select("lang", "digest", "copies")
-    weight = 1 / F.coalesce("copies", F.lit(1))
-    return keyed.join(F.broadcast(floods), ["lang", "digest"], "left").select("lang", "text", weight.alias("weight"))
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language the weighted count of each class, of each short word, and, with both null, of all other words."""
-    for batch in small_batches(batches, 2 << 20):
-        for lang in batch["lang"].unique():
-            rows = batch.filter(pc.equal(batch["lang"], lang))
-            texts, weights = rows["text"], rows["weight"].to_numpy()
-            words = Words.of(texts)
-            counts = np.bincount(words.codes, weights[words.owners], len(words.vocabulary))
-            uses = pa.table({"word": _short_forms(words), "count": counts})
-            uses = uses.group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(lang, CLASSES + len(uses)),
-                    "class": pa.concat_arrays([pa.array(range(CLASSES), pa.int32()), pa.nulls(len(uses), pa.int32())]),
-                    "word": pa.concat_arrays([pa.nulls(CLASSES, pa.binary()), *uses["word"].chunks]),
-                    "count": np.r_[weights @ _class_counts(texts), uses["count_sum"].to_numpy()],
-                }
-            )
-
-
-def _measure(batch: pa.RecordBatch, references: dict[str, Reference]) -> pa.RecordBatch:
+
+def _measure(batch: pa.RecordBatch, guesses: dict[str, Reference]) -> pa.RecordBatch:
     words, classes = Words.of(batch["text"]), _class_counts(batch["text"])
     named = dict(zip(CHARACTER_CLASSES, classes.T))
-    chosen, class_distance, word_distance = _distances(batch["lang"], words, classes, references)
+    chosen, word_bins, class_distance, word_distance = _distances(batch, words, classes, guesses)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
@@ -190,6 +214,7 @@ def _measure(batch: pa.RecordBatch, references: dict[str, Reference]) -> pa.Reco
             "n_dup_lines": [_duplicate_lines(text or b"") for text in batch["text"].cast(pa.binary()).to_pylist()],
             "n_repeat_words": _repeated_words(words),
             "chars": classes.sum(axis=1),
+            "word_bins": word_bins,
             "reference": chosen,
             "class_distance": class_distance,
             "word_distance": word_distance,
@@ -198,15 +223,18 @@ def _measure(batch: pa.RecordBatch, references: dict[str, Reference]) -> pa.Reco
 
 
 def _distances(
-    langs: pa.Array, words: Words, classes: np.ndarray, references: dict[str, Reference]
-) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """The reference that each text is held to, and its distances from that in classes and in words."""
+    batch: pa.RecordBatch, words: Words, classes: np.ndarray, guesses: dict[str, Reference]
+) -> tuple[pa.Array, ...]:
+    """The reference that each text is held to, its number of words, and the distances in classes and in words."""
+    langs, own = batch["lang"], batch["own"]
+    present = own.take(pc.index_in(langs.unique(), langs)).drop_null().to_pylist()
+    references = guesses | {row["lang"]: Reference.of(row) for row in present}
     names = pa.array(list(references), pa.string())
     declared = pc.index_in(langs, names).fill_null(-1).to_numpy()
     forms, bounds = _short_forms(words), bounds_of(words.counts)
     chosen, found = np.full(len(langs), -1), np.full((2, len(langs)), np.inf)
-    for number, reference in enumerate(references.values()):
-        rows = np.flatnonzero(((declared == number) | (declared < 0)) & (words.counts > 0))
+    for number, (name, reference) in enumerate(references.items()):
+        rows = np.flatnonzero(((declared == number) | (declared < 0) & (name in guesses)) & (words.counts > 0))
         if not len(rows):
             continue
         bins, lengths = len(reference.word_shares), words.counts[rows]
@@ -217,7 +245,9 @@ def _distances(
         both = np.array([by_class, jensen_shannon_distance(histograms, reference.word_shares)])
         is_closer = both.sum(axis=0) < found[:, rows].sum(axis=0)
         chosen[rows[is_closer]], found[:, rows[is_closer]] = number, both[:, is_closer]
-    return names.take(pa.array(chosen, mask=chosen < 0)), *(pa.array(row, mask=chosen < 0) for row in found)
+    sizes = pa.array([len(reference.words) for reference in references.values()], pa.int64())
+    numbers, *distances = (pa.array(row, mask=chosen < 0) for row in (chosen, *found))
+    return names.take(numbers), sizes.take(numbers), *distances
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
@@ -244,9 +274,16 @@ def _duplicate_lines(text: bytes) -> int:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    hashes, firsts = words.windows(REPEAT_WINDOW)
-    order = np.argsort(keys := hashes + words.owners[firsts].astype(np.uint64) * ODD_MULTIPLIER)
-    twins = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    _, firsts, uses = _counted_windows(words)
     is_covered = np.zeros(len(words.codes), bool)
-    is_covered[firsts[order[np.r_[twins, twins + 1]]][:, None] + np.arange(REPEAT_WINDOW)] = True
+    is_covered[firsts[uses > 1][:, None] + np.arange(REPEAT_WINDOW)] = True
     return run_sums(is_covered, bounds_of(words.counts))
+
+
+def _counted_windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each three-word window's hash, the index of its first word, and how often its text has it."""
+    hashes, firsts = words.windows(REPEAT_WINDOW)
+    order = np.argsort(keys := hashes + words.owners[firsts].astype(np.uint64) * ODD_MULTIPLIER)
+    runs, uses = np.diff(run_bounds(keys[order])), np.empty(len(keys), np.int64)
+    uses[order] = np.repeat(runs, runs)
+    return hashes, firsts, uses
