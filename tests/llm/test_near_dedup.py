@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, collected, components, documents, prose, sample_rows, shingles
 from wickwork.llm import near_dedup, queries
-from wickwork.llm.near_dedup import HammingIndex, drop_near_duplicates, near_duplicate_groups
+from wickwork.llm.near_dedup import HammingIndex, Similarity, drop_near_duplicates, near_duplicate_groups
 
 
 def test_sample_against_all_pairs(spark, sample_dir):
@@ -30,6 +30,32 @@ def test_a_crowded_group_around_the_threshold_loses_no_link(spark, monkeypatch):
     assert dict(near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id").collect()) == expected
 
 
+def test_a_pair_that_shares_a_key_is_judged_by_its_sets_however_far_its_signatures(spark):
+    words = [f"w3x10752y{number}" for number in range(13)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[:11]))])
+    assert by_id(near_duplicate_groups(docs, Similarity(shingle_words=4)))[2]["component_id"] == 1
+
+
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, monkeypatch):
+    def page(number):
+        # Every tenth page has a near copy. The others are 0.7 similar, through their template.
+        seed, ending = (number - 1, " end") if number % 10 == 1 else (number, "")
+        return number, f"{prose(-1, 85)} {prose(seed + 2, 17)}{ending}"
+
+    def counting(tiles, *rest, flood=near_dedup._flood):
+        sets_sent[-1] += tiles.count()
+        return flood(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 4_000)
+    monkeypatch.setattr(near_dedup, "_flood", counting)
+    sets_sent = []
+    for pages in (500, 1000):
+        sets_sent.append(0)
+        found = near_duplicate_groups(documents(spark, list(map(page, range(pages)))))
+        assert dict(found.select("doc_id", "component_id").collect()) == {n: n - (n % 10 == 1) for n in range(pages)}
+    assert sets_sent[1] < 2.2 * sets_sent[0] < 2.2 * 2 * 500
+
+
 def test_signatures_within_reach_share_a_key(spark):
     index, chance = HammingIndex(), np.random.default_rng(0)
     spread = [place for place in range(index.hashes) if place % index.chunk_hashes < 2]
@@ -50,5 +76,11 @@ def test_odd_rows(spark):
     assert {row["kept"] for row in kept} == {"theirs"}
 
 
+def test_texts_under_one_id_pool_their_links(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    docs = documents(spark, [(1, first), (5, f"{first} more"), (5, f"{second} more"), (3, second)])
+    assert {row["component_id"] for row in collected(near_duplicate_groups(docs))} == {1}
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

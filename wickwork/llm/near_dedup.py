@@ -5,9 +5,11 @@ chunk differs in at most ``errors``, so masking every choice of that many places
 common key. No pair under that distance is missed.
 
 Buckets are never expanded into pairs. Each document travels to the smallest member of its buckets, its homes.
-There a flood fill checks signature distance, confirms links on the full shingle sets, and keeps one link per
-document. A crowded home is split into blocks, and only documents that its first pass leaves unlinked meet the
-other blocks.
+There a flood fill judges documents with a common key by their full shingle sets, and keeps one link per document.
+
+A crowded home is split into blocks. One pass over those joins a group of true near copies in linear work. Only the
+documents that it leaves loose must still meet the others. Where they are many, as pages of one template are, the
+home is first split by its members' rarest shingles, which parts no two that could be linked.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import Words, binary_array, bounds_of, run_sums, small_batches, text_bytes
@@ -33,7 +35,7 @@ DOCUMENT_WEIGHT = 256
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """The layout of signatures. By default a pair with a similarity of just 0.8 is beyond reach 3 times in 100,000."""
+    """The layout of signatures. By default one in two billion pairs with a similarity of just 0.8 shares no key."""
 
     chunks: int = 16
     chunk_hashes: int = 5
@@ -59,6 +61,10 @@ class HammingIndex:
         found[filled] = np.transpose(smallest) & ((1 << self.bits) - 1)
         return found
 
+    def shares_key(self, signatures: np.ndarray, other: np.ndarray) -> np.ndarray:
+        differences = (signatures != other).reshape(len(signatures), self.chunks, self.chunk_hashes)
+        return (differences.sum(axis=2) <= self.errors).any(axis=1)
+
     def keys(self, signature: Column) -> Column:
         """One key per chunk and choice of its places in error."""
         chunks = np.arange(self.hashes).reshape(self.chunks, -1).tolist()
@@ -154,29 +160,83 @@ def _visits(originals: DataFrame, index: HammingIndex) -> DataFrame:
     return homes.join(originals.select("doc_id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")), "doc_id")
 
 
-def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity, may_split: bool = True) -> DataFrame:
     """Confirmed links that connect whatever all confirmed links within the homes would."""
-    block, blocks, is_home = F.col("block"), F.col("blocks"), F.col("doc_id") == F.col("home")
-    dealt = visits.join(group_summary(visits, ["home"], blocks=_blocks_for("weight")), "home")
-    own = F.when(is_home, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    tiles = dealt.select("home", F.explode(own).alias("tile"), "doc_id")
-    first = stash(_flood(tiles, sets, similarity), "links")
-
-    crowded = dealt.where((blocks > 1) & ~is_home).join(first.drop("tile"), ["home", "doc_id"], "left")
-    crowded = stash(crowded.withColumn("is_loose", ~F.col("root").eqNullSafe(F.col("home"))), "crowded")
-    if crowded.where("is_loose").isEmpty():
-        return first.select("doc_id", "root")
-    loose, is_loose, other = F.col("loose"), F.col("is_loose"), F.col("other")
-    sizes = group_summary(crowded.where(is_loose), ["home"], loose=_blocks_for("weight"))
-    # The loose documents fill the first blocks. Each of these meets every block, and no two others meet.
-    meetings = (
-        crowded.join(sizes, "home")
-        .withColumn("block", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_loose, loose + blocks).otherwise(loose) - 1)))
-    )
+    witness = F.min_by("doc_id", F.xxhash64("doc_id"))
+    homes = stash(visits.groupBy("home").agg(_blocks_for("weight").alias("blocks"), witness.alias("witness")), "homes")
+    dealt = visits.join(homes.drop("witness").hint("merge"), "home")
+    first = _flood(_first_tiles(dealt, homes), sets, similarity)
+    if homes.where(F.col("blocks") > 1).isEmpty():
+        return first
+
+    roots = smallest_connected(first).withColumnRenamed("node", "doc_id")
+    unsettled = stash(_unsettled(dealt.where(F.col("blocks") > 1), roots), "unsettled")
+    is_swarm = (F.col("loose") > 1) & F.lit(may_split)
+    links = roots.union(_flood(_meetings(unsettled.where(~is_swarm)), sets, similarity))
+    if unsettled.where(is_swarm).isEmpty():
+        return links
+    swarming = stash(unsettled.where(is_swarm).select("doc_id", "group").distinct(), "swarming")
+    narrower = stash(_rare_visits(swarming, sets, similarity.percent), "visits")
+    return links.union(_links(narrower, sets, similarity, may_split=False))
+
+
+def _first_tiles(dealt: DataFrame, homes: DataFrame) -> DataFrame:
+    """A small home is one tile. Of its crowded homes a document goes to a block of only the first.
+
+    Each of those blocks also gets the home's ``witness``, a random member, who ties a group's blocks together.
+    """
+    blocks = F.col("blocks")
+    chosen = dealt.where(blocks > 1).groupBy("doc_id").agg(F.min(F.struct("home", "blocks")).alias("first"))
+    tiles = dealt.where(blocks == 1).select("doc_id", "home", "blocks").union(chosen.select("doc_id", "first.*"))
+    witnesses = homes.where(blocks > 1).select("home", F.explode(F.sequence(F.lit(0), blocks - 1)), "witness")
+    return tiles.select("home", _block_among(blocks).alias("tile"), "doc_id").union(witnesses)
+
+
+def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """The visits to homes with several groups. One outside the largest ``is_loose``; those fill ``loose`` blocks."""
+    grouped = stash(crowded.join(roots, "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id")), "crowded")
+    largest = group_summary(grouped.groupBy("home", "group").count(), ["home"], main=F.max(F.struct("count", "group")))
+    marked = grouped.join(largest, "home").withColumn("is_loose", F.col("group") != F.col("main.group"))
+    return marked.join(group_summary(marked.where("is_loose"), ["home"], loose=_blocks_for("weight")), "home")
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """The loose documents fill a home's first blocks. Each of these meets every block, and no two others meet."""
+    block, blocks, loose, is_loose, other = map(F.col, ("block", "blocks", "loose", "is_loose", "other"))
+    placed = unsettled.withColumn("block", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(blocks)))
+    others = F.sequence(F.lit(0), F.when(is_loose, loose + blocks).otherwise(loose) - 1)
     tile = F.least(block, other).cast("long") * (loose + blocks) + F.greatest(block, other)
-    second = _flood(meetings.select("home", tile.alias("tile"), "doc_id"), sets, similarity)
-    return first.union(second).select("doc_id", "root")
+    return placed.withColumn("other", F.explode(others)).select("home", tile.alias("tile"), "doc_id")
+
+
+def _rare_visits(swarming: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Like ``_visits`` for the ``swarming`` documents, with their rarest shingles as keys (Xiao et al., 2008).
+
+    With all shingles in order from rare to common, the first that two linked documents share has the whole of
+    their overlap at or behind it. That is at least ``percent`` of either set, and more still of the smaller one.
+    A page whose own text keeps it from being a near copy of its template therefore has no key that counts.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch["shingles"])
+            sizes = np.diff(bounds) // 8
+            about = {"doc_id": batch["doc_id"].to_numpy(), "group": batch["group"].to_numpy(), "size": sizes}
+            repeated = {name: np.repeat(values, sizes) for name, values in about.items()}
+            yield pa.record_batch(repeated | {"shingle": data.view(np.int64)})
+
+    chosen = stash(sets.drop("signature").join(swarming.hint("merge"), "doc_id"), "sets")
+    shingles = chosen.mapInArrow(spread, "doc_id long, group long, size long, shingle long")
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    shared = in_company(shingles, ["shingle"], holders=F.count("*")).withColumn("rest", F.row_number().over(common_first))
+    rest, size = F.col("rest").cast("long"), F.col("size")
+    buckets = in_company(
+        stash(shared.where(100 * rest >= percent * size), "rare-shingles"),
+        ["shingle"],
+        home=F.min("doc_id"),
+        may_link=F.bool_or((100 + percent) * rest >= 2 * percent * size) & (F.min("group") < F.max("group")),
+    )
+    return buckets.where("may_link").select("home", "doc_id", (size + DOCUMENT_WEIGHT).alias("weight")).distinct()
 
 
 def _blocks_for(weight: str) -> Column:
@@ -195,11 +255,11 @@ def _flood(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         signatures = tile["signature"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
         data, bounds = text_bytes(tile["shingles"].chunk(0))
         roots = _flood_fill(signatures, data.view(np.uint64), np.diff(bounds) // 8, similarity)
-        linked = tile.select(["home", "tile", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
+        linked = tile.select(["doc_id"]).append_column("root", tile["doc_id"].take(roots))
         return linked.filter(roots != np.arange(len(tile)))
 
     filled = tiles.withColumn("tile", F.col("tile").cast("long")).join(sets.hint("merge"), "doc_id")
-    return filled.groupBy("home", "tile").applyInArrow(link, "home long, tile long, doc_id long, root long")
+    return filled.groupBy("home", "tile").applyInArrow(link, "doc_id long, root long")
 
 
 def _flood_fill(signatures: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -210,7 +270,7 @@ def _flood_fill(signatures: np.ndarray, shingles: np.ndarray, sizes: np.ndarray,
         root, frontier, unreached = unreached[0], [unreached[0]], unreached[1:]
         while frontier and len(unreached):
             pivot = frontier.pop()
-            close = unreached[(signatures[unreached] != signatures[pivot]).sum(axis=1) <= similarity.index.max_distance]
+            close = unreached[similarity.index.shares_key(signatures[unreached], signatures[pivot])]
             shared = np.bitwise_count(members[close] & members[pivot]).sum(axis=1, dtype=np.int64)
             linked = close[100 * shared >= similarity.percent * (sizes[close] + sizes[pivot] - shared)]
             roots[linked] = root
