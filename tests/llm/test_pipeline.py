@@ -2,12 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import COLUMNS, collected, documents, prose, sample_rows, with_clashes
 from wickwork.llm import queries
-from wickwork.llm.tables import DOCUMENT_COLUMNS, stash
+from wickwork.llm.tables import DOCUMENT_COLUMNS, stash, with_stored_progress
 from wickwork.llm.tokens import tokenizer_file
 
 
@@ -38,6 +39,13 @@ def ids(rows):
     return Counter(row["doc_id"] for row in rows)
 
 
+def pieces_in_order(sequences):
+    for sequence in sorted(sequences, key=lambda row: row["sequence_id"]):
+        *pieces, padding = np.split(np.frombuffer(sequence["ids"], "<u2"), np.cumsum(sequence["lengths"]))
+        assert len(sequence["ids"]) == 2 * 4096 and not padding.any()
+        yield from zip(sequence["doc_ids"], (piece.tolist() for piece in pieces), strict=True)
+
+
 def test_all_but_the_last_stage_return_documents(results):
     assert all(tuple(results[name][0]) == DOCUMENT_COLUMNS for name, _ in corpus_pipeline.STAGES[:-1])
 
@@ -50,24 +58,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(results):
     assert all(row["n_chars"] in (None, len(row["text"])) for row in results["line_dedup"])
     assert 1001 not in distinct and distinct[results["base"]] == 1 and distinct <= lines
     assert set(mixed) <= set(distinct) and max(mixed.values()) == 3
-    assert ids(row for row in results["packing"] if row["start"] == 0) == mixed
+    assert all(row["n_chars"] in (None, len(row["text"])) for row in results["mixing"])
+    assert Counter(doc_id for doc_id, piece in pieces_in_order(results["packing"]) if piece[-1] == 2) == mixed
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
-    assert corpus_pipeline.training_sequences(spark, str(tmp_path)).count() == 0
 
 
-def test_sequences_hold_the_ids_and_follow_the_curriculum(spark):
+def test_sequences_hold_the_ids_and_follow_the_curriculum(spark, tmp_path):
     rows = [(doc_id, prose(doc_id, 100), "en", "abc"[doc_id % 3], None) for doc_id in range(600)]
-    sequences = corpus_pipeline.curriculum_sequences(spark, with_clashes(spark.createDataFrame(rows, COLUMNS)), 4)
+    with_clashes(spark.createDataFrame(rows, COLUMNS)).write.parquet(str(tmp_path / "documents.parquet"))
     tokenizer, order = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)), []
-    for sequence in sorted(collected(sequences), key=lambda row: row["sequence_id"]):
-        pieces = np.split(np.frombuffer(sequence["ids"], "<u4"), np.cumsum(sequence["lengths"]))
-        for doc_id, piece in zip(sequence["doc_ids"], pieces):
-            assert piece.tolist() == [*tokenizer.encode(rows[doc_id][1], add_special_tokens=False).ids, 2]
-            order.append(rows[doc_id][3])
+    for doc_id, piece in pieces_in_order(collected(corpus_pipeline.run(spark, str(tmp_path)))):
+        assert piece == [*tokenizer.encode(rows[doc_id][1], add_special_tokens=False).ids, 2]
+        order.append(rows[doc_id][3])
     assert Counter(order) == {"a": 375, "b": 150, "c": 75}
-    # The weight of the third source rises evenly from nothing, so most of it comes in the second half.
-    assert order[300:].count("c") > 2 * order[:300].count("c") > 0
+    # By the moment t the three weights 7 - 4t, 2 and 2t have asked for 7t - t^2, 2t and t^2 times 75 documents.
+    for moment in (0.25, 0.5, 0.75):
+        asked = [75 * share for share in (7 * moment - moment**2, 2 * moment, moment**2)]
+        assert [order[: round(sum(asked))].count(source) for source in "abc"] == pytest.approx(asked, abs=4)
+
+
+def test_progress_follows_the_order_in_which_rows_were_stored(spark):
+    # Later files are larger, so that Spark reads them first.
+    filler = F.repeat(F.sha2(F.col("id").cast("string"), 256), F.col("id").cast("int"))
+    rows = spark.range(0, 1000, 1, 12).withColumn("progress", filler)
+    for table in (rows, stash(rows, "sorted")):
+        assert sorted(with_stored_progress(table).collect()) == [(number, number / 1000) for number in range(1000)]

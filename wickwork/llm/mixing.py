@@ -31,16 +31,18 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """One row per document: its ``KEY``, ``source``, ``size``, ``source_size``, ``target`` and ``positions``.
+    """One row per document: its ``KEY``, ``source``, ``size``, ``source_size``, ``target``, and its uses.
 
     Sizes count words. The sources share ``budget_share`` times all words by their mean weights. None gives
-    more than ``max_epochs`` times its size; the excess is shared again by weight. Documents are taken whole,
-    in a seeded order and epoch after epoch, so a source ends within half a document of its ``target``.
-    ``positions`` has one entry per use of the document, from 0 to the budget.
+    more than ``max_epochs`` times its size; the excess is shared again by weight. Documents are taken in a
+    seeded order, ties by id, epoch after epoch. Of a source's very last use only the words count that reach its
+    ``target``, so it ends within half a word of that. ``positions`` has one entry per use of the document, from
+    0 to the budget, and ``taken`` the words of each.
 
     ``schedules`` has ``source`` and non-negative ``weights``; of several for a source the greatest counts.
     Null is a source like any other. A source without a schedule and a document without words are never
-    taken. Repeated rows are one document, and rows without ``doc_id`` are left out.
+    taken. Repeated rows are one document, different texts under one ``doc_id`` are several, and rows without
+    ``doc_id`` are left out.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.where(F.col("doc_id").isNotNull()).select("doc_id", version(), "source", words.alias("size"))
@@ -53,21 +55,35 @@ def plan_mix(
     target = F.least(cap, F.col("weight") * _words_per_weight(sources, cap, budget))
     sources = sources.withColumn("target", target).withColumnRenamed("source", "name")
 
-    queued = RowOrder.fit(sized, ["source"], ["draw"]).scan(sized, before=earlier_sum(F.col("size")))
-    middle = F.coalesce("before", F.lit(0)) + F.col("size") / 2
-    asked_at = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda n: n * F.col("source_size") + middle)
-    uses = F.filter(asked_at, lambda words: (words < F.col("target")) & (F.col("size") > 0))
-    positions = F.transform(uses, lambda words: _moment(words / F.col("target")) * budget)
+    queued = RowOrder.fit(sized, ["source"], ["draw", *KEY]).scan(sized, before=earlier_sum(F.col("size")))
+    size, goal, before = F.col("size"), F.round("target").cast("long"), F.coalesce("before", F.lit(0))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda n: n * F.col("source_size") + before)
+    starts = F.filter(starts, lambda start: (start < goal) & (size > 0))
+    taken = F.transform(starts, lambda start: F.least(size, goal - start))
+    positions = F.zip_with(starts, taken, lambda start, words: _moment((start + words / 2) / goal) * budget)
     return queued.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        *KEY, "source", "size", "source_size", "target", positions.alias("positions")
+        *KEY, "source", "size", "source_size", "target", positions.alias("positions"), taken.alias("taken")
     )
 
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents that ``plan`` takes, once per use, with ``epoch`` and ``position``, range-sorted by position."""
-    taken = join_back(docs, plan.where(F.size("positions") > 0).select(*KEY, "positions"), "inner").dropDuplicates(KEY)
-    uses = taken.select(*KEY, "row", F.posexplode("positions").alias("epoch", "position"))
-    return unpack(uses.orderBy("position", *KEY), epoch=F.col("epoch"), position=F.col("position"))
+    """The documents that ``plan`` takes, once per use, with ``epoch`` and ``position``, range-sorted by position.
+
+    ``is_cut`` marks a use whose text ends behind the last word taken. A source has at most one.
+    """
+    used = plan.where(F.size("positions") > 0).select(*KEY, "size", "positions", "taken")
+    uses = join_back(docs, used, "inner").dropDuplicates(KEY)
+    uses = uses.select("*", F.posexplode("positions").alias("epoch", "position"))
+    text, words = F.col("row.text"), F.col("taken")[F.col("epoch")]
+    rest = F.element_at(F.split(text, F.lit(WORD_PATTERN), (words + 1).cast("int")), -1)
+    is_cut = words < F.col("size")
+    return unpack(
+        uses.orderBy("position", *KEY),
+        text=F.when(is_cut, F.left(text, F.length(text) - F.length(rest))).otherwise(text),
+        epoch=F.col("epoch"),
+        position=F.col("position"),
+        is_cut=is_cut,
+    )
 
 
 def _with_demand(sources: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import heapq
 from collections import defaultdict
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,17 +91,17 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     )
 
 
-def assemble(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
+def assemble(packed: DataFrame, capacity: int, pad_id: int = 0, id_type: np.dtype = ID_TYPE) -> DataFrame:
     """One row per sequence of pieces with ``ids``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
+    padding = F.lit(pad_id.to_bytes(id_type.itemsize, "little"))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
+            F.rpad(ids, capacity * id_type.itemsize, padding).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -5,6 +5,7 @@ Long results, such as texts and token ids, are reported by their sizes and diges
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,19 +61,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packed_pieces(_documents(spark, data_dir))
-
-
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The packing of ``docs``, with a checksum in place of each piece's ids."""
-    checked = tokenized(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    pieces = tokenized(_documents(spark, data_dir))
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(checked, SEQUENCE_TOKENS)
 
 
-def tokenized(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def tokenized(docs: DataFrame, carry: Sequence[str] = (), id_type: np.dtype = tokens.ID_TYPE) -> DataFrame:
     """The token ids of ``docs``, in pieces that fit a sequence and inherit the columns ``carry``."""
     path = tokens.tokenizer_file(TOKENIZER)
-    return tokens.token_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True, carry=carry)
+    return tokens.token_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True, carry=carry, id_type=id_type)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +118,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
+        F.aggregate("taken", F.lit(0).cast("long"), lambda total, words: total + words).alias("taken"),
         F.floor(F.get("positions", 0)).alias("first_position"),
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 

@@ -3,8 +3,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from wickwork.llm.rows import unpack, whole_row
 from wickwork.session import configure, materialize
 from wickwork.sources.tables import table_path
 
@@ -31,6 +34,24 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def with_stored_progress(rows: DataFrame) -> DataFrame:
+    """A sorted table's rows with their ``progress`` along it, from 0 to 1. The rows themselves are not sorted again.
+
+    Spark writes a sorted result to Parquet files whose numbers rise with the order, but reads them in any order.
+    So a row's place is that of its file and its index there. Rows that don't come from such files are stored first.
+    """
+    try:
+        placed = rows.select(whole_row(), "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        placed = stash(rows.select(whole_row()), "sorted").select("row", "_metadata.file_path", "_metadata.row_index")
+    files = placed.groupBy("file_path").agg((F.max("row_index") + 1).alias("rows"))
+    # This window holds one row per file, as Spark's own listing of the table does.
+    in_order = Window.orderBy(F.length("file_path"), "file_path")
+    total = F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    files = stash(files.withColumns({"before": F.sum("rows").over(in_order) - F.col("rows"), "total": total}), "files")
+    return unpack(placed.join(files, "file_path"), progress=(F.col("before") + F.col("row_index")) / F.col("total"))
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)

@@ -23,6 +23,7 @@ from wickwork.llm.batches import (
 )
 
 ID_TYPE = np.dtype("<u4")
+SHORT_ID_TYPE = np.dtype("<u2")
 MAX_REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 200
 SEPARATOR = b" \x01 "
@@ -34,12 +35,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False, carry: Sequence[str] = ()
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    max_tokens: int,
+    by_word: bool = False,
+    carry: Sequence[str] = (),
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Each row's token ids and then ``end_id``, cut into pieces of ``max_tokens`` and a rest.
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens``
-    and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone.
+    and ``ids``, as numbers of ``id_type``, which must hold them. A null or empty text is ``end_id`` alone.
     Every row is tokenized, also a repeated one or one without ``doc_id``. Its pieces inherit the columns ``carry``.
 
     Set ``by_word`` for a tokenizer that drops white space and splits punctuation from letters. Its ids for a text
@@ -55,6 +62,8 @@ def token_pieces(
             texts = batch["text"]
             ids, counts = _encode_words(tokenizer, texts, remembered) if by_word else _encode_texts(tokenizer, texts)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            if ids.max() > np.iinfo(id_type).max:
+                raise ValueError(f"token id {ids.max()} is too large for {id_type}")
             pieces = -(-counts // max_tokens)
             owners = np.repeat(np.arange(len(counts)), pieces)
             starts = ranges(np.zeros_like(pieces), pieces) * max_tokens
@@ -65,7 +74,7 @@ def token_pieces(
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": counts[owners],
-                    "ids": binary_array(ids, bounds_of(lengths)),
+                    "ids": binary_array(ids.astype(id_type, copy=False), bounds_of(lengths)),
                     **{name: batch[name].take(owners) for name in carry},
                 }
             )
