@@ -2,18 +2,22 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but the last return
 the columns of ``documents`` and drop any others. Rows without ``doc_id`` or without a letter end at the first stage,
-and repeated rows at the third. An empty table passes through every stage.
+and repeated rows at the third. Texts of any length are read whole. Among equal lines or documents the smaller
+``doc_id`` stays, and every other tie is settled by id or content too, so reruns agree. An empty table passes
+through every stage.
 """
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import language, line_dedup, mixing, near_dedup, packing, queries
 from wickwork.llm.batches import WORD_PATTERN
-from wickwork.llm.tables import DOCUMENT_COLUMNS, prepare, read_corpus_table, stash
+from wickwork.llm.tables import DOCUMENT_COLUMNS, prepare, read_corpus_table, stash, with_stored_progress
+from wickwork.llm.tokens import SHORT_ID_TYPE
 from wickwork.session import build_session, scratch_folder, scratch_scope
 
 CURRICULUM_PHASES = 16
@@ -44,12 +48,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight, one row per use, in training order."""
-    return _training_order(_documents(spark, docs)).select(*DOCUMENT_COLUMNS)
+    docs = _documents(spark, docs)
+    plan = mixing.plan_mix(docs, mixing.rotating_schedules(docs, queries.CURRICULUM))
+    uses = mixing.training_order(docs, stash(plan, "mix"))
+    chars = F.when(F.col("is_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return uses.withColumn("n_chars", chars).select(*DOCUMENT_COLUMNS)
+
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, phases: int = CURRICULUM_PHASES) -> DataFrame:
+    """Tokenize every row, a repeated one again, into sequences of 4,096 padded 16-bit ids that a trainer can read.
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize every row, a repeated one again, and say where each piece lies in sequences of 4,096 tokens."""
-    return queries.packed_pieces(_documents(spark, docs))
+    The rows' order is the curriculum. It is cut into ``phases`` that are packed apart, so ``sequence_id`` follows it.
+    """
+    uses = with_stored_progress(_documents(spark, docs).select("doc_id", "text"))
+    pieces = queries.tokenized(uses, ["progress"], SHORT_ID_TYPE)
+    packed = packing.pack(pieces, queries.SEQUENCE_TOKENS, phases)
+    return packing.assemble(packed, queries.SEQUENCE_TOKENS, id_type=SHORT_ID_TYPE)
 
 
 STAGES = [
@@ -62,23 +76,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. The result is the sequences' layout, with checksums of their ids."""
+    """Apply all stages to the table ``documents``, and return the training sequences."""
     return _apply(spark, STAGES, data_dir)
 
 
-def training_sequences(spark: SparkSession, data_dir: str, phases: int = CURRICULUM_PHASES) -> DataFrame:
-    """Like ``run``, but the result is what a trainer reads: the ``curriculum_sequences`` of the cleaned documents."""
-    return curriculum_sequences(spark, _apply(spark, STAGES[:-2], data_dir), phases)
-
-
-def curriculum_sequences(spark: SparkSession, docs: DataFrame, phases: int = CURRICULUM_PHASES) -> DataFrame:
-    """Mix and pack ``docs`` into padded token ids, whose ``sequence_id`` follows the curriculum phase by phase."""
-    uses = stash(_training_order(_documents(spark, docs)).select("doc_id", "text", "position"), "uses")
-    end = uses.agg(F.max("position")).first()[0] or 1.0
-    pieces = queries.tokenized(uses.withColumn("progress", F.col("position") / end), carry=["progress"])
-    return packing.assemble(packing.pack(pieces, queries.SEQUENCE_TOKENS, phases), queries.SEQUENCE_TOKENS)
-
-
 def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], data_dir: str) -> DataFrame:
     """Each result is written to shared Parquet and read again, and the stage's own scratch tables are then dropped."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -90,11 +91,6 @@ def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], data_dir
     return docs
 
 
-def _training_order(docs: DataFrame) -> DataFrame:
-    plan = mixing.plan_mix(docs, mixing.rotating_schedules(docs, queries.CURRICULUM))
-    return mixing.training_order(docs, stash(plan, "mix"))
-
-
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prepare(spark)
     return docs.select(*DOCUMENT_COLUMNS)
@@ -107,7 +103,8 @@ def main() -> None:
     parser.add_argument("--phases", type=int, default=CURRICULUM_PHASES, help="of the curriculum, packed apart")
     args = parser.parse_args()
     spark = build_session("corpus pipeline")
-    training_sequences(spark, args.data_dir, args.phases).write.parquet(args.out)
+    stages = [*STAGES[:-1], ("packing", partial(pack_sequences, phases=args.phases))]
+    _apply(spark, stages, args.data_dir).write.parquet(args.out)
 
 
 if __name__ == "__main__":
