@@ -26,6 +26,15 @@ def test_suffix_array_against_sorting(period, repeats, rest):
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=15), min_size=1, max_size=6))
+def test_several_texts_are_sorted_each_on_its_own(texts):
+    bounds = np.cumsum([0, *map(len, texts)])
+    orders = [sorted(range(len(text)), key=lambda start: text[start:]) for text in texts]
+    expected = [first + start for first, order in zip(bounds, orders) for start in order]
+    assert suffix_array(np.array(sum(texts, [])), bounds).tolist() == expected
+
+
 def test_sample_against_every_window(spark, sample_dir):
     texts = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir)]
     found, flags = by_id(queries.deduplicated_passages(spark, sample_dir)), repeated_bytes(texts, 100)
@@ -35,9 +44,10 @@ def test_sample_against_every_window(spark, sample_dir):
         assert tuple(found[doc_id].values()) == expected
 
 
-@pytest.mark.parametrize("length, crowded_from", [(100, 10_000), (12, 3)])
-def test_odd_rows_and_passages_around_the_length(spark, monkeypatch, length, crowded_from):
-    monkeypatch.setattr(substring_dedup, "MAX_FRAGMENTS_PER_ANCHOR", crowded_from)
+@pytest.mark.parametrize("length, block_bytes", [(100, substring_dedup.BLOCK_BYTES), (12, 100)])
+def test_odd_rows_and_passages_around_the_length(spark, monkeypatch, length, block_bytes):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(substring_dedup, "COPIES_PER_TASK", 7)
     chance, source = random.Random(length), prose(1, 60)
     texts = [None, "", "short", "short", "a" * 5_000, "ab" * 400, "é" * 300, "è" + "é" * 70 + "ê", source, source]
     for _ in range(60):
@@ -54,5 +64,19 @@ def test_odd_rows_and_passages_around_the_length(spark, monkeypatch, length, cro
         assert (row["removed"], row["kept_bytes"], row["spans"]) == (*outcome(row["text"], own), "theirs")
 
 
+def test_a_passage_that_all_documents_quote_between_a_few_different_neighbours(spark):
+    passage, chance = prose(0, 30), random.Random(0)
+    rows = [(n, f"{prose(chance.randrange(900), 9)}{passage}{prose(chance.randrange(900), 9)}") for n in range(1500)]
+    flags = repeated_bytes(rows, 100)
+    for row in collected(remove_repeated_passages(documents(spark, rows))):
+        assert (row["removed"], row["kept_bytes"]) == outcome(row["text"], flags[row["doc_id"]])
+
+
+def test_of_two_texts_under_one_id_only_one_takes_part(spark):
+    text = prose(0, 40)
+    found = collected(remove_repeated_passages(documents(spark, [(1, text), (2, text + "a"), (2, text + "b")])))
+    assert sorted((row["doc_id"], len(row["removed"])) for row in found) == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0

@@ -13,22 +13,23 @@ from pyspark.sql import DataFrame
 
 from wickwork.llm.batches import ODD_MULTIPLIER, run_bounds, text_bytes
 
-FRAGMENT_TYPES = {"doc_id": "long", "start": "int", "windows": "short", "offset": "short", "anchor": "long"}
+FRAGMENT_TYPES = {"doc_id": "long", "origin": "int", "start": "int", "windows": "short", "anchor": "long"}
 SEGMENT_BYTES = 1 << 15
 PARCEL_FRAGMENTS = 400_000
 LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
-def shared_fragments(texts: DataFrame, length: int, anchor_bytes: int, buckets: int) -> DataFrame:
-    """The fragments of ``texts`` whose anchor's hash recurs, with the columns of ``FRAGMENT_TYPES``.
+def shared_fragments(pieces: DataFrame, length: int, anchor_bytes: int, buckets: int, seed: int = 0) -> DataFrame:
+    """The fragments of ``pieces`` whose anchor's hash recurs, with the columns of ``FRAGMENT_TYPES``.
 
-    ``offset`` is the anchor's place in the fragment. Fragments travel in parcels of arrays, one per bucket.
+    A piece is the ``text`` of ``doc_id`` from byte ``origin`` on, and ``start`` counts from the document's beginning.
+    Fragments travel in parcels of arrays, one per bucket.
     """
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
         for batch in batches:
-            for fragments in _fragments(batch, length, anchor_bytes):
+            for fragments in _fragments(batch, length, anchor_bytes, seed):
                 waiting.append(fragments)
                 count += len(fragments)
                 if count >= PARCEL_FRAGMENTS:
@@ -43,35 +44,35 @@ def shared_fragments(texts: DataFrame, length: int, anchor_bytes: int, buckets:
         return fragments.filter(recurs | fragments["recurs"].to_numpy()).drop_columns("recurs")
 
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in FRAGMENT_TYPES.items())
-    sent = texts.select("doc_id", "text").mapInArrow(parcels, f"bucket int, {lists}, recurs array<boolean>")
+    sent = pieces.select("doc_id", "origin", "text").mapInArrow(parcels, f"bucket int, {lists}, recurs array<boolean>")
     return sent.groupBy("bucket").applyInArrow(recurring, ", ".join(map(" ".join, FRAGMENT_TYPES.items())))
 
 
-def _fragments(batch: pa.RecordBatch, length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _fragments(batch: pa.RecordBatch, length: int, anchor_bytes: int, seed: int) -> Iterator[pa.RecordBatch]:
     """The batch's bytes are scanned in overlapping segments, so that arrays stay small for any length of text."""
     data, bounds = text_bytes(batch["text"])
-    doc_ids, last_starts = batch["doc_id"].to_numpy(), bounds[1:] - length
-    breaks = np.sort(np.r_[bounds, last_starts + 1])
-    powers = np.full(SEGMENT_BYTES + length, ODD_MULTIPLIER).cumprod()
-    inverses = np.full(len(powers), pow(int(ODD_MULTIPLIER), -1, 1 << 64), np.uint64).cumprod() * powers[2]
-    for origin in range(0, len(data) - length + 1, SEGMENT_BYTES):
-        segment = data[origin : origin + SEGMENT_BYTES + length - 1]
+    doc_ids, origins, last_starts = batch["doc_id"].to_numpy(), batch["origin"].to_numpy(), bounds[1:] - length
+    breaks, base = np.sort(np.r_[bounds, last_starts + 1]), ODD_MULTIPLIER + np.uint64(2 * seed)
+    powers = np.full(SEGMENT_BYTES + length, base).cumprod()
+    inverses = np.full(len(powers), pow(int(base), -1, 1 << 64), np.uint64).cumprod() * powers[2]
+    for first in range(0, len(data) - length + 1, SEGMENT_BYTES):
+        segment = data[first : first + SEGMENT_BYTES + length - 1]
         sums = np.r_[np.uint64(0), np.cumsum(segment * powers[: len(segment)])]
         hashes = (sums[anchor_bytes:] - sums[:-anchor_bytes]) * inverses[: len(sums) - anchor_bytes]
         chosen = _sliding_argmin(hashes, length - anchor_bytes + 1)
 
-        inner = breaks[slice(*np.searchsorted(breaks, [origin, origin + len(chosen)]))] - origin
+        inner = breaks[slice(*np.searchsorted(breaks, [first, first + len(chosen)]))] - first
         cuts = np.sort(np.r_[run_bounds(chosen), inner])
         starts, windows = cuts[:-1], np.diff(cuts)
-        owners = np.searchsorted(bounds, origin + starts, "right") - 1
-        is_whole = (windows > 0) & (origin + starts <= last_starts[owners])
+        owners = np.searchsorted(bounds, first + starts, "right") - 1
+        is_whole = (windows > 0) & (first + starts <= last_starts[owners])
         starts, windows, owners = starts[is_whole], windows[is_whole], owners[is_whole]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids[owners],
-                "start": (origin + starts - bounds[owners]).astype(np.int32),
+                "origin": origins[owners],
+                "start": (first + starts - bounds[owners] + origins[owners]).astype(np.int32),
                 "windows": windows.astype(np.int16),
-                "offset": (chosen[starts] - starts).astype(np.int16),
                 "anchor": hashes[chosen[starts]].view(np.int64),
             }
         )

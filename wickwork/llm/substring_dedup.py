@@ -3,32 +3,49 @@
 A byte goes if a window of ``length`` bytes covers it that also starts earlier: in a document with a smaller
 ``doc_id``, or further up in its own. Windows are judged on the input, and never cross documents.
 
-Equal windows have the same anchor (see ``anchors``), so the corpus splits into independent groups of anchors,
-each with a suffix array of its own in which equal windows are neighbours. Copies are set aside before sorting:
-a document or fragment that equals an earlier one is removed whole. An anchor with too many different fragments
-for one array has its windows compared by a shuffle instead.
+Equal windows have the same anchor (see ``anchors``), and so the same home: the stretch of the corpus where that
+anchor first occurs. Each home gets a suffix array of all the text that belongs to it, in which equal windows are
+neighbours. Hashes only say where text goes; every byte that is removed, an array has found repeated.
+
+A home that very many documents quote is split into blocks, each with the home's own text. That removes the
+quotations. The few windows that are first in their block go through another pass, with whole windows as anchors.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.anchors import shared_fragments
-from wickwork.llm.batches import bounds_of, ranges, run_bounds, text_bytes
-from wickwork.llm.rows import KEY, digest, join_back, later_rows, unpack, version
+from wickwork.llm.batches import binary_array, bounds_of, ranges, run_bounds, text_bytes
+from wickwork.llm.rows import KEY, join_back, unpack, version
 from wickwork.llm.suffix_array import suffix_array
 from wickwork.llm.tables import stash
 from wickwork.operators.groups import group_summary
+from wickwork.session import shuffle_tasks
 
 ANCHOR_SHARE = 0.64
+
+# Sizes that only lay out the work: of a home, a stretch, a block, the blocks sorted at once, and a bucket's text.
+HOME_BYTES = 1 << 10
+STRETCH_BYTES = 1 << 12
+BLOCK_BYTES = 1 << 14
+SORT_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
-FRAGMENTS_PER_ARRAY = 1_000
-MAX_FRAGMENTS_PER_ANCHOR = 10_000
-SPAN_COLUMNS = "doc_id long, start int, end int"
+COPIES_PER_TASK = 1_000
+COMPARED_AT_ONCE = 1 << 13
+
+PIECE = ["doc_id", "origin"]
+HOME = ["home_doc", "home_part"]
+BLOCK = [*HOME, "block"]
+STRETCHES = "doc_id long, origin int, home_doc long, home_part int, is_home boolean, start int, size int"
+FINDINGS = "doc_id long, start int, end int, undecided binary"
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -52,122 +69,137 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if not 1 <= length < 1 << 15:
         raise ValueError("length must be from 1 to 32,767 bytes")
-    anchor_bytes = math.ceil(length * ANCHOR_SHARE)
     texts = docs.select(F.col("doc_id").cast("long"), version(), F.col("text").cast("binary"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
-    known = stash(_distinct_documents(texts), "texts")
-    originals = known.where("is_original")
-
-    total = originals.agg(F.sum("size")).first()[0] or 0
-    buckets = max(total // BUCKET_BYTES, 4 * _tasks(docs))
-    shared = shared_fragments(_fetch(texts, originals.select(*KEY)), length, anchor_bytes, buckets)
-    fragments = _with_bytes(shared, texts, originals, length).withColumn("digest", digest("bytes")).drop("bytes")
-    fragments = stash(_with_rivals(stash(fragments, "fragments")), "rivals")
-
-    # Most fragments are copies, so the bytes of the rest are fetched again rather than carried along.
-    contested = fragments.where(~F.col("is_copy")).drop("is_copy")
-    contested = stash(_with_bytes(contested, texts, originals, length), "contested")
-    is_crowded, end = F.col("rivals") > MAX_FRAGMENTS_PER_ANCHOR, F.col("start") + F.col("windows") + (length - 1)
-    found = (
-        known.where(~F.col("is_original"))
-        .select("doc_id", F.lit(0).alias("start"), F.col("size").alias("end"))
-        .union(fragments.where("is_copy").select("doc_id", "start", end))
-        .union(_by_suffix_arrays(contested.where(~is_crowded), length, anchor_bytes))
-        .union(_by_shuffle(contested.where(is_crowded), length))
-    )
-    return stash(_merged(found).join(known.select(*KEY), "doc_id"), "spans")
-
-
-def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` rows with their text. A repeated row comes once, or it would seem to repeat itself."""
-    return texts.join(wanted.hint("merge"), KEY).dropDuplicates(KEY)
-
-
-def _with_bytes(fragments: DataFrame, texts: DataFrame, originals: DataFrame, length: int) -> DataFrame:
-    """Add each fragment's ``bytes``. A document's fragments meet its text in one row, so it is shuffled once."""
-    listed = fragments.groupBy("doc_id").agg(F.collect_list(F.struct(*fragments.drop("doc_id").columns)).alias("all"))
-    wanted = stash(listed.join(originals.select(*KEY), "doc_id"), "wanted")
-    cut = F.substr("text", F.col("start") + 1, F.col("windows") + (length - 1))
-    return _fetch(texts, wanted).select("doc_id", "text", F.inline("all")).withColumn("bytes", cut).drop("text")
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _distinct_documents(texts: DataFrame) -> DataFrame:
-    """One text per ``doc_id``, with its ``size`` and whether no earlier document equals it."""
-    about = F.struct("version", digest("text").alias("digest"), F.length("text").alias("size"))
-    single = stash(texts.groupBy("doc_id").agg(F.min(about).alias("about")).select("doc_id", "about.*"), "digests")
-    firsts = group_summary(single, ["digest"], first=F.min("doc_id"))
-    return single.join(firsts, "digest").select(*KEY, "size", (F.col("doc_id") == F.col("first")).alias("is_original"))
-
+    about = F.min("version").alias("version"), F.count("*").alias("rows"), F.max(F.length("text")).alias("size")
+    known = stash(texts.groupBy("doc_id").agg(*about), "texts")
+
+    pieces, total = _one_text_each(texts, known).withColumn("origin", F.lit(0)), known.agg(F.sum("size")).first()[0]
+    anchor_bytes, found = math.ceil(length * ANCHOR_SHARE), []
+    for seed in count():
+        buckets = max((total or 0) // BUCKET_BYTES, 4 * shuffle_tasks(docs.sparkSession))
+        stretches = _stretches(shared_fragments(pieces, length, anchor_bytes, buckets, seed), length)
+        findings = stash(_search(_in_blocks(stretches, pieces), stretches, length), "findings")
+        found.append(findings.where(F.col("undecided").isNull()).drop("undecided"))
+        pieces = findings.dropna().select("doc_id", F.col("start").alias("origin"), F.col("undecided").alias("text"))
+        # From now on every window is a fragment, so buckets take less text.
+        anchor_bytes, total = length, pieces.agg(F.sum(F.length("text")) * 8).first()[0]
+        if not total:
+            break
+    spans = _merged(reduce(lambda some, more: some.union(more), found))
+    return stash(spans.join(known.select(*KEY), "doc_id"), "spans")
+
+
+def _one_text_each(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Only the ids with several rows are grouped, so the other texts needn't be shuffled for this."""
+    repeated = stash(known.where(F.col("rows") > 1).select(*KEY), "repeated-ids")
+    if repeated.isEmpty():
+        return texts
+    return texts.join(repeated, "doc_id", "left_anti").union(texts.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
+
+
+def _stretches(fragments: DataFrame, length: int) -> DataFrame:
+    """The ``STRETCHES``: runs of a piece's fragments with one home. ``is_home`` marks the home's own text."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = batch.select([*PIECE, *HOME, "is_home"])
+            starts = batch["start"].to_numpy()
+            ends = starts + batch["windows"].to_numpy()
+            is_break = _changes(named) | (starts[1:] != ends[:-1]) | (np.diff(starts // STRETCH_BYTES) != 0)
+            bounds = np.r_[0, np.flatnonzero(is_break) + 1, len(batch)]
+            firsts, sizes = bounds[:-1], ends[bounds[1:] - 1] - starts[bounds[:-1]] + (length - 1)
+            yield named.take(firsts).append_column("start", starts[firsts]).append_column("size", sizes)
+
+    fragments = stash(fragments, "fragments").withColumn("part", F.floor(F.col("start") / HOME_BYTES).cast("int"))
+    # Any one part of the first document will do, since it is stored and all fragments of the anchor get the same.
+    homes = fragments.groupBy("anchor").agg(F.min("doc_id"), F.min_by("part", "doc_id")).toDF("anchor", *HOME)
+    is_home = (F.col("doc_id") == F.col("home_doc")) & (F.col("part") == F.col("home_part"))
+    housed = fragments.join(stash(homes, "homes").hint("merge"), "anchor").withColumn("is_home", is_home)
+    in_order = housed.drop("anchor", "part").repartition("doc_id").sortWithinPartitions("doc_id", "start")
+    return stash(in_order.mapInArrow(joined, STRETCHES), "stretches")
+
+
+def _in_blocks(stretches: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each stretch with its ``text`` and its ``block``. A home's own text is in all the blocks of that home."""
+    blocks, is_home = F.col("blocks"), F.col("is_home")
+    sizes = group_summary(stretches, HOME, blocks=F.ceil(F.sum("size") / BLOCK_BYTES))
+    dealt = stretches.join(sizes.hint("merge"), HOME)
+    # A piece's stretches meet it in one row, so its text is shuffled once.
+    listed = dealt.groupBy(*PIECE).agg(F.collect_list(F.struct(*dealt.drop(*PIECE).columns)).alias("stretches"))
+    cut = F.substr("text", F.col("start") - F.col("origin") + 1, "size")
+    filled = pieces.join(listed.hint("merge"), PIECE).select(*PIECE, "text", F.inline("stretches"))
+    filled = stash(filled.withColumn("text", cut), "stretch-texts")
+
+    lot = F.explode(F.sequence(F.lit(1), blocks - 1, F.lit(COPIES_PER_TASK)))
+    lots = filled.where(is_home & (blocks > 1)).withColumn("lot", lot)
+    further = F.sequence("lot", F.least(F.col("lot") + COPIES_PER_TASK, blocks) - 1)
+    copies = lots.repartition(shuffle_tasks(lots.sparkSession), *HOME, "lot").withColumn("block", F.explode(further))
+    block = F.when(is_home, 0).otherwise(F.pmod(F.xxhash64("doc_id", "start"), blocks))
+    return filled.withColumn("block", block).unionByName(copies.drop("lot"))
+
+
+def _search(blocks: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    def search(some: pa.Table) -> pa.Table:
+        return _findings(some.sort_by([(name, "ascending") for name in (*BLOCK, "doc_id", "start")]), length)
 
-def _with_rivals(fragments: DataFrame) -> DataFrame:
-    """The fragments that are a copy, or whose anchor has several different ones, its ``rivals``."""
-    placed = fragments.withColumn("place", _place(F.col("start")))
-    firsts = stash(placed.groupBy("anchor", "digest").agg(F.min("place").alias("first")), "first-fragments")
-    firsts = firsts.join(group_summary(firsts, ["anchor"], rivals=F.count("*")), "anchor")
-    marked = placed.join(firsts.drop("anchor"), "digest").withColumn("is_copy", F.col("place") != F.col("first"))
-    return marked.where(F.col("is_copy") | (F.col("rivals") > 1)).drop("digest", "place", "first")
-
-
-def _place(start: Column) -> Column:
-    return F.struct("doc_id", start.alias("start"))
-
-
-def _by_suffix_arrays(fragments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
-    def search(group: pa.Table) -> pa.Table:
-        return _repeated_windows(group.sort_by([("doc_id", "ascending"), ("start", "ascending")]), length, anchor_bytes)
-
-    array = F.pmod(F.xxhash64("anchor"), F.lit(fragments.count() // FRAGMENTS_PER_ARRAY + 1))
-    dealt = fragments.select(array.alias("array"), "doc_id", "start", "offset", "bytes")
     # Sorting costs far more than its few bytes suggest, so Spark must not merge these tasks by size.
-    return dealt.repartition(_tasks(fragments), "array").groupBy("array").applyInArrow(search, SPAN_COLUMNS)
+    tasks = shuffle_tasks(blocks.sparkSession)
+    sorts = tasks * math.ceil((stretches.agg(F.sum("size")).first()[0] or 1) / SORT_BYTES / tasks)
+    meets_all = (F.col("blocks") == 1) | F.col("is_home")
+    dealt = blocks.select(*BLOCK, "doc_id", "start", "text", meets_all.alias("meets_all"))
+    dealt = dealt.withColumn("sort", F.pmod(F.xxhash64(*BLOCK), F.lit(sorts)).cast("int"))
+    return dealt.repartitionById(tasks, "sort").groupBy("sort").applyInArrow(search, FINDINGS)
 
 
-def _repeated_windows(fragments: pa.Table, length: int, anchor_bytes: int) -> pa.Table:
-    """The spans of windows that equal an earlier one, among fragments in the order of the corpus.
+def _findings(stretches: pa.Table, length: int) -> pa.Table:
+    """The spans of windows that repeat an earlier one of their block, among stretches sorted by block and place.
 
-    Each anchor is written as one symbol above the bytes, which more than halves the text to be sorted.
+    Windows that are first in their block, but haven't met all of their home, come back as ``undecided`` text.
     """
-    data, bounds = text_bytes(fragments["bytes"].combine_chunks())
-    anchor_starts = bounds[:-1] + fragments["offset"].to_numpy()
-    anchors = sliding_window_view(data, anchor_bytes)[anchor_starts].view(f"V{anchor_bytes}").ravel()
-    symbols = data.astype(np.int32)
-    symbols[anchor_starts] = 256 + np.unique(anchors, return_inverse=True)[1]
-    symbols = np.delete(symbols, ranges(anchor_starts + 1, np.full(len(anchors), anchor_bytes - 1)))
-
+    data, bounds = text_bytes(stretches["text"].combine_chunks())
     counts = np.diff(bounds) - length + 1
-    window_starts = ranges(bounds_of(np.diff(bounds) - anchor_bytes + 1)[:-1], counts)
-    window_at = np.full(len(symbols), -1)
-    window_at[window_starts] = np.arange(len(window_starts))
-    in_order = window_at[suffix_array(symbols)]
-    in_order = in_order[in_order >= 0]
+    windows, owners = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    is_repeat = _repeats(data, bounds[np.r_[True, _changes(stretches.select(BLOCK)), True]], windows, length)
 
-    spelled = sliding_window_view(symbols, length - anchor_bytes + 1)[window_starts[in_order]]
-    classes = np.flatnonzero(np.r_[True, (spelled[1:] != spelled[:-1]).any(axis=1)])
-    is_repeat = np.ones(len(in_order), bool)
-    is_repeat[np.minimum.reduceat(in_order, classes)] = False
-
-    owners, starts = np.repeat(np.arange(len(counts)), counts), ranges(fragments["start"].to_numpy(), counts)
     runs = run_bounds(2 * owners + is_repeat)
-    firsts, lasts = runs[:-1][is_repeat[runs[:-1]]], runs[1:][is_repeat[runs[:-1]]] - 1
+    firsts, sizes = runs[:-1], np.diff(runs) + (length - 1)
+    is_reported = is_repeat[firsts] | ~stretches["meets_all"].to_numpy()[owners[firsts]]
+    firsts, sizes = firsts[is_reported], sizes[is_reported]
+    starts = stretches["start"].to_numpy()[owners[firsts]] + windows[firsts] - bounds[owners[firsts]]
+    returned = np.where(is_repeat[firsts], 0, sizes)
+    texts = binary_array(data[ranges(windows[firsts], returned)], bounds_of(returned))
     return pa.table(
         {
-            "doc_id": fragments["doc_id"].take(owners[firsts]),
-            "start": starts[firsts].astype(np.int32),
-            "end": (starts[lasts] + length).astype(np.int32),
+            "doc_id": stretches["doc_id"].take(owners[firsts]),
+            "start": starts.astype(np.int32),
+            "end": (starts + sizes).astype(np.int32),
+            "undecided": texts.take(pa.array(np.arange(len(texts)), mask=is_repeat[firsts])),
         }
     )
 
 
-def _by_shuffle(fragments: DataFrame, length: int) -> DataFrame:
-    shift = F.col("shift")
-    windows = fragments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - length))).select(
-        _place(F.col("start") + shift).alias("place"), digest(F.substr("bytes", shift + 1, F.lit(length))).alias("key")
-    )
-    return later_rows(windows, ["key"]).select("place.doc_id", "place.start", F.col("place.start") + length)
+def _repeats(data: np.ndarray, block_bounds: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """For each of the ``windows``, whether an equal one comes before it in its block."""
+    number_at = np.full(len(data), -1, np.int32)
+    number_at[windows] = np.arange(len(windows))
+    in_order = number_at[suffix_array(data, block_bounds)]
+    in_order = in_order[in_order >= 0]
+
+    spelled, is_new = sliding_window_view(data, length).view(f"V{length}")[:, 0], np.ones(len(windows), bool)
+    for first in range(0, len(windows), COMPARED_AT_ONCE):
+        some = spelled[windows[in_order[first : first + COMPARED_AT_ONCE + 1]]]
+        is_new[first + 1 : first + len(some)] = some[1:] != some[:-1]
+    is_new[np.searchsorted(windows, block_bounds[:-1])] = True
+    is_repeat = np.ones(len(windows), bool)
+    is_repeat[np.minimum.reduceat(in_order, np.flatnonzero(is_new))] = False
+    return is_repeat
+
+
+def _changes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Whether each row but the first differs from the one before it."""
+    columns = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+    return np.any([values[1:] != values[:-1] for values in columns], axis=0)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -1,73 +1,124 @@
-"""Suffix sorting in linear time without recursion, by grouping on Lyndon prefixes (Baier, 2016)."""
+"""Suffix sorting without recursion, by grouping on Lyndon prefixes (Baier, 2016; Bertram et al., 2021).
+
+Suffixes start in groups by their first symbol. The groups are finished in descending order: each member hands its
+prefix to its previous smaller suffix, which thereby moves to a new group directly above its old one. A finished
+group shares its longest Lyndon prefix, and is ordered by the suffixes behind that, which lie in smaller groups.
+
+One text's groups depend on each other, but those of different texts don't. So many texts are sorted at once, and
+each step takes the next group of all of them with a few array operations.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 
-from wickwork.llm.batches import run_bounds
+from wickwork.llm.batches import bounds_of
 
-ROOT = -1
 
+class Step(NamedTuple):
+    """One finished group of each of some texts, as their members in the order of the texts.
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of ``symbols`` in ascending order."""
-    if not len(symbols):
-        return np.zeros(0, np.int64)
-    group, head, previous_smaller, next_smaller = _group_by_lyndon_prefix(symbols)
-    # Within a group the order is that of what follows the shared prefix. So reading the sorted suffixes from
-    # the empty one on, each appends the suffixes whose prefix ends at it to their groups.
-    suffixes = [len(symbols)] * (len(symbols) + 1)
-    for follower in suffixes:
-        start = follower - 1
-        while next_smaller[start] == follower:
-            own = group[start]
-            suffixes[head[own]] = start
-            head[own] += 1
-            start = previous_smaller[start]
-    return np.array(suffixes[1:])
+    ``slots`` are the places in the result that they share. A member's prefix is repeated up to its ``follower``,
+    and ``tier`` is its group's first slot plus the number of those repeats.
+    """
+
+    members: np.ndarray
+    slots: np.ndarray
+    tier: np.ndarray
+    follower: np.ndarray
 
 
-def _group_by_lyndon_prefix(symbols: np.ndarray) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Each suffix's group, each group's first place in the order, and each suffix's smaller neighbours in the text.
+def suffix_array(symbols: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarray:
+    """The starts of all suffixes in ascending order. With ``bounds``, those of each text between two, in turn.
 
-    Groups start as the single symbols and are finished in descending order. A finished suffix hands its prefix
-    to its previous smaller suffix, which thereby moves to a new group directly above its old one.
+    Symbols are numbers from 0 to 65,534.
     """
-    count = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    members = [[ROOT], *(part.tolist() for part in np.split(order, run_bounds(symbols[order])[1:-1]))]
-    group = [*(np.unique(symbols, return_inverse=True)[1] + 1).tolist(), 0]
-    size = [len(part) for part in members]
-    lower, higher = list(range(-1, len(members) - 1)), list(range(1, len(members) + 1))
-    offshoot = [0] * len(members)
-    prefix_end, prefix_ending_at, previous_smaller = list(range(1, count + 2)), list(range(-1, count)), [ROOT] * count
-
-    current, unplaced, heads = len(members) - 1, count + 1, {}
-    while current:
-        first_new = len(members)
-        for start in members[current]:
-            if group[start] != current:
-                continue
-            previous = previous_smaller[start] = prefix_ending_at[start]
-            end = prefix_end[previous] = prefix_end[start]
-            prefix_ending_at[end] = previous
-            old = group[previous]
-            new = offshoot[old]
-            if new >= first_new:
-                members[new].append(previous)
-                size[new] += 1
-            elif size[old] == 1 and old < first_new:
-                continue
-            else:
-                new = offshoot[old] = len(members)
-                members.append([previous])
-                size.append(1)
-                offshoot.append(0)
-                lower.append(old)
-                higher.append(higher[old])
-                lower[higher[old]] = new
-                higher[old] = new
-            group[previous] = new
-            size[old] -= 1
-        unplaced = heads[current] = unplaced - size[current]
-        current = lower[current]
-    prefix_end[ROOT] = ROOT
-    return group, [heads.get(own, 0) for own in range(len(members))], previous_smaller, prefix_end
+    bounds = np.array([0, len(symbols)]) if bounds is None else bounds
+    # A zero before each text is the root of its previous-smaller pointers, and ends the text before.
+    marked, roots = np.insert(symbols.astype(np.uint16) + 1, bounds, 0), bounds + np.arange(len(bounds))
+    rank = np.zeros(len(marked), np.int32)
+    for step in reversed(_finish_groups(marked, roots)):
+        rank[step.members[(step.tier.astype(np.int64) << 32 | rank[step.follower]).argsort()]] = step.slots
+    starts = np.full(len(marked), -1, np.int32)
+    starts[np.delete(rank, roots)] = np.arange(len(symbols))
+    return starts[starts >= 0]
+
+
+def _finish_groups(marked: np.ndarray, roots: np.ndarray) -> list[Step]:
+    groups, steps = _Groups(marked, roots), []
+    prefix_end = np.arange(1, len(marked) + 1, dtype=np.int32)
+    prefix_ending_at = np.arange(-1, len(marked), dtype=np.int32)
+    floors, tops = roots[:-1] + 1, roots[1:]
+    while (is_open := tops > floors).any():
+        floors, tops = floors[is_open], tops[is_open]
+        current = groups.ending_at[tops]
+        members, first_slots, slots = groups.take(current, tops)
+
+        # Members that directly follow one another repeat one prefix, and have the same previous smaller suffix.
+        ends = prefix_end[members]
+        heads, repeats = _runs(ends[:-1] != members[1:])
+        previous_smaller, followers = prefix_ending_at[members[heads]], ends[heads + repeats - 1]
+        prefix_end[previous_smaller], prefix_ending_at[followers] = followers, previous_smaller
+        groups.promote(previous_smaller, repeats)
+
+        tier = first_slots + (heads + repeats - 1).repeat(repeats) - np.arange(len(members))
+        steps.append(Step(members, slots.astype(np.int32), tier.astype(np.int32), followers.repeat(repeats)))
+        tops = current
+    return steps
+
+
+class _Groups:
+    """Groups as adjoining ranges of slots, each named by its first. Their lists keep members that have moved on."""
+
+    def __init__(self, marked: np.ndarray, roots: np.ndarray):
+        count = len(marked)
+        self.ending_at, self._end, self._list_start, self._list_size, self._group = np.zeros((5, count + 1), np.int32)
+        self._lists, self._used = np.empty(2 * count, np.int32), count
+        self._lists[:count] = by_symbol = np.argsort(marked, kind="stable")
+
+        symbols = marked[by_symbol]
+        texts = np.arange(len(roots), dtype=np.int32).repeat(np.diff(roots, append=count))[by_symbol]
+        starts, sizes = _runs((symbols[1:] != symbols[:-1]) | (texts[1:] != texts[:-1]))
+        by_text, names = np.argsort(texts[starts], kind="stable"), np.empty_like(starts)
+        names[by_text] = bounds_of(sizes[by_text])[:-1]
+        self._found(names, starts, sizes, by_symbol)
+
+    def take(self, names: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The members of some groups in the order of the texts, the name of each one's group, and the groups' slots."""
+        sizes = self._list_size[names]
+        listed, owners = self._lists[_ranges(self._list_start[names], sizes)], names.repeat(sizes)
+        has_stayed = self._group[listed] == owners
+        return listed[has_stayed], owners[has_stayed], _ranges(names, ends - names)
+
+    def promote(self, suffixes: np.ndarray, repeats: np.ndarray) -> None:
+        """Move suffixes to new groups at the top of their old ones. The more ``repeats`` one took on, the higher."""
+        keys = self._group[suffixes].astype(np.int64) << 32 | repeats
+        order = keys.argsort(kind="stable")
+        keys, moved = keys[order], suffixes[order]
+        starts, sizes = _runs(keys[1:] != keys[:-1])
+        old = keys[starts] >> 32
+        lowest, offshoots = _runs(old[1:] != old[:-1])
+        names = self._end[old] - (starts + sizes)[lowest + offshoots - 1].repeat(offshoots) + starts
+
+        shrunk = lowest[names[lowest] > old[lowest]]
+        self._end[old[shrunk]], self.ending_at[names[shrunk]] = names[shrunk], old[shrunk]
+        self._lists[self._used : self._used + len(moved)] = moved
+        self._found(names, self._used + starts, sizes, moved)
+        self._used += len(moved)
+
+    def _found(self, names: np.ndarray, list_starts: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> None:
+        self._end[names], self.ending_at[names + sizes] = names + sizes, names
+        self._list_start[names], self._list_size[names] = list_starts, sizes
+        self._group[members] = names.repeat(sizes)
+
+
+def _runs(is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run, from whether there is a break between each two neighbours."""
+    bounds = np.concatenate(((True,), is_break, (True,))).nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Like ``batches.ranges``, with less overhead for the many short steps."""
+    ends = sizes.cumsum()
+    return (starts - ends + sizes).repeat(sizes) + np.arange(ends[-1])
