@@ -51,6 +51,23 @@ def test_only_a_small_part_is_verified(monkeypatch):
     assert len(index.nearest(0, vectors[0], 10)[0]) == 10 and sum(verified) < 500
 
 
+def test_the_verified_share_falls_as_the_table_grows(spark):
+    shares = []
+    for size in (400, 6400):
+        vectors = dict(enumerate(np.random.default_rng(3).standard_normal((size, 24)).astype(np.float32).tolist()))
+        table, verified = spark.createDataFrame(vectors.items(), SCHEMA), spark.sparkContext.accumulator(0)
+        asked = table.where("vec_id % 20 = 0")
+        found = collected(nearest_neighbours(table, asked, search=CollisionSearch(shard_rows=100), verified=verified))
+        assert len(found) == size // 2 and recall(found, vectors) >= 0.95
+        shares.append(verified.value / (size * size // 20))
+    assert shares[1] < shares[0] / 3
+
+
+def test_of_two_vectors_under_one_id_the_smaller_counts(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [9.0, 0.0])], SCHEMA)
+    assert nearest_neighbours(table, table.where("vec_id = 1")).collect() == [(1, 1, 2, 5.0)]
+
+
 def test_odd_vectors_ties_and_copies(spark):
     odd = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [math.nan, 1.0]), (6, [math.inf, 1.0])]
     good = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (13, [4.0, 5.0]), (12, [5.0, 4.0]), (11, [1.0, 1.0]), (14, [3e38, 1.0])]

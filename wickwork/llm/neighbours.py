@@ -6,6 +6,8 @@ larger radius. A vector inside enough windows is a candidate, and its true dista
 
 Vectors are indexed in shards and queries asked in blocks, so a task's memory is fixed and nothing is broadcast.
 A shard is shuffled and indexed once per block, and a block is shuffled once per shard. Equal sizes move the least.
+Shards are searched in waves of growing size, and a query takes one radius from each wave to the next: the distance
+of its k-th best so far. So only the first shards widen windows, and the larger the table, the less of it is verified.
 """
 
 import math
@@ -14,14 +16,22 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.llm.batches import ranges
 from wickwork.llm.tables import stash
+from wickwork.sources.tables import no_rows
 
 HALF_WINDOW_PER_RADIUS = 1.4
 RADIUS_GROWTH = 1.3
 STEPS_TO_FIRST_GUESS = 8
+WAVE_GROWTH = 4
+# Comparing a row's rank with a window costs about this much less than counting an entry of the window.
+RANK_ADVANTAGE = 12
+
+FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -43,38 +53,50 @@ class CollisionSearch:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, search: CollisionSearch = CollisionSearch()
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    search: CollisionSearch = CollisionSearch(),
+    verified: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and only finds vectors of its
     own length; if there are at most ``k`` it finds them all. Ties go to the smaller id. Rows without an id, and
     vectors that are null, empty, zero or hold a null or non-finite number, take no part. Of rows with the same
-    id the one with the smallest vector counts. Other columns are ignored.
+    id the one with the smallest vector counts. Other columns are ignored. ``verified`` gets the number of
+    distances computed, for tuning ``search``.
     """
     vectors, queries = stash(_usable(vectors), "vectors"), stash(_usable(queries), "queries")
     shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
     blocks = max(math.ceil(queries.count() / search.block_queries), 1)
 
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy(
-            "dimensions", "shard", "block"
-        )
+    def tiles(rows: DataFrame, other: str, others: range):
+        spread = rows.withColumn(other, F.explode(F.sequence(F.lit(others[0]), F.lit(others[-1]))))
+        return spread.groupBy("dimensions", "shard", "block")
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(shard) and len(block):
             index = _SortedProjections(*_arrays(shard), search)
-            for query_id, query in zip(*_arrays(block)):
-                ids, scores = index.nearest(query_id, query, k)
+            for query_id, query, bound in zip(*_arrays(block), block["bound"].fill_null(math.inf).to_numpy()):
+                ids, scores = index.nearest(query_id, query, k, bound)
                 found.append((np.full(len(ids), query_id), ids, scores))
+            if verified is not None:
+                verified.add(index.verified)
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    paired = tiles(vectors, "shard", shards, "block", blocks).cogroup(tiles(queries, "block", blocks, "shard", shards))
-    found = paired.applyInArrow(answer, "query_id long, vec_id long, score double")
+    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best, wave = no_rows(vectors.sparkSession, f"{FOUND}, rank int"), range(min(WAVE_GROWTH, shards))
+    while wave:
+        bounds = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
+        indexed = tiles(vectors.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+        found = indexed.cogroup(tiles(queries.join(bounds, "vec_id", "left"), "shard", wave)).applyInArrow(answer, FOUND)
+        best = stash(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k), "nearest")
+        wave = range(wave.stop, min(WAVE_GROWTH * wave.stop, shards))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -99,36 +121,43 @@ class _SortedProjections:
         order = np.argsort(projected, axis=1)
         self.rows = order.ravel()
         self.keys = _line_keys(np.take_along_axis(projected, order, axis=1))
+        self.ranks, self.verified = np.argsort(order, axis=1).astype(np.min_scalar_type(len(ids))), 0
+
+    def nearest(self, own_id: int, query: np.ndarray, k: int, bound: float = math.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Widen the windows until the ``k`` best candidates lie within the radius that they stand for.
 
-    def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the windows until the ``k`` best candidates lie within the radius that they stand for."""
-        unverified = self.ids != own_id
-        best, scores = self._verify(np.flatnonzero(unverified)[:k], query, unverified)
+        With a ``bound``, beyond which nothing is of use, they are opened to that radius at once.
+        """
+        unverified, is_bounded = self.ids != own_id, bound < math.inf
+        best, scores = self._verify(np.flatnonzero(unverified)[: 0 if is_bounded else k], query, unverified)
         centres = self.directions @ query
         rounding = 1e-12 * (np.abs(self.directions) @ np.abs(query))
-        low = high = np.searchsorted(self.keys, _line_keys(centres))
-        collisions = np.zeros(len(self.ids), np.int64)
-        radius = scores.max(initial=0) / RADIUS_GROWTH**STEPS_TO_FIRST_GUESS
+        radius = bound if is_bounded else scores.max(initial=0) / RADIUS_GROWTH**STEPS_TO_FIRST_GUESS
         while unverified.any():
-            reach = HALF_WINDOW_PER_RADIUS * radius + rounding
-            new_low = np.searchsorted(self.keys, _line_keys(centres - reach), "left")
-            new_high = np.searchsorted(self.keys, _line_keys(centres + reach), "right")
-            rims = zip(np.r_[new_low, high].tolist(), np.r_[low, new_high].tolist())
-            entering = np.concatenate([self.rows[start:end] for start, end in rims])
-            collisions += np.bincount(entering, minlength=len(collisions))
-            low, high = new_low, new_high
-
+            collisions = self._collisions(centres, HALF_WINDOW_PER_RADIUS * radius + rounding)
             more = self._verify(np.flatnonzero(unverified & (collisions >= self.threshold)), query, unverified)
             best, scores = np.r_[best, more[0]], np.r_[scores, more[1]]
             top = np.lexsort((best, scores))[:k]
             best, scores = best[top], scores[top]
-            if scores[-1] <= radius:
+            if is_bounded or scores[-1] <= radius:
                 break
             radius = min(radius * RADIUS_GROWTH, scores[-1])
-        return best, scores
+        return best[scores <= bound], scores[scores <= bound]
+
+    def _collisions(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """In how many lines' windows each vector lies, counted in whichever of two ways is cheaper."""
+        low = np.searchsorted(self.keys, _line_keys(centres - reach), "left")
+        widths = np.searchsorted(self.keys, _line_keys(centres + reach), "right") - low
+        if RANK_ADVANTAGE * widths.sum() < len(self.rows):
+            return np.bincount(self.rows[ranges(low, widths)], minlength=len(self.ids))
+        first_ranks = (low - len(self.ids) * np.arange(len(low))).astype(self.ranks.dtype)
+        # Ranks are unsigned, so those below a window wrap around to beyond it.
+        is_inside = self.ranks - first_ranks[:, None] < widths.astype(self.ranks.dtype)[:, None]
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
 
     def _verify(self, rows: np.ndarray, query: np.ndarray, unverified: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unverified[rows] = False
+        self.verified += len(rows)
         return self.ids[rows], np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
 
 
