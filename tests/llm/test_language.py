@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -63,6 +64,39 @@ def test_origin_decides_where_the_text_cannot(spark, model, texts):
     assert found[1]["confidence"] == pytest.approx((20 + 5 * broader) / 26, rel=1e-3)
 
 
+def test_posteriors_equal_a_plain_version(spark, model, texts):
+    def shares(weights):
+        return weights / weights.sum()
+
+    def text_odds(text):
+        letters = [0, *(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in text.encode().lower()), 0]
+        trigrams = [a << 16 | b << 8 | c for a, b, c in zip(letters, letters[1:], letters[2:]) if b]
+        return shares(np.exp(sum(model.log_chances[(n * 0x9E3779B1 % 2**32) >> 16].astype(float) for n in trigrams) / 3))
+
+    def favouring(lang, odds):
+        return np.where(np.array(model.languages) == lang, odds, 1)
+
+    chance, words = random.Random(0), re.findall(r"[^\W\d_]{1,3}", " ".join(texts.values()))
+    hosts = ["a.one.fr", "b.one.fr", "a.two.fr", "a.one.de", "a.one.org", "b.two.org"]
+    rows = [(n, chance.choice(words), chance.choice([None, "en", "fr"]), chance.choice(hosts)) for n in range(60)]
+    votes, found = [text_odds(row[1]) for row in rows], identified(spark, model, rows)
+    paths = [[*row[3].split(".")[::-1], row[0]] for row in rows]
+    for (doc_id, _, declared, _), path in zip(rows, paths):
+        prior = (sum(votes) + 1) * favouring(path[0], 5)
+        for depth in (1, 2, 3):
+            kin = (vote for vote, other in zip(votes, paths) if other[:depth] == path[:depth] and other[depth] != path[depth])
+            prior = sum(kin) + 5 * shares(prior)
+        posterior = shares(prior * votes[doc_id] * favouring(declared, 20))
+        assert found[doc_id]["lang"] == model.languages[posterior.argmax()]
+        assert found[doc_id]["confidence"] == pytest.approx(posterior.max())
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = documents(spark, [(1, "same words")], lang="sv").union(documents(spark, [(2, "same words")], lang="da"))
+    found = identified(spark, language.fit_text_model(twins), [(1, "same words", None, None)])[1]
+    assert (found["lang"], found["confidence"], found["kept"]) == ("da", pytest.approx(0.5), False)
+
+
 def test_odd_texts(spark, model, texts):
     odd = [None, "", "12 34 !!", "Это предложение написано совсем другим алфавитом.", texts["de"] * 300, texts["fr"]]
     found = identified(spark, model, [(number, text, None, None) for number, text in enumerate(odd)])

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpus import by_id, collected, documents, prose, words_of
+from wickwork.llm import queries
 from wickwork.llm.line_dedup import remove_repeated_lines
 
 
@@ -65,6 +66,14 @@ def test_odd_rows(spark):
     assert {(row["removed"], row["lines"], row["version"]) for row in found} == {("theirs",) * 3}
 
 
+def test_the_query_over_a_stored_table_with_two_texts_under_one_id(spark, tmp_path):
+    texts = [(1, "the first of all lines\nshort"), (2, "the first of all linen\nshorn\nshort")]
+    twins = [(3, "a line under one id\na"), (3, "a line under one id\nb")]
+    documents(spark, texts + twins).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text").collect())
+    assert dict(found[:2]) == plain(texts, 1) and sorted(text.count("\n") for _, text in found[2:]) == [0, 1]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 

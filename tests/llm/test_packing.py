@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import collected, documents, prose, sample_rows, with_clashes
@@ -39,6 +40,41 @@ def test_a_plan_places_every_rank_once(histogram):
     assert sum(used <= 16 for used in fills(pieces, 32).values()) <= 1
 
 
+def packed_one_by_one(lengths, capacity):
+    """Longest piece first. It follows the last one if that is as long and there is room, and else takes the shortest pack."""
+    used, placed = [], []
+    for length in sorted(lengths, reverse=True):
+        last = [placed[-1][0]] if placed and placed[-1][2] == length else []
+        choices = last + sorted(range(len(used)), key=used.__getitem__)[:1]
+        sequence = next((choice for choice in choices if used[choice] + length <= capacity), len(used))
+        used += [0] * (sequence == len(used))
+        placed.append((sequence, used[sequence], length))
+        used[sequence] += length
+    return sorted(placed)
+
+
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 20)))
+def test_a_plan_by_counts_equals_packing_piece_by_piece(histogram):
+    planned = [
+        (sequence + turn // each, offset + turn % each * length, length)
+        for length, _, each, packs, sequence, offset in plan_packs(histogram, 32)
+        for turn in range(each * packs)
+    ]
+    assert sorted(planned) == packed_one_by_one(Counter(histogram).elements(), 32)
+
+
+def test_pieces_land_where_packing_piece_by_piece_puts_them(spark):
+    lengths = [1 + number**2 % 61 for number in range(500)]
+    pieces = spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], ["doc_id", "start", "length"])
+    assert sorted(pack(pieces, 64).select("sequence_id", "offset", "length").collect()) == packed_one_by_one(lengths, 64)
+
+
+def test_ids_that_do_not_fit_their_type_are_refused(spark):
+    with pytest.raises(PythonException, match="too large"):
+        queries.tokenized(documents(spark, [(1, "some words")]), id_type=np.dtype("u1")).collect()
+
+
 def test_the_shortest_pack_comes_first_and_counts_cost_nothing():
     assert [(one.length, one.first_sequence, one.first_offset) for one in plan_packs({7: 1, 6: 1, 3: 1}, 10)] == [
         (7, 0, 0),

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.llm.corpus import by_id, collected, documents, sample_rows
 from wickwork.llm import pii, queries
 from wickwork.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from wickwork.llm.pii_examples import made_up_examples, sentence
-from wickwork.llm.pii_spans import certain_spans
+from wickwork.llm.pii_spans import candidate_spans, certain_spans, features
 
 
 def plain_spans(text):
@@ -52,6 +53,23 @@ def test_held_out_sentences(model):
     assert len(true & found) > 0.9 * len(true) and len(true & found) > 0.9 * len(found)
 
 
+def test_overlapping_candidates_are_chosen_as_a_plain_loop_chooses_them(model):
+    def overlap(a, b):
+        return a.start < b.end and b.start < a.end
+
+    # With a slope of 0 all candidates tie.
+    for scorer in (model, replace(model, slope=0.0, intercept=9.0)):
+        for number in range(150):
+            text, _ = sentence(random.Random(f"overlaps {number}"))
+            taken = certain_spans(text)
+            left = {span: scorer.probabilities(np.array([features(text, span)], float))[0] for span in candidate_spans(text)}
+            while left := {span: p for span, p in left.items() if not any(overlap(span, other) for other in taken)}:
+                best = max(sorted(left), key=left.get)
+                if left.pop(best) >= scorer.thresholds[best.kind]:
+                    taken.append(best)
+            assert sorted(finding[:3] for finding in pii._findings(text, scorer)) == sorted(taken)
+
+
 def test_redaction_by_format_and_context(spark, model):
     key = "9f2c41d07ab35e68c1d4f0972be6a8531c7d90e4"
     cases = {
@@ -64,7 +82,8 @@ def test_redaction_by_format_and_context(spark, model):
     }
     clean = [f"see commit {key} there", "order 4111111111111112 left on 2024-02-27", "we met at noon. Version 4.0."]
     cases |= {text: text for text in [*clean, "", None]}
-    found = by_id(pii.redact(pii.find_personal_data(documents(spark, enumerate(cases)), model)))
+    docs = documents(spark, enumerate(cases)).withColumnRenamed("found", "findings")
+    found = by_id(pii.redact(pii.find_personal_data(docs, model)))
     assert [found[number]["text"] for number in range(len(cases))] == list(cases.values())
     assert found[0]["spans"] == "theirs"
 

@@ -1,6 +1,8 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import xxhash
 
 from tests.llm.corpus import collected, documents, sample_rows
 from wickwork.llm import queries
@@ -37,6 +39,26 @@ def test_sample(spark, sample_dir):
     assert_gapless(found)
 
 
+def test_shards_and_slots_equal_a_loop_over_single_keys(spark, sample_dir):
+    def jump(key, shards):
+        shard, target = -1, 0
+        while target < shards:
+            key = (key * 2862933555777941757 + 1) % 2**64
+            shard, target = target, int((target + 1) * (2**31 / ((key >> 33) + 1)))
+        return shard
+
+    # Spark hashes a long as its eight bytes, with the seed 42, and sorts the hash as a signed number.
+    ids = [doc["doc_id"] for doc in sample_rows(sample_dir)]
+    keys = {doc_id: xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42) for doc_id in ids}
+    expected, filled = {}, Counter()
+    for doc_id in sorted(ids, key=lambda doc_id: keys[doc_id] ^ 2**63):
+        shard = jump(keys[doc_id], 8)
+        expected[doc_id] = shard, filled[shard], jump(keys[doc_id], 9)
+        filled[shard] += 1
+    found = collected(queries.document_shards(spark, sample_dir))
+    assert {row["doc_id"]: (row["shard"], row["slot"], row["grown_shard"]) for row in found} == expected
+
+
 def test_odd_rows_survive_a_round_trip_through_files(spark, tmp_path):
     rows = [(None, "a"), (None, None), (1, ""), (1, ""), (-(2**63), "x" * 1_000_000), *((n, "t") for n in range(2, 99))]
     docs = documents(spark, rows)

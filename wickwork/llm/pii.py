@@ -74,7 +74,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with ``findings``: structs of ``FINDING``, ordered by kind and then start, in code points.
 
     Spans of the strict rules always count. The others are taken by falling probability where they overlap nothing
-    taken before. A null text has no findings.
+    taken before; ties go by kind's name, start and end. A null text has no findings.
     """
     findings = ArrayType(StructType.fromDDL(FINDING))
     listed = to_arrow_type(findings)
@@ -88,7 +88,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """Replace each finding in ``text`` by its kind in brackets, such as ``[EMAIL]``. Overlapping ones become one."""
+    """Replace each finding in ``text`` by its kind in brackets, such as ``[EMAIL]``. Overlapping ones become one.
+
+    A null text stays null.
+    """
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array, findings: pa.Array) -> pa.Array:
