@@ -71,7 +71,8 @@ def test_posteriors_equal_a_plain_version(spark, model, texts):
     def text_odds(text):
         letters = [0, *(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in text.encode().lower()), 0]
         trigrams = [a << 16 | b << 8 | c for a, b, c in zip(letters, letters[1:], letters[2:]) if b]
-        return shares(np.exp(sum(model.log_chances[(n * 0x9E3779B1 % 2**32) >> 16].astype(float) for n in trigrams) / 3))
+        logs = [model.log_chances[(trigram * 0x9E3779B1 % 2**32) >> 16].astype(float) for trigram in trigrams]
+        return shares(np.exp(sum(logs) / 3))
 
     def favouring(lang, odds):
         return np.where(np.array(model.languages) == lang, odds, 1)
@@ -84,8 +85,8 @@ def test_posteriors_equal_a_plain_version(spark, model, texts):
     for (doc_id, _, declared, _), path in zip(rows, paths):
         prior = (sum(votes) + 1) * favouring(path[0], 5)
         for depth in (1, 2, 3):
-            kin = (vote for vote, other in zip(votes, paths) if other[:depth] == path[:depth] and other[depth] != path[depth])
-            prior = sum(kin) + 5 * shares(prior)
+            kin = [other[-1] for other in paths if other[:depth] == path[:depth] and other[depth] != path[depth]]
+            prior = sum(votes[other] for other in kin) + 5 * shares(prior)
         posterior = shares(prior * votes[doc_id] * favouring(declared, 20))
         assert found[doc_id]["lang"] == model.languages[posterior.argmax()]
         assert found[doc_id]["confidence"] == pytest.approx(posterior.max())

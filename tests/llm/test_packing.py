@@ -41,7 +41,7 @@ def test_a_plan_places_every_rank_once(histogram):
 
 
 def packed_one_by_one(lengths, capacity):
-    """Longest piece first. It follows the last one if that is as long and there is room, and else takes the shortest pack."""
+    """Longest first. A piece joins the last one if that is as long and has room, and else the shortest pack."""
     used, placed = [], []
     for length in sorted(lengths, reverse=True):
         last = [placed[-1][0]] if placed and placed[-1][2] == length else []
@@ -67,7 +67,8 @@ def test_a_plan_by_counts_equals_packing_piece_by_piece(histogram):
 def test_pieces_land_where_packing_piece_by_piece_puts_them(spark):
     lengths = [1 + number**2 % 61 for number in range(500)]
     pieces = spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], ["doc_id", "start", "length"])
-    assert sorted(pack(pieces, 64).select("sequence_id", "offset", "length").collect()) == packed_one_by_one(lengths, 64)
+    placed = pack(pieces, 64).select("sequence_id", "offset", "length")
+    assert sorted(placed.collect()) == packed_one_by_one(lengths, 64)
 
 
 def test_ids_that_do_not_fit_their_type_are_refused(spark):

@@ -61,8 +61,8 @@ def test_overlapping_candidates_are_chosen_as_a_plain_loop_chooses_them(model):
     for scorer in (model, replace(model, slope=0.0, intercept=9.0)):
         for number in range(150):
             text, _ = sentence(random.Random(f"overlaps {number}"))
-            taken = certain_spans(text)
-            left = {span: scorer.probabilities(np.array([features(text, span)], float))[0] for span in candidate_spans(text)}
+            taken, candidates = certain_spans(text), candidate_spans(text)
+            left = {span: scorer.probabilities(np.array([features(text, span)], float))[0] for span in candidates}
             while left := {span: p for span, p in left.items() if not any(overlap(span, other) for other in taken)}:
                 best = max(sorted(left), key=left.get)
                 if left.pop(best) >= scorer.thresholds[best.kind]:

@@ -203,7 +203,8 @@ def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
 def _meetings(unsettled: DataFrame) -> DataFrame:
     """The loose documents fill a home's first blocks. Each of these meets every block, and no two others meet."""
     block, blocks, loose, is_loose, other = map(F.col, ("block", "blocks", "loose", "is_loose", "other"))
-    placed = unsettled.withColumn("block", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(blocks)))
+    own = F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(blocks))
+    placed = unsettled.withColumn("block", own)
     others = F.sequence(F.lit(0), F.when(is_loose, loose + blocks).otherwise(loose) - 1)
     tile = F.least(block, other).cast("long") * (loose + blocks) + F.greatest(block, other)
     return placed.withColumn("other", F.explode(others)).select("home", tile.alias("tile"), "doc_id")
@@ -227,8 +228,8 @@ def _rare_visits(swarming: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     chosen = stash(sets.drop("signature").join(swarming.hint("merge"), "doc_id"), "sets")
     shingles = chosen.mapInArrow(spread, "doc_id long, group long, size long, shingle long")
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    shared = in_company(shingles, ["shingle"], holders=F.count("*")).withColumn("rest", F.row_number().over(common_first))
+    from_the_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle"))
+    shared = in_company(shingles, ["shingle"], holders=F.count("*")).withColumn("rest", from_the_end)
     rest, size = F.col("rest").cast("long"), F.col("size")
     buckets = in_company(
         stash(shared.where(100 * rest >= percent * size), "rare-shingles"),

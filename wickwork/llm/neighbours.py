@@ -93,7 +93,8 @@ def nearest_neighbours(
     while wave:
         bounds = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "bound")
         indexed = tiles(vectors.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
-        found = indexed.cogroup(tiles(queries.join(bounds, "vec_id", "left"), "shard", wave)).applyInArrow(answer, FOUND)
+        asked = tiles(queries.join(bounds, "vec_id", "left"), "shard", wave)
+        found = indexed.cogroup(asked).applyInArrow(answer, FOUND)
         best = stash(found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k), "nearest")
         wave = range(wave.stop, min(WAVE_GROWTH * wave.stop, shards))
     return best.select("query_id", "rank", "vec_id", "score")

@@ -154,7 +154,7 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text with a word its ``family``, the counts of its ``classes``, and its short ``forms`` with their ``uses``."""
+    """Per text with a word its ``family``, the counts of its ``classes``, its short ``forms`` and their ``uses``."""
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
         forms = _short_forms(words).fill_null(OTHER_WORDS).dictionary_encode()
