@@ -49,7 +49,9 @@ def test_each_partition_comes_in_order_and_failed_records_keep_their_bytes(spark
     assert backfill_handler(failed, lambda row: None, work).isEmpty() and failed.count() == 75
 
 
-@pytest.mark.parametrize("step, complaint", [("open", "open failed"), ("close", "close failed"), ("declining", "declined")])
+@pytest.mark.parametrize(
+    "step, complaint", [("open", "open failed"), ("close", "close failed"), ("declining", "declined")]
+)
 def test_a_handler_that_cannot_open_or_close_fails_the_job(spark, tmp_path, work, step, complaint):
     records = table(spark, "topic_records", [record(offset, "x") for offset in range(4)])
     with pytest.raises(PythonException, match=complaint):

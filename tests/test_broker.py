@@ -117,7 +117,8 @@ def test_a_broker_gets_its_batch_and_the_report_its_counts_from_one_pass(spark,
 
     def report(count):
         key = (F.col("id") % 5).cast("string").cast("binary")
-        messages = spark.range(count).mapInArrow(counted, "id long").withColumns({"record_key": key, "record_value": key})
+        numbers = spark.range(count).mapInArrow(counted, "id long")
+        messages = numbers.withColumns({"record_key": key, "record_value": key})
         sent = publish(messages, BrokerTopic("a:9092", "input", 4), ["id"], 0, no_rows(spark, DELIVERIES))
         return dict(rows(sent, "partition_id", "delivered"))
 

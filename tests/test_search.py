@@ -9,12 +9,13 @@ from wickwork.operators.search import first_above
 @pytest.mark.parametrize("block_items", [4, 64])
 def test_the_search_finds_what_a_loop_finds(spark, block_items):
     dice = random.Random(block_items)
-    heights = {"rising": list(range(60)), "spiky": [int(dice.paretovariate(0.7)) for _ in range(60)], "one": [5], "none": []}
+    spiky = [int(dice.paretovariate(0.7)) for _ in range(60)]
+    heights = {"rising": list(range(60)), "spiky": spiky, "one": [5], "none": []}
     items = [(group, place, height, -place) for group, own in heights.items() for place, height in enumerate(own)]
     queries = [(group, dice.randint(0, 61), dice.randint(0, 70), n) for group in heights for n in range(150)]
 
     def by_loop(group, start, threshold, _):
-        return next((-place for place, height in enumerate(heights[group]) if place >= start and height > threshold), None)
+        return next((-place for place, height in enumerate(heights[group][start:], start) if height > threshold), None)
 
     found = first_above(
         spark.createDataFrame(queries, "group string, place long, height long, number int"),

@@ -50,7 +50,8 @@ TABLES = {
     "waits": {
         "topic_records": [*[record(1, "x")] * 2, record(5, "x", seconds=10), record(9, "y", seconds=20)],
         "consumer_commits": [
-            ("g", "trades", 0, position, at(seconds)) for position, seconds in [(99, 0), (5, 11), (None, 12), (6, 14.0009)]
+            ("g", "trades", 0, position, at(seconds))
+            for position, seconds in [(99, 0), (5, 11), (None, 12), (6, 14.0009)]
         ],
         "topic_settings": [("trades", 1, 1, 4000, None)],
     },

@@ -44,7 +44,7 @@ class RollingArchive:
         return self._read(self._snapshots.latest.parts)
 
     def runs(self) -> DataFrame:
-        """Per run and partition the records it loaded, rejected, compacted and expired, and what was stored after it."""
+        """Per run and partition the records it loaded, rejected, compacted and expired, and those stored after it."""
         return self._runs.read(RUNS)
 
     def run(self, records: DataFrame, settings: DataFrame, day: date) -> None:
@@ -66,7 +66,9 @@ class RollingArchive:
         self._snapshots.commit(number, folder, loaded + rewritten, replaced)
         self._wrap_up()
 
-    def _clean(self, folder: str, loaded: list[str], settings: DataFrame, as_of: datetime) -> tuple[list[str], set[str]]:
+    def _clean(
+        self, folder: str, loaded: list[str], settings: DataFrame, as_of: datetime
+    ) -> tuple[list[str], set[str]]:
         """Write what is left of the places that lose records, and return the new parts and those that they replace."""
         parts = {place_of(part): part for part in [*self._snapshots.latest.parts, *loaded]}
         contents = materialize(cleanup.after_load(self._contents(), self._read(loaded)), "contents")
@@ -101,7 +103,7 @@ class RollingArchive:
         self._note(folder, "removed_heads", cleanup.highest_offsets(removed.where("is_head")))
 
     def _wrap_up(self) -> None:
-        """What follows from the last manifest. Each step can be repeated, so a run stopped here is finished by the next."""
+        """What follows from the last manifest. Each step can be repeated, so the next run finishes a stopped one."""
         latest = self._snapshots.latest
         if latest.folder is None:
             return

@@ -199,7 +199,7 @@ def _frame_options(command: argparse.ArgumentParser) -> None:
     origin.add_argument("--frames", help="file or folder of captured frames")
     _topic_option(origin, "--from", dest="source")
     _pace_options(command)
-    command.add_argument("--parse-tasks", type=int, default=0, help="deal the frames of few large files to so many tasks")
+    command.add_argument("--parse-tasks", type=int, default=0, help="spread the frames of a few large files")
     command.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
     command.add_argument("--files-per-batch", type=int, help="by default all new files, or 16 when sending to a broker")
 

@@ -39,7 +39,7 @@ def candle_features(candles: DataFrame) -> DataFrame:
 
 
 def fit_baselines(features: DataFrame) -> DataFrame:
-    """A baseline per symbol with its number of ``candles``, and one for the whole market, whose ``currency`` is null."""
+    """A baseline per symbol with its number of ``candles``, and one for the market, whose ``currency`` is null."""
 
     def typical(name: str) -> Column:
         quantiles = F.percentile_approx(name, [0.05, 0.5, 0.95], ACCURACY)

@@ -26,7 +26,7 @@ def pattern_rules() -> dict[str, Column]:
 
 
 def pattern_outcomes(candles: DataFrame, horizon: int = 5) -> DataFrame:
-    """A row per candle and ``pattern`` that it matches. ``forward_ratio`` is the close ``horizon`` candles on, to its own."""
+    """A row per candle and matching ``pattern``, with the ``forward_ratio`` of the close ``horizon`` candles on."""
     matched = F.array(*(F.when(rule, name) for name, rule in pattern_rules().items()))
     ahead = F.lead("close", horizon).over(series()) / F.col("close")
     judged = candles.withColumns({"patterns": matched, "forward_ratio": ahead})

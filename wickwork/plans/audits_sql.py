@@ -128,8 +128,9 @@ CONSUMER_COMMIT_LATENCY = f"""
     WITH times AS (
         SELECT g.group_id, r.topic, r.partition_id, r.record_offset, r.record_ts, min(c.committed_at) AS consumed_at
         FROM topic_records r JOIN (SELECT DISTINCT group_id, topic FROM consumer_commits) g USING (topic)
-        LEFT JOIN consumer_commits c ON c.group_id = g.group_id AND c.topic = r.topic AND c.partition_id = r.partition_id
-                                    AND c.committed_at >= r.record_ts AND c.next_offset > r.record_offset
+        LEFT JOIN consumer_commits c
+               ON c.group_id = g.group_id AND c.topic = r.topic AND c.partition_id = r.partition_id
+              AND c.committed_at >= r.record_ts AND c.next_offset > r.record_offset
         GROUP BY ALL)
     SELECT group_id, topic, partition_id, {floor_time("record_ts", 3600)} AS hour_start, count(consumed_at) AS consumed,
            count(*) - count(consumed_at) AS unconsumed, avg(wait) FILTER (consumed_at IS NOT NULL) AS mean_wait_ms,

@@ -130,7 +130,8 @@ ENCODE_TRADE_JSON = f"""
 CANDLE_STREAM_PROGRESS = f"""
     WITH delivered AS (
         SELECT {floor_time("record_ts", 21_600)} AS delivery_start,
-               CASE WHEN price IS NOT NULL AND epoch_us(ts) > 0 AND ts <= record_ts + INTERVAL 60 SECOND THEN ts END AS ts
+               CASE WHEN price IS NOT NULL AND epoch_us(ts) > 0 AND ts <= record_ts + INTERVAL 60 SECOND
+                    THEN ts END AS ts
         FROM ({_DECODED}) WHERE topic = 'trades'),
     marks AS (
         SELECT *, lag(watermark_ts) OVER (ORDER BY delivery_start) AS before

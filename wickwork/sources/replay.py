@@ -24,7 +24,7 @@ def daily_loads(rows: DataFrame, time: str = "arrived_at") -> Iterator[tuple[dat
 
 @dataclass(frozen=True)
 class Replay:
-    """Hands ``rows`` to a stream, one epoch-aligned ``span`` of ``time`` after another, and keeps track in ``folder``."""
+    """Hands ``rows`` to a stream, one epoch-aligned ``span`` of ``time`` after another. ``folder`` keeps track."""
 
     rows: DataFrame
     folder: str

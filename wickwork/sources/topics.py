@@ -103,7 +103,7 @@ class ArchiveTopic:
         return files.absolute(spark, self.path).removesuffix(f"/topic={self.name}"), self.name
 
     def read(self, spark: SparkSession, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The records stamped from ``since`` up to ``until``. A dated archive opens no other topic's or date's files."""
+        """The records stamped from ``since`` up to ``until``. A dated archive skips the other topics and dates."""
         records = read_dated(configure(spark), self.path)
         if records is None:
             records = self._select(read_files(spark, self.path, RECORDS))

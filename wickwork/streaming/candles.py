@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.times import EPOCH, MINUTE, SECOND, floor_time, format_iso_seconds, interval, shifted
 from wickwork.functions.validity import CLOCK_TOLERANCE, first_failed, has_plausible_time, has_price
-from wickwork.operators import feed
 from wickwork.operators.candles import (
     BOUNDS,
     DELAY,

@@ -94,9 +94,9 @@ class CandleAccount:
         self._last = now
 
     def _tally(self, both: DataFrame, before: Progress, window_end: Column, is_late: Column) -> Progress:
-        rows, trades, late, latest_millis, last_load = both.agg(
-            F.count("*"), F.count("trade"), F.count_if(is_late), F.unix_millis(F.max("trade.ts")), F.max(f"trade.{LOAD}")
-        ).first()
+        counts = F.count("*"), F.count("trade"), F.count_if(is_late)
+        latest = F.unix_millis(F.max("trade.ts")), F.max(f"trade.{LOAD}")
+        rows, trades, late, latest_millis, last_load = both.agg(*counts, *latest).first()
         now = replace(
             before,
             batch=before.batch + 1,
