@@ -28,9 +28,13 @@ from wickwork.llm.rows import KEY, in_company, join_back, unpack, version
 from wickwork.llm.tables import stash
 from wickwork.operators.components import smallest_connected
 from wickwork.operators.groups import group_summary
+from wickwork.session import shuffle_tasks
 
 BLOCK_WEIGHT = 250_000
 DOCUMENT_WEIGHT = 256
+# The first pass over a crowded home compares all of a tile with each other, and gains nothing from large ones.
+FIRST_TILE_DOCUMENTS = 128
+WITNESSES = 3
 
 
 @dataclass(frozen=True)
@@ -155,46 +159,61 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _visits(originals: DataFrame, index: HammingIndex) -> DataFrame:
     """Each document with a key in common with another, once per ``home``, and its ``weight`` in a block."""
-    keys = originals.select("doc_id", F.explode(index.keys(F.col("signature"))).alias("key"))
+    # A signature's keys are many times its size, so the files of signatures would make too few tasks.
+    spread = originals.repartition(shuffle_tasks(originals.sparkSession), "doc_id")
+    keys = spread.select("doc_id", F.explode(index.keys(F.col("signature"))).alias("key"))
     homes = in_company(keys, ["key"], home=F.min("doc_id")).select("home", "doc_id").distinct()
     return homes.join(originals.select("doc_id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")), "doc_id")
 
 
 def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity, may_split: bool = True) -> DataFrame:
     """Confirmed links that connect whatever all confirmed links within the homes would."""
-    witness = F.min_by("doc_id", F.xxhash64("doc_id"))
-    homes = stash(visits.groupBy("home").agg(_blocks_for("weight").alias("blocks"), witness.alias("witness")), "homes")
-    dealt = visits.join(homes.drop("witness").hint("merge"), "home")
-    first = _flood(_first_tiles(dealt, homes), sets, similarity)
-    if homes.where(F.col("blocks") > 1).isEmpty():
-        return first
-
-    roots = smallest_connected(first).withColumnRenamed("node", "doc_id")
-    unsettled = stash(_unsettled(dealt.where(F.col("blocks") > 1), roots), "unsettled")
+    drawn = (F.min_by("doc_id", F.xxhash64(F.lit(draw), "doc_id")) for draw in range(WITNESSES))
+    homes = visits.groupBy("home").agg(_blocks_for("weight"), F.array_distinct(F.array(*drawn)))
+    crowded = stash(homes.toDF("home", "blocks", "witnesses").where(F.col("blocks") > 1), "homes")
+    whole = visits.select("home", F.lit(0).alias("tile"), "doc_id", F.lit(False).alias("leads"))
+    if crowded.isEmpty():
+        return _flood(whole, sets, similarity).drop("home")
+
+    tiles = whole.join(crowded, "home", "left_anti").union(_first_tiles(visits, crowded))
+    first, crowded = stash(_flood(tiles, sets, similarity), "links"), crowded.drop("witnesses")
+    links = first.drop("home")
+    unsettled = stash(_unsettled(visits.join(crowded, "home"), first.join(crowded, "home", "left_semi")), "unsettled")
     is_swarm = (F.col("loose") > 1) & F.lit(may_split)
-    links = roots.union(_flood(_meetings(unsettled.where(~is_swarm)), sets, similarity))
-    if unsettled.where(is_swarm).isEmpty():
-        return links
-    swarming = stash(unsettled.where(is_swarm).select("doc_id", "group").distinct(), "swarming")
-    narrower = stash(_rare_visits(swarming, sets, similarity.percent), "visits")
-    return links.union(_links(narrower, sets, similarity, may_split=False))
+    any_few, any_swarm = unsettled.agg(F.bool_or(~is_swarm), F.bool_or(is_swarm)).first()
+    if any_swarm:
+        sets = stash(sets.join(unsettled.select("doc_id").hint("merge"), "doc_id", "left_semi"), "sets")
+        swarming = unsettled.where(is_swarm).select("doc_id", "group").distinct()
+        narrower = stash(_rare_visits(swarming, sets, similarity.percent), "visits")
+        links = links.union(_links(narrower, sets, similarity, may_split=False))
+    if any_few:
+        links = links.union(_flood(_meetings(unsettled.where(~is_swarm)), sets, similarity).drop("home"))
+    return links
 
 
-def _first_tiles(dealt: DataFrame, homes: DataFrame) -> DataFrame:
-    """A small home is one tile. Of its crowded homes a document goes to a block of only the first.
+def _first_tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Of its ``crowded`` homes, a document goes to one tile of only the first.
 
-    Each of those blocks also gets the home's ``witness``, a random member, who ties a group's blocks together.
+    All tiles of a home also get its ``witnesses``, random members who give a large group the same root in each.
     """
-    blocks = F.col("blocks")
-    chosen = dealt.where(blocks > 1).groupBy("doc_id").agg(F.min(F.struct("home", "blocks")).alias("first"))
-    tiles = dealt.where(blocks == 1).select("doc_id", "home", "blocks").union(chosen.select("doc_id", "first.*"))
-    witnesses = homes.where(blocks > 1).select("home", F.explode(F.sequence(F.lit(0), blocks - 1)), "witness")
-    return tiles.select("home", _block_among(blocks).alias("tile"), "doc_id").union(witnesses)
+    tiles, choices = F.col("tiles"), visits.join(crowded, "home", "left_semi")
+    chosen = choices.groupBy("doc_id").agg(F.min("home").alias("home"), F.max("weight").alias("weight"))
+    count = F.greatest(_blocks_for("weight"), F.ceil(F.count("*") / FIRST_TILE_DOCUMENTS).cast("int"))
+    counts = group_summary(chosen, ["home"], tiles=count)
+    everywhere = counts.join(crowded, "home").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    witnesses = everywhere.select("home", "tile", F.explode("witnesses").alias("doc_id"), F.lit(True).alias("leads"))
+    return witnesses.union(chosen.join(counts, "home").select("home", _block_among(tiles), "doc_id", F.lit(False)))
 
 
-def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """The visits to homes with several groups. One outside the largest ``is_loose``; those fill ``loose`` blocks."""
-    grouped = stash(crowded.join(roots, "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id")), "crowded")
+def _unsettled(visits: DataFrame, links: DataFrame) -> DataFrame:
+    """The visits to homes with several groups. One outside the largest ``is_loose``; those fill ``loose`` blocks.
+
+    A document's ``group`` is the root of its root. Two of one group are connected; two others may be.
+    """
+    roots = links.groupBy("doc_id").agg(F.min("root").alias("root"))
+    above = roots.join(roots.toDF("root", "top"), "root", "left")
+    grouped = visits.join(above, "doc_id", "left").withColumn("group", F.coalesce("top", "root", "doc_id"))
+    grouped = stash(grouped.drop("top", "root"), "crowded")
     largest = group_summary(grouped.groupBy("home", "group").count(), ["home"], main=F.max(F.struct("count", "group")))
     marked = grouped.join(largest, "home").withColumn("is_loose", F.col("group") != F.col("main.group"))
     return marked.join(group_summary(marked.where("is_loose"), ["home"], loose=_blocks_for("weight")), "home")
@@ -207,7 +226,8 @@ def _meetings(unsettled: DataFrame) -> DataFrame:
     placed = unsettled.withColumn("block", own)
     others = F.sequence(F.lit(0), F.when(is_loose, loose + blocks).otherwise(loose) - 1)
     tile = F.least(block, other).cast("long") * (loose + blocks) + F.greatest(block, other)
-    return placed.withColumn("other", F.explode(others)).select("home", tile.alias("tile"), "doc_id")
+    leads = F.lit(False).alias("leads")
+    return placed.withColumn("other", F.explode(others)).select("home", tile.alias("tile"), "doc_id", leads)
 
 
 def _rare_visits(swarming: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,18 +269,18 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _flood(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile, the documents that links within it lead to a smaller one, with the smallest as ``root``."""
+    """The documents that links within a tile connect, with the first as ``root``: one that ``leads``, if any."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id").combine_chunks()
+        tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")]).combine_chunks()
         signatures = tile["signature"].chunk(0).flatten().to_numpy().reshape(len(tile), -1)
         data, bounds = text_bytes(tile["shingles"].chunk(0))
         roots = _flood_fill(signatures, data.view(np.uint64), np.diff(bounds) // 8, similarity)
-        linked = tile.select(["doc_id"]).append_column("root", tile["doc_id"].take(roots))
-        return linked.filter(roots != np.arange(len(tile)))
+        linked = tile.select(["home", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
+        return linked.filter(pc.not_equal(linked["doc_id"], linked["root"]))
 
     filled = tiles.withColumn("tile", F.col("tile").cast("long")).join(sets.hint("merge"), "doc_id")
-    return filled.groupBy("home", "tile").applyInArrow(link, "doc_id long, root long")
+    return filled.groupBy("home", "tile").applyInArrow(link, "home long, doc_id long, root long")
 
 
 def _flood_fill(signatures: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
