@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, collected, documents, sample_rows
-from wickwork.llm import pii, queries
+from wickwork.llm import pii, pii_examples, queries
 from wickwork.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from wickwork.llm.pii_examples import made_up_examples, sentence
 from wickwork.llm.pii_spans import candidate_spans, certain_spans, features
@@ -53,6 +54,28 @@ def test_held_out_sentences(model):
     assert len(true & found) > 0.9 * len(true) and len(true & found) > 0.9 * len(found)
 
 
+def test_layouts_that_training_never_saw(spark, monkeypatch):
+    def sentences(count, is_chosen):
+        def some(layouts):
+            return [layout for layout in layouts if is_chosen(zlib.crc32(layout.encode()) % 4)]
+
+        with monkeypatch.context() as patch:
+            patch.setattr(pii_examples, "LOOK_ALIKES", some(pii_examples.LOOK_ALIKES))
+            for name in ("PLAIN_LAYOUTS", "CUED_LAYOUTS"):
+                kinds = getattr(pii_examples, name).items()
+                patch.setattr(pii_examples, name, {kind: some(layouts) for kind, layouts in kinds if some(layouts)})
+            return [sentence(random.Random(number)) for number in range(count)]
+
+    true, found = set(), set()
+    for fold in range(4):
+        seen = spark.createDataFrame(sentences(2000, fold.__ne__), made_up_examples(spark).schema)
+        model = pii.fit_span_model(seen)
+        for number, (text, spans) in enumerate(sentences(300, fold.__eq__)):
+            true |= {(fold, number, *span) for span in spans}
+            found |= {(fold, number, *finding[:3]) for finding in pii._findings(text, model)}
+    assert len(true & found) > 0.8 * len(true) and len(true & found) > 0.8 * len(found)
+
+
 def test_overlapping_candidates_are_chosen_as_a_plain_loop_chooses_them(model):
     def overlap(a, b):
         return a.start < b.end and b.start < a.end
