@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wickwork.llm.batches import ODD_MULTIPLIER, run_bounds, text_bytes
+from wickwork.llm.batches import ODD_MULTIPLIER, bounds_of, run_bounds, text_bytes
 
 FRAGMENT_TYPES = {"doc_id": "long", "origin": "int", "start": "int", "windows": "short", "anchor": "long"}
 SEGMENT_BYTES = 1 << 15
@@ -23,7 +23,7 @@ def shared_fragments(pieces: DataFrame, length: int, anchor_bytes: int, buckets:
     """The fragments of ``pieces`` whose anchor's hash recurs, with the columns of ``FRAGMENT_TYPES``.
 
     A piece is the ``text`` of ``doc_id`` from byte ``origin`` on, and ``start`` counts from the document's beginning.
-    Fragments travel in parcels of arrays, one per bucket.
+    ``is_first`` marks each anchor's earliest fragment. Fragments travel in parcels of arrays, one per bucket.
     """
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,12 +40,15 @@ def shared_fragments(pieces: DataFrame, length: int, anchor_bytes: int, buckets:
 
     def recurring(bucket: pa.Table) -> pa.Table:
         fragments = pa.table({name: bucket[name].combine_chunks().flatten() for name in [*FRAGMENT_TYPES, "recurs"]})
-        _, recurs = _first_and_recurring(fragments["anchor"].to_numpy())
-        return fragments.filter(recurs | fragments["recurs"].to_numpy()).drop_columns("recurs")
+        is_first, recurs = _first_and_recurring(fragments)
+        is_first &= _own_buckets(fragments, buckets) == bucket["bucket"][0].as_py()
+        marked = fragments.drop_columns("recurs").append_column("is_first", pa.array(is_first))
+        return marked.filter(recurs | fragments["recurs"].to_numpy())
 
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in FRAGMENT_TYPES.items())
     sent = pieces.select("doc_id", "origin", "text").mapInArrow(parcels, f"bucket int, {lists}, recurs array<boolean>")
-    return sent.groupBy("bucket").applyInArrow(recurring, ", ".join(map(" ".join, FRAGMENT_TYPES.items())))
+    columns = ", ".join(map(" ".join, FRAGMENT_TYPES.items()))
+    return sent.groupBy("bucket").applyInArrow(recurring, f"{columns}, is_first boolean")
 
 
 def _fragments(batch: pa.RecordBatch, length: int, anchor_bytes: int, seed: int) -> Iterator[pa.RecordBatch]:
@@ -92,9 +95,8 @@ def _parcels(fragments: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
 
     The others are known to recur already, and are spread over all buckets.
     """
-    anchors = fragments["anchor"].to_numpy()
-    is_first, recurs = _first_and_recurring(anchors)
-    targets = (np.where(is_first, anchors >> 16, np.arange(len(anchors))) % buckets).astype(np.int32)
+    is_first, recurs = _first_and_recurring(fragments)
+    targets = np.where(is_first, _own_buckets(fragments, buckets), np.arange(len(fragments)) % buckets).astype(np.int32)
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order]).astype(np.int32)
     sorted_rows = fragments.append_column("recurs", pa.array(recurs)).take(order)
@@ -102,11 +104,20 @@ def _parcels(fragments: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": targets[order[bounds[:-1]]], **lists})
 
 
-def _first_and_recurring(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks one element of each distinct value, and all elements whose value occurs more than once."""
-    order = np.argsort(values)
-    bounds = run_bounds(values[order])
-    is_first, recurs = np.zeros(len(values), bool), np.zeros(len(values), bool)
-    is_first[order[bounds[:-1]]] = True
-    recurs[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+def _own_buckets(fragments: pa.Table | pa.RecordBatch, buckets: int) -> np.ndarray:
+    return (fragments["anchor"].to_numpy() >> 16) % buckets
+
+
+def _first_and_recurring(fragments: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the earliest fragment of each anchor, and all fragments whose anchor occurs more than once."""
+    anchors = fragments["anchor"].to_numpy()
+    order = np.argsort(anchors)
+    sizes = np.diff(run_bounds(anchors[order]))
+    rivals, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    is_first, recurs = np.ones(len(anchors), bool), np.zeros(len(anchors), bool)
+    for name in ("doc_id", "start"):
+        values = fragments[name].to_numpy()[rivals]
+        contending = np.where(is_first[rivals], values, np.iinfo(values.dtype).max)
+        is_first[rivals] &= values == np.repeat(np.minimum.reduceat(contending, bounds_of(sizes)[:-1]), sizes)
+    recurs[rivals] = True
     return is_first, recurs

@@ -112,10 +112,9 @@ def _stretches(fragments: DataFrame, length: int) -> DataFrame:
             yield named.take(firsts).append_column("start", starts[firsts]).append_column("size", sizes)
 
     fragments = stash(fragments, "fragments").withColumn("part", F.floor(F.col("start") / HOME_BYTES).cast("int"))
-    # Any one part of the first document will do, since it is stored and all fragments of the anchor get the same.
-    homes = fragments.groupBy("anchor").agg(F.min("doc_id"), F.min_by("part", "doc_id")).toDF("anchor", *HOME)
+    homes = fragments.where("is_first").select("anchor", "doc_id", "part").toDF("anchor", *HOME)
     is_home = (F.col("doc_id") == F.col("home_doc")) & (F.col("part") == F.col("home_part"))
-    housed = fragments.join(stash(homes, "homes").hint("merge"), "anchor").withColumn("is_home", is_home)
+    housed = fragments.drop("is_first").join(homes.hint("merge"), "anchor").withColumn("is_home", is_home)
     in_order = housed.drop("anchor", "part").repartition("doc_id").sortWithinPartitions("doc_id", "start")
     return stash(in_order.mapInArrow(joined, STRETCHES), "stretches")
 
