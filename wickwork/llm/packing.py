@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     if not 1 <= phases <= MAX_PHASES:
         raise ValueError(f"phases must be from 1 to {MAX_PHASES}")
     order = drawn_order(pieces, "doc_id", "start")
-    keyed = stash(pieces.select(whole_row(), _phase(phases), F.col("length").cast("long"), *order), "pieces")
+    keyed = stash(pieces.select(whole_row(), _phase(phases), F.col("length").try_cast("int"), *order), "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histograms = defaultdict(dict)
     for phase, length, count in keyed.groupBy("phase", valid_length).count().collect():
@@ -80,7 +80,9 @@ def pack(pieces: DataFrame, capacity: int, phases: int = 1) -> DataFrame:
     if wrong := sum(histogram.get(None, 0) for histogram in histograms.values()):
         raise ValueError(f"{wrong} pieces have no length from 1 to {capacity}")
 
-    kind, schema = ["phase", "length"], ", ".join(f"{name} long" for name in ("phase", *Placement._fields))
+    # Spark packs two int keys into one long, which halves the broadcast table.
+    kind = ["phase", "length"]
+    schema = ", ".join(f"{name} {'int' if name in kind else 'long'}" for name in ("phase", *Placement._fields))
     plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan_phases(histograms, capacity), schema))
     ranked = RowOrder.fit(keyed, kind, DRAWN_ORDER).scan(keyed, rank=earlier_sum(F.lit(1)))
     placed = ranked.join(plan, kind).withColumn("turn", F.coalesce("rank", F.lit(0)) - F.col("first_rank"))
@@ -110,7 +112,7 @@ def assemble(packed: DataFrame, capacity: int, pad_id: int = 0, id_type: np.dtyp
 
 def _phase(phases: int) -> Column:
     progress = F.least(F.greatest("progress", F.lit(0.0)), F.lit(1.0)) if phases > 1 else F.lit(0.0)
-    return F.least(F.floor(progress * phases), F.lit(phases - 1)).alias("phase")
+    return F.least(F.floor(progress * phases), F.lit(phases - 1)).cast("int").alias("phase")
 
 
 def _plan_phases(histograms: dict[int, dict[int, int]], capacity: int) -> list[tuple[int, ...]]:
