@@ -89,6 +89,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert queries.chat_digests(turn_table(spark, [])).count() == 0
 
 
+def test_bytes_that_are_no_text_stop_nothing(spark):
+    # The text is corrupted on purpose.
+    turns = turn_table(spark, [(1, 0, "user", None)]).withColumn("text", F.lit(b"a\xff").cast("string"))
+    assert format_conversations(turns).first().formatted == "### user: a\ufffd</turn>\n"
+
+
 def test_segments_split_an_endless_conversation_and_lose_no_turn(spark):
     rows = [(1, number, "assistant", str(number)) for number in range(1000)]
     segments = collected(format_conversations(turn_table(spark, rows), segment_turns=64).orderBy("segment"))

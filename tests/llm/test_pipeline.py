@@ -75,9 +75,9 @@ def test_sequences_hold_the_ids_and_follow_the_curriculum(spark, tmp_path):
         assert piece == [*tokenizer.encode(rows[doc_id][1], add_special_tokens=False).ids, 2]
         order.append(rows[doc_id][3])
     assert Counter(order) == {"a": 375, "b": 150, "c": 75}
-    # By the moment t the three weights 7 - 4t, 2 and 2t have asked for 7t - t^2, 2t and t^2 times 75 documents.
+    # By the moment t the three weights 7 - 4t, 2 and 2t have asked for 7t - 2t^2, 2t and t^2 times 75 documents.
     for moment in (0.25, 0.5, 0.75):
-        asked = [75 * share for share in (7 * moment - moment**2, 2 * moment, moment**2)]
+        asked = [75 * share for share in (7 * moment - 2 * moment**2, 2 * moment, moment**2)]
         assert [order[: round(sum(asked))].count(source) for source in "abc"] == pytest.approx(asked, abs=4)
 
 

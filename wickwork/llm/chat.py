@@ -29,11 +29,10 @@ def format_conversations(
     ``segment_turns`` gives a row per ``segment`` of so many turn numbers instead, and loses no turn.
 
     Turns go by ``turn`` with null first, and ties by role and text. A null role or text is empty, a repeated row
-    is a turn again, and the rows without ``conv_id`` are one conversation. The job fails rather than return a
-    text that doesn't parse back into its turns.
+    is a turn again, and the rows without ``conv_id`` are one conversation. Bytes that aren't UTF-8 become U+FFFD.
+    The job fails rather than return a text that doesn't parse back into its turns.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows, key = turns.select("conv_id", "turn", role, text), ["conv_id"]
+    rows, key = turns.select("conv_id", "turn", _content("role"), _content("text")), ["conv_id"]
     if segment_turns:
         rows = rows.withColumn("segment", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(0)))
         key.append("segment")
@@ -78,6 +77,10 @@ def masked_texts(formatted: Column, loss_mask: Column, template: Template = HEAD
     return with_value(formatted.cast("binary"), cut)
 
 
+def _content(name: str) -> Column:
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
+
+
 def _least_escaped(role: Column, text: Column, template: Template) -> Column:
     """The turn as ``written`` at the first ``level`` whose rendering parses back into it. The last always does."""
 
