@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import deliver, element, frame, lose_last_commit, record, rows, trade
+from tests.support import at, deliver, element, frame, lose_last_commit, record, rows, trade
 from wickwork import files
 from wickwork.manifest import SnapshotWriter, latest_snapshot
 from wickwork.operators.topic_log import latest_by_key
@@ -163,6 +163,14 @@ def test_merges_count_no_trade_twice_on_the_board(spark, tmp_path, work):
         lose_last_commit(work.root, "board")
 
 
+def test_json_rows_are_added_once_and_keep_their_times_through_merges(work):
+    table, schema = replace(work, merge_every=3).table("notes", "json"), "number long, noted_at timestamp"
+    for number in (0, 1, 2, 3, 3, 4):
+        table.append_json([{"number": number, "noted_at": "2024-02-28T00:00:00.250Z"}], number, schema)
+    assert rows(table.read(schema)) == [(number, at(0.25)) for number in range(5)]
+    assert len(current_folders(work.spark, table.path)) == 3
+
+
 def test_text_lines_are_merged_too(spark, tmp_path, work):
     for frame_id in range(7):
         captured = deliver(tmp_path, "feed_frames", [frame(frame_id, element(frame_id, 0))])

@@ -2,14 +2,14 @@
 
 import os
 from dataclasses import replace
-from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, deliver, element, frame, lose_last_commit, message, record, rows
+from tests.support import at, deliver, element, frame, lose_last_commit, message, record, rows, trade
 from tests.test_candle_streams import STEPS
-from wickwork.plans import feed, topics
+from wickwork.functions.times import EPOCH
+from wickwork.plans import feed, live, topics
 from wickwork.sources.topics import ArchiveTopic
 from wickwork.streaming import candles
 from wickwork.streaming.progress import PROGRESS
@@ -53,11 +53,8 @@ def test_batches_that_follow_at_once_are_judged_as_spark_judges_them(spark, tmp_
     assert rows(work.read("late", "record_offset long")) == [(4,), (5,)]
 
     stored = sorted(rows(work.read("progress", PROGRESS), "batch", "closed_through", "late_dropped"))
-    reported = running.queries[0].recentProgress
-    assert [(closed, late > 0) for _, closed, late in stored[1:]] == [
-        (datetime.fromisoformat(batch.eventTime["watermark"]), batch.stateOperators[0].numRowsDroppedByWatermark > 0)
-        for batch in reported[1:]
-    ]
+    reported = rows(work.metrics("candles"), "batch", "watermark_ts", "dropped_by_watermark")
+    assert [(batch, closed, min(late, 1)) for batch, closed, late in stored[1:]] == reported[1:] and len(stored) == 6
     assert [path.name for path in Path(work.path("decoded")).glob("batch_id=*")] == ["batch_id=4"]
 
 
@@ -73,6 +70,16 @@ def test_the_whole_application_sets_late_trades_aside(spark, tmp_path, work):
     assert [sum(counts) for counts in zip(*rows(work.read("progress", PROGRESS), *COUNTS))] == [1, 3, 1]
 
 
+def test_any_stateful_stream_shows_its_watermark_and_its_drops(spark, tmp_path, work):
+    for delivery in ([trade(1, 0, 10), trade(2, 30, 11)], [trade(3, 1, 99, arrived=40), trade(4, 40, 12)]):
+        deliver(tmp_path, "trades", delivery)
+        live.candles_by_symbol_stream(spark, str(tmp_path), work.root)
+    assert rows(work.metrics("candles"), "batch", "input_rows", "watermark_ts", "dropped_by_watermark") == [
+        (0, 2, EPOCH, 0), (1, 0, at(20), 0), (2, 2, at(20), 1), (3, 0, at(30), 0)
+    ]
+    assert work.metrics("rejects").isEmpty()
+
+
 def test_a_replay_stopped_before_its_windows_close_loses_and_doubles_nothing(spark, tmp_path, work, monkeypatch):
     first = [record(1, message(1, 0)), record(1, message(1, 0)), record(2, message(2, 30)), record(3, message(3, 61))]
     second = [message(4, 1), message(5, 21), message("6", 22), message(7, SPAN)]

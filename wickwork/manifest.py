@@ -36,8 +36,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> Snapshot:
     manifests = files.matching(spark, path, f"{PREFIX}*/{MANIFEST}")
     if not manifests:
         return Snapshot()
-    newest = max(manifests, key=lambda name: int(name.removeprefix(PREFIX).partition(".")[0]))
-    return Snapshot(**json.loads(files.read_text(spark, f"{path}/{newest}")))
+    return Snapshot(**json.loads(files.read_text(spark, f"{path}/{max(manifests, key=_number)}")))
 
 
 class SnapshotWriter:
@@ -52,12 +51,13 @@ class SnapshotWriter:
         if number <= self.latest.number:
             raise ValueError(f"{self._path} is already at snapshot {self.latest.number}")
         self._require_no_other_writer()
-        for attempt in count():
-            folder = f"{PREFIX}{number}.{attempt}"
-            if not files.exists(self._spark, f"{self._path}/{folder}"):
-                self._own.claim(f"{self._path}/{folder}")
-                return folder
-            self._own.retire(f"{self._path}/{folder}")
+        for stopped in files.matching(self._spark, self._path, f"{PREFIX}*"):
+            if _number(stopped) > self.latest.number:
+                self._own.retire(f"{self._path}/{stopped}")
+        attempts = (f"{PREFIX}{number}.{attempt}" for attempt in count())
+        folder = next(name for name in attempts if not files.exists(self._spark, f"{self._path}/{name}"))
+        self._own.claim(f"{self._path}/{folder}")
+        return folder
 
     def commit(self, number: int, folder: str, added: Collection[str], removed: Collection[str]) -> None:
         """Make the table its parts so far and the ``added`` ones, without those ``removed`` from either."""
@@ -85,5 +85,9 @@ class SnapshotWriter:
             raise RuntimeError(f"another writer has changed {self._path}")
 
 
+def _number(name: str) -> int:
+    return int(name.removeprefix(PREFIX).partition(".")[0])
+
+
 def _top(part: str) -> str:
     return part.partition("/")[0]

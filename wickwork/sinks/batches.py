@@ -1,5 +1,6 @@
 """Tables that a stream adds to batch by batch, without ever more small files and without rewriting the whole."""
 
+import json
 import math
 from collections.abc import Callable
 from functools import cached_property
@@ -51,6 +52,15 @@ class BatchTable:
         self._merge_if_due(batch_id, rows.schema)
         return stored
 
+    def append_json(self, rows: list[dict], batch_id: int, schema: str) -> None:
+        """Like ``append`` for a JSON table and a few rows that are at hand, which are not worth a Spark job."""
+        folder = batch_folder(self.path, batch_id)
+        self._own.claim(folder)
+        if not files.exists(self._spark, f"{folder}/part-0.json"):
+            files.publish_text(self._spark, f"{folder}/part-0.json", "".join(f"{json.dumps(row)}\n" for row in rows))
+        files.mark_complete(self._spark, folder)
+        self._merge_if_due(batch_id, schema)
+
     def adopt(self, folder: str, batch_id: int, schema: str) -> None:
         """Like ``append`` for a batch that lies finished in ``folder``, which is moved. If that is gone, it was."""
         if files.is_complete(self._spark, folder):

@@ -29,7 +29,7 @@ from wickwork.operators.candles import (
 from wickwork.operators.messages import decode_trades
 from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER, RECORDS
 from wickwork.session import cached
-from wickwork.sinks.tables import append_batch, previous_batch, upsert_batch
+from wickwork.sinks.tables import previous_batch, upsert_batch
 from wickwork.sources.replay import Replay
 from wickwork.sources.topics import ArchiveTopic, Topic
 from wickwork.streaming.ingest import Frames, feed_order, start_ingest
@@ -259,18 +259,18 @@ def replay_daily_candles(
     rules = {"no_price": has_price(), "implausible_ts": has_plausible_time()}
     trades = replay.stream()
     candles = final_candles(admit(trades, rules), size, delay).select(*BOUNDS, *PRICES, "trades")
-    for _, start, delivery in replay.deliveries():
+    for number, start, delivery in replay.deliveries():
         day = start.date()
         running = work.append(candles.withColumn("emitted_on", F.lit(day)), "candles")
         running = running.along_with(start_quarantine(trades, rules, work))
         try:
-            _report_late_drops(admit(delivery, rules), day, work, size, delay)
+            work.table("late_drops").append(_late_drops(admit(delivery, rules), day, work, size, delay), number)
         finally:
             running.wait()
     return work.read("candles", candles.withColumn("emitted_on", F.lit(None).cast("date")).schema)
 
 
-def _report_late_drops(trades: DataFrame, day: date, work: Workspace, size: timedelta, delay: timedelta) -> None:
+def _late_drops(trades: DataFrame, day: date, work: Workspace, size: timedelta, delay: timedelta) -> DataFrame:
     """Spark's own metric counts partial candles, not trades, so the trades are counted here."""
     earlier = work.read("late_drops", LATE_DROPS).where(F.col("delivered_on") < F.lit(day))
     watermark = earlier.select(F.max("watermark_ts")).scalar()
@@ -279,5 +279,4 @@ def _report_late_drops(trades: DataFrame, day: date, work: Workspace, size: time
         F.count("*").alias("trades"), F.count_if("is_late").alias("dropped"), F.max("ts").alias("latest")
     )
     reached = F.greatest(shifted("latest", -delay), watermark)
-    report = tally.select(F.lit(day).alias("delivered_on"), "trades", "dropped", reached.alias("watermark_ts"))
-    append_batch(report, work.path("late_drops"), day.isoformat())
+    return tally.select(F.lit(day).alias("delivered_on"), "trades", "dropped", reached.alias("watermark_ts"))

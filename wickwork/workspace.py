@@ -1,5 +1,6 @@
 """The folder in which a job keeps its tables and checkpoints, and the streams that write there."""
 
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -15,9 +16,13 @@ from wickwork.manifest import PREFIX
 from wickwork.session import configure, scratch_folder
 from wickwork.sinks.batches import MERGE_EVERY, BatchTable, Combine
 from wickwork.sinks.console import PREVIEW_ROWS
+from wickwork.sinks.metrics import METRICS, MetricsLog
 from wickwork.sinks.tables import LOAD, batch_folder, hand_over_batch
 from wickwork.sources.tables import read_output, stream_files
 
+# Spark remembers a query's last 100 reports, and no batch is as quick as a hundredth of this.
+METRICS_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Running:
@@ -25,12 +30,13 @@ class Running:
 
     queries: tuple[StreamingQuery, ...]
     output: Callable[[], DataFrame | None] = lambda: None
+    logs: tuple[MetricsLog, ...] = ()
 
     def reading(self, output: Callable[[], DataFrame]) -> "Running":
         return replace(self, output=output)
 
     def along_with(self, other: "Running") -> "Running":
-        return replace(self, queries=self.queries + other.queries)
+        return replace(self, queries=self.queries + other.queries, logs=self.logs + other.logs)
 
     def result(self) -> DataFrame | None:
         """The output, once all queries have ended."""
@@ -38,11 +44,13 @@ class Running:
         return self.output()
 
     def wait(self) -> None:
-        """Wait for all queries to end. One failure stops them all and is raised."""
+        """Wait for all queries to end, and save their metrics meanwhile. One failure stops them all and is raised."""
         try:
-            pending = self.queries
-            while pending:
-                pending = [query for query in pending if not query.awaitTermination(1)]
+            pending, saved_at = self.queries, time.monotonic()
+            while pending := [query for query in pending if not query.awaitTermination(1)]:
+                if time.monotonic() > saved_at + METRICS_SECONDS:
+                    saved_at = time.monotonic()
+                    self.save_metrics()
         finally:
             self.stop()
 
@@ -50,10 +58,16 @@ class Running:
         """Wait until queries that keep running have processed all that is there, each after the one it follows."""
         for query in reversed(self.queries):
             query.processAllAvailable()
+        self.save_metrics()
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+        self.save_metrics()
+
+    def save_metrics(self) -> None:
+        for log in self.logs:
+            log.save()
 
 
 @dataclass(frozen=True)
@@ -93,6 +107,10 @@ class Workspace:
             return self.table(name, file_format).read(schema)
         return read_output(self.spark, self.path(name), schema, file_format)
 
+    def metrics(self, name: str) -> DataFrame:
+        """What Spark reported of each batch of the stateful query ``name``: its watermark, drops and state."""
+        return self._metrics(name).read(METRICS)
+
     def has_started(self, name: str) -> bool:
         return files.exists(self.spark, self._checkpoint(name))
 
@@ -145,7 +163,11 @@ class Workspace:
 
     def start(self, writer: DataStreamWriter, name: str) -> Running:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        return Running((writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name)).start(),))
+        query = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name)).start()
+        return Running((query,), logs=(MetricsLog(query, self._metrics(name)),))
+
+    def _metrics(self, name: str) -> BatchTable:
+        return self.table(f"metrics/{name}", "json")
 
     def _checkpoint(self, name: str) -> str:
         return self.path(f"checkpoints/{name}")
