@@ -10,6 +10,7 @@ from wickwork.operators import candle_views, feed, indicators, messages
 from wickwork.operators.candles import PRICES, symbol_candles
 from wickwork.operators.groups import group_summary
 from wickwork.plans import audits, market, quality
+from wickwork.plans.feed import PARSE_TASKS, normalize_lenient
 from wickwork.sources.tables import read_table, table_path
 from wickwork.sources.topics import ArchiveTopic
 
@@ -29,6 +30,13 @@ def test_ingest_parses_each_frame_once_without_a_shuffle_or_python(spark, sample
     assert steps(published, "Exchange") == 0 and "Python" not in plan(published)
 
 
+def test_one_file_of_frames_is_parsed_by_all_tasks_unless_that_is_turned_off(spark, sample_dir):
+    session = spark.newSession()
+    assert normalize_lenient(session, sample_dir).select(F.spark_partition_id()).distinct().count() == 4
+    session.conf.set(PARSE_TASKS, 0)
+    assert steps(normalize_lenient(session, sample_dir), "Exchange") == 0
+
+
 def test_filters_on_decoded_members_repeat_no_parsing(spark, sample_dir):
     decoded = messages.decode_trades(read_table(spark, sample_dir, "topic_records"), ["price"])
     text = plan(decoded.where((F.col("price") > 1) & (F.col("status") == "ok")).select("price"))

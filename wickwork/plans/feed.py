@@ -15,6 +15,9 @@ from wickwork.streaming.candles import start_feed_to_candles
 from wickwork.streaming.ingest import start_ingest, start_json_lines
 from wickwork.workspace import Workspace
 
+# The setting for how many tasks parse the frames. 0 saves a shuffle where the capture has files enough.
+PARSE_TASKS = "spark.wickwork.parseTasks"
+
 INPUT_PARTITIONS = 8
 INGESTED = "frame_id bigint, pos int, record_key binary, record_value binary"
 
@@ -98,8 +101,12 @@ def feed_subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=shuffle_tasks(spark))
+    return read_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=_parse_tasks(spark))
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=shuffle_tasks(spark))
+    return stream_frames(spark, table_path(data_dir, "feed_frames"), parse_tasks=_parse_tasks(spark))
+
+
+def _parse_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARSE_TASKS, None) or shuffle_tasks(spark))
