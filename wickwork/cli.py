@@ -22,7 +22,7 @@ from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import CAPTURE_FORMATS, stream_frames
 from wickwork.sources.tables import read_files
 from wickwork.sources.topics import BROKER_SCHEME, ArchiveTopic, Topic, open_topic
-from wickwork.streaming.candles import start_feed_to_candles, start_topic_candles
+from wickwork.streaming.candles import repaired_candles, start_feed_to_candles, start_topic_candles
 from wickwork.streaming.ingest import Frames, start_ingest, start_json_lines
 from wickwork.streaming.topics import (
     backfill_handler,
@@ -84,14 +84,23 @@ def build_parser() -> argparse.ArgumentParser:
     candles = stream("candles", _candles, _source_options, _candle_options)
     candles.add_argument("--by-symbol", action="store_true", help="one candle per symbol instead of all mixed")
     candles.add_argument("--max-lead", type=seconds, help="reject messages dated this far ahead of their record")
+    candles.add_argument("--repairable", action="store_true", help="from the first run on, store what `repair` needs")
 
     relay = stream("relay", _relay, _source_options, _destination_options)
     relay.add_argument("--since", type=utc_time, help="where the first run starts; by default after the newest record")
 
     stream("feed-candles", _feed_candles, _frame_options, _destination_options, _candle_options)
-    stream("latest", _latest, _source_options)
     stream("archive", _archive, _source_options)
 
+    latest = stream("latest", _latest, _source_options)
+    latest.add_argument("--changes", action="store_true", help="also log each insert, update and delete")
+
+    repair = batch("repair", _repair)
+    repair.add_argument("--work", required=True, help="folder of a `candles --repairable` stream")
+    repair.add_argument("--window", type=seconds, default=WINDOW, help="as given to the stream")
+    repair.add_argument("--prices", choices=("float", "double"), default="float", help="as given to the stream")
+    repair.add_argument("--by-symbol", action="store_true", help="as given to the stream")
+
     cleanup = batch("cleanup", _cleanup)
     cleanup.add_argument("--records", required=True, help="archive to load from; of a dated one only that date is read")
     cleanup.add_argument("--settings", required=True, help="Parquet table of each topic's compaction and retention")
@@ -139,7 +148,8 @@ def _consume(args: Arguments, work: Workspace) -> Running:
 
 def _candles(args: Arguments, work: Workspace) -> Running:
     """Turn a topic of trade messages into final candles."""
-    return start_topic_candles(_source(args), work, args.window, args.delay, args.by_symbol, args.prices, args.max_lead)
+    settings = args.window, args.delay, args.by_symbol, args.prices, args.max_lead
+    return start_topic_candles(_source(args), work, *settings, repairable=args.repairable)
 
 
 def _relay(args: Arguments, work: Workspace) -> Running:
@@ -154,7 +164,7 @@ def _feed_candles(args: Arguments, work: Workspace) -> Running:
 
 def _latest(args: Arguments, work: Workspace) -> Running:
     """Keep a table of the last record of each of a topic's keys."""
-    return start_compacted_table(_source(args), work)
+    return start_compacted_table(_source(args), work, args.changes)
 
 
 def _archive(args: Arguments, work: Workspace) -> Running:
@@ -178,6 +188,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(f"{failed.count()} dead letters")
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Merge the trades that a candle stream dropped as late into its candles, and store them all as `repaired`."""
+    work = Workspace.open(spark, args.work, args.command)
+    candles = replace_table(repaired_candles(work, args.window, args.by_symbol, args.prices), work.path("repaired"))
+    candles.groupBy("revision").agg(F.count("*").alias("candles"), F.sum("late_trades").alias("late_trades")).show()
+
+
 def _folders(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that hold each row of a stream's table once."""
     for folder in current_folders(spark, args.table.rstrip("/")):

@@ -22,6 +22,7 @@ SYMBOL = ("currency",)
 TRADE_ORDER = ("ts", "trade_id")
 BOUNDS = ("window_start", "window_end")
 PRICES = ("open", "close", "max", "min")
+ENDS = ("open_time", "open_seq", "close_time", "close_seq")
 
 
 def ohlc(
@@ -72,6 +73,22 @@ def roll_up(candles: DataFrame, size: timedelta, by: Sequence[str] = ()) -> Data
     return _bounds_first(merged.withColumn("window_end", shifted("window_start", size)), by)
 
 
+def amended(published: DataFrame, late: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``published`` candles merged with the candles of their ``late`` trades. Both need their ``ENDS``.
+
+    ``late_trades`` counts those. ``revision`` is ``recovered`` for a window that had no candle, ``corrected`` for one
+    whose prices change, and else ``unchanged``.
+    """
+    prices = F.struct(*PRICES)
+    parts = published.select(*by, *BOUNDS, *PRICES, *ENDS, prices.alias("published")).unionByName(
+        late.select(*by, *BOUNDS, *PRICES, *ENDS, "trades"), allowMissingColumns=True
+    )
+    merges = *merge_aggregates(parts, overlapping=True), F.max("published").alias("published")
+    revision = F.when(F.col("published").isNull(), "recovered").when(F.col("published") != prices, "corrected")
+    account = F.coalesce("trades", F.lit(0)).alias("late_trades"), revision.otherwise("unchanged").alias("revision")
+    return parts.groupBy(*by, *BOUNDS).agg(*merges).select(*by, *BOUNDS, *PRICES, *account)
+
+
 def trade_aggregates(trades: DataFrame, time: str = "ts", tiebreak: Sequence[str] = ("trade_id",)) -> list[Column]:
     """The aggregates that turn any group of trades into a candle."""
     sequence = _sequence(tiebreak)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wickwork import files
 from wickwork.archive import RollingArchive
 from wickwork.functions.json_values import spelled_number
-from wickwork.functions.times import DAY, EPOCH
-from wickwork.operators import topic_log
+from wickwork.functions.times import DAY, EPOCH, utc_date
+from wickwork.operators import changelog, topic_log
 from wickwork.operators.candles import BOUNDS, PRICES, WINDOW, ohlc
 from wickwork.operators.messages import decode_any, decode_texts, decode_trades, encode_trades, written_members
 from wickwork.operators.topic_audit import archive_contents
@@ -22,7 +22,7 @@ from wickwork.sources.replay import Replay, daily_loads
 from wickwork.sources.tables import read_output, read_table, table_path
 from wickwork.sources.topics import ArchiveTopic
 from wickwork.streaming import topics as streams
-from wickwork.streaming.candles import replay_topic_candles, start_topic_candles
+from wickwork.streaming.candles import replay_and_repair, replay_topic_candles, start_topic_candles
 from wickwork.streaming.publisher import Publisher
 from wickwork.workspace import Workspace
 
@@ -52,6 +52,15 @@ def candle_stream_progress(
     return replay_topic_candles(replay, "trades", work)
 
 
+def candles_late_repair_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, span: timedelta = DAY
+) -> DataFrame:
+    """Replay topic ``trades`` through each symbol's candle stream, and merge the trades that it dropped back in."""
+    work = Workspace.open(spark, out_dir, "candle-repair")
+    replay = Replay(_archive(data_dir, "trades").read(spark), work.path("replay"), "record_ts", span)
+    return replay_and_repair(replay, "trades", work)
+
+
 def ohlc_candles(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:
     """Rebuild the candles of ``topic_candles_stream`` in batch, with no trade late and no window held back."""
     trades = decode_trades(_archive(data_dir, "trades").read(spark), ["price", "ts"]).where(F.col("ts") >= F.lit(EPOCH))
@@ -111,6 +120,31 @@ def topic_latest_by_key_upsert(spark: SparkSession, data_dir: str, out_dir: str
     return live.select("topic", "partition_id", key_hex(), "record_offset", "record_ts", value_bytes())
 
 
+def topic_change_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all records into the compacted table day by day, and return each day's inserts, updates and deletes."""
+    work = Workspace.open(spark, out_dir, "change-feed")
+    replay = Replay(_records(spark, data_dir), work.path("replay"), "record_ts")
+    for _ in replay.deliveries():
+        streams.start_compacted_table(ArchiveTopic(replay.arrived), work, log_changes=True).wait()
+    return streams.change_feed(work).select(
+        utc_date("record_ts").alias("changed_on"),
+        *RECORD_ID,
+        key_hex(),
+        "change",
+        value_bytes(),
+        "old_offset",
+        F.length("old_value").cast("bigint").alias("old_bytes"),
+    )
+
+
+def topic_key_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every value that each key has held, with the offsets and times between which it did, and list them."""
+    work = Workspace.open(spark, out_dir, "key-history")
+    history = replace_table(changelog.key_history(_records(spark, data_dir)), work.path("history"))
+    span = "from_offset", "to_offset", "from_ts", "to_ts", "ended_by"
+    return history.select("topic", "partition_id", key_hex(), *span, value_bytes())
+
+
 def topic_archive_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each record once in an archive by topic and date, and return what that archive holds."""
     work = Workspace.open(spark, out_dir, "archiver")

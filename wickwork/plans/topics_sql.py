@@ -10,6 +10,7 @@ from wickwork.plans.common_sql import (
     json_number,
     json_string,
     json_type_name,
+    prices,
     spelled_number,
     watermark,
 )
@@ -183,3 +184,54 @@ TOPIC_ROLLING_CLEANUP = f"""
            coalesce(sum(bytes) FILTER (gone_on IS NULL OR gone_on > run_date), 0)::BIGINT AS kept_bytes
     FROM fates JOIN runs ON loaded_on <= run_date GROUP BY ALL
 """
+
+_BY_KEY = "PARTITION BY topic, partition_id, record_key"
+
+# A record reaches the table if none of its key with a higher offset came on its day or before.
+TOPIC_CHANGE_FEED_STREAM = f"""
+    WITH applied AS (
+        SELECT *, record_ts::DATE AS changed_on FROM ({RECORDS}) WHERE record_key IS NOT NULL
+        QUALIFY record_offset = max(record_offset) OVER ({_BY_KEY} ORDER BY record_ts::DATE)),
+    paired AS (
+        SELECT *, lag(record_value) OVER w AS old_value, lag(record_offset) OVER w AS previous
+        FROM applied WINDOW w AS ({_BY_KEY} ORDER BY changed_on))
+    SELECT changed_on, topic, partition_id, record_offset, {_KEY_HEX},
+           CASE WHEN old_value IS NULL THEN 'insert' WHEN record_value IS NULL THEN 'delete'
+                ELSE 'update' END AS change,
+           {_VALUE_BYTES}, CASE WHEN old_value IS NOT NULL THEN previous END AS old_offset,
+           octet_length(old_value) AS old_bytes
+    FROM paired WHERE record_value IS DISTINCT FROM old_value
+"""
+
+TOPIC_KEY_HISTORY = f"""
+    WITH changes AS (
+        SELECT * FROM ({RECORDS}) WHERE record_key IS NOT NULL
+        QUALIFY record_value IS DISTINCT FROM lag(record_value) OVER ({_BY_KEY} ORDER BY record_offset))
+    SELECT topic, partition_id, {_KEY_HEX}, record_offset AS from_offset, lead(record_offset) OVER w AS to_offset,
+           record_ts AS from_ts, lead(record_ts) OVER w AS to_ts,
+           lead(CASE WHEN record_value IS NULL THEN 'delete' ELSE 'update' END) OVER w AS ended_by, {_VALUE_BYTES}
+    FROM changes WINDOW w AS ({_BY_KEY} ORDER BY record_offset) QUALIFY record_value IS NOT NULL
+"""
+
+_TRADE_ORDER = "ts, partition_id, record_offset"
+
+CANDLES_LATE_REPAIR_STREAM = f"""
+    WITH usable AS (
+        SELECT *, record_ts::DATE AS day, {floor_time("ts", 5)} + INTERVAL 5 SECOND AS window_end
+        FROM ({_DECODED}) WHERE topic = 'trades' AND price IS NOT NULL AND currency IS NOT NULL
+            AND epoch_us(ts) > 0 AND ts <= record_ts + INTERVAL 60 SECOND),
+    marks AS (
+        SELECT day, max(max(ts)) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 10 SECOND AS before
+        FROM usable GROUP BY day),
+    whole AS (
+        SELECT currency, window_end, {prices(_TRADE_ORDER)}, count(*) FILTER (window_end <= before) AS late_trades,
+               {prices(_TRADE_ORDER, "live_", "before IS NULL OR window_end > before")}
+        FROM usable JOIN marks USING (day) GROUP BY currency, window_end)
+    SELECT currency, window_end - INTERVAL 5 SECOND AS window_start, window_end, "open", "close", "max", "min",
+           late_trades,
+           CASE WHEN live_open IS NULL THEN 'recovered'
+                WHEN ["open", "close", "max", "min"] = [live_open, live_close, live_max, live_min] THEN 'unchanged'
+                ELSE 'corrected' END AS revision
+    FROM whole WHERE window_end <= {watermark("SELECT * FROM usable")}
+"""

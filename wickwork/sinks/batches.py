@@ -74,6 +74,19 @@ class BatchTable:
         rows = read_folders(self._spark, folders, schema, self._file_format)
         return self._combined(rows) if len(folders) > 1 else rows
 
+    def lookup(self, keys: DataFrame, schema: str | StructType, without_batch: int | None = None) -> DataFrame:
+        """The rows that equal one of ``keys`` in its columns, as they were before the last batch if that is named.
+
+        Other rows are dropped as they are scanned, so the table isn't shuffled for keys that Spark can broadcast.
+        """
+        folders = current_folders(self._spark, self.path)
+        if without_batch is not None:
+            if folders[-1:] != [batch_folder(self.path, without_batch)]:
+                raise ValueError(f"batch {without_batch} is not the last of {self.path}")
+            folders.pop()
+        rows = read_folders(self._spark, folders, schema, self._file_format)
+        return self._combined(rows.join(keys, keys.columns, "left_semi").select(*rows.columns))
+
     @cached_property
     def _snapshots(self) -> SnapshotWriter:
         return SnapshotWriter(self._spark, self.path, self._own)

@@ -18,9 +18,11 @@ from wickwork.functions.validity import CLOCK_TOLERANCE, first_failed, has_plaus
 from wickwork.operators.candles import (
     BOUNDS,
     DELAY,
+    ENDS,
     PRICES,
     SYMBOL,
     WINDOW,
+    amended,
     merge_aggregates,
     ohlc,
     trade_aggregates,
@@ -43,6 +45,8 @@ DELIVERY_PROGRESS = (
     "delivery_start timestamp, watermark_ts timestamp, unusable bigint, late_dropped bigint, accepted bigint, "
     "candles_emitted bigint, open_windows bigint, last_batch bigint"
 )
+LATE_TRADES = "partition_id bigint, record_offset bigint, currency string, ts timestamp"
+PLAUSIBLE_TIMES = {"max_lead": CLOCK_TOLERANCE, "not_before": EPOCH + SECOND}
 REPLAY_PAUSE = timedelta(milliseconds=50)
 SERVED = (
     "currency string, window_start timestamp, window_end timestamp, open double, close double, "
@@ -72,6 +76,7 @@ def start_topic_candles(
     max_lead: timedelta | None = None,
     not_before: datetime = EPOCH,
     preview: bool = True,
+    repairable: bool = False,
 ) -> Running:
     """Turn a topic of trade messages into final candles, stored in ``candles`` and previewed on the console.
 
@@ -79,8 +84,9 @@ def start_topic_candles(
     ``progress`` gets a row per batch. A message dated in the future closes every window before it;
     ``max_lead`` rejects those whose time is that far ahead of their record's.
     ``price_type`` ``double`` keeps the cents of prices above 100,000, which ``float`` loses.
+    A stream that is ``repairable`` from its first run on also stores what ``repaired_candles`` needs.
     """
-    by = SYMBOL if by_symbol else ()
+    by, ends = SYMBOL if by_symbol else (), ENDS if repairable else ()
     rules = {"no_price": F.col("price").isNotNull(), "no_ts": F.col("ts") >= F.lit(not_before)}
     if by_symbol:
         rules["no_symbol"] = F.col("currency").isNotNull()
@@ -98,12 +104,29 @@ def start_topic_candles(
             work.hand_over(usable(batch), "decoded", batch_id)
 
     def start_candles(trades: DataFrame) -> Running:
-        candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES)
+        candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES, *ends)
         return CandleAccount(work, "decoded", size, delay, preview).start(trades, candles)
 
     return work.follow(work.each_batch(decoded, "decode", split), "decoded", usable(decoded).schema, start_candles)
 
 
+def repaired_candles(
+    work: Workspace, size: timedelta = WINDOW, by_symbol: bool = False, price_type: str = "float"
+) -> DataFrame:
+    """The closed windows of ``start_topic_candles``, given the same settings, ``amended`` by the trades that were late.
+
+    They equal the candles of a batch over the whole topic, which is not read again. So a short delay can serve
+    those who want candles early, without costing those who want them complete.
+    """
+    by = SYMBOL if by_symbol else ()
+    trades = work.table("late").read(f"{LATE_TRADES}, price {price_type}").distinct()
+    late = ohlc(trades, size, by, tiebreak=RECORD_ORDER)
+    published = work.table("candles").read(late.select(*by, *BOUNDS, *PRICES, *ENDS).schema)
+    fits = F.col("open_time").isNotNull() & (F.col("window_end") == shifted("window_start", size))
+    misfit = F.raise_error(F.lit("the stream was not started as repairable, or with another window"))
+    return amended(published.withColumn("open_time", F.when(fits, F.col("open_time")).otherwise(misfit)), late, by)
+
+
 def start_feed_to_candles(
     frames: Frames,
     destination: Topic,
@@ -224,8 +247,8 @@ def replay_topic_candles(
     the row before. Only times that could be true may move the watermark.
     """
     live, report = replace(work, every=REPLAY_PAUSE), work.table("delivery_progress")
-    source, plausible = ArchiveTopic(replay.arrived, topic), {"max_lead": CLOCK_TOLERANCE, "not_before": EPOCH + SECOND}
-    running = start_topic_candles(source, live, size, delay, preview=False, **plausible)
+    source = ArchiveTopic(replay.arrived, topic)
+    running = start_topic_candles(source, live, size, delay, preview=False, **PLAUSIBLE_TIMES)
     try:
         for number, start, _ in replay.deliveries():
             running.catch_up()
@@ -249,6 +272,19 @@ def _delivery_progress(work: Workspace, start: datetime, last_batch_before: int)
     )
 
 
+def replay_and_repair(replay: Replay, topic: str, work: Workspace, delay: timedelta = DELAY) -> DataFrame:
+    """Feed each symbol's candle stream one delivery after another, and return its ``repaired_candles``."""
+    settings, live = {"by_symbol": True, "price_type": "double"}, replace(work, every=REPLAY_PAUSE)
+    options = {"delay": delay, "preview": False, "repairable": True, **PLAUSIBLE_TIMES}
+    running = start_topic_candles(ArchiveTopic(replay.arrived, topic), live, **settings, **options)
+    try:
+        for _ in replay.deliveries():
+            running.catch_up()
+    finally:
+        running.stop()
+    return repaired_candles(work, **settings)
+
+
 def replay_daily_candles(
     replay: Replay, work: Workspace, size: timedelta = WINDOW, delay: timedelta = DELAY
 ) -> DataFrame:

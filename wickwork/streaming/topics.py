@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wickwork import files
 from wickwork.functions.times import utc_date
 from wickwork.operators import topic_log
+from wickwork.operators.changelog import CHANGES, changes_between
 from wickwork.operators.messages import decode_any, decode_texts, encode_texts
 from wickwork.schemas import AS_SOURCE, COMMITS, RECORD_FIELDS, RECORDS, SOURCE_ORDER
 from wickwork.session import cached
@@ -134,16 +135,21 @@ def start_archiver(source: Topic, work: Workspace) -> Running:
     return running.reading(lambda: work.read("archive", DATED_RECORDS).fillna({"topic": ""}))
 
 
-def start_compacted_table(source: Topic, work: Workspace) -> Running:
+def start_compacted_table(source: Topic, work: Workspace, log_changes: bool = False) -> Running:
     """Keep the last record per key in ``latest``, and unkeyed records in ``rejects``.
 
     A batch writes only the last record of each key that it changes. The output is the ``compacted_table``.
+    With ``log_changes`` it also adds to the ``change_feed``, for which it scans the table for its keys' old values.
     """
-    latest, rejects = work.table("latest", combine=topic_log.latest_by_key), work.table("rejects")
+    latest = work.table("latest", combine=topic_log.latest_by_key)
+    rejects, changes = work.table("rejects"), work.table("changes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejects.append(batch.where(F.col("record_key").isNull()).distinct(), batch_id)
-        latest.append(batch, batch_id)
+        updates = latest.append(batch, batch_id)
+        if log_changes:
+            before = latest.lookup(updates.select(*topic_log.ENTRY), RECORDS, without_batch=batch_id)
+            changes.append(changes_between(before, updates).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     return work.each_batch(source.stream(work.spark), "latest", merge).reading(lambda: compacted_table(work))
 
@@ -156,6 +162,14 @@ def compacted_table(work: Workspace) -> DataFrame:
     return work.table("latest", combine=topic_log.latest_by_key).read(RECORDS).where(F.col("record_value").isNotNull())
 
 
+def change_feed(work: Workspace, from_batch: int = 0) -> DataFrame:
+    """What each ``batch`` of ``start_compacted_table`` inserted, updated and deleted, each change exactly once.
+
+    A copy of the table is kept current by applying them in that order. They are records, so they can be published.
+    """
+    return work.table("changes").read(f"{CHANGES}, batch bigint").where(F.col("batch") >= from_batch)
+
+
 def _commit(records: DataFrame, group: str, start: DataFrame, commits: BatchTable, batch_id: int) -> None:
     """Save the position in every partition. An old record delivered late never moves it back."""
     position = ("topic", "partition_id", "next_offset")
