@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import collected, prose, sample_rows
 from tests.llm.dialogues import chat_digests, conversations_of, rows_of, turn_table
 from wickwork.llm import queries
-from wickwork.llm.chat import format_conversations, masked_texts
+from wickwork.llm.chat import format_conversations, masked_texts, parse_conversations
 from wickwork.llm.chat_grammar import CHATML, HEADINGS, Template
 from wickwork.llm.tables import read_corpus_table
 
@@ -117,3 +117,21 @@ def test_a_template_that_cannot_be_parsed_never_gives_a_result(spark):
             Template(**wrong)
     with pytest.raises(PySparkException, match="does not parse back"):
         formatted_by_id(spark, [(1, 0, "user", "hello")], Template(trailer="### "))
+
+
+def test_stored_chats_move_to_another_template_unchanged(spark):
+    made = {1: [("user", r"\u{3c}### x: </turn>"), ("assistant", "<|im_end|>\n")], 2: [("", ""), ("a: b", "c" * 9999)]}
+    stored = format_conversations(turn_table(spark, rows_of(made)))
+    moved = format_conversations(parse_conversations(stored), CHATML)
+    read_back = sorted(tuple(row.values()) for row in collected(parse_conversations(moved, CHATML)))
+    assert read_back == [(*row, True) for row in rows_of(made)]
+
+
+def test_damaged_chats_are_reported_turn_by_turn(spark):
+    # These texts are cut off or prefixed on purpose.
+    texts = ["### user: hi</turn>\n### assistant: cut o", "junk### user: hi</turn>\n", None, ""]
+    chats = spark.createDataFrame([(*row, 0) for row in enumerate(texts)], "conv_id long, formatted string, parsed int")
+    assert [tuple(row.values()) for row in collected(parse_conversations(chats))] == [
+        (0, 0, "user", "hi", True), (0, 1, None, None, False), (1, 0, None, None, False), (2, 0, None, None, False)
+    ]
+    assert parse_conversations(chats.limit(0)).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import collected, prose, sample_rows
 from tests.llm.dialogues import conversations_of, rows_of, sha256, trie_nodes, turn_table
 from wickwork.llm import queries
-from wickwork.llm.prefix_trie import build_trie
+from wickwork.llm.prefix_trie import build_trie, with_turns
 from wickwork.llm.tables import read_corpus_table
 from wickwork.session import configure
 
@@ -63,6 +63,25 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     assert nodes_of(turn_table(spark, [])) == []
 
 
+def test_the_tree_stores_a_shared_turn_once_and_gives_back_every_conversation(spark):
+    session, chance = session_with_blocks_of(spark, 7), random.Random(0)
+    choices = [("user", "a"), ("assistant", "b c"), (None, None), ("user", prose(1, 2_000))]
+    rows = rows_of({conv_id: chance.choices(choices, [8, 4, 2, 1], k=chance.randint(1, 5)) for conv_id in range(200)})
+    rows += [*rows[:9], (200, None, "user", "tie"), (200, None, "assistant", "tie")]
+    turns, made = turn_table(session, [*rows, (None, 0, "user", "x")]), conversations_of(rows)
+    trie = build_trie(turns)
+    tree = collected(with_turns(trie, turns))
+    nodes = {(node["conv_id"], node["depth"]): node for node in tree}
+
+    def path(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*path(node["parent_conv_id"], depth - 1), (node["role"], node["text"])] if depth else []
+
+    assert {end: path(row["conv_id"], row["depth"]) for row in collected(trie.endings) for end in row["ends"]} == made
+    assert len(tree) == len({tuple(turns[:depth]) for turns in made.values() for depth in range(len(turns) + 1)})
+    assert with_turns(build_trie(turns.limit(0)), turns.limit(0)).isEmpty()
+
+
 def test_the_sample_table(spark, sample_dir):
     expected = conversations_of(tuple(row.values()) for row in sample_rows(sample_dir, "conversations"))
     assert nodes_of(read_corpus_table(spark, sample_dir, "conversations")) == trie_nodes(expected)

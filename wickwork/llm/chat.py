@@ -67,6 +67,18 @@ def format_conversations(
     )
 
 
+def parse_conversations(chats: DataFrame, template: Template = HEADINGS) -> DataFrame:
+    """The way back, to move stored chats to another template: a row per turn of each ``formatted`` text, unshuffled.
+
+    It has ``conv_id``, any ``segment``, the ``turn`` from 0 within that text, ``role``, ``text`` and ``is_valid``.
+    A turn that breaks the grammar is not valid and has no role or text. A text that is null, or doesn't begin with
+    a turn, gives one such row, and an empty one none. Rows are read each for itself, and other columns are ignored.
+    """
+    key, broken = [name for name in ("conv_id", "segment") if name in chats.columns], F.array(F.lit(None))
+    parsed = F.posexplode(F.coalesce(template.parse(F.col("formatted")), broken)).alias("turn", "parsed")
+    return chats.select(*key, parsed).select(*key, "turn", "parsed.*", F.col("parsed").isNotNull().alias("is_valid"))
+
+
 def masked_texts(formatted: Column, loss_mask: Column, template: Template = HEADINGS) -> Column:
     """What lies under each span of the mask, unescaped: the texts that a model learns to write."""
 

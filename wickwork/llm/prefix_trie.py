@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import WORD_PATTERN
@@ -85,16 +85,38 @@ def with_ends_digest(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests.hint("merge"), NODE, "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation the digests of its turns end to end as ``path``, and their numbers of ``words``."""
-    conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes of the trie of ``turns`` with the ``role`` and ``text`` that lead to each; null for the root.
+
+    That is every conversation as one tree, in which a shared turn is stored, and can be trained on, once. With the
+    ``endings`` nothing is lost. Each node takes the turn of its smallest member, so no key of the join is hot.
+    """
+    steps = turns.select(_conv_id(), _step(), _content("role"), _content("text")).dropna(subset="conv_id")
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("step")).cast("long")
+    return trie.nodes.join(steps.select("conv_id", depth.alias("depth"), "role", "text").hint("merge"), NODE, "left")
+
+
+def _conv_id() -> Column:
+    return F.col("conv_id").cast("long").alias("conv_id")
+
+
+def _content(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+
+def _step() -> Column:
+    """What stands in for a turn, and sorts it within its conversation."""
+    role, text = _content("role"), _content("text")
     digest = F.substring(F.sha2(F.concat(F.octet_length(role), F.lit(":"), role, text), 256), 1, 2 * TURN_BYTES)
     words = F.regexp_count(text, F.lit(WORD_PATTERN))
-    step = F.struct("turn", role.alias("role"), digest.alias("digest"), words.alias("words"))
-    steps = turns.select(conv_id, step.alias("step"))
+    return F.struct("turn", role, digest.alias("digest"), words.alias("words")).alias("step")
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Per conversation the digests of its turns end to end as ``path``, and their numbers of ``words``."""
+    steps = turns.select(_conv_id(), _step())
     if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
+        steps = steps.unionByName(conversations.select(_conv_id()), allowMissingColumns=True)
     listed = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return listed.select("conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.words")
 
