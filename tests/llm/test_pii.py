@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import by_id, collected, documents, sample_rows
 from wickwork.llm import pii, pii_examples, queries
 from wickwork.llm.boosting import BoostedTrees, platt_scaling, sigmoid
-from wickwork.llm.pii_examples import made_up_examples, sentence
+from wickwork.llm.pii_examples import harmless_prose, made_up_examples, sentence
 from wickwork.llm.pii_spans import candidate_spans, certain_spans, features
 
 
@@ -76,6 +76,13 @@ def test_layouts_that_training_never_saw(spark, monkeypatch):
     assert len(true & found) > 0.8 * len(true) and len(true & found) > 0.8 * len(found)
 
 
+def test_examples_stand_in_the_corpus_own_harmless_words(spark):
+    texts = ["one two three", "write to ann@example.org", "call 555", None, "", "four " * 100_000]
+    prose = harmless_prose(documents(spark, enumerate(texts)), passage_chars=25)
+    assert sorted(prose) == [*["four"] * 5, "one", "three", "two"] and harmless_prose(documents(spark, [])) == []
+    assert any("one two three" in row["text"] for row in collected(made_up_examples(spark, 100, prose=prose)))
+
+
 def test_overlapping_candidates_are_chosen_as_a_plain_loop_chooses_them(model):
     def overlap(a, b):
         return a.start < b.end and b.start < a.end
@@ -101,10 +108,11 @@ def test_redaction_by_format_and_context(spark, model):
         "paid 4111111111111111 5500005555555559 twice": "paid [CARD] [CARD] twice",
         f'set token = "{key}" first': 'set token = "[SECRET]" first',
         "via DE89370400440532013000 and 10.0.0.1": "via [IBAN] and [IP]",
+        "My number is 07700 900123": "My number is [PHONE]",
         "my ssn is 123-45-6789.": "my ssn is [SSN].",
     }
     clean = [f"see commit {key} there", "order 4111111111111112 left on 2024-02-27", "we met at noon. Version 4.0."]
-    cases |= {text: text for text in [*clean, "", None]}
+    cases |= {text: text for text in [*clean, "Open 09.00-17.30", "", None]}
     docs = documents(spark, enumerate(cases)).withColumnRenamed("found", "findings")
     found = by_id(pii.redact(pii.find_personal_data(docs, model)))
     assert [found[number]["text"] for number in range(len(cases))] == list(cases.values())

@@ -19,14 +19,16 @@ class BoostedTrees:
     def fit(
         cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4, ridge: float = 1
     ) -> "BoostedTrees":
-        """Newton steps on the logistic loss, with splits searched in histograms."""
+        """Newton steps on the logistic loss, with splits searched in histograms. Rows in the same bins act as one."""
         cuts = np.array([_cuts(column) for column in rows.T])
         cells = np.transpose([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)])
-        cells = cells + np.arange(len(cuts)) * BINS
+        spelled = np.c_[cells, labels].astype(np.uint8, order="C").view(f"V{len(cuts) + 1}")
+        _, firsts, copies = np.unique(spelled, return_index=True, return_counts=True)
+        rows, labels, cells = rows[firsts], labels[firsts], cells[firsts] + np.arange(len(cuts)) * BINS
         margins, grown = np.zeros(len(rows)), []
         for _ in range(trees):
             chances = sigmoid(margins)
-            slopes, bends = labels - chances, chances * (1 - chances)
+            slopes, bends = copies * (labels - chances), copies * chances * (1 - chances)
             leaf, questions = np.zeros(len(rows), np.int64), []
             for level in range(depth):
                 where = (cells + leaf[:, None] * cuts.size).ravel()

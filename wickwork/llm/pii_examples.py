@@ -2,12 +2,13 @@
 
 import random
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickwork.llm.pii_spans import COUNTER_CUES, CUES, Span, iban_remainder, passes_luhn
+from wickwork.llm.pii_spans import COUNTER_CUES, CUES, TRIGGER, Span, iban_remainder, passes_luhn
 
 # In a layout, # is a digit, N a digit from 1 to 8, x a hex digit, A a capital or digit, a any letter or digit,
 # and w a word. These give themselves away:
@@ -18,6 +19,7 @@ PLAIN_LAYOUTS = {
     "phone": (
         *("(N##) ###-####", "N##-###-####", "N##.###.####"),
         *("+N (###) ###-####", "+N# ## #### ####", "0N ## ## ## ##"),
+        *("0N### ######", "0N# #### ####", "0N## ### ####", "(0N#) ### ####", "0N## #######"),
     ),
     "ssn": ("1##-N#-N###", "4##-N#-###N"),
     "iban": ("DE00" + "#" * 18, "FR00 #### #### #### #### #### ###", "GB00 AAAA #### #### #### ##"),
@@ -36,6 +38,7 @@ LOOK_ALIKES = (
     *("978-#-###-#####-#", "N.#.N#.#.N", "9##.N#.3##.N", "N# N# N# N# N#", "N### N### N###", "#### #### #### ####"),
     *("#" + "x" * 39, "#" + "x" * 63, "xxxxxxx#-xxxx-4xxx-xxxx-xxxxxxxxxxxx", "w-w-w-w-20##", "w/w/w_w##/w"),
     *("w at w.w", "w at w dot w", "w@N.#.#", "AB## AAAA AAAA AAAA"),
+    *("0N.00-1N.30", "0N.15-1N.45 1N.00", "1N.30-2#.00", "0N.0N.20##", "0N-1#-19##", "0.########", "N##.## N##.##"),
 )
 FILLERS = ("the", "of", "and", "it", "was", "der", "und", "les", "que", "para", "river", "window", "morning", "|")
 ALPHABETS = {
@@ -49,25 +52,44 @@ ALPHABETS = {
 LITERALS = ("AKIA", "AB", " at ", "[at]", "(at)")
 
 
-def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and its ``spans``, the same for the same ``seed``."""
+def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0, prose: Sequence[str] = ()) -> DataFrame:
+    """``count`` rows of ``text`` and its ``spans``, the same for the same ``seed``.
+
+    The values stand amid runs of the words ``prose``, such as the ``harmless_prose`` of the corpus to be searched.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         for batch in batches:
-            texts, spans = zip(*(sentence(random.Random(f"{seed}:{number}")) for number in batch["id"].to_pylist()))
+            texts, spans = zip(*(sentence(random.Random(f"{seed}:{n}"), prose) for n in batch["id"].to_pylist()))
             yield pa.record_batch({"text": pa.array(texts), "spans": pa.array(spans, pa.list_(span))})
 
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     return spark.range(count, numPartitions=2).mapInArrow(write, schema)
 
 
-def sentence(chance: random.Random) -> tuple[str, list[Span]]:
+def harmless_prose(docs: DataFrame, max_passages: int = 500, passage_chars: int = 300) -> list[str]:
+    """Words to train on: those of at most ``max_passages`` random passages in which nothing could be personal data."""
+    # Without this thinning, every task would send its own first passages to the driver.
+    drawn = docs.where(F.xxhash64("doc_id") % (docs.count() // max_passages + 1) == 0)
+    passages = drawn.select(F.make_valid_utf8(F.substring("text", 1, passage_chars)).alias("passage")).distinct()
+    sample = passages.where(~F.col("passage").rlike(TRIGGER)).orderBy(F.xxhash64("passage")).limit(max_passages)
+    return [word for row in sample.collect() for word in row.passage.split()]
+
+
+def sentence(chance: random.Random, prose: Sequence[str] = ()) -> tuple[str, list[Span]]:
     """A few words and one or two values, which may follow each other directly."""
+
+    def words(count: int) -> str:
+        if not prose:
+            return " ".join(chance.choices(FILLERS, k=count))
+        start = chance.randrange(len(prose))
+        return " ".join(prose[start : start + count])
+
     text, spans = "", []
     for turn in range(chance.choice((1, 1, 2))):
         if turn == 0 or chance.random() < 0.7:
-            text += " ".join(chance.choices(FILLERS, k=chance.randint(8 * turn, 9))) + " "
+            text += words(chance.randint(8 * turn, 9)) + " "
         kind, cue, value = _value(chance)
         opening, closing = chance.choice(((" ", ""), (": ", ""), (' = "', '"'), ("=", ""), (" is ", "")))
         text += chance.choice((cue, cue.upper())) + opening if cue else ""

@@ -53,6 +53,10 @@ KNOWN_SHAPES = {
 }
 DATE = re.compile(r"(?:19|20)[0-9]{2}[ .-][01][0-9][ .-][0-3][0-9]|[0-3][0-9][.-][01][0-9][.-](?:19|20)[0-9]{2}")
 
+CLOCK = r"(?:[01]?[0-9]|2[0-4])\.[0-5][0-9]"
+# Opening hours, a span of years, or amounts with a decimal point.
+QUANTITY = re.compile(rf"{CLOCK}(?:[ -]{CLOCK})+|(?:19|20)[0-9]{{2}}-(?:19|20)[0-9]{{2}}|(?:[0-9]++\.[0-9]++ ?)++")
+
 
 class Span(NamedTuple):
     kind: str
@@ -110,7 +114,7 @@ def features(text: str, span: Span) -> list[float]:
         _entropy(value),
         _has_valid_content(kind, value),
         bool(shape and shape.fullmatch(value)),
-        bool(DATE.search(value)),
+        bool(DATE.search(value) or QUANTITY.fullmatch(value)),
         before[-1:].isalnum() or after[:1].isalnum(),
         bool(re.search(r"[0-9][.:-]$|[0-9)]\)? ?\(?$|\+$", before[-3:])),
         bool(re.match(r"[ .:-][0-9]", after)),

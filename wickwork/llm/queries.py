@@ -90,8 +90,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("certain", lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    model = pii.fit_span_model(pii_examples.made_up_examples(spark))
-    found = pii.find_personal_data(_documents(spark, data_dir), model)
+    docs = _documents(spark, data_dir)
+    model = pii.fit_span_model(pii_examples.made_up_examples(spark, prose=pii_examples.harmless_prose(docs)))
+    found = pii.find_personal_data(docs, model)
     return found.withColumn("certain", F.filter("findings", lambda one: one.is_certain)).select(
         "doc_id",
         *map(counted, ("email", "ip", "card", "phone")),
