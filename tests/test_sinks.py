@@ -4,11 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
-from wickwork import session
+from tests.support import rows, table, trade
+from wickwork import files, session
 from wickwork.files import OwnFolders
+from wickwork.operators.messages import encode_trades
 from wickwork.sinks import tables
 from wickwork.sources.tables import read_output
+from wickwork.sources.topics import ArchiveTopic
+from wickwork.streaming.publisher import Publisher
 
 COUNTS = "key string, count long, part int"
 
@@ -32,6 +35,25 @@ def test_a_batch_is_appended_once_and_a_half_written_one_again(spark, tmp_path):
     assert rows(read_output(spark, path, "id long")) == [(0,), (1,), (10,), (11,), (12,), (13,)]
 
 
+def test_a_batch_appears_in_an_archived_topic_whole_or_not_at_all(spark, tmp_path, work, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    topic = ArchiveTopic(str(tmp_path / "topics"), "trades", partitions=3)
+    trades = table(spark, "trades", [trade(number, 0, 1, f"S{number}") for number in range(9)])
+    messages = encode_trades(trades.withColumnRenamed("arrived_at", "record_ts"))
+    publisher = Publisher(topic, ["trade_id"], work)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stop)
+        publisher.send(messages, 0)
+    assert list(Path(topic.folder).rglob("part-*")) and topic.read(spark).isEmpty()
+    with pytest.raises(ValueError, match="another workspace"):
+        publisher.require_own_topic("a new job")
+
+    publisher.send(messages, 0)
+    assert rows(topic.read(spark), "record_key") == [(b"S%d" % number,) for number in range(9)]
+
+
 def test_an_upsert_applies_each_batch_once(spark, tmp_path):
     path = str(tmp_path / "table")
     upsert(spark, path, 0)

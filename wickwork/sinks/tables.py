@@ -16,6 +16,9 @@ FOLDER_VALUE = re.compile(r"[A-Za-z0-9_.+-]+")
 # The column that tells a following stream which batch of the stream before it a row comes from.
 LOAD = "load"
 
+# The hidden folder of a table in which a batch is written before it is revealed.
+WRITING = "_writing"
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table, and return it as stored."""
@@ -46,11 +49,16 @@ def append_batch(rows: DataFrame, path: str, batch_id: int | str, partition_by:
 
 
 def hand_over_batch(rows: DataFrame, path: str, batch_id: int, own: files.OwnFolders) -> None:
+    """``reveal_batch``, with its number as ``LOAD``."""
+    reveal_batch(rows.withColumn(LOAD, F.lit(batch_id).cast("bigint")), path, batch_id, own)
+
+
+def reveal_batch(rows: DataFrame, path: str, batch_id: int, own: files.OwnFolders) -> None:
     """Add a micro-batch exactly once to a table that another stream follows, all its files in one rename."""
-    spark, hidden = rows.sparkSession, f"{path}/_writing/{batch_id}"
+    spark, hidden = rows.sparkSession, f"{path}/{WRITING}/{batch_id}"
     if not files.exists(spark, batch_folder(path, batch_id)):
         own.claim(hidden)
-        write_once(rows.withColumn(LOAD, F.lit(batch_id).cast("bigint")), hidden)
+        write_once(rows, hidden)
         own.move(hidden, batch_folder(path, batch_id))
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wickwork.files import OwnFolders
 from wickwork.operators.topic_log import number_records, partition_for
-from wickwork.sinks.tables import append_batch
+from wickwork.sinks.tables import append_batch, reveal_batch
 from wickwork.sources.topics import ArchiveTopic, BrokerTopic, Topic
 
 # `next_offset` is where an archive's partition ends. A broker keeps that to itself.
@@ -90,4 +91,6 @@ def _append_to_archive(
         F.lit(SENDER_TIME).alias("ts_type"),
         *order,
     )
+    # A stream that saw only some files of a batch would move its watermark past the trades in the others.
+    reveal_batch(records, topic.folder, batch_id, OwnFolders(records.sparkSession))
     return append_batch(records, topic.folder, batch_id)

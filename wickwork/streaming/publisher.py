@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickwork import files
 from wickwork.sinks.batches import BatchTable
-from wickwork.sinks.tables import batch_folder, previous_batch
+from wickwork.sinks.tables import WRITING, batch_folder, previous_batch
 from wickwork.sinks.topics import DELIVERIES, publish
 from wickwork.sources.topics import ArchiveTopic, Topic
 from wickwork.workspace import Workspace
@@ -33,7 +33,8 @@ class Publisher:
     def require_own_topic(self, query: str) -> None:
         """An archived topic has one writer: a second would number its batches and offsets anew."""
         if isinstance(self.topic, ArchiveTopic) and not self.work.has_started(query):
-            if not files.is_empty(self.work.spark, self.topic.folder):
+            folders = self.topic.folder, f"{self.topic.folder}/{WRITING}"
+            if not all(files.is_empty(self.work.spark, folder) for folder in folders):
                 raise ValueError(f"{self.topic.folder} was written from another workspace than {self.work.root}")
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
