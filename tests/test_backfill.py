@@ -1,15 +1,18 @@
 """Stored records replayed through a handler. The broken values are made up on purpose."""
 
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from tests.support import deliver, record, rows, table
+from wickwork import files
 from wickwork.plans import topics
 from wickwork.sinks.handlers import RECEIPTS, ReceiptWriter
 from wickwork.streaming.publisher import FAILURES
-from wickwork.streaming.topics import backfill_handler
+from wickwork.streaming.topics import backfill_handler, backfill_in_steps
 
 
 def diary(folder: Path, failing: str | None = None):
@@ -77,3 +80,45 @@ def test_receipts_are_chained_past_dead_letters_and_a_rerun_changes_nothing(spar
         result = topics.topic_handler_backfill(spark, str(tmp_path), str(tmp_path / "out"))
         handled = rows(result.where("status = 'handled'"), "record_offset", "prev_offset")
         assert handled == [(6, 0), (7, 6), (0, None)] and result.count() == len(values)
+
+
+def noting_steps(diary_file: Path, failing_step: int | None = None):
+    """A handler that notes each record with its step, refuses odd offsets, and can't open in ``failing_step``."""
+
+    class Noting:
+        def open(self, partition_id, batch_id):
+            self.step = batch_id
+            return batch_id != failing_step
+
+        def process(self, row):
+            with diary_file.open("a") as notes:
+                notes.write(f"{self.step} {row.partition_id} {row.record_offset}\n")
+            if row.record_offset % 2:
+                raise ValueError("odd")
+
+    return Noting()
+
+
+def test_a_backfill_in_steps_resumes_at_the_step_that_failed(spark, tmp_path, work):
+    offsets = {0: [*range(8, 45), 2**40, 2**40 + 1], 1: [-1, 700]}
+    given = [record(n, "x", partition=part, seconds=-(n % 99)) for part in offsets for n in offsets[part]]
+    records, notes = table(spark, "topic_records", given[::-1] + given[:9]), tmp_path / "notes"
+    with pytest.raises(PythonException, match="declined"):
+        backfill_in_steps(records, noting_steps(notes, failing_step=3), replace(work, merge_every=2), 10)
+    assert rows(work.read("failures", FAILURES), "step") == [("backfill step 3",)]
+    assert files.names(spark, work.path("steps/waiting")) == ["step=3", "step=4", "step=5"]
+
+    for _ in range(2):
+        failed = backfill_in_steps(records, noting_steps(notes), replace(work, merge_every=2), 10)
+        assert rows(failed, "partition_id", "record_offset") == [row[3:5] for row in given if row[4] % 2]
+    calls = [tuple(map(int, line.split())) for line in notes.read_text().splitlines()]
+    assert {part: [call[2] for call in calls if call[1] == part] for part in offsets} == offsets
+    assert Counter(call[:2] for call in calls) == {
+        (0, 0): 2, (1, 0): 10, (2, 0): 10, (3, 0): 10, (4, 0): 5, (5, 0): 2, (0, 1): 1, (1, 1): 1
+    }
+
+
+def test_a_backfill_in_steps_of_no_records(spark, work):
+    assert backfill_in_steps(table(spark, "topic_records", []), print, work, 10).isEmpty()
+    with pytest.raises(ValueError, match="at least one"):
+        backfill_in_steps(table(spark, "topic_records", []), print, work, 0)

@@ -94,3 +94,20 @@ def test_records_are_landed_cleaned_and_replayed(spark, run, tmp_path, capsys):
     run(f"backfill --from {tmp_path}/clean/archive trades --handler math:sqrt --work {tmp_path}/replay")
     assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/clean/archive/snapshot=20240228.0", "1 dead letters"]
     assert rows(spark.read.parquet(f"{tmp_path}/replay/dead_letters"), "record_value") == [(b"new",)]
+
+
+def test_keys_expire_and_a_backfill_goes_in_steps(spark, run, tmp_path, capsys):
+    for offset in range(4):
+        archive = deliver(tmp_path, "topic_records", [record(offset, "long ago", b"%d" % offset)])
+    settings = deliver(tmp_path, "topic_settings", [("trades", 1, 1, 1000, True)])
+    pace = "--per-batch 1 --merge-every 3"
+    run(f"latest --from {archive} trades --settings {settings} --remember 60 {pace} --work {tmp_path}/latest")
+    run(f"folders {tmp_path}/latest/latest")
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+    run(f"backfill --from {archive} trades --handler math:sqrt --step 2 --work {tmp_path}/replay")
+    assert capsys.readouterr().out == "4 dead letters\n"
+
+
+def test_the_frames_of_a_broker_are_parsed_in_more_tasks_than_it_has_partitions():
+    args = cli.build_parser().parse_args("lines --from kafka://a:9092 frames --parse-tasks 64 --work /w".split())
+    assert cli._frames(args, None).read_options()["minPartitions"] == "64"

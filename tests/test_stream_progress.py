@@ -62,6 +62,16 @@ def one_file_at_a_time(spark, path, schema):
     return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, maxFilesPerTrigger=1)
 
 
+def test_a_record_that_is_delivered_again_is_accounted_for_once(tmp_path, work):
+    first = [*messages([(1, 0, 1), (2, 30, 2), (2, 30, 2)]), record(3, "no message")]
+    for delivery in (first, [*first, *messages([(4, 1, 9), (5, 31, 3)])]):
+        source = ArchiveTopic(deliver(tmp_path, "topic_records", delivery), "trades")
+        candles.start_topic_candles(source, work, preview=False, drop_copies=True).wait()
+        lose_last_commit(work.root, "decode")
+    assert [sum(counts) for counts in zip(*rows(work.read("progress", PROGRESS), *COUNTS))] == [1, 3, 1]
+    assert [rows(work.read(name, "record_offset long")) for name in ("late", "rejects")] == [[(4,)], [(3,)]]
+
+
 def test_the_whole_application_sets_late_trades_aside(spark, tmp_path, work):
     for frame_id, trades in enumerate([(element(1, 0), element(2, 30)), (element(3, 31), element(999, 1))]):
         deliver(tmp_path, "feed_frames", [frame(frame_id, *trades)])

@@ -14,6 +14,7 @@ from wickwork import files, plans
 from wickwork.archive import RollingArchive
 from wickwork.functions.times import DAY
 from wickwork.operators.candles import DELAY, WINDOW
+from wickwork.operators.expiry import Expiry, retention_by_topic
 from wickwork.schemas import COMMITS, TOPIC_SETTINGS
 from wickwork.session import build_session, scratch_scope
 from wickwork.sinks.batches import MERGE_EVERY, current_folders
@@ -21,11 +22,12 @@ from wickwork.sinks.console import PREVIEW_ROWS
 from wickwork.sinks.tables import replace_table
 from wickwork.sources.frames import CAPTURE_FORMATS, stream_frames
 from wickwork.sources.tables import read_files
-from wickwork.sources.topics import BROKER_SCHEME, ArchiveTopic, Topic, open_topic
+from wickwork.sources.topics import BROKER_SCHEME, ArchiveTopic, BrokerTopic, Topic, open_topic
 from wickwork.streaming.candles import repaired_candles, start_feed_to_candles, start_topic_candles
 from wickwork.streaming.ingest import Frames, start_ingest, start_json_lines
 from wickwork.streaming.topics import (
     backfill_handler,
+    backfill_in_steps,
     start_archiver,
     start_compacted_table,
     start_consumer,
@@ -85,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     candles.add_argument("--by-symbol", action="store_true", help="one candle per symbol instead of all mixed")
     candles.add_argument("--max-lead", type=seconds, help="reject messages dated this far ahead of their record")
     candles.add_argument("--repairable", action="store_true", help="from the first run on, store what `repair` needs")
+    candles.add_argument("--drop-copies", action="store_true", help="count a record that an archive repeats once")
 
     relay = stream("relay", _relay, _source_options, _destination_options)
     relay.add_argument("--since", type=utc_time, help="where the first run starts; by default after the newest record")
@@ -94,6 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     latest = stream("latest", _latest, _source_options)
     latest.add_argument("--changes", action="store_true", help="also log each insert, update and delete")
+    latest.add_argument("--settings", help="Parquet table of each topic's retention, after which a key expires")
+    latest.add_argument("--remember", type=seconds, help="how late an archive may deliver a record; by default forever")
 
     repair = batch("repair", _repair)
     repair.add_argument("--work", required=True, help="folder of a `candles --repairable` stream")
@@ -112,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--handler", type=resolve_name, required=True, help="module:name of a function or handler")
     backfill.add_argument("--since", type=utc_time)
     backfill.add_argument("--until", type=utc_time)
+    backfill.add_argument("--step", type=int, help="offsets per partition and step; a rerun resumes at the failed step")
     backfill.add_argument("--work", required=True, help="folder for the dead letters")
 
     batch("folders", _folders).add_argument("table", help="a table of a stream, such as WORK/candles")
@@ -149,7 +155,7 @@ def _consume(args: Arguments, work: Workspace) -> Running:
 def _candles(args: Arguments, work: Workspace) -> Running:
     """Turn a topic of trade messages into final candles."""
     settings = args.window, args.delay, args.by_symbol, args.prices, args.max_lead
-    return start_topic_candles(_source(args), work, *settings, repairable=args.repairable)
+    return start_topic_candles(_source(args), work, *settings, repairable=args.repairable, drop_copies=args.drop_copies)
 
 
 def _relay(args: Arguments, work: Workspace) -> Running:
@@ -164,7 +170,8 @@ def _feed_candles(args: Arguments, work: Workspace) -> Running:
 
 def _latest(args: Arguments, work: Workspace) -> Running:
     """Keep a table of the last record of each of a topic's keys."""
-    return start_compacted_table(_source(args), work, args.changes)
+    retention_ms = retention_by_topic(read_files(work.spark, args.settings, TOPIC_SETTINGS)) if args.settings else {}
+    return start_compacted_table(_source(args), work, args.changes, Expiry(retention_ms, args.remember))
 
 
 def _archive(args: Arguments, work: Workspace) -> Running:
@@ -184,7 +191,8 @@ def _cleanup(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Replay a topic's stored records through your own handler, each partition in order."""
     records = open_topic(*args.source).read(spark, args.since, args.until)
-    failed = backfill_handler(records, args.handler, Workspace.open(spark, args.work, args.command))
+    job = records, args.handler, Workspace.open(spark, args.work, args.command)
+    failed = backfill_handler(*job) if args.step is None else backfill_in_steps(*job, args.step)
     print(f"{failed.count()} dead letters")
 
 
@@ -216,7 +224,7 @@ def _frame_options(command: argparse.ArgumentParser) -> None:
     origin.add_argument("--frames", help="file or folder of captured frames")
     _topic_option(origin, "--from", dest="source")
     _pace_options(command)
-    command.add_argument("--parse-tasks", type=int, default=0, help="spread the frames of a few large files")
+    command.add_argument("--parse-tasks", type=int, default=0, help="spread the frames of few files or partitions")
     command.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet")
     command.add_argument("--files-per-batch", type=int, help="by default all new files, or 16 when sending to a broker")
 
@@ -244,11 +252,18 @@ def _candle_options(command: argparse.ArgumentParser) -> None:
 
 def _frames(args: Arguments, work: Workspace) -> Frames:
     if args.source:
-        return _source(args)
+        return _spread(_source(args), args.parse_tasks)
     per_batch = args.files_per_batch or _files_per_batch(args)
     return stream_frames(work.spark, args.frames, args.format, per_batch, args.parse_tasks)
 
 
+def _spread(topic: Topic, tasks: int) -> Topic:
+    """A broker's few partitions are read in that many ranges of offsets. Dropping an archive's copies spreads it."""
+    if tasks and isinstance(topic, BrokerTopic):
+        return replace(topic, options={"minPartitions": str(tasks), **topic.options})
+    return topic
+
+
 def _source(args: Arguments) -> Topic:
     usual = None if args.source[0].startswith(BROKER_SCHEME) else _files_per_batch(args)
     return open_topic(*args.source, args.source_partitions, args.per_batch or usual)

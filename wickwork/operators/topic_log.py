@@ -4,10 +4,10 @@ import operator
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import millis_between
+from wickwork.functions.times import floor_div, millis_between
 from wickwork.operators.ordered import RowOrder, earlier_sum
 from wickwork.schemas import AS_SOURCE, RECORD_FIELDS, SOURCE_ORDER
 
@@ -140,6 +140,14 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where(ahead).select(*records.columns)
 
 
+def with_steps(records: DataFrame, step_offsets: int) -> DataFrame:
+    """Cut each partition into stretches of so many offsets, and number those that hold records as ``step``, from 0."""
+    placed = records.withColumn("stretch", floor_div(F.col("record_offset"), step_offsets))
+    stretches = placed.select(*PARTITION, "stretch").distinct()
+    step = F.row_number().over(Window.partitionBy(*PARTITION).orderBy("stretch")) - 1
+    return placed.join(stretches.withColumn("step", step), stretches.columns).select(*records.columns, "step")
+
+
 def with_settings(records: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the ``retention_ms`` of each row's topic, and whether it has ``compaction``."""
     joined = records.join(settings.select("topic", "retention_ms", "compaction"), "topic", "left")

@@ -1,5 +1,6 @@
 """Jobs that read, write and maintain topics."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from wickwork.functions.json_values import spelled_number
 from wickwork.functions.times import DAY, EPOCH, utc_date
 from wickwork.operators import changelog, topic_log
 from wickwork.operators.candles import BOUNDS, PRICES, WINDOW, ohlc
+from wickwork.operators.expiry import retention_by_topic
 from wickwork.operators.messages import decode_any, decode_texts, decode_trades, encode_trades, written_members
 from wickwork.operators.topic_audit import archive_contents
 from wickwork.operators.topic_log import key_hex, value_bytes
@@ -120,6 +122,20 @@ def topic_latest_by_key_upsert(spark: SparkSession, data_dir: str, out_dir: str
     return live.select("topic", "partition_id", key_hex(), "record_offset", "record_ts", value_bytes())
 
 
+def topic_expiring_table_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, merge_days: int = 3
+) -> DataFrame:
+    """Replay all records day by day into a compacted table whose keys expire by their topic's retention.
+
+    Returns what the table serves at the end of the last day.
+    """
+    work = replace(Workspace.open(spark, out_dir, "expiring-table"), merge_every=merge_days)
+    replay = Replay(_records(spark, data_dir), work.path("replay"), "record_ts")
+    retention_ms = retention_by_topic(read_table(spark, data_dir, "topic_settings"))
+    live = streams.replay_expiring_table(replay, work, retention_ms)
+    return live.select("topic", "partition_id", key_hex(), "record_offset", "record_ts", value_bytes())
+
+
 def topic_change_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all records into the compacted table day by day, and return each day's inserts, updates and deletes."""
     work = Workspace.open(spark, out_dir, "change-feed")

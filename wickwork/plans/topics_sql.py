@@ -64,6 +64,13 @@ TOPIC_LATEST_BY_KEY_UPSERT = f"""
     FROM ({RECORDS}) WHERE record_key IS NOT NULL QUALIFY {_LAST_OF_KEY} AND record_value IS NOT NULL
 """
 
+TOPIC_EXPIRING_TABLE_STREAM = f"""
+    SELECT latest.* FROM ({TOPIC_LATEST_BY_KEY_UPSERT}) latest LEFT JOIN topic_settings USING (topic)
+    WHERE coalesce(retention_ms, 0) <= 0
+       OR (SELECT epoch_us((max(record_ts)::DATE + 1)::TIMESTAMP) FROM topic_records)
+          - epoch_us(record_ts) <= retention_ms::HUGEINT * 1000
+"""
+
 TOPIC_ARCHIVE_BY_DATE = f"""
     SELECT topic, record_ts::DATE AS record_date, partition_id, count(*) AS records,
            min(record_offset) AS first_offset, max(record_offset) AS last_offset,

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,8 @@ class BatchTable:
 
     With ``combine``, which returns one row per key, the batches are changes to a keyed table. Readers apply it to
     what they find, and merges to what they rewrite, so it must give the same in any order and grouping.
+    Given the ``key`` columns, a merge sorts its files into ranges of them, so that a filter on a key skips all but one.
+    ``purge`` drops rows for good. Only a merge of all folders applies it, as no older row of a key can surface then.
     """
 
     def __init__(
@@ -40,10 +42,12 @@ class BatchTable:
         file_format: str = "parquet",
         combine: Combine | None = None,
         merge_every: int = MERGE_EVERY,
+        key: Sequence[str] = (),
+        purge: Combine | None = None,
     ):
         self.path = path
         self._spark, self._own, self._file_format = spark, own, file_format
-        self._combine, self._merge_every = combine, merge_every
+        self._combine, self._merge_every, self._key, self._purge = combine, merge_every, key, purge
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch exactly once, and return it as stored. Ids must rise, and only the last may be repeated."""
@@ -68,6 +72,9 @@ class BatchTable:
             self._own.move(folder, batch_folder(self.path, batch_id))
             self._merge_if_due(batch_id, schema)
 
+    def next_batch_id(self) -> int:
+        return max(_finished_batches(self._spark, self.path), default=-1) + 1
+
     def read(self, schema: str | StructType) -> DataFrame:
         """All finished batches. ``combine`` needs its columns in ``schema``."""
         folders = current_folders(self._spark, self.path)
@@ -110,10 +117,19 @@ class BatchTable:
         if due:
             rows = read_folders(self._spark, [f"{self.path}/{part}" for part in due], schema, self._file_format)
             count = max(math.ceil(sum(map(sizes.get, due)) / FILE_BYTES), 1)
-            self._combined(rows).coalesce(count).write.save(f"{self.path}/{folder}", self._file_format)
+            merged = self._in_files(rows, count)
+            if self._purge and len(due) == len(sizes):
+                merged = self._purge(merged)
+            merged.write.save(f"{self.path}/{folder}", self._file_format)
             added.append(folder)
         snapshots.commit(batch_id, folder, added, set(due))
 
+    def _in_files(self, rows: DataFrame, count: int) -> DataFrame:
+        if not self._key:
+            return self._combined(rows).coalesce(count)
+        # A key has at most one row per folder, so none is hot, and the ranges serve the combining as well.
+        return self._combined(rows.repartitionByRange(count, *self._key)).sortWithinPartitions(*self._key)
+
 
 def worth_merging(sizes: dict[str, int]) -> list[str]:
     """The most folders of which none is larger than the others together. Each one left is larger than all below it."""

@@ -14,6 +14,9 @@ from wickwork.sources.tables import no_rows, read_files, stream_files
 
 PERIOD = "period"
 
+# How often a stream that keeps running through a replay looks for the next delivery.
+REPLAY_PAUSE = timedelta(milliseconds=50)
+
 
 def daily_loads(rows: DataFrame, time: str = "arrived_at") -> Iterator[tuple[date, DataFrame]]:
     """Each UTC date of ``time``, oldest first, with its rows. The table is read once, and laid out by that date."""

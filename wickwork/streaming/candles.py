@@ -32,8 +32,9 @@ from wickwork.operators.messages import decode_trades
 from wickwork.schemas import RECORD_FIELDS, RECORD_ORDER, RECORDS
 from wickwork.session import cached
 from wickwork.sinks.tables import previous_batch, upsert_batch
-from wickwork.sources.replay import Replay
+from wickwork.sources.replay import REPLAY_PAUSE, Replay
 from wickwork.sources.topics import ArchiveTopic, Topic
+from wickwork.streaming.copies import copy_filter
 from wickwork.streaming.ingest import Frames, feed_order, start_ingest
 from wickwork.streaming.progress import PROGRESS, CandleAccount
 from wickwork.streaming.trades import admit, live_rules, start_quarantine
@@ -47,7 +48,6 @@ DELIVERY_PROGRESS = (
 )
 LATE_TRADES = "partition_id bigint, record_offset bigint, currency string, ts timestamp"
 PLAUSIBLE_TIMES = {"max_lead": CLOCK_TOLERANCE, "not_before": EPOCH + SECOND}
-REPLAY_PAUSE = timedelta(milliseconds=50)
 SERVED = (
     "currency string, window_start timestamp, window_end timestamp, open double, close double, "
     "max double, min double, trades bigint, close_time timestamp"
@@ -77,6 +77,7 @@ def start_topic_candles(
     not_before: datetime = EPOCH,
     preview: bool = True,
     repairable: bool = False,
+    drop_copies: bool = False,
 ) -> Running:
     """Turn a topic of trade messages into final candles, stored in ``candles`` and previewed on the console.
 
@@ -85,6 +86,8 @@ def start_topic_candles(
     ``max_lead`` rejects those whose time is that far ahead of their record's.
     ``price_type`` ``double`` keeps the cents of prices above 100,000, which ``float`` loses.
     A stream that is ``repairable`` from its first run on also stores what ``repaired_candles`` needs.
+    A record that an archive delivers again changes no candle, but is counted, rejected or found late again.
+    ``drop_copies`` prevents that, at the cost of a shuffle of each batch.
     """
     by, ends = SYMBOL if by_symbol else (), ENDS if repairable else ()
     rules = {"no_price": F.col("price").isNotNull(), "no_ts": F.col("ts") >= F.lit(not_before)}
@@ -93,15 +96,17 @@ def start_topic_candles(
     if max_lead is not None:
         rules["future_ts"] = F.col("ts") <= shifted("record_ts", max_lead)
     decoded, rejects = decode_trades(source.stream(work.spark), ("price", "ts", *by)), work.table("rejects")
+    unseen = copy_filter(source, work)
 
     def usable(messages: DataFrame) -> DataFrame:
         return admit(messages, rules).select(*RECORD_ORDER, *by, "ts", F.col("price").cast(price_type))
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            unusable = batch.select(*RECORD_FIELDS, "status", first_failed(rules).alias("reason"))
+            messages = unseen(batch, batch_id) if drop_copies else batch
+            unusable = messages.select(*RECORD_FIELDS, "status", first_failed(rules).alias("reason"))
             rejects.append(unusable.dropna(subset="reason"), batch_id)
-            work.hand_over(usable(batch), "decoded", batch_id)
+            work.hand_over(usable(messages), "decoded", batch_id)
 
     def start_candles(trades: DataFrame) -> Running:
         candles = final_candles(trades, size, delay, by, RECORD_ORDER).select(*by, *BOUNDS, *PRICES, *ends)

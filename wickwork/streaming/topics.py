@@ -1,26 +1,29 @@
 """Jobs that read a topic: a consumer, a relay, a callback and its backfill, an archiver and a compacted table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickwork import files
-from wickwork.functions.times import utc_date
+from wickwork.functions.times import EPOCH, utc_date
 from wickwork.operators import topic_log
 from wickwork.operators.changelog import CHANGES, changes_between
+from wickwork.operators.expiry import Expiry
 from wickwork.operators.messages import decode_any, decode_texts, encode_texts
 from wickwork.schemas import AS_SOURCE, COMMITS, RECORD_FIELDS, RECORDS, SOURCE_ORDER
 from wickwork.session import cached
 from wickwork.sinks.batches import BatchTable
-from wickwork.sinks.handlers import Handler, replay
+from wickwork.sinks.handlers import DEAD_LETTERS, Handler, replay
 from wickwork.sinks.tables import append_batch, batch_folder, previous_batch, replace_partitions, write_once
 from wickwork.sources.dated import DATED_RECORDS
-from wickwork.sources.tables import no_rows
-from wickwork.sources.topics import BrokerTopic, Topic
+from wickwork.sources.replay import REPLAY_PAUSE, Replay
+from wickwork.sources.tables import no_rows, read_files
+from wickwork.sources.topics import ArchiveTopic, BrokerTopic, Topic
 from wickwork.streaming.copies import copy_filter
 from wickwork.streaming.publisher import Publisher, reporting_failure
 from wickwork.workspace import Running, Workspace
@@ -122,6 +125,30 @@ def backfill_handler(records: DataFrame, handler: Callable[[Row], None] | Handle
         return append_batch(replay(records, handler, batch_id), path, batch_id)
 
 
+def backfill_in_steps(
+    records: DataFrame, handler: Callable[[Row], None] | Handler, work: Workspace, step_offsets: int
+) -> DataFrame:
+    """Like ``backfill_handler``, for more records than can be handed over again after a failure.
+
+    Each step replays the next ``step_offsets`` offsets of every partition, and its number is the handler's batch id.
+    That keeps each partition's order, and bounds what one task gets of it, however large it is. The first run lays
+    the records out by step, so they are read once. A later run in the same workspace goes on from that copy with
+    the first unfinished step, and ignores ``records``. The result is the dead letters of all steps.
+    """
+    if step_offsets < 1:
+        raise ValueError("a step needs at least one offset")
+    waiting, dead_letters = work.path("steps/waiting"), work.table("steps/dead_letters")
+    work.own.claim(waiting)
+    write_once(topic_log.with_steps(records.select(*RECORD_FIELDS), step_offsets), waiting, ["step"])
+    last = max((int(name.removeprefix("step=")) for name in files.names(work.spark, waiting)), default=-1)
+    for step in range(dead_letters.next_batch_id(), last + 1):
+        folder = f"{waiting}/step={step}"
+        with reporting_failure(work, f"backfill step {step}"):
+            dead_letters.append(replay(read_files(work.spark, folder, RECORDS), handler, step), step)
+        work.own.retire(folder)
+    return dead_letters.read(DEAD_LETTERS)
+
+
 def start_archiver(source: Topic, work: Workspace) -> Running:
     """Store every record exactly once in ``archive``, by topic and UTC date. The output is that archive."""
     unseen = copy_filter(source, work)
@@ -135,14 +162,21 @@ def start_archiver(source: Topic, work: Workspace) -> Running:
     return running.reading(lambda: work.read("archive", DATED_RECORDS).fillna({"topic": ""}))
 
 
-def start_compacted_table(source: Topic, work: Workspace, log_changes: bool = False) -> Running:
+def start_compacted_table(
+    source: Topic, work: Workspace, log_changes: bool = False, expiry: Expiry = Expiry()
+) -> Running:
     """Keep the last record per key in ``latest``, and unkeyed records in ``rejects``.
 
     A batch writes only the last record of each key that it changes. The output is the ``compacted_table``.
     With ``log_changes`` it also adds to the ``change_feed``, for which it scans the table for its keys' old values.
+    Merges free what has gone by ``expiry``, so the table's size follows its live keys, however many come and go.
+    A broker delivers nothing late, so its deletions needn't be remembered.
     """
-    latest = work.table("latest", combine=topic_log.latest_by_key)
-    rejects, changes = work.table("rejects"), work.table("changes")
+    if log_changes and expiry.retention_ms:
+        raise ValueError("keys expire between batches, so a feed of the batches' changes would miss that")
+    if isinstance(source, BrokerTopic) and expiry.remember is None:
+        expiry = replace(expiry, remember=timedelta(0))
+    latest, rejects, changes = _latest(work, expiry), work.table("rejects"), work.table("changes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rejects.append(batch.where(F.col("record_key").isNull()).distinct(), batch_id)
@@ -151,15 +185,29 @@ def start_compacted_table(source: Topic, work: Workspace, log_changes: bool = Fa
             before = latest.lookup(updates.select(*topic_log.ENTRY), RECORDS, without_batch=batch_id)
             changes.append(changes_between(before, updates).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
-    return work.each_batch(source.stream(work.spark), "latest", merge).reading(lambda: compacted_table(work))
+    return work.each_batch(source.stream(work.spark), "latest", merge).reading(lambda: compacted_table(work, expiry))
 
 
-def compacted_table(work: Workspace) -> DataFrame:
+def compacted_table(work: Workspace, expiry: Expiry = Expiry()) -> DataFrame:
     """The live keys of ``start_compacted_table`` as of its last finished batch. A filter on the key reaches the files.
 
-    Deletions stay stored, so that an old record delivered late can't revive its key.
+    With the stream's ``expiry`` a key is gone the moment that it expires, and without at some merge after that.
     """
-    return work.table("latest", combine=topic_log.latest_by_key).read(RECORDS).where(F.col("record_value").isNotNull())
+    return expiry.live(_latest(work, expiry).read(RECORDS))
+
+
+def replay_expiring_table(stored: Replay, work: Workspace, retention_ms: Mapping[str, int]) -> DataFrame:
+    """Feed a running ``start_compacted_table``, with its clock at the end of each delivery, and return the table."""
+    now, live = EPOCH, replace(work, every=REPLAY_PAUSE)
+    expiry = Expiry(retention_ms, clock=lambda: now)
+    running = start_compacted_table(ArchiveTopic(stored.arrived), live, expiry=expiry)
+    try:
+        for _, start, _ in stored.deliveries():
+            now = start + stored.span
+            running.catch_up()
+    finally:
+        running.stop()
+    return running.output()
 
 
 def change_feed(work: Workspace, from_batch: int = 0) -> DataFrame:
@@ -170,6 +218,11 @@ def change_feed(work: Workspace, from_batch: int = 0) -> DataFrame:
     return work.table("changes").read(f"{CHANGES}, batch bigint").where(F.col("batch") >= from_batch)
 
 
+def _latest(work: Workspace, expiry: Expiry) -> BatchTable:
+    key = ("record_key", *topic_log.PARTITION)
+    return work.table("latest", combine=topic_log.latest_by_key, key=key, purge=expiry.purged)
+
+
 def _commit(records: DataFrame, group: str, start: DataFrame, commits: BatchTable, batch_id: int) -> None:
     """Save the position in every partition. An old record delivered late never moves it back."""
     position = ("topic", "partition_id", "next_offset")

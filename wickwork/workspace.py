@@ -1,7 +1,7 @@
 """The folder in which a job keeps its tables and checkpoints, and the streams that write there."""
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property
@@ -97,9 +97,16 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet", combine: Combine | None = None) -> BatchTable:
+    def table(
+        self,
+        name: str,
+        file_format: str = "parquet",
+        combine: Combine | None = None,
+        key: Sequence[str] = (),
+        purge: Combine | None = None,
+    ) -> BatchTable:
         merge_every = self.merge_every or (MERGE_EVERY if combine else 0)
-        return BatchTable(self.spark, self.path(name), self.own, file_format, combine, merge_every)
+        return BatchTable(self.spark, self.path(name), self.own, file_format, combine, merge_every, key, purge)
 
     def read(self, name: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
         """The rows stored in a table, whether or not its folders have been merged."""
