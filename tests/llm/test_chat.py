@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
@@ -103,6 +104,33 @@ def test_segments_split_an_endless_conversation_and_lose_no_turn(spark):
     assert {row["loss_mask"][0]["start"] for row in segments} == {len("### assistant: ")}
 
 
+def test_segments_by_size_are_the_whole_text_cut_between_turns(spark):
+    chance, texts = random.Random(0), [None, "é😊", "</turn>" * 9, prose(0, 20), prose(1, 400)]
+    numbers = [None, *chance.sample(range(-(2**61), 2**61), 899)]
+    rows = [(chance.choice([None, 1, 1, 2]), n, "assistant", chance.choice(texts)) for n in numbers]
+    expected = defaultdict(str)
+    for conv_id, whole in formatted_by_id(spark, rows).items():
+        for piece in re.finditer(rb"(?s)### .*?</turn>\n", whole["formatted"].encode()):
+            expected[conv_id, piece.start() // 1000] += piece[0].decode()
+
+    segments = format_conversations(turn_table(spark, rows), segment_bytes=1000)
+    found = collected(segments.withColumn("learnt", masked_texts(F.col("formatted"), F.col("loss_mask"))))
+    assert {(row["conv_id"], row["segment"]): row["formatted"] for row in found} == expected
+    assert all(row["learnt"] == [text for _, text in plain_parse(row["formatted"], HEADINGS)] for row in found)
+
+
+def test_segments_by_size_also_split_a_row_that_is_repeated_endlessly(spark):
+    rows = [(None, None, "user", "again")] * 2000 + [(None, None, "user", f"{number:05}") for number in range(1000)]
+    turn_bytes = len("### user: again</turn>\n")
+    found = collected(format_conversations(turn_table(spark, rows), segment_bytes=50 * turn_bytes))
+    assert sorted((row["segment"], row["n_turns"]) for row in found) == [(segment, 50) for segment in range(60)]
+    read_back = (turn for row in found for turn in plain_parse(row["formatted"], HEADINGS))
+    assert Counter(read_back) == Counter(row[2:] for row in rows)
+    assert format_conversations(turn_table(spark, []), segment_bytes=1).isEmpty()
+    with pytest.raises(ValueError, match="not by both"):
+        format_conversations(turn_table(spark, []), segment_turns=1, segment_bytes=1)
+
+
 def test_the_sample_table_takes_one_shuffle_and_no_python(spark, sample_dir):
     result = queries.chat_digests(read_corpus_table(spark, sample_dir, "conversations"))
     plan = result._jdf.queryExecution().executedPlan().toString()

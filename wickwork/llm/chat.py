@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickwork.functions.times import floor_div
 from wickwork.llm.chat_grammar import HEADINGS, LEVELS, VERBATIM, Template, turn, with_value
+from wickwork.llm.rows import DRAWN_ORDER, drawn_order
+from wickwork.llm.tables import stash
+from wickwork.operators.ordered import RowOrder, earlier_sum
+
+# Where a turn without a number sorts.
+FIRST_NUMBER = -(1 << 63)
 
 
 def format_conversations(
@@ -18,6 +25,7 @@ def format_conversations(
     template: Template = HEADINGS,
     loss_roles: Sequence[str] = ("assistant",),
     segment_turns: int | None = None,
+    segment_bytes: int | None = None,
 ) -> DataFrame:
     """One row per ``conv_id``: its ``formatted`` text, ``n_turns``, ``n_escaped`` and ``loss_mask``.
 
@@ -27,15 +35,22 @@ def format_conversations(
 
     A conversation has to fit in a row, as a document does. Where one ``conv_id`` may hold more than that,
     ``segment_turns`` gives a row per ``segment`` of so many turn numbers instead, and loses no turn.
+    ``segment_bytes`` does so by size, however turns are numbered: a segment has the turns that begin within so many
+    bytes of the whole text, so only its last can exceed them. No task then holds a conversation, even one that is
+    most of the table. Tied turns are dealt to segments by a hash, and sorted as usual within each.
 
     Turns go by ``turn`` with null first, and ties by role and text. A null role or text is empty, a repeated row
     is a turn again, and the rows without ``conv_id`` are one conversation. Bytes that aren't UTF-8 become U+FFFD.
     The job fails rather than return a text that doesn't parse back into its turns.
     """
-    rows, key = turns.select("conv_id", "turn", _content("role"), _content("text")), ["conv_id"]
+    if segment_turns and segment_bytes:
+        raise ValueError("segments go by turns or by bytes, not by both")
+    rows = turns.select("conv_id", "turn", _content("role"), _content("text"))
     if segment_turns:
         rows = rows.withColumn("segment", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(0)))
-        key.append("segment")
+    if segment_bytes:
+        rows = _in_segments(rows, template, segment_bytes)
+    key = _key_of(rows)
 
     source, written = turn(F.col("role"), F.col("text")), F.col("written")
     rows = rows.repartition(*key).select("*", F.inline(F.array(_least_escaped(F.col("role"), F.col("text"), template))))
@@ -74,7 +89,7 @@ def parse_conversations(chats: DataFrame, template: Template = HEADINGS) -> Data
     A turn that breaks the grammar is not valid and has no role or text. A text that is null, or doesn't begin with
     a turn, gives one such row, and an empty one none. Rows are read each for itself, and other columns are ignored.
     """
-    key, broken = [name for name in ("conv_id", "segment") if name in chats.columns], F.array(F.lit(None))
+    key, broken = _key_of(chats), F.array(F.lit(None))
     parsed = F.posexplode(F.coalesce(template.parse(F.col("formatted")), broken)).alias("turn", "parsed")
     return chats.select(*key, parsed).select(*key, "turn", "parsed.*", F.col("parsed").isNotNull().alias("is_valid"))
 
@@ -89,6 +104,20 @@ def masked_texts(formatted: Column, loss_mask: Column, template: Template = HEAD
     return with_value(formatted.cast("binary"), cut)
 
 
+def _key_of(rows: DataFrame) -> list[str]:
+    return [name for name in ("conv_id", "segment") if name in rows.columns]
+
+
+def _in_segments(rows: DataFrame, template: Template, segment_bytes: int) -> DataFrame:
+    """Add ``segment`` from the running size of the rendered turns, which is summed in even slices of their order."""
+    escaped = _least_escaped(F.col("role"), F.col("text"), template)
+    size = with_value(escaped, lambda found: F.octet_length(template.render(found["written"])))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(FIRST_NUMBER))
+    sized = stash(rows.select("*", size.alias("size"), number.alias("number"), *drawn_order(rows, "role")), "turns")
+    placed = RowOrder.fit(sized, ["conv_id"], ["number", *DRAWN_ORDER]).scan(sized, start=earlier_sum(F.col("size")))
+    return placed.select(*rows.columns, floor_div(F.coalesce("start", F.lit(0)), segment_bytes).alias("segment"))
+
+
 def _content(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
