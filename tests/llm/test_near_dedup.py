@@ -56,6 +56,18 @@ def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, mo
     assert sets_sent[1] < 2.2 * sets_sent[0] < 2.2 * 2 * 500
 
 
+def test_hundreds_of_short_near_copies_are_spread_over_even_tiles(spark, monkeypatch):
+    def measuring(tiles, *rest, flood=near_dedup._flood):
+        tile_sizes.extend(row["count"] for row in tiles.groupBy("home", "tile").count().collect())
+        return flood(tiles, *rest)
+
+    tile_sizes = []
+    monkeypatch.setattr(near_dedup, "_flood", measuring)
+    found = near_duplicate_groups(documents(spark, [(number, f"{prose(1, 60)} {number}") for number in range(700)]))
+    assert dict(found.select("doc_id", "component_id").collect()) == dict.fromkeys(range(700), 0)
+    assert max(tile_sizes) < 1.5 * near_dedup.FIRST_TILE_DOCUMENTS
+
+
 def test_signatures_within_reach_share_a_key(spark):
     index, chance = HammingIndex(), np.random.default_rng(0)
     spread = [place for place in range(index.hashes) if place % index.chunk_hashes < 2]

@@ -32,7 +32,7 @@ from wickwork.session import shuffle_tasks
 
 BLOCK_WEIGHT = 250_000
 DOCUMENT_WEIGHT = 256
-# The first pass over a crowded home compares all of a tile with each other, and gains nothing from large ones.
+# The first pass compares all of a tile with each other, and gains nothing from large ones.
 FIRST_TILE_DOCUMENTS = 128
 WITNESSES = 3
 
@@ -169,8 +169,8 @@ def _visits(originals: DataFrame, index: HammingIndex) -> DataFrame:
 def _links(visits: DataFrame, sets: DataFrame, similarity: Similarity, may_split: bool = True) -> DataFrame:
     """Confirmed links that connect whatever all confirmed links within the homes would."""
     drawn = (F.min_by("doc_id", F.xxhash64(F.lit(draw), "doc_id")) for draw in range(WITNESSES))
-    homes = visits.groupBy("home").agg(_blocks_for("weight"), F.array_distinct(F.array(*drawn)))
-    crowded = stash(homes.toDF("home", "blocks", "witnesses").where(F.col("blocks") > 1), "homes")
+    homes = visits.groupBy("home").agg(_tiles_for("weight"), _blocks_for("weight"), F.array_distinct(F.array(*drawn)))
+    crowded = stash(homes.toDF("home", "tiles", "blocks", "witnesses").where(F.col("tiles") > 1).drop("tiles"), "homes")
     whole = visits.select("home", F.lit(0).alias("tile"), "doc_id", F.lit(False).alias("leads"))
     if crowded.isEmpty():
         return _flood(whole, sets, similarity).drop("home")
@@ -198,8 +198,7 @@ def _first_tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
     """
     tiles, choices = F.col("tiles"), visits.join(crowded, "home", "left_semi")
     chosen = choices.groupBy("doc_id").agg(F.min("home").alias("home"), F.max("weight").alias("weight"))
-    count = F.greatest(_blocks_for("weight"), F.ceil(F.count("*") / FIRST_TILE_DOCUMENTS).cast("int"))
-    counts = group_summary(chosen, ["home"], tiles=count)
+    counts = group_summary(chosen, ["home"], tiles=_tiles_for("weight"))
     everywhere = counts.join(crowded, "home").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     witnesses = everywhere.select("home", "tile", F.explode("witnesses").alias("doc_id"), F.lit(True).alias("leads"))
     return witnesses.union(chosen.join(counts, "home").select("home", _block_among(tiles), "doc_id", F.lit(False)))
@@ -264,6 +263,11 @@ def _blocks_for(weight: str) -> Column:
     return F.least(F.ceil(F.sum(weight) / BLOCK_WEIGHT), F.count("*")).cast("int")
 
 
+def _tiles_for(weight: str) -> Column:
+    """The tiles that a home needs in the first pass. With more than one it is crowded, be its texts long or many."""
+    return F.greatest(_blocks_for(weight), F.ceil(F.count("*") / FIRST_TILE_DOCUMENTS).cast("int"))
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
 
