@@ -14,7 +14,7 @@ from wickwork.manifest import latest_snapshot
 from wickwork.operators.expiry import Expiry, retention_by_topic
 from wickwork.schemas import RECORDS
 from wickwork.sinks import batches
-from wickwork.sources.topics import ArchiveTopic
+from wickwork.sources.topics import ArchiveTopic, BrokerTopic
 from wickwork.streaming.topics import compacted_table, start_compacted_table
 
 
@@ -81,6 +81,14 @@ def test_a_deletion_is_kept_while_a_folder_outside_the_merge_holds_its_key(spark
     assert rows(served, "record_offset") == [(key,) for key in range(6, 2000)]
 
 
+def test_the_deletions_of_a_broker_are_forgotten_by_default(tmp_path, work, monkeypatch):
+    for offset in range(4):
+        archive = deliver(tmp_path, "topic_records", [record(offset, None, b"%d" % offset)])
+    monkeypatch.setattr(BrokerTopic, "stream", ArchiveTopic(archive, files_per_batch=1).stream)
+    assert start_compacted_table(BrokerTopic("a:9092", "trades"), replace(work, merge_every=3)).result().isEmpty()
+    assert work.read("latest", RECORDS).count() == 1
+
+
 def test_a_merge_gives_each_file_its_own_range_of_keys(tmp_path, work, monkeypatch):
     monkeypatch.setattr(batches, "FILE_BYTES", 20_000)
     for batch in range(4):
