@@ -1,13 +1,19 @@
 """Each step delivers one file and runs the job again on the same checkpoint."""
 
+import math
 from datetime import timedelta
+from pathlib import Path
+
+import pytest
 
 from tests.support import at, deliver, element, frame, lose_last_commit, message, record, rows, trade
+from wickwork import workspace
+from wickwork.functions.times import MINUTE
 from wickwork.operators.candles import PRICES
 from wickwork.plans import feed, live, topics
 from wickwork.sources.tables import stream_table
 from wickwork.sources.topics import ArchiveTopic
-from wickwork.streaming.candles import final_candles, start_topic_candles
+from wickwork.streaming.candles import final_candles, start_symbol_candles, start_topic_candles
 
 DAY = 86_400
 
@@ -75,6 +81,47 @@ def test_a_future_dated_trade_closes_no_window(spark, tmp_path):
     assert rows(spark.read.parquet(f"{out}/rejects"), "trade_id", "reason") == [(2, "future_ts")]
 
 
+@pytest.mark.parametrize("slide", [None, live.SLIDE])
+def test_a_candle_stream_sorts_no_trades(spark, tmp_path, work, capsys, slide):
+    deliver(tmp_path, "trades", [trade(1, 0, 1), trade(2, 70, 2)])
+    running = start_symbol_candles(stream_table(spark, str(tmp_path), "trades"), work, MINUTE, slide=slide)
+    running.wait()
+    running.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_a_late_trade_joins_the_sliding_windows_that_are_open_after_a_restart(spark, tmp_path):
+    out = str(tmp_path / "out")
+    deliver(tmp_path, "trades", [trade(5, 1, 10), trade(6, 40, 7, "B")])
+    assert rows(live.candles_sliding_stream(spark, str(tmp_path), out), "window_end") == [(at(15),), (at(30),)]
+    lose_last_commit(out, "candles")
+    deliver(tmp_path, "trades", [trade(4, 1, 20, arrived=50), trade(7, 70, 8, "B")])
+    candles = live.candles_sliding_stream(spark, str(tmp_path), out).where("currency = 'A'")
+    assert rows(candles, "window_end", "open", "close", "trades") == [
+        (at(15), 10.0, 10.0, 1), (at(30), 10.0, 10.0, 1), (at(45), 20.0, 10.0, 2), (at(60), 20.0, 10.0, 2)
+    ]
+
+
+@pytest.mark.parametrize(
+    "job, query, trades_counted",
+    [
+        (live.candles_sliding_stream, "candles", [2, 2, 2, 2]),
+        (live.candles_cascade_stream, "cascade", [2]),
+        (live.trade_bursts_stream, "bursts", [2]),
+    ],
+)
+def test_a_backlog_is_spread_over_state_stores_by_its_size(spark, tmp_path, monkeypatch, job, query, trades_counted):
+    out, tasks = tmp_path / "out", spark.conf.get("spark.sql.shuffle.partitions")
+    (backlog,) = Path(deliver(tmp_path, "trades", [trade(1, 0, 1)])).iterdir()
+    monkeypatch.setattr(workspace, "BACKLOG_BYTES_PER_STORE", math.ceil(backlog.stat().st_size / 6))
+    assert job(spark, str(tmp_path), str(out)).isEmpty()
+    deliver(tmp_path, "trades", [trade(2, 1, 2), trade(3, 70, 3)])
+    assert rows(job(spark, str(tmp_path), str(out)), "trades") == [(count,) for count in trades_counted]
+    assert len(list((out / "checkpoints" / query / "state" / "0").glob("[0-9]*"))) == 6
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+
+
 def test_both_levels_of_the_cascade_drop_the_same_late_trade(spark, tmp_path):
     out = str(tmp_path / "out")
     deliver(tmp_path, "trades", [trade(1, 0, 10), trade(2, 30, 12)])

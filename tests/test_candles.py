@@ -1,7 +1,8 @@
 import math
 from datetime import timedelta
-from itertools import groupby
+from itertools import groupby, product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,6 +30,23 @@ def test_without_a_tiebreak_the_price_decides(spark):
     assert rows(ohlc(trades, tiebreak=()), "open", "close") == [(3.0, 7.0)]
 
 
+@pytest.mark.parametrize("widths", [[64], [64, 32], [64, 64]])
+def test_overlapping_windows_rank_by_time_then_by_each_tiebreak_with_null_first(spark, widths):
+    extremes = ([None, -(2 ** (bits - 1)), 2 ** (bits - 1) - 2, 2 ** (bits - 1) - 1] for bits in widths)
+    ranked = list(product([at(0), at(0.000001)], *extremes))
+    names = [f"key{index}" for index in range(len(widths))]
+    keys = ", ".join(f"{name} {'bigint' if bits == 64 else 'int'}" for name, bits in zip(names, widths))
+    # Each two neighbours in the ranking form a group, once in either order of rows.
+    made = [
+        (2 * pair + flipped, float(rank), *ranked[pair + rank])
+        for pair, flipped in product(range(len(ranked) - 1), (0, 1))
+        for rank in (flipped, 1 - flipped)
+    ]
+    trades = spark.createDataFrame(made, f"pair int, price double, ts timestamp, {keys}").coalesce(1)
+    candles = ohlc(trades, timedelta(minutes=1), ["pair"], tiebreak=names, slide=timedelta(seconds=15))
+    assert rows(candles, "open", "close") == [(0.0, 1.0)] * (4 * len(made) // 2)
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.tuples(st.integers(-40, 40), st.integers(-3, 9), st.sampled_from("AB")), min_size=30), st.integers(1, 7)

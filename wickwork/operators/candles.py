@@ -7,11 +7,12 @@ the columns that a caller goes on to select.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import floor_time, interval, shifted
+from wickwork.functions.times import floor_time, interval, micros, micros_between, shifted
 from wickwork.functions.validity import countable_volume, is_market_trade
 
 # A candle lasts 5 seconds and waits 10 seconds of event time for stragglers.
@@ -24,6 +25,9 @@ BOUNDS = ("window_start", "window_end")
 PRICES = ("open", "close", "max", "min")
 ENDS = ("open_time", "open_seq", "close_time", "close_seq")
 
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_DECIMAL_DIGITS = 38
+
 
 def ohlc(
     trades: DataFrame,
@@ -43,8 +47,9 @@ def ohlc(
     trades = trades.where(F.col(time).isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
     if not trades.isStreaming and slide is None and len(tiebreak) <= 1:
         return roll_up(instants(trades, by, time, tiebreak), size, by)
-    window = F.window(time, interval(size), interval(slide or size))
-    candles = _bounds_first(with_bounds(trades.groupBy(*by, window).agg(*trade_aggregates(trades, time, tiebreak))), by)
+    windowed = trades.withColumn("window", F.window(time, interval(size), interval(slide or size)))
+    aggregates = trade_aggregates(trades, time, tiebreak, _place_in_window(trades, size, time, tiebreak))
+    candles = _bounds_first(with_bounds(windowed.groupBy(*by, "window").agg(*aggregates)), by)
     return candles if trades.isStreaming else candles.drop("window")
 
 
@@ -89,11 +94,14 @@ def amended(published: DataFrame, late: DataFrame, by: Sequence[str] = ()) -> Da
     return parts.groupBy(*by, *BOUNDS).agg(*merges).select(*by, *BOUNDS, *PRICES, *account)
 
 
-def trade_aggregates(trades: DataFrame, time: str = "ts", tiebreak: Sequence[str] = ("trade_id",)) -> list[Column]:
-    """The aggregates that turn any group of trades into a candle."""
+def trade_aggregates(
+    trades: DataFrame, time: str = "ts", tiebreak: Sequence[str] = ("trade_id",), place: Column | None = None
+) -> list[Column]:
+    """The aggregates that turn any group of trades into a candle. A ``place`` must rank by time and tie-break."""
     sequence = _sequence(tiebreak)
+    order = F.struct(F.col(time), sequence.alias("sequence")) if place is None else place
     return [
-        *_aggregates(trades, F.struct(F.col(time), sequence.alias("sequence")), sequence),
+        *_aggregates(trades, order, sequence),
         F.min(time).alias("open_time"),
         F.max(time).alias("close_time"),
     ]
@@ -137,6 +145,27 @@ def _aggregates(trades: DataFrame, order: Column, sequence: Column) -> list[Colu
     ]
 
 
+def _place_in_window(trades: DataFrame, size: timedelta, time: str, tiebreak: Sequence[str]) -> Column | None:
+    """One exact number that ranks the trades of a ``window`` by time and tie-break; none if they don't fit in one.
+
+    To rank by a struct, a task sorts all its trades, each once per window that it lies in. A number allows
+    a hash aggregate, which holds one entry per candle however many trades there are.
+    """
+    time_type, *tiebreak_types = (kind for _, kind in trades.select(time, *tiebreak).dtypes)
+    widths = [_INTEGER_BITS.get(kind) for kind in tiebreak_types]
+    if time_type != "timestamp" or not widths or None in widths:
+        return None
+    if micros(size) << sum(bits + 1 for bits in widths) >= 10**_DECIMAL_DIGITS:
+        return None
+    exact = f"decimal({_DECIMAL_DIGITS}, 0)"
+    place = micros_between("window.start", time).cast(exact)
+    for name, bits in zip(tiebreak, widths):
+        # The extra bit makes room for null, which comes before every integer.
+        digit = F.coalesce(F.col(name).cast(exact), F.lit(Decimal(-(1 << bits))))
+        place = place * F.lit(Decimal(2 << bits)) + digit
+    return place
+
+
 def _sequence(tiebreak: Sequence[str]) -> Column:
     if len(tiebreak) > 1:
         return F.struct(*tiebreak)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.times import MINUTE
 from wickwork.sources.replay import Replay
-from wickwork.sources.tables import read_table, stream_table
+from wickwork.sources.tables import read_table, stream_table, table_path
 from wickwork.streaming import alerts, candles, trades
 from wickwork.workspace import Workspace
 
@@ -18,19 +18,20 @@ SLIDE = timedelta(seconds=15)
 
 def candles_by_symbol_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each symbol's final 5-second candles, keeping future-dated trades away from the watermark."""
-    work = Workspace.open(spark, out_dir, "symbol-candles")
+    work = _sized_workspace(spark, data_dir, out_dir, "symbol-candles")
     return candles.start_symbol_candles(_stream(spark, data_dir), work).result().drop("trades")
 
 
 def candles_sliding_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each symbol's trailing one-minute candle every 15 seconds."""
-    work = Workspace.open(spark, out_dir, "sliding-candles")
+    work = _sized_workspace(spark, data_dir, out_dir, "sliding-candles")
     return candles.start_symbol_candles(_stream(spark, data_dir), work, MINUTE, slide=SLIDE).result()
 
 
 def candles_cascade_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each symbol's final 5-second candles and their one-minute merges, and return the latter."""
-    return candles.start_cascade(_stream(spark, data_dir), Workspace.open(spark, out_dir, "cascade")).result()
+    work = _sized_workspace(spark, data_dir, out_dir, "cascade")
+    return candles.start_cascade(_stream(spark, data_dir), work).result()
 
 
 def candles_late_drop_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +57,8 @@ def trades_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def trade_bursts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit one candle per finished burst: a run of a symbol's trades at most 30 seconds apart."""
-    return candles.start_bursts(_stream(spark, data_dir), Workspace.open(spark, out_dir, "bursts")).result()
+    work = _sized_workspace(spark, data_dir, out_dir, "bursts")
+    return candles.start_bursts(_stream(spark, data_dir), work).result()
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,5 +80,9 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "trades")
 
 
+def _sized_workspace(spark: SparkSession, data_dir: str, out_dir: str | None, label: str) -> Workspace:
+    return Workspace.open(spark, out_dir, label).sized_for(table_path(data_dir, "trades"))
+
+
 def _replay(data_dir: str, work: Workspace) -> Replay:
     return Replay(read_table(work.spark, data_dir, "trades"), work.path("replay"))

@@ -1,6 +1,7 @@
 """Session settings and scratch space."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -35,6 +36,7 @@ PREFERRED_SETTINGS = {
 }
 
 _scratch_tables: ContextVar[OwnFolders | None] = ContextVar("scratch_tables", default=None)
+_shuffle_setting = threading.Lock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -63,6 +65,25 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(configure(spark).conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def at_least_shuffle_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Raise ``shuffle_tasks`` for the length of the block, if it is lower. A stream started there keeps the number."""
+    key = "spark.sql.shuffle.partitions"
+    with _shuffle_setting:
+        if tasks <= int(spark.conf.get(key)):
+            yield
+            return
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, str(tasks))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its tables and checkpoints, and the streams that write there."""
 
+import math
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from wickwork import files
 from wickwork.functions.times import interval
 from wickwork.manifest import PREFIX
-from wickwork.session import configure, scratch_folder
+from wickwork.session import at_least_shuffle_tasks, configure, scratch_folder
 from wickwork.sinks.batches import MERGE_EVERY, BatchTable, Combine
 from wickwork.sinks.console import PREVIEW_ROWS
 from wickwork.sinks.metrics import METRICS, MetricsLog
@@ -22,6 +23,8 @@ from wickwork.sources.tables import read_output, stream_files
 
 # Spark remembers a query's last 100 reports, and no batch is as quick as a hundredth of this.
 METRICS_SECONDS = 10
+# About a million trades as Parquet, whose candles take a few hundred MB in the task that merges them.
+BACKLOG_BYTES_PER_STORE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -77,18 +80,28 @@ class Workspace:
     With ``every`` its streams keep running, one micro-batch per interval. Without, they
     process what is there and end. Their tables merge small folders after ``merge_every`` batches; with 0 the
     tables that are only appended to keep a folder per batch, for tools that read the folders themselves.
+    A stream's first start gives it one state store per shuffle task of the session, and at least ``state_stores``.
     """
 
     spark: SparkSession
     root: str
     every: timedelta | None = None
     merge_every: int = MERGE_EVERY
+    state_stores: int = 1
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, label: str, every: timedelta | None = None) -> "Workspace":
         """The workspace at ``root``, or else a new one in the shared scratch folder."""
         return cls(configure(spark), (root or scratch_folder(spark, label)).rstrip("/"), every)
 
+    def sized_for(self, backlog: str) -> "Workspace":
+        """This workspace, with enough state stores for a first batch of all the files at or below ``backlog``.
+
+        One task holds all that a batch changes in a store, and Spark never splits a store later.
+        """
+        size = files.size(self.spark, backlog) if files.exists(self.spark, backlog) else 0
+        return replace(self, state_stores=max(self.state_stores, math.ceil(size / BACKLOG_BYTES_PER_STORE)))
+
     @cached_property
     def own(self) -> files.OwnFolders:
         """The folders that this run has created here, and may therefore drop."""
@@ -170,7 +183,8 @@ class Workspace:
 
     def start(self, writer: DataStreamWriter, name: str) -> Running:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": interval(self.every)}
-        query = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name)).start()
+        with at_least_shuffle_tasks(self.spark, self.state_stores):
+            query = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name)).start()
         return Running((query,), logs=(MetricsLog(query, self._metrics(name)),))
 
     def _metrics(self, name: str) -> BatchTable:
